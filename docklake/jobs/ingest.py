@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,9 @@ class LoadResult:
     status_rows: int = 0
     info_rows: int = 0
 
+    def __add__(self, other: LoadResult) -> LoadResult:
+        return LoadResult(*map(sum, zip(astuple(self), astuple(other))))
+
 
 def ingest_archive(
     spark: SparkSession, archive: str, registry: str, lake_root: str, system_keys: Collection[str] = ()

@@ -12,8 +12,8 @@ from docklake.models import anomalies, demand, forecast, usage
 from docklake.operators import estimates
 from docklake.plans.defaults import TRAINING_CUTOFF
 from docklake.schemas import STATION
+from docklake.sources.dataset import Dataset
 from docklake.sources.scratch import new_folder
-from docklake.sources.tables import Dataset
 from docklake.sources.versioned import VersionedTable
 
 

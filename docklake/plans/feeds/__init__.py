@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.operators import admission, discovery, documents, feed_audit, normalize, registry
 from docklake.schemas import INFORMATION, STATUS
-from docklake.sources.tables import Dataset
+from docklake.sources.dataset import Dataset
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:

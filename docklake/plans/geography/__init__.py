@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.operators import neighbourhood, proximity, rebalancing, trips
-from docklake.sources.tables import Dataset
+from docklake.sources.dataset import Dataset
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

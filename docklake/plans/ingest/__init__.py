@@ -13,9 +13,9 @@ from docklake.operators import inventory
 from docklake.operators.registry import choose_systems
 from docklake.plans import defaults
 from docklake.schemas import RUN
+from docklake.sources.dataset import Dataset
 from docklake.sources.lake import QUARANTINE, Lake
 from docklake.sources.scratch import materialize, new_folder
-from docklake.sources.tables import Dataset
 
 
 def _ingested(data: Dataset, output: str | None, system_keys: Collection[str] = ()) -> Lake:

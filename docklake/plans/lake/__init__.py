@@ -12,9 +12,10 @@ from docklake.functions.clock import DAY
 from docklake.operators import inventory
 from docklake.plans import defaults
 from docklake.schemas import STATUS, STATUS_SCHEMA
+from docklake.sources.dataset import Dataset
 from docklake.sources.lake import Lake, date_range
 from docklake.sources.scratch import new_folder
-from docklake.sources.tables import Dataset, read_layouts
+from docklake.sources.tables import read_layouts
 
 STATIONS_IN_BOTH_VIEWS = """
     WITH sides AS (

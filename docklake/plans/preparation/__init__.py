@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from docklake.jobs import derived
 from docklake.operators import enrichment
 from docklake.schemas import STATION
+from docklake.sources.dataset import Dataset
 from docklake.sources.scratch import new_folder
-from docklake.sources.tables import Dataset
 
 _STOCK = [*STATION, "snapshot_ts", "num_bikes_available"]
 

@@ -10,9 +10,9 @@ from docklake.jobs import checks, derived
 from docklake.operators import cleaning, coverage, integrity
 from docklake.plans.defaults import CHECK_TIME
 from docklake.schemas import STATION
+from docklake.sources.dataset import Dataset
 from docklake.sources.reports import ReportStore
 from docklake.sources.scratch import new_folder
-from docklake.sources.tables import Dataset
 
 
 def integrity_checks(

@@ -1,7 +1,2 @@
 -- uses: scoped_checks
-SELECT * EXCLUDE (system_key),
-       ['The status table has at least one row.', 'No station has two rows for one tick.',
-        'Every row names its station.', 'Something was fetched in the last 120 minutes.',
-        'Some system has delivered rows.'][position] AS detail
-FROM scoped_checks
-WHERE system_key IS NULL
+SELECT name, position, severity, observed, passed, detail FROM scoped_checks WHERE system_key IS NULL AND reported

@@ -5,4 +5,5 @@ SELECT if(system_key IS NULL, 'lake', 'system') AS scope, system_key,
        coalesce(string_agg(name, ',' ORDER BY position) FILTER (NOT c.passed), '') AS failed_checks,
        failed_errors = 0 AS passed
 FROM scoped_checks AS c
+WHERE reported
 GROUP BY system_key

@@ -11,5 +11,6 @@ measured AS (
     FROM numbered
     GROUP BY ROLLUP (system_key)
 )
-SELECT system_key, name, position, severity, figures[position] AS observed, observed BETWEEN lowest AND highest AS passed
-FROM measured JOIN check_rules ON figures[1] > 0 OR position = 1
+SELECT system_key, name, position, severity, figures[position] AS observed,
+       (observed BETWEEN lowest AND highest) IS TRUE AS passed, detail, figures[1] > 0 OR position = 1 AS reported
+FROM (SELECT *, generate_subscripts(figures, 1) AS place FROM measured) JOIN check_rules ON position = place

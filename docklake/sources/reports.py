@@ -48,6 +48,11 @@ class ReportStore:
         """The report with the greatest ``generated_at``, if any. Older reports are not opened."""
         return self._read(self._folders()[-1:]).orderBy(F.desc("generated_at")).limit(1)
 
+    def latest_json(self) -> str | None:
+        """The text of the latest report, for a dashboard or an alerting hook."""
+        row = self.latest().select(F.to_json(F.struct("*"), _JSON_OPTIONS)).first()
+        return row[0] if row else None
+
     def check_history(self) -> DataFrame:
         """One row per report and check, with the report's verdict and whether it is the latest."""
         newest = self.latest().select("generated_at").scalar()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,38 +56,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has fewer splits than that. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """A folder that holds each input table as ``<name>.parquet``, which may be a file or a folder."""
-
-    spark: SparkSession
-    folder: str
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    @property
-    def registry(self) -> DataFrame:
-        return read_registry(self.spark, self.path("feed_systems"))
-
-    @property
-    def payloads(self) -> DataFrame:
-        return read_payloads(self.spark, self.path("payloads"))
-
-    @property
-    def payloads_to_parse(self) -> DataFrame:
-        return spread(self.payloads)
-
-    @property
-    def status(self) -> DataFrame:
-        return read_table(self.spark, self.path(schemas.STATUS), schemas.STATUS_SCHEMA)
-
-    @property
-    def information(self) -> DataFrame:
-        return read_table(self.spark, self.path(schemas.INFORMATION), schemas.INFORMATION_SCHEMA)
-
-    @property
-    def legacy_status(self) -> DataFrame:
-        return read_layouts(self.spark, [self.path("status_legacy")], schemas.STATUS_SCHEMA)

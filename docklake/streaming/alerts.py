@@ -5,50 +5,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.operators.series import with_usable_stock
-from docklake.schemas import STATION, STRING, TIMESTAMP, table_schema
+from docklake.functions.clock import MINUTE, shifted, utc_date
+from docklake.operators.series import reading_timeline, spells, with_usable_stock
+from docklake.schemas import STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
+from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob
 
-_ALERT_SCHEMA = table_schema(system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, event=STRING, empty_since=TIMESTAMP)
+ALERT_AFTER_MINUTES = 120
+
+_SPELL_SCHEMA = table_schema(system_key=STRING, station_id=STRING, empty_since=TIMESTAMP, raised=TIMESTAMP)
+_ALERT_SCHEMA = table_schema(
+    system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, event=STRING, empty_since=TIMESTAMP
+)
+
+
+def _empty_spells(zeros: DataFrame) -> DataFrame:
+    """Each spell of timeline points at 0, with the readings at which it is ``raised`` and has ``ended``."""
+    bounded = zeros.withColumns(
+        {"opens": ~F.col("previous_bikes").eqNullSafe(0), "closes": ~F.col("next_bikes").eqNullSafe(0)}
+    )
+    found = spells(bounded, STATION).select(
+        *STATION,
+        F.col("first_ts").alias("empty_since"),
+        shifted("first_ts", ALERT_AFTER_MINUTES * MINUTE).alias("due"),
+        "last_ts",
+        F.col("next_ts").alias("ended"),
+        utc_date("first_ts"),
+    )
+    # The reading that raises an alert follows one taken within the waiting time, on the first day or the next.
+    first_days = F.array(utc_date("previous_ts"), utc_date(shifted("previous_ts", -ALERT_AFTER_MINUTES * MINUTE)))
+    followers = zeros.where(F.col("previous_bikes") == 0).withColumn("date", F.explode(F.array_distinct(first_days)))
+    raises = [F.col(f"spell.{key}") == F.col(f"reading.{key}") for key in STATION_DAY] + [
+        F.col("previous_ts") < F.col("due"),
+        F.col("snapshot_ts").between(F.col("due"), F.col("last_ts")),
+    ]
+    return (
+        found.alias("spell")
+        .join(followers.alias("reading"), raises, "left")
+        .select("spell.system_key", "spell.station_id", "empty_since", F.col("snapshot_ts").alias("raised"), "ended")
+    )
 
 
 class StockoutAlerts(StreamJob):
+    """Appends an event when a station has been empty for two hours, and another when bikes return.
+
+    ``raised`` comes at the first reading of a spell of zeros that is two hours after its start, and
+    ``cleared`` at the reading that ends such a spell. Snapshots must arrive whole and in time order.
+
+    The state is one row per station that is empty now. It joins the next batch as the one or two readings
+    that matter, so a batch is an ordinary query in which copies are folded before any shuffle.
+    """
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.open_spells = VersionedTable(spark, f"{self.folder}/open_spells", _SPELL_SCHEMA)
         self.alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
     def transform(self, status: DataFrame) -> DataFrame:
-        def track(key, chunks, state):
-            import pandas as pd
-            readings = {}
-            for chunk in chunks:
-                for ts, bikes in zip(chunk["ts"].tolist(), chunk["bikes"].tolist()):
-                    readings[ts] = max(bikes, readings.get(ts, 0))
-            since, raised = state.get if state.exists else (None, False)
-            events = []
-            for ts, bikes in sorted(readings.items()):
-                if bikes:
-                    if raised:
-                        events.append((*key, ts, "cleared", since))
-                    since, raised = None, False
-                else:
-                    since = ts if since is None else since
-                    if not raised and ts - since >= 7200e6:
-                        raised = True
-                        events.append((*key, ts, "raised", since))
-            if since is None:
-                state.remove()
-            else:
-                state.update((since, raised))
-            if events:
-                yield pd.DataFrame(events)
-        rows = with_usable_stock(status).select(*STATION, F.unix_micros("snapshot_ts").alias("ts"), F.col("num_bikes_available").alias("bikes"))
-        out = rows.groupBy(STATION).applyInPandasWithState(track, "system_key string, station_id string, ts long, event string, since long", "since long, raised boolean", "append", "NoTimeout")
-        return out.withColumns({"snapshot_ts": F.timestamp_micros("ts"), "empty_since": F.timestamp_micros("since")})
+        return with_usable_stock(status).select(*STATION, "snapshot_ts", "num_bikes_available")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+        if self.open_spells.has_batch(batch_id):
+            return
+        moments = F.explode(F.array_compact(F.array("empty_since", "raised"))).alias("snapshot_ts")
+        carried = self.open_spells.read().select(*STATION, moments, F.lit(0).alias("num_bikes_available"))
+        with working_folder(self.spark, "alerts") as folder:
+            zeros = materialize(reading_timeline(batch.unionByName(carried)).where(F.col("bikes") == 0), folder)
+            found = materialize(_empty_spells(zeros), folder)
+            events = (
+                found.where(F.col("raised").isNotNull())
+                .withColumnRenamed("ended", "cleared")
+                .unpivot([*STATION, "empty_since"], ["raised", "cleared"], "event", "snapshot_ts")
+                .dropna()
+                .join(carried, [*STATION, "snapshot_ts"], "left_anti")
+            )
+            # The state moves on last, so that a batch that is run again starts from the same spells.
+            self.alerts.append(events, batch_id)
+            self.open_spells.replace(found.where(F.col("ended").isNull()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

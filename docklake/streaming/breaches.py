@@ -1,36 +1,63 @@
-"""Stations that hold more bikes than they have docks, found by joining the two feeds as streams."""
+"""Stations that hold more bikes than they have docks, found by matching the two feeds as they arrive."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import DAY, period_number
-from docklake.schemas import INT, STATION, STRING, TIMESTAMP, table_schema
+from docklake.functions.clock import utc_date
+from docklake.operators.joins import by_size
+from docklake.schemas import DATE, INT, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
+from docklake.session import side_by_side
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob
 
-_BREACH_SCHEMA = table_schema(
-    system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, num_bikes_available=INT, capacity=INT
-)
+_STATION_DAY_SCHEMA = table_schema(system_key=STRING, station_id=STRING, date=DATE)
+_STOCK_SCHEMA = table_schema(_STATION_DAY_SCHEMA, snapshot_ts=TIMESTAMP, num_bikes_available=INT)
+_CAPACITY_SCHEMA = table_schema(_STATION_DAY_SCHEMA, capacity=INT)
+_BREACH_SCHEMA = table_schema(_STOCK_SCHEMA, capacity=INT)
 
 
 class CapacityBreaches(StreamJob):
+    """Appends, once, each status count that exceeds a capacity listed for its station on that UTC date.
+
+    Either side may come first and by any margin, since both wait in tables by date. A watermarked join would
+    hold every raw status row in executor state, copies included, and drop a list that came late.
+    """
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.breaches = VersionedTable(spark, f"{self.folder}/breaches", _BREACH_SCHEMA)
+        self.stock = VersionedTable(spark, f"{self.folder}/stock", _STOCK_SCHEMA, partition_by="date")
+        self.capacities = VersionedTable(spark, f"{self.folder}/capacities", _CAPACITY_SCHEMA, partition_by="date")
+        self.breaches = VersionedTable(spark, f"{self.folder}/breaches", _BREACH_SCHEMA, partition_by="date")
 
     def transform(self, status: DataFrame, information: DataFrame) -> DataFrame:
-        def distinct_by_day(stream: DataFrame, *columns: str) -> DataFrame:
-            day = F.timestamp_seconds(period_number("snapshot_ts", DAY) * DAY).alias("day")
-            return stream.select(*STATION, day, *columns).dropna().withWatermark("day", "1 day").distinct()
-
-        stock = distinct_by_day(status, "snapshot_ts", "num_bikes_available")
-        docks = distinct_by_day(information, "capacity")
-        return stock.join(docks, [*STATION, "day"]).where("num_bikes_available > capacity")
+        stock = status.select(*STATION, utc_date(), "snapshot_ts", "num_bikes_available").dropna()
+        capacities = information.select(*STATION, utc_date(), "capacity").dropna()
+        return stock.unionByName(capacities, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.breaches.append(batch, batch_id)
+        is_listing = F.col("capacity").isNotNull()
+        dates, listed_dates = batch.agg(F.collect_set("date"), F.collect_set(F.when(is_listing, F.col("date")))).first()
+        new_stock = batch.where(~is_listing).select(_STOCK_SCHEMA.names)
+        # Earlier status rows are read again only for the dates that have a new list.
+        to_test = new_stock.unionByName(self.stock.read(listed_dates))
+
+        def match() -> None:
+            self.capacities.append(batch.where(is_listing).distinct(), batch_id)
+            self.breaches.append(self._new_breaches(to_test, dates), batch_id)
+
+        side_by_side(self.spark, match, lambda: self.stock.append(new_stock, batch_id))
+
+    def _new_breaches(self, stock: DataFrame, dates: list[date]) -> DataFrame:
+        return (
+            stock.join(by_size(self.capacities.read(dates)), STATION_DAY)
+            .where(F.col("num_bikes_available") > F.col("capacity"))
+            .distinct()
+            .join(self.breaches.read(dates), _BREACH_SCHEMA.names, "left_anti")
+        )
 
     def result(self) -> DataFrame:
-        return self.breaches.read()
+        return self.breaches.read().drop("date")

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.jobs.ingest import load
+from docklake.jobs.ingest import LoadResult, load
 from docklake.operators.registry import choose_systems
 from docklake.sources.lake import Lake
 from docklake.sources.tables import read_registry, spread
@@ -27,14 +27,12 @@ class StreamingIngest(StreamJob):
         self.registry = registry
         self.system_keys = system_keys
         self.lake = Lake(spark, lake_root)
-        self.runs = 0
-        self.failed_runs = 0
+        self.loaded = LoadResult()
+        # A selection that cannot work is refused now, before the stream writes its checkpoint.
         self._systems()
 
     def _systems(self) -> DataFrame:
         return choose_systems(read_registry(self.spark, self.registry), self.system_keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = load(self.lake, spread(batch), self._systems())
-        self.runs += loaded.runs
-        self.failed_runs += loaded.failed_runs
+        self.loaded += load(self.lake, spread(batch), self._systems())

@@ -17,16 +17,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake import plans
-from docklake.jobs import checks, compaction, ingest
+from docklake.jobs import checks, compaction, ingest, poll
 from docklake.operators.registry import SelectionError
 from docklake.schemas import FEED_SCHEMAS, INFORMATION, PAYLOAD_SCHEMA, STATUS
 from docklake.session import get_session
 from docklake.sources.lake import Lake
 from docklake.sources.reports import ReportStore
+from docklake.sources.tables import read_registry
 from docklake.streaming.alerts import StockoutAlerts
 from docklake.streaming.availability import HourlyAvailability
 from docklake.streaming.base import read_landed
 from docklake.streaming.breaches import CapacityBreaches
+from docklake.streaming.health import FeedHealth
 from docklake.streaming.ingest import StreamingIngest
 from docklake.streaming.monitor import IntegrityMonitor
 from docklake.streaming.outages import ServiceOutages
@@ -44,7 +46,7 @@ _WATCHERS = {
 
 _OPTIONS = {
     "--archive": {"required": True, "help": "Parquet file or folder of landed feed documents"},
-    "--registry": {"required": True, "help": "the registry of systems, as Parquet or .csv"},
+    "--registry": {"required": True, "help": "the registry of systems, as Parquet or YAML"},
     "--lake": {"required": True, "help": "the lake's root folder"},
     "--reports": {"required": True, "help": "folder of the JSON reports"},
     "--state": {"required": True, "help": "folder for the stream's checkpoint and tables"},
@@ -61,6 +63,12 @@ _OPTIONS = {
 }
 
 
+def _poll(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fetch one snapshot of each system into the archive."""
+    poll.poll(read_registry(spark, args.registry), args.archive, Lake(spark, args.lake), args.system)
+    return OK
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load an archive of feed documents into the lake."""
     return _tell_load(ingest.ingest_archive(spark, args.archive, args.registry, args.lake, args.system))
@@ -114,6 +122,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(job.result(), args.save)
 
 
+def _health(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the hourly counts of unreadable documents up to date, once or at an interval."""
+    job = FeedHealth(spark, args.state)
+    job.start(read_landed(spark, args.archive, PAYLOAD_SCHEMA), every=args.every).awaitTermination()
+    return _deliver(job.result(), args.save)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run SQL over the lake's two views."""
     return _deliver(Lake(spark, args.lake).sql(args.statement), args.save)
@@ -153,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     loading = ("--archive", "--registry", "--lake", "--system")
+    command("poll", _poll, *loading)
     command("ingest", _ingest, *loading)
     command("stream", _stream, *loading, "--state", "--every")
     command("check", _check, "--lake", "--reports", "--as-of")
@@ -161,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "--reports")
     command("compact", _compact, "--lake", "--target", "--table")
     command("watch", _watch, "job", "--lake", "--state", "--every", "--save")
+    command("health", _health, "--archive", "--state", "--every", "--save")
     command("sql", _sql, "statement", "--lake", "--save")
     command("query", _query, "name", "--data", "--save")
     return parser

@@ -38,7 +38,9 @@ def separate_implausible(
     quarantine = VersionedTable(spark, quarantine_root, IMPLAUSIBLE_SCHEMA)
     tested = cleaning.with_broken_rules(status, information)
     offends = F.greatest(*cleaning.PLAUSIBILITY_RULES)
-    side_by_side(spark, lambda: clean.replace(tested.where(~offends)), lambda: quarantine.replace(tested.where(offends)))
+    side_by_side(
+        spark, lambda: clean.replace(tested.where(~offends)), lambda: quarantine.replace(tested.where(offends))
+    )
     return clean.read(), quarantine.read()
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import HOUR, MICROS, at_most_apart, micros_between
+from docklake.functions.clock import HOUR, MICROS, micros_between
 from docklake.operators.activity import VAN_LOAD
 from docklake.operators.dimensions import latest_capacities
 from docklake.operators.enrichment import is_weekend, with_local_clock, with_zone_or_utc
 from docklake.operators.joins import lookup_side
-from docklake.operators.series import MAX_STEP_MINUTES, daily_series, timeline, usable_count, with_usable_stock
+from docklake.operators.series import MAX_STEP_MINUTES, daily_series, steps, usable_count, with_usable_stock
 from docklake.schemas import STATION
 from docklake.sources.scratch import materialize
 
@@ -74,10 +74,11 @@ def _slot_evidence(status: DataFrame, information: DataFrame, registry: DataFram
         "docks": usable_count("num_docks_available"),
         "closed": F.least("is_installed", "is_renting", "is_returning").eqNullSafe(False),
     }
-    days = daily_series(with_usable_stock(status).withColumns(values), STATION, *values)
-    steps = (
-        timeline(days, STATION, *values)
-        .where(at_most_apart("snapshot_ts", "next_ts", MAX_STEP_MINUTES) & ~F.col("closed") & ~F.col("next_closed"))
+    rows = with_usable_stock(status).withColumns(values)
+    days = with_zone_or_utc(daily_series(rows, STATION, *values, margin_minutes=MAX_STEP_MINUTES), registry)
+    in_service = (
+        steps(days, *values)
+        .where(~F.col("closed") & ~F.col("next_closed"))
         .withColumn("hours", micros_between("snapshot_ts", "next_ts") / (HOUR * MICROS))
     )
     hours, change = F.col("hours"), F.col("next_bikes") - F.col("bikes")
@@ -95,7 +96,7 @@ def _slot_evidence(status: DataFrame, information: DataFrame, registry: DataFram
             F.sum(F.when(by_riders & (change * sign > 0), F.abs(change)).otherwise(0)).alias(demand),
         ]
     return (
-        with_local_clock(with_zone_or_utc(steps, registry))
+        with_local_clock(in_service)
         .groupBy(*STATION, "local_hour", is_weekend())
         .agg(*evidence)
         .join(latest_capacities(information), STATION, "left")

@@ -15,44 +15,42 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import DAY, HOUR, instant, period_number, shifted
 from docklake.operators.enrichment import is_weekend, with_local_clock, with_zone_or_utc
 from docklake.operators.joins import by_size
 from docklake.operators.series import daily_readings, hourly_stock
-from docklake.schemas import STATION
-from docklake.sources.scratch import materialize
+from docklake.schemas import STATION, STATION_DAY
+from docklake.sources.scratch import materialize, working_folder
 
 HORIZON_HOURS = 3
 
 # How many examples the wider average is worth when a narrower one is drawn toward it.
 _PRIOR_WEIGHT = 0.5
+# Features are told apart this finely in training.
+_STEPS_PER_UNIT = 10
 
 
-def examples(status: DataFrame, registry: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
-    """Each station's ``actual`` stock in a UTC hour beside ``bikes_before``, its stock ``horizon`` hours earlier.
+def examples(status: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each station's ``actual`` stock in a UTC hour beside ``bikes_before``, its stock three hours earlier.
 
-    A day's stocks are 24 slots of one row, so looking back across midnight moves one short row per day.
+    Each day carries the last hours of the day before, so the hours are paired without another shuffle.
     """
-    if not 1 <= horizon <= 24:
-        raise ValueError("the horizon must be 1 to 24 hours")
-    hour_of_day = F.pmod(period_number("hour_ts", HOUR), F.lit(24))
-    slots = F.array(*[F.expr(f"max(bikes) FILTER (WHERE hour_of_day = {hour})") for hour in range(24)])
-    by_date = Window.partitionBy(*STATION).orderBy("date")
-    yesterday = F.when(F.lag("date").over(by_date) == F.date_sub("date", 1), F.lag("today").over(by_date))
+    days = daily_readings(status, margin_minutes=HORIZON_HOURS * 60)
+    slot = (period_number("hour_ts", HOUR) - F.unix_date("date") * 24).alias("slot")
+    stocks = F.array(*[F.expr(f"max(bikes) FILTER (WHERE slot = {hour})") for hour in range(-HORIZON_HOURS, 24)])
     hour = F.col("hour")
     pairs = (
-        hourly_stock(daily_readings(status))
-        .withColumn("hour_of_day", hour_of_day)
-        .groupBy(*STATION, "date")
-        .agg(slots.alias("today"))
-        .withColumn("yesterday", yesterday)
+        hourly_stock(days)
+        .select(*STATION_DAY, slot, "bikes")
+        .groupBy(STATION_DAY)
+        .agg(stocks.alias("stocks"))
         .transform(with_zone_or_utc, registry)
-        .select("*", F.posexplode("today").alias("hour", "actual"))
-        .withColumn("bikes_before", F.coalesce(F.get("today", hour - horizon), F.get("yesterday", hour - horizon + 24)))
-        .dropna(subset=["actual", "bikes_before"])
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumns({"bikes_before": F.col("stocks")[hour], "actual": F.col("stocks")[hour + HORIZON_HOURS]})
+        .dropna(subset=["bikes_before", "actual"])
         .withColumn("hour_ts", F.timestamp_seconds(F.unix_date("date").cast("long") * DAY + hour * HOUR))
     )
     return with_local_clock(pairs, "hour_ts").select(
@@ -67,10 +65,11 @@ def _measures() -> dict[str, Column]:
 
 def _learn_habits(training: DataFrame) -> DataFrame:
     """Per station and local hour, the sums of each measure over all days and over weekend days."""
-    return training.groupBy(*STATION, "local_hour").agg(
-        *[F.sum(value).alias(f"all_{name}") for name, value in _measures().items()],
-        *[F.sum(F.when(F.col("weekend"), value).otherwise(0)).alias(f"weekend_{name}") for name, value in _measures().items()],
-    )
+    sums = []
+    for name, value in _measures().items():
+        at_weekends = F.when(F.col("weekend"), value).otherwise(0)
+        sums += [F.sum(value).alias(f"all_{name}"), F.sum(at_weekends).alias(f"weekend_{name}")]
+    return training.groupBy(*STATION, "local_hour").agg(*sums)
 
 
 def _with_expectations(rows: DataFrame, habits: DataFrame, learnt_from: bool) -> DataFrame:
@@ -109,17 +108,31 @@ class _StoredModel(ABC):
         self.regression_path = f"{folder}/regression"
 
     def fit(self, training: DataFrame) -> None:
-        """Learn from :func:`examples`. The folder must not hold a model yet."""
+        """Learn from :func:`examples`. The folder must not hold a model yet.
+
+        Examples whose features are nearly equal become one weighted row, so the regression iterates over a
+        tally that stops growing with the history.
+        """
         _learn_habits(training).write.parquet(self.habits_path, compression="zstd")
-        labelled = self._featured(training, learnt_from=True).select("features", self._label().alias("label"))
+        coarse = {f"feature_{index}": F.rint(value * _STEPS_PER_UNIT) for index, value in enumerate(self._features())}
+        features = array_to_vector(F.array(*[F.col(name) / _STEPS_PER_UNIT for name in coarse]))
+        tally = (
+            self._with_habits(training, learnt_from=True)
+            .withColumns({**coarse, "label": self._label()})
+            .groupBy(*coarse, "label")
+            .count()
+        )
         # Two blank examples act as a faint prior, and keep the fit defined on a very short history.
-        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(self._features())))
-        prior = self.spark.range(1, numPartitions=1).select(blank, F.explode(F.lit(self.neutral_labels)))
-        self._estimator().fit(labelled.union(prior)).save(self.regression_path)
+        blanks = [F.lit(0.0)] * len(coarse)
+        prior = self.spark.range(1, numPartitions=1).select(*blanks, F.explode(F.lit(self.neutral_labels)), F.lit(1))
+        with working_folder(self.spark, "training") as folder:
+            weighted = materialize(tally, folder).union(prior).withColumn("features", features)
+            self._estimator().setWeightCol("count").fit(weighted).save(self.regression_path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to :func:`examples`. Their ``actual`` is not used, and may be missing."""
-        return self._predict(self._featured(rows, learnt_from=False), rows.columns)
+        features = array_to_vector(F.array(*self._features()))
+        return self._predict(self._with_habits(rows, learnt_from=False).withColumn("features", features), rows.columns)
 
     def backtest(self, status: DataFrame, registry: DataFrame, cutoff: datetime) -> DataFrame:
         """Fit on the examples that end before ``cutoff``, and score those that begin from it on."""
@@ -127,10 +140,8 @@ class _StoredModel(ABC):
         self.fit(rows.where(F.col("hour_ts") < instant(cutoff)))
         return self.score(rows.where(F.col("hour_ts") >= shifted(instant(cutoff), HORIZON_HOURS * HOUR)))
 
-    def _featured(self, rows: DataFrame, learnt_from: bool) -> DataFrame:
-        habits = by_size(self.spark.read.parquet(self.habits_path))
-        features = array_to_vector(F.array(*[feature.cast("double") for feature in self._features()]))
-        return _with_expectations(rows, habits, learnt_from).withColumn("features", features)
+    def _with_habits(self, rows: DataFrame, learnt_from: bool) -> DataFrame:
+        return _with_expectations(rows, by_size(self.spark.read.parquet(self.habits_path)), learnt_from)
 
     @abstractmethod
     def _features(self) -> list[Column]: ...
@@ -173,7 +184,8 @@ class StockoutRisk(_StoredModel):
     def _features(self) -> list[Column]:
         now = F.col("bikes_before")
         projected = F.greatest(now + F.col("usual_after") - F.col("usual_before"), F.lit(0.0))
-        return [now == 0, F.log1p(now), F.log1p(projected), F.log1p("usual_after"), F.col("usual_empty")]
+        stocks = [F.log1p(stock) for stock in (now, projected, "usual_after")]
+        return [(now == 0).cast("double"), F.col("usual_empty"), *stocks]
 
     def _label(self) -> Column:
         return (F.col("actual") == 0).cast("double")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import utc_date
+from docklake.functions.clock import at_most_apart
 from docklake.operators.joins import by_size
-from docklake.operators.series import reading_timeline
+from docklake.operators.series import MAX_STEP_MINUTES, reading_steps, reading_timeline
 from docklake.schemas import DATE, LONG, STATION, STATION_DAY, STRING, SYSTEM_DAY, table_schema
 from docklake.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def flow_sums() -> list[Column]:
 def net_flow(status: DataFrame) -> DataFrame:
     """Steps, arrivals and departures per station and UTC date. A step belongs to its later reading."""
     return (
-        reading_timeline(status)
+        reading_steps(status)
         .where(F.col("change").isNotNull())
         .groupBy(STATION_DAY)
         .agg(F.count("*").alias("steps"), *flow_sums())
@@ -42,16 +42,13 @@ def net_flow(status: DataFrame) -> DataFrame:
 
 def daily_activity(status: DataFrame) -> DataFrame:
     """Stations, readings, empty readings, arrivals and departures per system and UTC date."""
-    opens_day = ~utc_date("previous_ts").eqNullSafe(F.col("date"))
+    sums = [F.sum(name).alias(name) for name in ["readings", "empty_readings", "inflow", "outflow"]]
     return (
-        reading_timeline(status)
+        reading_steps(status)
+        .groupBy(STATION_DAY)
+        .agg(F.count("*").alias("readings"), F.count_if(F.col("bikes") == 0).alias("empty_readings"), *flow_sums())
         .groupBy(SYSTEM_DAY)
-        .agg(
-            F.count_if(opens_day).alias("stations"),
-            F.count("*").alias("readings"),
-            F.count_if(F.col("bikes") == 0).alias("empty_readings"),
-            *flow_sums(),
-        )
+        .agg(F.count("*").alias("stations"), *sums)
     )
 
 
@@ -59,7 +56,8 @@ def stock_jumps(status: DataFrame, min_bikes: int = VAN_LOAD) -> DataFrame:
     """Steps of at least ``min_bikes``, as a van would cause. One ``reverted`` at once is more likely a glitch."""
     return (
         reading_timeline(status)
-        .where(F.abs("change") >= min_bikes)
+        .withColumn("change", F.col("bikes") - F.col("previous_bikes"))
+        .where(at_most_apart("previous_ts", "snapshot_ts", MAX_STEP_MINUTES) & (F.abs("change") >= min_bikes))
         .select(
             *STATION,
             "snapshot_ts",

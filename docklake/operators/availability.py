@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import DAY, MICROS, MINUTE, at_most_apart, utc_date
+from docklake.functions.clock import DAY, MICROS, MINUTE, utc_date
 from docklake.operators.enrichment import with_local_clock
 from docklake.operators.registry import system_zones
 from docklake.operators.series import (
@@ -14,6 +14,7 @@ from docklake.operators.series import (
     daily_series,
     identified,
     spells,
+    steps,
     timeline,
     unroll,
     usable_count,
@@ -29,23 +30,21 @@ def stockout_episodes(status: DataFrame) -> DataFrame:
 
     Snapshots with a null or negative count are passed over. A pause of over ``MAX_STEP_MINUTES`` ends a spell.
     """
-    series = ["kind", *STATION]
-    counts = (
-        identified(status)
-        .select(*STATION, "snapshot_ts", *[F.col(name).alias(kind) for kind, name in STOCKOUT_COUNTS.items()])
-        .unpivot([*STATION, "snapshot_ts"], list(STOCKOUT_COUNTS), "kind", "stock")
-        .where(F.col("stock") >= 0)
-    )
-    continued = (F.col("previous_stock") == 0) & at_most_apart("previous_ts", "snapshot_ts", MAX_STEP_MINUTES)
-    continues = (F.col("next_stock") == 0) & at_most_apart("snapshot_ts", "next_ts", MAX_STEP_MINUTES)
-    zeros = (
-        timeline(daily_series(counts, series, "stock"), series, "stock")
-        .where(F.col("stock") == 0)
-        .withColumns({"opens": ~continued.eqNullSafe(True), "closes": ~continues.eqNullSafe(True)})
+    counts = {kind: F.when(F.col(name) >= 0, F.col(name)) for kind, name in STOCKOUT_COUNTS.items()}
+    days = daily_series(identified(status).withColumns(counts), STATION, *counts, margin_minutes=MAX_STEP_MINUTES)
+
+    def points_if_ever_out(kind: str) -> Column:
+        points = F.arrays_zip("snapshot_ts", F.col(kind).alias("stock"))
+        known = F.when(F.array_min(kind) == 0, F.filter(points, lambda point: point["stock"].isNotNull()))
+        return F.struct(F.lit(kind).alias("kind"), known.alias("points"))
+
+    by_kind = days.select(*STATION_DAY, F.inline(F.array(*map(points_if_ever_out, counts)))).select(
+        *STATION_DAY, "kind", "points.snapshot_ts", "points.stock"
     )
-    recovered = F.when(at_most_apart("last_ts", "next_ts", MAX_STEP_MINUTES), F.col("next_ts"))
-    return spells(zeros, series).select(
-        *STATION, "kind", "first_ts", "last_ts", "snapshots", recovered.alias("recovered_ts")
+    zeros = steps(by_kind, "stock").where(F.col("stock") == 0)
+    bounds = {"opens": ~F.col("previous_stock").eqNullSafe(0), "closes": ~F.col("next_stock").eqNullSafe(0)}
+    return spells(zeros.withColumns(bounds), ["kind", *STATION]).select(
+        *STATION, "kind", "first_ts", "last_ts", "snapshots", F.col("next_ts").alias("recovered_ts")
     )
 
 
@@ -89,17 +88,19 @@ def weekly_profile(status: DataFrame, registry: DataFrame) -> DataFrame:
     Systems without a valid zone are left out. Both passes of a repeated autumn hour count under that hour.
     """
     days = daily_readings(status).join(system_zones(registry), "system_key")
+    slot = ["local_weekday", "local_hour"]
+    figures = {
+        "readings": F.count("*"),
+        "days": F.size(F.collect_set("local_date")).cast("long"),
+        "mean_bikes": F.avg("bikes"),
+        "median_bikes": F.median("bikes"),
+        "empty_share": F.avg((F.col("bikes") == 0).cast("int")),
+    }
     return (
         with_local_clock(unroll(days, "bikes"))
-        .groupBy("station_id", "local_weekday", "local_hour", "system_key")
-        .agg(
-            F.count("*").alias("readings"),
-            F.size(F.collect_set("local_date")).cast("long").alias("days"),
-            F.avg("bikes").alias("mean_bikes"),
-            F.median("bikes").alias("median_bikes"),
-            F.avg((F.col("bikes") == 0).cast("int")).alias("empty_share"),
-        )
-        .select(*STATION, "local_weekday", "local_hour", "readings", "days", "mean_bikes", "median_bikes", "empty_share")
+        .groupBy(*reversed(STATION), *slot)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(*STATION, *slot, *figures)
     )
 
 

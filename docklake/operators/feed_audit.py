@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.functions.coercion import json_type
+from docklake.functions.coercion import json_type, to_integer
 from docklake.operators import documents
+from docklake.operators.discovery import catalogues
 from docklake.operators.joins import lookup_side
 from docklake.operators.series import daily_series, spells, timeline
-from docklake.schemas import DOCUMENT, INFORMATION, RUN, STATUS, TICK
+from docklake.schemas import DOCUMENT, INFORMATION, RUN, STATUS, SYSTEM_DAY, TICK
 
 FEED = ["system_key", "feed_name"]
 
@@ -41,6 +42,49 @@ def outages(payloads: DataFrame) -> DataFrame:
     )
 
 
+def url_changes(payloads: DataFrame) -> DataFrame:
+    """Each run that lists a feed under another URL than the last run that gave one, as when a publisher moves."""
+    listed = catalogues(payloads).withColumnRenamed("name", "feed_name").dropna()
+    return (
+        timeline(daily_series(listed, FEED, "url"), FEED, "url")
+        .where(F.col("url") != F.col("previous_url"))
+        .select(*FEED, "snapshot_ts", "url", "previous_ts", "previous_url")
+    )
+
+
+def polling_yield(payloads: DataFrame) -> DataFrame:
+    """Per system and UTC date, how well the polling rate suits the status feed's own.
+
+    A low ``fresh_share``, the ticks per readable poll, means that polls outrun the feed. ``sampled_share`` is
+    the ticks seen over those that the feed's shortest positive ``ttl`` promises between the day's first and
+    last poll, and shows how little of the feed the lake has.
+    """
+    readable = F.col("state") == documents.READABLE
+    polls = documents.with_tick(documents.parse(documents.of_feeds(payloads, STATUS))).select(
+        *RUN,
+        "date",
+        F.when(readable, F.col("feed_stamp")).alias("tick"),
+        to_integer(documents.member("ttl")).alias("ttl"),
+    )
+    second = F.unix_seconds("snapshot_ts")
+    days = (
+        polls.dropDuplicates(RUN)
+        .groupBy(SYSTEM_DAY)
+        .agg(
+            F.count("*").alias("polls"),
+            F.count("tick").alias("readable_polls"),
+            F.count_distinct("tick").alias("ticks"),
+            F.min(F.when(F.col("ttl") > 0, F.col("ttl"))).alias("ttl"),
+            (F.max(second) - F.min(second)).alias("span"),
+        )
+    )
+    shares = {
+        "fresh_share": F.try_divide("ticks", "readable_polls"),
+        "sampled_share": F.col("ticks") / (F.floor(F.col("span") / F.col("ttl")) + 1),
+    }
+    return days.withColumns(shares).drop("span")
+
+
 def field_census(payloads: DataFrame) -> DataFrame:
     """Which station fields each feed sends, in which JSON types, how often and from when to when.
 

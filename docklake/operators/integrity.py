@@ -164,7 +164,8 @@ def daily_reports(status: DataFrame) -> DataFrame:
     """
     key_days = _rows_of_repeated_keys(status).groupBy(*STATUS_GRAIN, utc_date()).count()
     seen = F.sum("count").over(Window.partitionBy(*STATUS_GRAIN).orderBy("date"))
-    new_repeats = key_days.select("date", ((seen > 1) & (seen - F.col("count") <= 1)).cast("long").alias("repeated_keys"))
+    has_second_row = (seen > 1) & (seen - F.col("count") <= 1)
+    new_repeats = key_days.select("date", has_second_row.cast("long").alias("repeated_keys"))
 
     system_days = status.groupBy("system_key", utc_date()).agg(
         F.count("*").alias("row_count"),

@@ -1,11 +1,11 @@
-"""What a lake holds. These take its tables by name, as ``Lake.read_feeds`` returns them."""
+"""What a lake holds. Several tables are passed by name, as ``Lake.read_feeds`` returns them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.schemas import INFORMATION, STATUS
@@ -53,3 +53,21 @@ def growth(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> D
         .fillna({"rows_before": 0})
         .select(*PARTITION, "rows_before", (F.col("row_count") - F.col("rows_before")).alias("rows_added"), "snapshots")
     )
+
+
+def storage(rows: DataFrame) -> DataFrame:
+    """Per system, the files and bytes of one lake table, and the bytes of a year at its daily mean so far."""
+    per_run = rows.groupBy("system", "date", "_metadata.file_name", "_metadata.file_size", "snapshot_ts").count()
+    one_per_file = F.row_number().over(Window.partitionBy("system", "date", "file_name").orderBy("snapshot_ts")) == 1
+    size = F.sum("bytes")
+    return (
+        per_run.withColumn("bytes", F.when(one_per_file, F.col("file_size")))
+        .groupBy("system")
+        .agg(
+            F.count("bytes").alias("files"),
+            F.sum("count").alias("row_count"),
+            size.alias("bytes"),
+            (size / F.count_distinct("snapshot_ts")).alias("bytes_per_snapshot"),
+            (size / F.count_distinct("date") * 365).alias("bytes_per_year"),
+        )
+    )

@@ -19,8 +19,8 @@ from docklake.sources.scratch import materialize
 WALK_M = 500.0
 
 
-def _common_times(left: str, right: str) -> Column:
-    """The indexes ``i`` and ``j`` of each time that two arrays of distinct times share, as an array."""
+def _at_common_times(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Repeat each row with the indexes ``i`` and ``j`` of each time that its two arrays of times share."""
 
     def indexes(times: str) -> Column:
         return F.sequence(F.lit(0), F.size(times) - 1)
@@ -29,7 +29,9 @@ def _common_times(left: str, right: str) -> Column:
     either = F.map_values(F.map_zip_with(*by_time, lambda _, i, j: F.struct(i.alias("i"), j.alias("j"))))
     both = F.filter(either, lambda pair: pair["i"].isNotNull() & pair["j"].isNotNull())
     aligned = F.arrays_zip(indexes(left).alias("i"), indexes(right).alias("j"))
-    return F.when(F.col(left) == F.col(right), aligned).otherwise(both)
+    # In a column of its own, the matching is done once, and the arrays are not copied for every time.
+    matched = rows.withColumn("common", F.when(F.col(left) == F.col(right), aligned).otherwise(both))
+    return matched.select(*rows.columns, F.inline_outer("common")).dropna(subset="i")
 
 
 def empty_station_fallback(status: DataFrame, information: DataFrame, radius: float = WALK_M) -> DataFrame:
@@ -45,7 +47,7 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
         "system_key", "a.station_id", "b.site", "distance_m", whole_metres().alias("metres")
     )
 
-    days = materialize(daily_readings(status))
+    days = daily_readings(status)
     supply = _site_supply(days.join(by_size(stations.drop(*SITE)), STATION))
     i, j = F.col("i"), F.col("j")
     candidate = F.struct(
@@ -59,7 +61,7 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
         days.where(F.array_contains("bikes", 0))
         .join(lookup_side(reachable), STATION)
         .join(supply.hint("merge"), ["site", *SYSTEM_DAY])
-        .select("*", F.inline(_common_times("snapshot_ts", "site_ts")))
+        .transform(_at_common_times, "snapshot_ts", "site_ts")
         .where(F.col("bikes")[i] == 0)
         .groupBy(F.col("snapshot_ts")[i].alias("snapshot_ts"), *STATION)
         .agg(
@@ -107,8 +109,8 @@ def neighbour_correlation(status: DataFrame, information: DataFrame, radius: flo
     stations = materialize(positions(information))
     pairs = (
         pairs_within(stations, stations, radius, ["system_key"])
-        .select("system_key", F.col("a.station_id").alias("station_a"), F.col("b.station_id").alias("station_b"), "distance_m")
-        .where("station_a < station_b")
+        .where("a.station_id < b.station_id")
+        .select("system_key", *[F.col(end)["station_id"].alias(f"station_{end}") for end in "ab"], "distance_m")
     )
     days = daily_readings(status)
 
@@ -117,7 +119,8 @@ def neighbour_correlation(status: DataFrame, information: DataFrame, radius: flo
 
     def comoment(x: Column, y: Column) -> Column:
         """The covariance times the squared count."""
-        n, sum_x, sum_y, sum_xy = (total.cast("decimal(18,0)") for total in (F.count("*"), F.sum(x), F.sum(y), F.sum(x * y)))
+        totals = F.count("*"), F.sum(x), F.sum(y), F.sum(x * y)
+        n, sum_x, sum_y, sum_xy = (total.cast("decimal(18,0)") for total in totals)
         return (n * sum_xy - sum_x * sum_y).cast("double")
 
     a, b = F.col("a")[F.col("i")], F.col("b")[F.col("j")]
@@ -125,7 +128,7 @@ def neighbour_correlation(status: DataFrame, information: DataFrame, radius: flo
         series_of("a")
         .join(lookup_side(pairs), ["system_key", "station_a"])
         .join(series_of("b").hint("merge"), ["station_b", *SYSTEM_DAY])
-        .select("*", F.inline(_common_times("ts_a", "ts_b")))
+        .transform(_at_common_times, "ts_a", "ts_b")
         .groupBy(pairs.columns)
         .agg(
             F.count("*").alias("shared_snapshots"),

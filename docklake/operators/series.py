@@ -3,8 +3,10 @@
 Most questions about a station look at its snapshots in order. A window over the station would answer them,
 but it shuffles and sorts every row and gives one task the station's whole history. Here rows are folded
 into one array per series and day *before* the shuffle, which removes copies and sends each key once. A group
-is then as long as a day has polls, however large the table or one system is. Only the first and last point
-of each day ever meet those of other days.
+is then as long as a day has polls, however large the table or one system is.
+
+There are two ways to look across midnight. :func:`steps` needs no further shuffle, because each day carries a
+margin of its neighbours' points. :func:`timeline` looks any distance, by letting the ends of the days meet.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import at_most_apart, utc_date, utc_hour
+from docklake.functions.clock import DAY, MINUTE, at_most_apart, period_number, shifted, utc_date, utc_hour
 from docklake.schemas import STATION
 
 TS = "snapshot_ts"
@@ -25,14 +27,20 @@ FIRST_PLACEHOLDER = 255
 MAX_STEP_MINUTES = 120
 
 
-def daily_series(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+def daily_series(rows: DataFrame, keys: Sequence[str], *values: str, margin_minutes: int = 0) -> DataFrame:
     """One row per ``keys`` and ``date``, with ``snapshot_ts`` and each of ``values`` as aligned arrays.
 
     Times are distinct and ascending. Where rows disagree about a time, each value is the greatest non-null.
+    With a margin, a day also holds the points that lie so many minutes before and after it.
     """
+    date = utc_date()
+    if margin_minutes:
+        first, last = (period_number(shifted(TS, sign * margin_minutes * MINUTE), DAY) for sign in (-1, 1))
+        rows = rows.withColumn("day", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        date = F.date_from_unix_date("day").alias("date")
     points = F.sort_array(F.collect_set(F.struct(TS, *values))).alias("points")
     # The aggregation sorts by its keys, which is fastest with the most varied key in front.
-    days = rows.groupBy(*reversed(keys), utc_date()).agg(points)
+    days = rows.groupBy(*reversed(keys), date).agg(points)
     if values:
         has_repeats = F.size(F.array_distinct(f"points.{TS}")) < F.size("points")
         days = days.withColumn("cuts", F.when(has_repeats, _changes_of_time())).withColumn(
@@ -65,6 +73,29 @@ def unroll(days: DataFrame, *values: str) -> DataFrame:
     return days.select(*others, F.inline(F.arrays_zip(TS, *values)))
 
 
+def with_index(days: DataFrame) -> DataFrame:
+    """Repeat each row of :func:`daily_series` with the ``index`` of each of its points."""
+    return days.withColumn("index", F.explode(F.sequence(F.lit(0), F.array_size(TS) - 1)))
+
+
+def steps(days: DataFrame, *values: str) -> DataFrame:
+    """Like :func:`timeline`, but a neighbour more than ``MAX_STEP_MINUTES`` away is null.
+
+    ``days`` must have been made with that margin.
+    """
+    labels = {TS: "ts", **{name: name for name in values}}
+    index = F.col("index")
+    neighbours = []
+    for side, offset in (("previous", -1), ("next", 1)):
+        earlier, later = (F.get(TS, index + shift) for shift in sorted([0, offset]))
+        is_step = at_most_apart(earlier, later, MAX_STEP_MINUTES)
+        for name, label in labels.items():
+            neighbours.append(F.when(is_step, F.get(name, index + offset)).alias(f"{side}_{label}"))
+    others = [name for name in days.columns if name not in labels]
+    points = with_index(days).select(*others, *[F.col(name)[index].alias(name) for name in labels], *neighbours)
+    return points.where(utc_date() == F.col("date"))
+
+
 def timeline(days: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """One row per point of :func:`daily_series`, with its neighbours in the series however far away.
 
@@ -180,28 +211,30 @@ def with_usable_stock(status: DataFrame) -> DataFrame:
     return identified(status).where(F.col("num_bikes_available").between(0, FIRST_PLACEHOLDER - 1))
 
 
-def daily_readings(status: DataFrame) -> DataFrame:
+def daily_readings(status: DataFrame, margin_minutes: int = 0) -> DataFrame:
     """The :func:`daily_series` of ``bikes``. A reading is a station's greatest usable count at one time."""
     rows = with_usable_stock(status).withColumnRenamed("num_bikes_available", "bikes")
-    return daily_series(rows, STATION, "bikes")
+    return daily_series(rows, STATION, "bikes", margin_minutes=margin_minutes)
 
 
-def reading_timeline(status: DataFrame) -> DataFrame:
-    """The :func:`timeline` of readings, with the ``change`` since the previous one if that makes a step.
+def reading_steps(status: DataFrame) -> DataFrame:
+    """Every reading with its ``change`` since the previous one, or null if the two make no step."""
+    points = steps(daily_readings(status, MAX_STEP_MINUTES), "bikes")
+    return points.withColumn("change", F.col("bikes") - F.col("previous_bikes"))
 
-    A step is two consecutive readings at most ``MAX_STEP_MINUTES`` apart.
-    """
-    is_step = at_most_apart("previous_ts", TS, MAX_STEP_MINUTES)
-    points = timeline(daily_readings(status), STATION, "bikes")
-    return points.withColumn("change", F.when(is_step, F.col("bikes") - F.col("previous_bikes")))
+
+def reading_timeline(status: DataFrame) -> DataFrame:
+    """Every reading with the one before and the one after it."""
+    return timeline(daily_readings(status), STATION, "bikes")
 
 
 def hourly_stock(days: DataFrame) -> DataFrame:
     """From :func:`daily_readings`, one row per station and ``hour_ts`` with the hour's last reading."""
     others = [name for name in days.columns if name not in (TS, "bikes")]
     index = F.col("index")
+    hour = utc_hour(F.col(TS)[index])
     return (
-        days.select("*", F.posexplode(TS).alias("index", "reading_ts"))
-        .where(~utc_hour("reading_ts").eqNullSafe(utc_hour(F.get(TS, index + 1))))
-        .select(*others, utc_hour("reading_ts"), F.col("bikes")[index].alias("bikes"))
+        with_index(days)
+        .where(~hour.eqNullSafe(utc_hour(F.get(TS, index + 1))))
+        .select(*others, hour, F.col("bikes")[index].alias("bikes"))
     )

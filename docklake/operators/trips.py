@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docklake.functions.kernels import fit_margins
 from docklake.operators.activity import flow_sums
 from docklake.operators.proximity import pairs_within, positions
-from docklake.operators.series import reading_timeline
+from docklake.operators.series import reading_steps
 from docklake.schemas import STATION
 from docklake.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def flow_matrix(
     the origins' outflow and then to the destinations' inflow. A system of up to ``pairs_per_task`` pairs is
     fitted inside one task, which saves two shuffles per sweep. A larger one is fitted by joins.
     """
-    flows = reading_timeline(status).groupBy(STATION).agg(*flow_sums())
+    flows = reading_steps(status).groupBy(STATION).agg(*flow_sums())
     stations = materialize(flows.join(positions(information), STATION))
     pairs = materialize(
         pairs_within(stations.where("outflow > 0"), stations.where("inflow > 0"), radius, ["system_key"])

@@ -30,7 +30,8 @@ def approx_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_sample(spark: SparkSession, data_dir: str, seed: int = 0, output: str | None = None) -> DataFrame:
     """Extract a repeatable tenth of every system's daily snapshots, and list those with their weights."""
-    _, chosen = derived.extract_sample(Dataset(spark, data_dir).status, output or new_folder(spark, "sample"), seed=seed)
+    status = Dataset(spark, data_dir).status
+    _, chosen = derived.extract_sample(status, output or new_folder(spark, "sample"), seed=seed)
     return chosen
 
 

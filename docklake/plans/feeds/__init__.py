@@ -92,6 +92,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.outages(Dataset(spark, data_dir).payloads_to_parse)
 
 
+def feed_url_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs at which a feed's URL changed."""
+    return feed_audit.url_changes(Dataset(spark, data_dir).payloads_to_parse)
+
+
+def polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per system and day whether polls outrun the feed, and how much of it they miss."""
+    return feed_audit.polling_yield(Dataset(spark, data_dir).payloads_to_parse)
+
+
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show schema drift: the station fields and JSON types that each publisher sends, and since when."""
     return feed_audit.field_census(Dataset(spark, data_dir).payloads_to_parse)

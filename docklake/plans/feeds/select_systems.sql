@@ -5,6 +5,7 @@ WITH waiting AS (
     GROUP BY ALL
 )
 SELECT system_key,
-       CASE WHEN s.system_key IS NULL THEN 'unregistered' WHEN NOT enabled THEN 'disabled' ELSE 'enabled' END AS selection,
+       CASE WHEN s.system_key IS NULL THEN 'unregistered'
+            WHEN NOT enabled THEN 'disabled' ELSE 'enabled' END AS selection,
        coalesce(runs, 0) AS runs, coalesce(documents, 0) AS documents, first_ts, last_ts
 FROM feed_systems AS s FULL JOIN waiting USING (system_key)

@@ -62,6 +62,13 @@ def lake_scan(
     return lake.read(STATUS, systems, date_range(first_date, last_date))
 
 
+def lake_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the status history, and measure what each system takes per snapshot and would take per year."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    lake.append(STATUS, Dataset(spark, data_dir).status)
+    return inventory.storage(lake.read(STATUS))
+
+
 def raw_views(spark: SparkSession, data_dir: str, query: str = STATIONS_IN_BOTH_VIEWS) -> DataFrame:
     """Store the history and run SQL over its views, by default comparing the stations in the two tables."""
     data = Dataset(spark, data_dir)

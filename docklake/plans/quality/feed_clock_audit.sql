@@ -7,7 +7,8 @@ WITH snapshots AS (
 SELECT system_key, count(*) AS snapshots, count(*) FILTER (coalesce(stamp, 0) <= 0) AS unstamped,
        count(*) FILTER (stamp >= 100000000000) AS in_millis, count(*) FILTER (lag < 0) AS ahead,
        count(*) FILTER (EXISTS (
-           FROM snapshots AS e WHERE e.system_key = s.system_key AND e.snapshot_ts < s.snapshot_ts AND e.seconds > s.seconds
+           FROM snapshots AS e
+           WHERE e.system_key = s.system_key AND e.snapshot_ts < s.snapshot_ts AND e.seconds > s.seconds
        )) AS backwards,
        median(lag)::DOUBLE AS median_lag, max(lag) AS max_lag
 FROM snapshots AS s

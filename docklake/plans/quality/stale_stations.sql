@@ -6,7 +6,8 @@ WITH reports AS (
 ),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY system_key, station_id ORDER BY snapshot_ts DESC) AS nth_last,
-           nth_last - row_number() OVER (PARTITION BY system_key, station_id, last_reported ORDER BY snapshot_ts DESC) AS spell
+           nth_last - row_number()
+               OVER (PARTITION BY system_key, station_id, last_reported ORDER BY snapshot_ts DESC) AS spell
     FROM reports
 )
 SELECT system_key, station_id, min(snapshot_ts) AS first_ts, max(snapshot_ts) AS last_ts, last_reported,

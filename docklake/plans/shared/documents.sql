@@ -17,6 +17,7 @@ WITH checked AS (
 SELECT *,
        CASE WHEN state = 'readable' THEN body END::JSON AS root,
        list_reverse(root -> '$.*')[list_position(list_reverse(json_keys(root)), 'last_updated')] AS last_updated,
+       list_reverse(root -> '$.*')[list_position(list_reverse(json_keys(root)), 'ttl')] AS raw_ttl,
        list_reverse(root -> '$.*')[list_position(list_reverse(json_keys(root)), 'data')] AS data,
        list_reverse(data -> '$.*')[list_position(list_reverse(json_keys(data)), 'stations')] AS stations
 FROM checked

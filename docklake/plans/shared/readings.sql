@@ -8,6 +8,7 @@ WITH counts AS (
 SELECT *, timezone('UTC', snapshot_ts)::DATE AS date,
        timezone('UTC', date_trunc('hour', timezone('UTC', snapshot_ts))) AS hour_ts,
        lag(snapshot_ts) OVER station AS previous_ts, lead(bikes) OVER station AS next_bikes,
-       CASE WHEN epoch_us(snapshot_ts) - epoch_us(previous_ts) <= 7200e6 THEN bikes - lag(bikes) OVER station END AS change
+       CASE WHEN epoch_us(snapshot_ts) - epoch_us(previous_ts) <= 7200e6
+            THEN bikes - lag(bikes) OVER station END AS change
 FROM counts
 WINDOW station AS (PARTITION BY system_key, station_id ORDER BY snapshot_ts)

@@ -12,11 +12,12 @@ SELECT value,
                THEN try_cast(stripped AS BIGINT)
            WHEN kind = 'number' THEN try_cast(trunc(try_cast(as_text AS DOUBLE)) AS BIGINT)
        END AS as_integer,
-       CASE kind WHEN 'number' THEN try_cast(as_text AS DOUBLE) WHEN 'boolean' THEN (as_text = 'true')::INT END AS as_double,
+       CASE kind WHEN 'number' THEN try_cast(as_text AS DOUBLE)
+                 WHEN 'boolean' THEN (as_text = 'true')::INT END AS as_double,
        CASE WHEN kind = 'string' THEN lower(stripped) IN ('1', 'true', 'yes') ELSE as_double <> 0 END AS as_flag
 FROM (
     SELECT value FROM station_members
     UNION SELECT value FROM vehicle_types
-    UNION SELECT last_updated FROM documents
+    UNION SELECT unnest([last_updated, raw_ttl]) FROM documents
 )
 WHERE value IS NOT NULL

@@ -2,4 +2,5 @@
 SELECT system_key, timezone AS zone
 FROM feed_systems
 WHERE timezone IN (SELECT name FROM pg_timezone_names()) AND timezone NOT LIKE 'SystemV/%'
-  AND (length(timezone) <> 3 OR timezone IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
+  AND (length(timezone) <> 3
+       OR timezone IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))

@@ -1,7 +1,8 @@
 -- uses: station_net_flow
 WITH ranked AS (
     SELECT system_key, date,
-           (row_number() OVER (PARTITION BY system_key, date ORDER BY inflow + outflow DESC, station_id))::INT AS day_rank,
+           (row_number() OVER (PARTITION BY system_key, date ORDER BY inflow + outflow DESC, station_id))::INT
+               AS day_rank,
            station_id, inflow + outflow AS turnover,
            turnover / sum(turnover) OVER (PARTITION BY system_key, date) AS turnover_share
     FROM station_net_flow

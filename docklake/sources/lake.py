@@ -46,9 +46,9 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The UTC dates on which ``rows`` were fetched. The calendar bounds the list, not the data."""
-    return sorted(rows.agg(F.collect_set(utc_date())).first()[0])
+def dates_of(rows: DataFrame, ts: str = "snapshot_ts") -> list[date]:
+    """The distinct UTC dates of a timestamp column, in order. The calendar bounds the list, not the data."""
+    return sorted(row.date for row in rows.select(utc_date(ts)).distinct().collect())
 
 
 def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklake import schemas
 from docklake.session import prepare
+from docklake.sources import files
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -23,11 +26,22 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry of systems, as Parquet or as a hand-kept CSV file with a header line."""
-    if path.endswith(".csv"):
-        reader = prepare(spark).read.schema(schemas.REGISTRY_SCHEMA)
-        return reader.csv(path, header=True, enforceSchema=False, comment="#", escape='"', mode="FAILFAST")
-    return read_table(spark, path, schemas.REGISTRY_SCHEMA)
+    """The registry of systems, as Parquet or as a hand-kept YAML file.
+
+    The YAML file has a list ``systems``, whose entries have the registry's columns with ``key`` for
+    ``system_key``. Reading it needs PyYAML.
+    """
+    if not path.endswith((".yml", ".yaml")):
+        return read_table(spark, path, schemas.REGISTRY_SCHEMA)
+    try:
+        import yaml
+    except ImportError as error:
+        raise ImportError("a YAML registry needs PyYAML: install docklake[yaml]") from error
+    # This loader keeps every value as text, so that a key such as 007 does not become a number.
+    entries = yaml.load(files.read_text(spark, path), Loader=yaml.BaseLoader)["systems"] or []
+    as_text = "array<struct<key: string, name: string, timezone: string, discovery_url: string, enabled: string>>"
+    rows = prepare(spark).range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), as_text)))
+    return rows.withColumnRenamed("key", "system_key").withColumn("enabled", F.col("enabled").cast("boolean"))
 
 
 def read_layouts(spark: SparkSession, paths: Sequence[str], current: StructType) -> DataFrame:

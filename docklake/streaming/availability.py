@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import HOUR, period_number, utc_date, utc_hour
-from docklake.operators.series import daily_readings, with_usable_stock
+from docklake.operators.series import daily_readings, with_index, with_usable_stock
 from docklake.schemas import DATE, DOUBLE, INT, LONG, STATION, STRING, TIMESTAMP, table_schema
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob
@@ -15,16 +15,22 @@ _STOCK_SCHEMA = table_schema(
     system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, num_bikes_available=INT, date=DATE
 )
 _HOUR_SCHEMA = table_schema(
-    system_key=STRING, hour_ts=TIMESTAMP, readings=LONG, stations=LONG, empty_readings=LONG, mean_bikes=DOUBLE, date=DATE
+    system_key=STRING,
+    hour_ts=TIMESTAMP,
+    readings=LONG,
+    stations=LONG,
+    empty_readings=LONG,
+    mean_bikes=DOUBLE,
+    date=DATE,
 )
 
 
 def hourly_availability(status: DataFrame) -> DataFrame:
     """Readings, their stations, the empty ones and their mean, per system and UTC hour."""
-    index, bikes = F.col("index"), F.col("reading")
+    index = F.col("index")
+    bikes = F.col("bikes")[index]
     return (
-        daily_readings(status)
-        .select("*", F.posexplode("bikes").alias("index", "reading"))
+        with_index(daily_readings(status))
         .withColumn("hour_ts", utc_hour(F.col("snapshot_ts")[index]))
         .groupBy("system_key", "hour_ts")
         .agg(
@@ -53,10 +59,11 @@ class HourlyAvailability(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hour = period_number("snapshot_ts", HOUR)
-        dates, first_hour, last_hour = batch.agg(F.collect_set("date"), F.min(hour), F.max(hour)).first()
-        if not dates:
+        spans = sorted(batch.groupBy("date").agg(F.min(hour).alias("first"), F.max(hour).alias("last")).collect())
+        if not spans:
             return
-        start, end = (F.timestamp_seconds(F.lit(number * HOUR)) for number in (first_hour, last_hour + 1))
+        dates = [span.date for span in spans]
+        start, end = (F.timestamp_seconds(F.lit(number * HOUR)) for number in (spans[0].first, spans[-1].last + 1))
         self.stock.append(batch, batch_id)
         touched = self.stock.read(dates).where((F.col("snapshot_ts") >= start) & (F.col("snapshot_ts") < end))
         untouched = self.hours.read(dates).where((F.col("hour_ts") < start) | (F.col("hour_ts") >= end))

@@ -28,6 +28,8 @@ class StreamJob(ABC):
     the same tables whether it had done none, some or all of that batch before.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -37,7 +39,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -40,10 +40,11 @@ class CapacityBreaches(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_listing = F.col("capacity").isNotNull()
-        dates, listed_dates = batch.agg(F.collect_set("date"), F.collect_set(F.when(is_listing, F.col("date")))).first()
+        days = batch.groupBy("date").agg(F.bool_or(is_listing).alias("has_list")).collect()
+        dates = [day.date for day in days]
         new_stock = batch.where(~is_listing).select(_STOCK_SCHEMA.names)
         # Earlier status rows are read again only for the dates that have a new list.
-        to_test = new_stock.unionByName(self.stock.read(listed_dates))
+        to_test = new_stock.unionByName(self.stock.read([day.date for day in days if day.has_list]))
 
         def match() -> None:
             self.capacities.append(batch.where(is_listing).distinct(), batch_id)

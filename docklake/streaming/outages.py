@@ -61,7 +61,8 @@ class ServiceOutages(StreamJob):
         reachable = [day for day in self.sessions.partitions() if day >= eve]
         with working_folder(self.spark, "outages") as folder:
             unseen = materialize(batch.distinct().join(self.reports.read(dates), batch.columns, "left_anti"), folder)
-            singles = unseen.withColumns({"first_ts": F.col("snapshot_ts"), "last_ts": F.col("snapshot_ts"), "reports": F.lit(1)})
+            reported = F.col("snapshot_ts")
+            singles = unseen.withColumns({"first_ts": reported, "last_ts": reported, "reports": F.lit(1)})
             candidates = _merge_sessions(singles, STATION_DAY).unionByName(self.sessions.read(reachable))
             merged = _merge_sessions(candidates, STATION).withColumn("date", utc_date("last_ts"))
             # The reports are recorded last, so that a batch that is run again finds the same ones unseen.

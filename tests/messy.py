@@ -29,7 +29,8 @@ SYSTEMS = [
     ("a b/c=d%20{e,f}*", "PST", True, (0.0, 0.0)),
     ("stray", None, None, (-33.0, -70.0)),
 ]
-STATION_IDS = [None, "", "1", "01", "a", "A", " a", "é", "￿", "🚲"]
+STATION_IDS = [None, "", "1", "01", "a", "A", " a", "é", "\uffff", "🚲"]
+STATION_TYPES = [None, "", " ", "Dock", "dock\u00a0", "E\t Dock", "e dock", "É"]
 
 LEGACY_SCHEMA = table_schema(
     station_id=schemas.STRING,
@@ -111,7 +112,7 @@ def information_rows(rng: random.Random) -> list[dict]:
                             **rng.choice(sites * 3 + nowhere),
                             "capacity": rng.choice([None, 0, 3, 10, 25]),
                             "region_id": rng.choice([None, "1", "north"]),
-                            "station_type": rng.choice([None, "", " ", "Dock", "dock ", "E\t Dock", "e dock", "É"]),
+                            "station_type": rng.choice(STATION_TYPES),
                         }
                     rows.append({"system_key": system, "snapshot_ts": ts, "station_id": station, **details})
     return rng.sample(rows, len(rows))
@@ -141,7 +142,8 @@ def station_document(rng: random.Random, feed: str, tick: int) -> str:
 
     entries = [station() for _ in range(rng.choice([0, 1, 3]))]
     data = json_object([("stations", f"[{','.join(entries + entries[:1])}]")])
-    return json_object([("data", "1"), ("last_updated", value(tick)), ("data", data)][rng.randrange(2) :])
+    members = [("data", "1"), ("last_updated", value(tick)), ("ttl", value(60)), ("data", data)]
+    return json_object(members[rng.randrange(2) :])
 
 
 def discovery_document(rng: random.Random) -> str:

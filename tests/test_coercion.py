@@ -31,7 +31,7 @@ TYPED = {
     '"042"': (False, 42, "042"),
     '"+5"': (False, 5, "+5"),
     '" -12 "': (False, -12, " -12 "),
-    '"\\u00a07\\n"': (False, 7, " 7\n"),
+    '"\\u00a07\\n"': (False, 7, "\u00a07\n"),
     '"9223372036854775808"': (False, None, "9223372036854775808"),
     '"3.7"': (False, None, "3.7"),
     '"1e1"': (False, None, "1e1"),
@@ -39,7 +39,7 @@ TYPED = {
     '"٣"': (False, None, "٣"),
     '"true"': (True, None, "true"),
     '"\\tYes\\n"': (True, None, "\tYes\n"),
-    '"\\u00a0TRUE"': (True, None, " TRUE"),
+    '"\\u00a0TRUE"': (True, None, "\u00a0TRUE"),
     '"y"': (False, None, "y"),
     '"t"': (False, None, "t"),
     '""': (False, None, ""),

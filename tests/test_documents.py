@@ -23,7 +23,7 @@ def test_only_exactly_one_strict_json_object_is_readable(spark):
         "{}{}": "bad_json",
         "{},1": "bad_json",
         "{}] trailing": "bad_json",
-        "﻿{}": "bad_json",
+        "\ufeff{}": "bad_json",
     }
     scanned = documents.scan(bodies(spark, STATUS, states))
     assert values(scanned, "state", order="snapshot_ts") == list(states.values())

@@ -156,7 +156,7 @@ def test_any_split_into_loads_equals_taking_the_runs_one_at_a_time(spark, tmp_pa
     rng = random.Random(1)
     sizes = [None, None, 0, 1, 2]
     planned = [
-        (rng.randrange(3), at(10 * step), rng.choice("abcdefgh"), rng.randint(1, 4), rng.choice(sizes), rng.choice(sizes))
+        (rng.randrange(3), at(10 * step), rng.choice("abcdefgh"), rng.randint(1, 4), *rng.choices(sizes, k=2))
         for step in range(400)
     ]
 
@@ -175,7 +175,8 @@ def test_any_split_into_loads_equals_taking_the_runs_one_at_a_time(spark, tmp_pa
     taken, expected = set(), []
     for _, ts, system, tick, status_size, info_size in sorted(planned):
         outcome, failed_step = [], None
-        for step, key, size in [(STATUS, (system, ts.date(), tick), status_size), (INFORMATION, (system, ts.date()), info_size)]:
+        day = system, ts.date()
+        for step, key, size in [(STATUS, (day, tick), status_size), (INFORMATION, day, info_size)]:
             if failed_step or key in taken:
                 outcome += [0, not failed_step]
             elif size is None:

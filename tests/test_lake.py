@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docklake.schemas import INFORMATION, STATUS, STATUS_SCHEMA
+from docklake.operators import inventory
+from docklake.schemas import INFORMATION, REGISTRY_SCHEMA, STATUS, STATUS_SCHEMA
 from docklake.sources.dataset import Dataset
 from docklake.sources.lake import Lake
 from docklake.sources.tables import read_layouts, read_registry
@@ -85,6 +86,13 @@ def test_leftovers_of_a_killed_writer_are_neither_read_nor_published(spark, lake
     assert lake.read(STATUS).count() == len(ROWS) + 1
 
 
+def test_storage_counts_each_file_once(spark, lake, tmp_path):
+    lake.append(STATUS, status_table(spark, [status_row(at(minute), system="007") for minute in (0, 1)]))
+    size = sum(map(len, data_files(tmp_path / "station_status/system=007").values()))
+    found = inventory.storage(lake.read(STATUS, ["007"]))
+    assert values(found, *found.columns) == [("007", 3, 5, size, size / 4, size / 2 * 365)]
+
+
 def test_layouts_merge_the_same_in_either_order(spark, messy):
     paths = [f"{messy}/status_legacy.parquet", f"{messy}/station_status.parquet"]
     merged = read_layouts(spark, paths, STATUS_SCHEMA)
@@ -92,8 +100,10 @@ def test_layouts_merge_the_same_in_either_order(spark, messy):
     assert_same_rows(merged, read_layouts(spark, paths[::-1], STATUS_SCHEMA))
 
 
-def test_registry_can_be_a_csv_file(spark, tmp_path):
-    path = tmp_path / "systems.csv"
-    path.write_text('system_key,name,timezone,discovery_url,enabled\n# on trial\n007,"A, B",UTC,,false\ntown,,,,\n')
+def test_registry_can_be_a_yaml_file(spark, tmp_path):
+    pytest.importorskip("yaml")
+    path = tmp_path / "registry.yaml"
+    path.write_text("owner: ops\nsystems:\n  - {key: 007, name: Trial, enabled: false}\n  - {key: town}\n")
     registry = read_registry(spark, str(path))
-    assert values(registry, "system_key", "name", "enabled") == [("007", "A, B", False), ("town", None, None)]
+    assert registry.schema.simpleString() == REGISTRY_SCHEMA.simpleString()
+    assert values(registry, "system_key", "name", "enabled") == [("007", "Trial", False), ("town", None, None)]

@@ -2,27 +2,29 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import count
+from datetime import UTC, timedelta
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from docklake.jobs.ingest import ingest_archive
 from docklake.operators.registry import SelectionError
-from docklake.schemas import INFORMATION, INFORMATION_SCHEMA, PAYLOAD_SCHEMA, STATUS, STATUS_SCHEMA
+from docklake.plans.sql import duckdb_sql
+from docklake.schemas import FEED_SCHEMAS, INFORMATION, PAYLOAD_SCHEMA, STATUS
 from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.alerts import StockoutAlerts
 from docklake.streaming.availability import HourlyAvailability
 from docklake.streaming.base import read_landed
 from docklake.streaming.breaches import CapacityBreaches
+from docklake.streaming.health import FeedHealth
 from docklake.streaming.ingest import StreamingIngest
 from docklake.streaming.monitor import IntegrityMonitor
 from docklake.streaming.outages import ServiceOutages
 from tests.builders import at, land, status_row, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_duckdb
 from tests.messy import information_rows, payload_rows, status_rows
 
 ROWS = status_rows(random.Random(7))
@@ -56,8 +58,10 @@ def replay(spark, tmp_path, monkeypatch):
             replace(table, *args, **kwargs)
 
         for number, batch in enumerate(zip(*sides)):
-            landed = zip(count(), (STATUS_SCHEMA, INFORMATION_SCHEMA), batch)
-            streams = [read_landed(spark, land(tmp_path / str(side), schema, rows), schema) for side, schema, rows in landed]
+            streams = [
+                read_landed(spark, land(tmp_path / feed, schema, rows), schema)
+                for (feed, schema), rows in zip(FEED_SCHEMAS.items(), batch)
+            ]
             if number == 1:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
                     patched.setattr(VersionedTable, "replace", dying_replace)
@@ -136,6 +140,21 @@ def test_breach_is_appended_once_whichever_side_comes_first(replay):
     assert replay(CapacityBreaches, SCATTERED, lists, killed_before="breaches") == sorted(expected)
 
 
+def test_feed_health_counts_copies_once_and_takes_documents_that_land_late(spark, messy, tmp_path):
+    rows = pq.read_table(f"{messy}/payloads.parquet").to_pylist()
+    for batch in (rows[0::2], rows[1::2]):
+        job = FeedHealth(spark, str(tmp_path / "job"))
+        job.drain(read_landed(spark, land(tmp_path / "archive", PAYLOAD_SCHEMA, batch), PAYLOAD_SCHEMA))
+    hours = defaultdict(list)
+    for row in run_duckdb(messy, duckdb_sql("payload_scan")).to_pylist():
+        hour = row["snapshot_ts"].astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+        hours[row["system_key"], row["feed_name"], hour].append(row["state"])
+    assert values(job.result(), *job.result().columns) == [
+        (*key, len(states), len(states) - states.count("readable"), states.count("fetch_failed"))
+        for key, states in sorted(hours.items())
+    ]
+
+
 def test_streamed_lake_equals_the_batch_one_even_if_a_batch_is_replayed(spark, messy, tmp_path):
     class DiesBeforeCommit(StreamingIngest):
         def apply(self, batch, batch_id):
@@ -157,6 +176,7 @@ def test_streamed_lake_equals_the_batch_one_even_if_a_batch_is_replayed(spark, m
 
 
 def test_stream_with_an_unknown_system_does_not_start(spark, messy, tmp_path):
+    registry = f"{messy}/feed_systems.parquet"
     with pytest.raises(SelectionError):
-        StreamingIngest(spark, str(tmp_path / "job"), f"{messy}/feed_systems.parquet", str(tmp_path / "lake"), ["nowhere"])
+        StreamingIngest(spark, str(tmp_path / "job"), registry, str(tmp_path / "lake"), ["nowhere"])
     assert not list(tmp_path.iterdir())

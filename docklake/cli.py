@@ -7,6 +7,7 @@ anything, and 4 if an integrity check of severity ``error`` failed. ``cycle`` ad
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -28,6 +29,7 @@ from docklake.streaming.alerts import StockoutAlerts
 from docklake.streaming.availability import HourlyAvailability
 from docklake.streaming.base import read_landed
 from docklake.streaming.breaches import CapacityBreaches
+from docklake.streaming.current import CurrentState
 from docklake.streaming.health import FeedHealth
 from docklake.streaming.ingest import StreamingIngest
 from docklake.streaming.monitor import IntegrityMonitor
@@ -37,6 +39,7 @@ OK, RUNS_FAILED, REFUSED, CHECKS_FAILED = 0, 1, 2, 4
 
 # Each job that can follow a lake, with the tables that it reads as streams.
 _WATCHERS = {
+    "current": (CurrentState, [STATUS]),
     "availability": (HourlyAvailability, [STATUS]),
     "stockouts": (StockoutAlerts, [STATUS]),
     "outages": (ServiceOutages, [STATUS]),
@@ -53,9 +56,11 @@ _OPTIONS = {
     "--target": {"required": True, "help": "folder of the compacted editions"},
     "--data": {"required": True, "help": "a dataset folder or a lake"},
     "--system": {"action": "append", "default": [], "help": "load this system, even if disabled; repeatable"},
+    "--retry-failed": {"action": "store_true", "help": "try the runs that failed before again"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time to measure freshness at, UTC by default"},
     "--every": {"nargs": "?", "const": "30 minutes", "help": "keep running at this interval, 30 minutes by default"},
     "--table": {"choices": list(FEED_SCHEMAS), "default": STATUS},
+    "--output": {"help": "where a query that stores a table, a model or reports keeps them"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "job": {"choices": list(_WATCHERS)},
     "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -71,7 +76,8 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load an archive of feed documents into the lake."""
-    return _tell_load(ingest.ingest_archive(spark, args.archive, args.registry, args.lake, args.system))
+    loaded = ingest.ingest_archive(spark, args.archive, args.registry, args.lake, args.system, args.retry_failed)
+    return _tell_load(loaded)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -136,7 +142,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query."""
-    return _deliver(plans.catalog()[args.name](spark, args.data), args.save)
+    query = plans.catalog()[args.name]
+    if args.output is None:
+        return _deliver(query(spark, args.data), args.save)
+    if "output" not in inspect.signature(query).parameters:
+        return _refuse(f"{args.name} takes no --output")
+    return _deliver(query(spark, args.data, output=args.output), args.save)
+
+
+def _refuse(reason: object) -> int:
+    print(f"docklake: {reason}", file=sys.stderr)
+    return REFUSED
 
 
 def _tell_load(loaded: ingest.LoadResult) -> int:
@@ -169,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = ("--archive", "--registry", "--lake", "--system")
     command("poll", _poll, *loading)
-    command("ingest", _ingest, *loading)
+    command("ingest", _ingest, *loading, "--retry-failed")
     command("stream", _stream, *loading, "--state", "--every")
     command("check", _check, "--lake", "--reports", "--as-of")
     command("cycle", _cycle, *loading, "--reports", "--as-of")
@@ -179,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "job", "--lake", "--state", "--every", "--save")
     command("health", _health, "--archive", "--state", "--every", "--save")
     command("sql", _sql, "statement", "--lake", "--save")
-    command("query", _query, "name", "--data", "--save")
+    command("query", _query, "name", "--data", "--output", "--save")
     return parser
 
 
@@ -190,5 +206,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return args.run(get_session(), args)
     except SelectionError as error:
-        print(f"docklake: {error}", file=sys.stderr)
-        return REFUSED
+        return _refuse(error)

@@ -6,7 +6,7 @@ A load can be killed at any point and run again:
 * What is stored is learnt from the lake itself, and only the missing documents are written.
 * The run log is written last. A logged run is finished, and is not even parsed again.
 
-All documents of a run must arrive in the same load.
+A run whose documents are incomplete or broken fails for good, unless a later load is told to ``retry_failed``.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from docklake.operators.joins import by_size
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DOCUMENT, INFORMATION, RUN, RUN_SUMMARY_SCHEMA, STATUS
 from docklake.session import side_by_side
-from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, dates_of, with_partition_columns
+from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, dates_of, on_dates, with_partition_columns
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.tables import read_payloads, read_registry, spread
 
@@ -47,7 +47,12 @@ class LoadResult:
 
 
 def ingest_archive(
-    spark: SparkSession, archive: str, registry: str, lake_root: str, system_keys: Collection[str] = ()
+    spark: SparkSession,
+    archive: str,
+    registry: str,
+    lake_root: str,
+    system_keys: Collection[str] = (),
+    retry_failed: bool = False,
 ) -> LoadResult:
     """Load the archive's documents of the named systems, or of all enabled ones, into a lake.
 
@@ -55,18 +60,20 @@ def ingest_archive(
     fails is quarantined and counted, and does not stop the others.
     """
     systems = choose_systems(read_registry(spark, registry), system_keys)
-    return load(Lake(spark, lake_root), spread(read_payloads(spark, archive)), systems)
+    return load(Lake(spark, lake_root), spread(read_payloads(spark, archive)), systems, retry_failed)
 
 
-def load(lake: Lake, payloads: DataFrame, systems: DataFrame) -> LoadResult:
-    """Load the runs of ``systems`` that the lake's run log does not have yet."""
-    chosen = payloads.join(systems, "system_key", "left_semi")
-    dates = dates_of(chosen)
-    logged = lake.read(RUN_LOG, dates=dates)
-    pending = chosen.join(logged, RUN, "left_anti")
-    if not dates or (logged.inputFiles() and pending.isEmpty()):
+def load(lake: Lake, payloads: DataFrame, systems: DataFrame, retry_failed: bool = False) -> LoadResult:
+    """Load the runs of ``systems`` that the lake's run log does not have yet.
+
+    With ``retry_failed``, runs that are logged as failed are tried again, as after repairing the archive.
+    What they stored before stays, and the log gets their new outcome under the next ``attempt``.
+    """
+    pending, dates = _unfinished(lake, payloads.join(systems, "system_key", "left_semi"), retry_failed)
+    if not dates:
         return LoadResult()
 
+    logged = lake.read(RUN_LOG, dates=dates)
     ticks = admission.ticks_held(lake.read(STATUS, dates=dates))
     days = admission.days_held(lake.read(INFORMATION, dates=dates))
     ticks = ticks.unionByName(logged.where("status_stored AND status_rows = 0").select(ticks.columns))
@@ -75,13 +82,13 @@ def load(lake: Lake, payloads: DataFrame, systems: DataFrame) -> LoadResult:
     with working_folder(lake.spark, "ingest") as folder:
         examined = materialize(admission.examine(pending), folder)
         # The decisions rest on the lake as it was before this load, so they must never be recomputed.
-        decisions = materialize(admission.decide(examined, ticks, days), folder)
+        decisions = materialize(_numbered(admission.decide(examined, ticks, days), logged), folder)
         result = _totals(decisions)
         side_by_side(
             lake.spark,
             lambda: _store(lake, STATUS, examined, decisions.select("status_row_id")),
             lambda: _store(lake, INFORMATION, examined, decisions.select("info_row_id")),
-            lambda: _quarantine(lake, payloads, decisions, dates),
+            lambda: _quarantine(lake, pending, decisions, dates),
         )
         # Runs that compete for a key share a system and a date. One file logs all of them or none.
         lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
@@ -89,6 +96,24 @@ def load(lake: Lake, payloads: DataFrame, systems: DataFrame) -> LoadResult:
     return result
 
 
+def _unfinished(lake: Lake, payloads: DataFrame, retry_failed: bool) -> tuple[DataFrame, list[date]]:
+    """The rows of the runs that are left to do, and their dates. Finding them reads no body."""
+    dates = dates_of(payloads)
+    logged = lake.read(RUN_LOG, dates=dates)
+    if not logged.inputFiles():
+        return payloads, dates
+    if retry_failed:
+        logged = logged.where(F.col("failed_step").isNull())
+    dates = dates_of(payloads.select(RUN).distinct().join(logged, RUN, "left_anti"))
+    finished = by_size(logged.where(F.col("date").isin(dates)).select(RUN))
+    return on_dates(payloads, dates).join(finished, RUN, "left_anti"), dates
+
+
+def _numbered(decisions: DataFrame, logged: DataFrame) -> DataFrame:
+    tried = logged.where(F.col("failed_step").isNotNull()).groupBy(RUN).agg(F.max("attempt").alias("attempt"))
+    return decisions.join(tried, RUN, "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
+
+
 def _totals(decisions: DataFrame) -> LoadResult:
     totals = decisions.agg(F.count("*"), F.count("failed_step"), F.sum("status_rows"), F.sum("info_rows"))
     return LoadResult(*totals.first())
@@ -103,11 +128,11 @@ def _store(lake: Lake, feed: str, examined: DataFrame, row_ids: DataFrame) -> No
 
 
 def _quarantine(lake: Lake, payloads: DataFrame, decisions: DataFrame, dates: list[date]) -> None:
-    """Set each failed run aside once, with the document of the failed step if there is one."""
+    """Set each failure aside once, with the document of the failed step if there is one."""
     failed = decisions.where(F.col("failed_step").isNotNull())
     failed = failed.select(*RUN, F.col("failed_step").alias("feed_name"), "reason")
     evidence = payloads.join(by_size(failed), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    unrecorded = failed.join(lake.read(QUARANTINE, dates=dates), RUN, "left_anti")
+    unrecorded = failed.join(lake.read(QUARANTINE, dates=dates), DOCUMENT, "left_anti")
     lake.append(QUARANTINE, unrecorded.join(evidence.hint("merge"), DOCUMENT, "left"))
 
 
@@ -131,5 +156,7 @@ def load_day_by_day(
 
 
 def run_summary(lake: Lake) -> DataFrame:
-    """Every logged run: rows stored and whether it was skipped, per feed, and the step that failed."""
-    return lake.read(RUN_LOG).select(RUN_SUMMARY_SCHEMA.names)
+    """Every run's last attempt: rows stored and whether it was skipped, per feed, and the step that failed."""
+    logged = lake.read(RUN_LOG)
+    retried = logged.where(F.col("attempt") > 1).select(*RUN, (F.col("attempt") - 1).alias("attempt"))
+    return logged.join(retried, retried.columns, "left_anti").select(RUN_SUMMARY_SCHEMA.names)

@@ -20,7 +20,7 @@ from docklake.sources.scratch import materialize, new_folder
 
 def _ingested(data: Dataset, output: str | None, system_keys: Collection[str] = ()) -> Lake:
     root = output or new_folder(data.spark, "lake")
-    ingest.ingest_archive(data.spark, data.path("payloads"), data.path("feed_systems"), root, system_keys)
+    ingest.ingest_archive(data.spark, data.path("payloads"), data.registry_path, root, system_keys)
     return Lake(data.spark, root)
 
 
@@ -68,7 +68,7 @@ def ingest_then_check(
     data = Dataset(spark, data_dir)
     root = output or new_folder(spark, "lake")
     _, verdict = checks.ingest_and_check(
-        spark, data.path("payloads"), data.path("feed_systems"), root, f"{root}/reports", as_of
+        spark, data.path("payloads"), data.registry_path, root, f"{root}/reports", as_of
     )
     failed_runs = ingest.run_summary(Lake(spark, root)).agg(F.count("failed_step")).scalar()
     outcomes = {"failed_runs": failed_runs, "lake_passed": F.lit(verdict.passed)}

@@ -90,7 +90,7 @@ RUN_SUMMARY_SCHEMA = table_schema(
 
 # The log also says which keys a run took, because a stationless document leaves no row in the lake.
 RUN_LOG_SCHEMA = table_schema(
-    RUN_SUMMARY_SCHEMA, reason=STRING, feed_stamp=LONG, status_stored=BOOLEAN, info_stored=BOOLEAN
+    RUN_SUMMARY_SCHEMA, reason=STRING, feed_stamp=LONG, status_stored=BOOLEAN, info_stored=BOOLEAN, attempt=INT
 )
 
 QUARANTINE_SCHEMA = table_schema(

@@ -25,9 +25,14 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    @property
+    def registry_path(self) -> str:
+        hand_kept = f"{self.folder}/feed_systems.yaml"
+        return hand_kept if files.exists(self.spark, hand_kept) else self.path("feed_systems")
+
     @property
     def registry(self) -> DataFrame:
-        return read_registry(self.spark, self.path("feed_systems"))
+        return read_registry(self.spark, self.registry_path)
 
     @property
     def payloads(self) -> DataFrame:

@@ -35,6 +35,12 @@ def partition_glob(spark: SparkSession, value: str) -> str:
     return literal_glob(escaped).replace(",", r"\,")
 
 
+def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob."""
+    fs, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``, without hidden ones. An absent folder has none."""
     fs, path = _resolve(spark, folder)

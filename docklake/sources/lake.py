@@ -16,7 +16,6 @@ from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +51,12 @@ def dates_of(rows: DataFrame, ts: str = "snapshot_ts") -> list[date]:
 
 
 def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The rows fetched on one or more given UTC dates, from a table without date folders.
+    """The rows fetched on the given UTC dates, from a table without date folders.
 
     The plain range on ``snapshot_ts`` is there so that the scan can skip files by their statistics.
     """
+    if not dates:
+        return rows.limit(0)
     start, end = (instant(datetime.combine(day, time())) for day in (min(dates), max(dates) + timedelta(days=1)))
     return rows.where(F.col("snapshot_ts").between(start, end) & utc_date().isin(*dates))
 
@@ -89,20 +90,15 @@ class Lake:
             choices["system"] = {files.partition_glob(self.spark, key) for key in systems}
         if dates is not None:
             choices["date"] = {day.isoformat() for day in dates}
-        if not all(choices.values()) or not files.exists(self.spark, self.path(table)):
-            return empty_table(self.spark, schema)
-
         pattern = files.literal_glob(self.path(table))
-        if choices:
-            for name in partitions.names:
-                pattern += f"/{name}=" + ("{" + ",".join(sorted(choices[name])) + "}" if name in choices else "*")
-        reader = self.spark.read.schema(schema).options(basePath=self.path(table), pathGlobFilter="*.parquet")
-        try:
-            rows = reader.parquet(pattern)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        for name in partitions.names if choices else []:
+            pattern += f"/{name}=" + ("{" + ",".join(choices[name]) + "}" if name in choices else "*")
+
+        folders = files.expand_glob(self.spark, pattern)
+        if not folders:
             return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.path(table), pathGlobFilter="*.parquet")
+        rows = reader.parquet(*map(files.literal_glob, folders))
         return rows if systems is None else rows.where(F.col("system_key").isin(*systems))
 
     def read_feeds(self) -> dict[str, DataFrame]:

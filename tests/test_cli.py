@@ -24,7 +24,8 @@ def test_exit_status_tells_failed_runs_from_failed_checks(command, capsys):
     loading = "archive registry lake"
     assert command("ingest", "--system=nowhere", folders=loading) == cli.REFUSED
     assert command("check", "--as-of=2026-03-02T00:00", folders="lake reports") == cli.CHECKS_FAILED
-    assert command("ingest", folders=loading) == cli.OK
+    assert command("query", "payload_scan", folders="data output") == cli.REFUSED
+    assert command("ingest", "--retry-failed", folders=loading) == cli.OK
     assert command("gate", folders="lake") == cli.OK
     status = command("cycle", "--system=trial", "--as-of=2026-03-02T01:00", folders=f"{loading} reports")
     assert status == cli.RUNS_FAILED + cli.CHECKS_FAILED

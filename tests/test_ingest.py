@@ -80,9 +80,9 @@ ARCHIVE = [
 ]
 
 
-def load(lake, rows):
+def load(lake, rows, **options):
     payloads = payload_table(lake.spark, rows)
-    return ingest.load(lake, payloads, payloads.select("system_key"))
+    return ingest.load(lake, payloads, payloads.select("system_key"), **options)
 
 
 @pytest.fixture(scope="module")
@@ -142,6 +142,20 @@ def test_earlier_run_arriving_after_a_killed_load_does_not_double_its_tick(spark
     assert values(ingest.run_summary(lake), "snapshot_ts", "status_rows") == [(at(0), 0), (at(10), 1)]
 
 
+def test_failed_runs_are_loaded_from_a_repaired_archive_only_on_request(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    hopeless = run(at(2), 7, **{STATUS: invalid(7)})
+    load(lake, run(at(0), 5, **{INFORMATION: ABSENT}) + run(at(1), 6, **{STATUS: "<html>"}) + hopeless)
+    repaired = run(at(0), 5) + run(at(1), 6) + hopeless
+    assert load(lake, repaired) == LoadResult()
+
+    assert load(lake, repaired, retry_failed=True).failed_runs == 1
+    outcomes = values(ingest.run_summary(lake), *OUTCOME, order="snapshot_ts")
+    assert outcomes == [BOTH_STORED, STATUS_STORED, STATUS_FAILED]
+    assert values(lake.read(STATUS), "snapshot_ts") == [at(0), at(1)]
+    assert values(lake.read(QUARANTINE), "snapshot_ts") == [at(0), at(1), at(2)]
+
+
 def test_history_without_a_run_log_holds_its_keys_and_is_left_alone(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     history = [status_row(at(0), feed_last_updated=5), status_row(at(1), feed_last_updated=0)]

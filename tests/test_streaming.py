@@ -19,6 +19,7 @@ from docklake.streaming.alerts import StockoutAlerts
 from docklake.streaming.availability import HourlyAvailability
 from docklake.streaming.base import read_landed
 from docklake.streaming.breaches import CapacityBreaches
+from docklake.streaming.current import CurrentState
 from docklake.streaming.health import FeedHealth
 from docklake.streaming.ingest import StreamingIngest
 from docklake.streaming.monitor import IntegrityMonitor
@@ -84,6 +85,17 @@ def test_hourly_availability_counts_late_and_repeated_rows_once(replay):
     assert replay(HourlyAvailability, SCATTERED, killed_before="hours") == expected
 
 
+def test_current_state_holds_each_stations_newest_snapshot(replay):
+    times = defaultdict(list)
+    for row in ROWS:
+        if row["station_id"] is not None:
+            times[row["system_key"], row["station_id"]].append(row["snapshot_ts"])
+    found = replay(CurrentState, SCATTERED, killed_before="stations")
+    assert sorted((system, station, first, last) for system, last, _, station, *_, first in found) == [
+        (*key, min(seen), max(seen)) for key, seen in sorted(times.items())
+    ]
+
+
 def test_integrity_figures_see_repeats_across_batches(replay):
     expected = []
     for system in sorted({row["system_key"] for row in ROWS}):

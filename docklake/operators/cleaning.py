@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import at_most_apart, feed_stamp, utc_date
 from docklake.functions.coercion import WHITE_SPACE
-from docklake.operators.joins import lookup_side
+from docklake.operators.joins import lookup_side, splittable
 from docklake.operators.series import daily_series, identified, spells, timeline, unroll
 from docklake.schemas import COUNTS, FLAGS, STATION, STATION_DAY, STATUS_SCHEMA
 
@@ -134,7 +134,7 @@ def count_outliers(status: DataFrame, spreads: float = 3.0) -> DataFrame:
     )
     q1, q3 = F.col("q1"), F.col("q3")
     margin = spreads * F.greatest(q3 - q1, F.lit(1.0))
-    suspect_days = days.join(quartiles, STATION).where(
+    suspect_days = days.join(splittable(quartiles), STATION).where(
         (F.array_min("bikes") < q1 - margin) | (F.array_max("bikes") > q3 + margin)
     )
     return (

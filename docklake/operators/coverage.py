@@ -15,7 +15,7 @@ from docklake.functions.clock import (
     period_number,
     utc_date,
 )
-from docklake.operators.joins import by_size
+from docklake.operators.joins import by_size, splittable
 from docklake.operators.series import daily_series, identified, timeline, with_earlier
 from docklake.schemas import RUN, STATION, STATION_DAY, SYSTEM_DAY
 from docklake.sources.scratch import materialize
@@ -123,7 +123,7 @@ def station_dropouts(status: DataFrame) -> DataFrame:
     return (
         timeline(daily_series(sightings, STATION, "poll"), STATION, "poll")
         .where(~F.col("next_poll").eqNullSafe(F.col("poll") + 1))
-        .join(final_polls, "system_key")
+        .join(splittable(final_polls), "system_key")
         .where(missed > 0)
         .select(
             *STATION,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.operators.cleaning import TIE_BREAKERS
-from docklake.operators.joins import lookup_side
+from docklake.operators.joins import lookup_side, splittable
 from docklake.operators.series import identified
 from docklake.schemas import DETAILS, DETAILS_SCHEMA, INT, RUN, STATION, STATUS_SCHEMA, STRING, TIMESTAMP, table_schema
 
@@ -33,7 +33,8 @@ def merge_listings(history: DataFrame, information: DataFrame) -> DataFrame:
     more listing, dated at the system's last recorded change. Listings up to that time are ignored, and later
     ones that were merged before changed nothing, so a repeated load has no effect.
     """
-    marks = history.groupBy("system_key").agg(F.max(F.coalesce("valid_to", "valid_from")).alias("mark"))
+    last_change = F.max(F.coalesce("valid_to", "valid_from"))
+    marks = splittable(history.groupBy("system_key").agg(last_change.alias("mark")))
     fresh = information.join(marks, "system_key", "left").where("mark IS NULL OR snapshot_ts > mark")
     listings = fresh.select(RUN).union(marks).distinct()
     next_listing = F.lead("snapshot_ts").over(Window.partitionBy("system_key").orderBy("snapshot_ts"))

@@ -152,17 +152,14 @@ def _has_misshapen_station(feeds: Sequence[str]) -> Column:
 
 
 def _has_unstorable_value(feeds: Sequence[str]) -> Column:
-    def overflows(feed: str) -> Column:
-        def too_wide(station: Column) -> Column:
-            return reduce(or_, [~station[name].between(-(2**31), 2**31 - 1) for name in _NARROW_FIELDS[feed]])
-
-        return F.exists(feed, too_wide)
+    def overflows(values: Column) -> Column:
+        return (F.array_min(values) < -(2**31)) | (F.array_max(values) >= 2**31)
 
     def mistyped(station: Column) -> Column:
         faults = [~coercion.json_type(station[name]).isin(kinds) for name, kinds in _STORABLE_TYPES.items()]
         return reduce(or_, faults)
 
-    faults = [overflows(feed) for feed in feeds]
+    faults = [overflows(F.col(feed)[name]) for feed in feeds for name in _NARROW_FIELDS[feed]]
     if INFORMATION in feeds:
         faults.append((F.col("feed_name") == INFORMATION) & F.exists("stations", mistyped))
     return reduce(or_, faults)

@@ -33,6 +33,14 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return by_size(materialize(rows))
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back on its own grouping keys, of which one may be hot.
+
+    Spark would reuse the aggregate's partitioning for the join, and could then not split the hot key.
+    """
+    return summary.hint("rebalance")
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of ``left``."""
     renamed = {key: f"other_{key}" for key in keys}
@@ -50,7 +58,7 @@ def bucket_join(probes: DataFrame, members: DataFrame, keys: Sequence[str], memb
     keys = list(keys)
     sizes = members.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
     shards = F.coalesce("shards", F.lit(1))
-    crowded = sizes.where(F.col("shards") > 1)
+    crowded = splittable(sizes.where(F.col("shards") > 1))
     members = members.join(crowded, keys, "left").withColumn("shard", F.pmod(F.xxhash64(member_id), shards))
     probes = probes.join(crowded, keys, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return probes.join(members.hint("merge"), [*keys, "shard"]).drop("shard", "shards")

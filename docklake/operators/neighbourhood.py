@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.geometry import whole_metres
-from docklake.operators.joins import by_size, lookup_side
+from docklake.operators.joins import by_size, lookup_side, splittable
 from docklake.operators.proximity import SITE, pairs_within, positions
 from docklake.operators.series import daily_readings, hourly_stock, unroll
 from docklake.schemas import STATION, SYSTEM_DAY
@@ -42,7 +42,7 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
     site = ["system_key", *SITE]
     placed = positions(information)
     sites = placed.groupBy(site).agg(F.min("station_id").alias("site"), (F.count("*") > 1).alias("shared"))
-    stations = materialize(placed.join(sites, site))
+    stations = materialize(placed.join(splittable(sites), site))
     reachable = pairs_within(stations, stations.where("station_id = site"), radius, ["system_key"]).select(
         "system_key", "a.station_id", "b.site", "distance_m", whole_metres().alias("metres")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import HOUR, at_most_apart, period_number
 from docklake.functions.geometry import AXES, cartesian, cube, distance_m, is_position, whole_metres
 from docklake.operators.components import EDGES_PER_TASK, connected_components
-from docklake.operators.joins import bucket_join
+from docklake.operators.joins import bucket_join, splittable
 from docklake.operators.series import identified
 from docklake.schemas import STATION
 from docklake.sources.scratch import materialize
@@ -104,7 +104,7 @@ def nearest_stations(information: DataFrame, k: int = 3, radius: float = 1_000.0
         return (entry["neighbor_system"] != F.col("system_key")) | (entry["neighbor_id"] != F.col("station_id"))
 
     return (
-        stations.join(materialize(shortlists), SITE)
+        stations.join(splittable(shortlists), SITE)
         .select(*STATION, F.posexplode(F.slice(F.filter("shortlist", is_other), 1, k)).alias("index", "entry"))
         .select(
             *STATION,
@@ -126,7 +126,7 @@ def _sufficient_radii(members: DataFrame, wanted: int, widest: float) -> DataFra
     located = members.select(*SITE, "radius", cube(F.struct(*SITE), side).alias("cube"))
     crowded = located.groupBy("radius", "cube").count().where(F.col("count") >= wanted)
     return (
-        located.join(crowded, ["radius", "cube"], "left")
+        located.join(splittable(crowded), ["radius", "cube"], "left")
         .groupBy(SITE)
         .agg(F.min(F.when(F.col("count").isNotNull(), F.col("radius")).otherwise(widest)).alias("radius"))
     )
@@ -156,7 +156,7 @@ def service_areas(information: DataFrame, link_m: float = 500.0, edges_per_task:
     clusters = labelled.groupBy("component").agg(F.min("least").alias("name"), F.sum("stations").alias("cluster_size"))
     return (
         stations.join(labelled.select("cube", "component"), "cube")
-        .join(materialize(clusters), "component")
+        .join(splittable(clusters), "component")
         .select(
             *STATION,
             F.col("name.system_key").alias("cluster_system"),
@@ -216,7 +216,7 @@ def lasting_ids(
         (F.col("a.ts") < F.col("b.ts")) & at_most_apart("a.ts", "b.ts", hours * 60)
     )
     successions = materialize(successions)
-    matched = successions.select("system_key", F.inline(F.array("a", "b"))).distinct()
+    matched = splittable(successions.select("system_key", F.inline(F.array("a", "b"))).distinct())
     edges = successions.select("a.leader", "b.leader").union(moments.join(matched, event).select("node", "leader"))
 
     labels = connected_components(edges.toDF("a", "b"), edges_per_task)
@@ -224,6 +224,6 @@ def lasting_ids(
     groups = labelled.groupBy("component").agg(
         F.min(F.struct("first_seen", "station_id"))["station_id"].alias("lasting_id"), F.count("*").alias("id_count")
     )
-    return labelled.join(materialize(groups), "component").select(
+    return labelled.join(splittable(groups), "component").select(
         *STATION, "first_seen", "last_seen", "lasting_id", "id_count"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docklake.functions.geometry import cube, whole_metres
 from docklake.functions.kernels import move_greedily
 from docklake.operators.dimensions import latest_capacities
-from docklake.operators.joins import lookup_side
+from docklake.operators.joins import lookup_side, splittable
 from docklake.operators.proximity import SITE, pairs_within, positions
 from docklake.operators.series import with_usable_stock
 from docklake.schemas import RUN, STATION
@@ -65,7 +65,8 @@ def _with_sites(balances: DataFrame) -> DataFrame:
     """Name the ``site`` of each station: the least id among those of the same position and sign."""
     signed = balances.withColumn("gives", F.col("balance") > 0)
     site = ["system_key", *SITE, "gives"]
-    return signed.join(signed.groupBy(site).agg(F.min("station_id").alias("site")), site).drop("gives")
+    names = signed.groupBy(site).agg(F.min("station_id").alias("site"))
+    return signed.join(splittable(names), site).drop("gives")
 
 
 def _settle_tiles(routes: DataFrame, stations: DataFrame, side: float, shift: float, budget: int) -> DataFrame:

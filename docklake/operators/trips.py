@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.kernels import fit_margins
 from docklake.operators.activity import flow_sums
+from docklake.operators.joins import lookup_side
 from docklake.operators.proximity import pairs_within, positions
 from docklake.operators.series import reading_steps
 from docklake.schemas import STATION
@@ -50,6 +51,7 @@ def flow_matrix(
     if large.isEmpty():
         fitted = _fit_in_tasks(pairs, sweeps)
     else:
+        large = lookup_side(large)
         fitted = _fit_in_tasks(pairs.join(large, "system_key", "left_anti"), sweeps).unionByName(
             _fit_by_joins(pairs.join(large, "system_key", "left_semi"), sweeps)
         )

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # Feed data compresses about thirtyfold, so a small file or shuffle block still holds a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # One row can be a document of a megabyte, and the usual batch of 4,096 would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -29,12 +31,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the defaults that the caller has not set otherwise."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_SETTINGS.items():
+    for key, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": _shuffle_partitions(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _shuffle_partitions(spark: SparkSession) -> str:
+    """Two per core. A cluster may still be gaining executors, so there it is never below Spark's 200."""
+    per_core = 2 * spark.sparkContext.defaultParallelism
+    return str(per_core if is_local(spark) else max(per_core, 200))
+
+
 def get_session(app_name: str = "docklake") -> SparkSession:
     """The prepared session of this process. Master and resources come from ``spark-submit``."""
     return prepare(SparkSession.builder.appName(app_name).getOrCreate())

@@ -65,21 +65,28 @@ def test_sql_filters_on_the_views_prune_partitions(spark, sample, tmp_path):
     assert re.search(r"PartitionFilters: \[.*system#\d+ = 007.*date#\d+ = 2026-11-01", text)
 
 
-def test_lookup_is_broadcast_up_to_the_limit_and_splits_a_hot_key_beyond_it(spark, settings):
+@pytest.fixture
+def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    facts = spark.range(120_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    dimension = facts.groupBy("key").count()
-    assert "BroadcastHashJoin" in plan(facts.join(joins.lookup_side(dimension), "key", "left"))
+    return spark.range(120_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
 
+
+def test_small_lookup_is_broadcast(skewed):
+    assert "BroadcastHashJoin" in plan(skewed.join(joins.lookup_side(skewed.groupBy("key").count()), "key", "left"))
+
+
+@pytest.mark.parametrize("prepared", [joins.lookup_side, joins.splittable])
+def test_hot_key_is_split_where_the_other_side_is_too_large_to_broadcast(skewed, settings, prepared):
     settings(
         {
             joins.BROADCAST_LIMIT_SETTING: "1000",
+            "spark.sql.autoBroadcastJoinThreshold": "1000",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    joined = facts.join(joins.lookup_side(dimension), "key", "left").agg(F.count("count"), F.max("value"))
+    joined = skewed.join(prepared(skewed.groupBy("key").count()), "key", "left").agg(F.count("count"), F.max("value"))
     assert joined.collect()[0][0] == 120_000
     assert "SortMergeJoin(skew=true)" in plan(joined)
 

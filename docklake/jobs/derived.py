@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import MINUTE, shifted
 from docklake.operators import activity, cleaning, dimensions, estimates
-from docklake.operators.joins import by_size
+from docklake.operators.joins import salted_join
 from docklake.operators.series import MAX_STEP_MINUTES, with_usable_stock
 from docklake.schemas import BOOLEAN, LONG, RUN, STATUS_SCHEMA, table_schema
 from docklake.session import side_by_side
@@ -86,5 +86,5 @@ def extract_sample(status: DataFrame, root: str, one_in: int = 10, seed: int = 0
     """Write all rows of a sample of snapshots, unchanged. Returns the extract and the weighted snapshots."""
     table = VersionedTable(status.sparkSession, root, STATUS_SCHEMA)
     chosen = materialize(estimates.draw_snapshots(status, one_in, seed))
-    table.replace(status.join(by_size(chosen.select(RUN)), RUN, "left_semi"))
+    table.replace(salted_join(status, chosen.select(RUN), RUN, "left_semi"))
     return table.read(), chosen

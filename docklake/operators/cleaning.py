@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import at_most_apart, feed_stamp, utc_date
 from docklake.functions.coercion import WHITE_SPACE
-from docklake.operators.joins import lookup_side, splittable
+from docklake.operators.joins import salted_join, splittable
 from docklake.operators.series import daily_series, identified, spells, timeline, unroll
 from docklake.schemas import COUNTS, FLAGS, STATION, STATION_DAY, STATUS_SCHEMA
+from docklake.sources.scratch import materialize
 
 # Of a station's rows at one time, the greatest by these columns counts. Nulls are lowest.
 TIE_BREAKERS = ["last_reported", "feed_last_updated", *COUNTS, *FLAGS]
@@ -73,11 +74,9 @@ def with_broken_rules(status: DataFrame, information: DataFrame) -> DataFrame:
         "renting_uninstalled": F.col("is_renting") & ~F.col("is_installed"),
         "reported_ahead": (stamp > 0) & (F.col("last_reported") > stamp),
     }
-    return (
-        status.withColumn("date", utc_date())
-        .join(lookup_side(capacities), STATION_DAY, "left")
-        .select(*STATUS_SCHEMA.names, *[rules[name].eqNullSafe(True).alias(name) for name in PLAUSIBILITY_RULES])
-    )
+    broken = [rules[name].eqNullSafe(True).alias(name) for name in PLAUSIBILITY_RULES]
+    rows = salted_join(status.withColumn("date", utc_date()), materialize(capacities), STATION_DAY, "left")
+    return rows.select(*STATUS_SCHEMA.names, *broken)
 
 
 def type_spellings(information: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from docklake.functions.clock import (
     period_number,
     utc_date,
 )
-from docklake.operators.joins import by_size, splittable
+from docklake.operators.joins import salted_join, splittable
 from docklake.operators.series import daily_series, identified, timeline, with_earlier
 from docklake.schemas import RUN, STATION, STATION_DAY, SYSTEM_DAY
 from docklake.sources.scratch import materialize
@@ -118,7 +118,7 @@ def station_dropouts(status: DataFrame) -> DataFrame:
     polls = materialize(counted.select(*RUN, (F.col("polls_today") + F.col("polls_before_today")).alias("poll")))
     final_polls = polls.groupBy("system_key").agg(F.max("poll").alias("final_poll"))
 
-    sightings = identified(status).select(*STATION, "snapshot_ts").join(by_size(polls), RUN)
+    sightings = salted_join(identified(status).select(*STATION, "snapshot_ts"), polls, RUN)
     missed = F.coalesce("next_poll", F.col("final_poll") + 1) - F.col("poll") - 1
     return (
         timeline(daily_series(sightings, STATION, "poll"), STATION, "poll")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import MICROS, MINUTE, at_most_apart, shown_twice, utc_date, utc_offset, wall_clock
-from docklake.operators.joins import lookup_side
+from docklake.operators.joins import salted_join
 from docklake.operators.registry import system_zones
 from docklake.operators.series import MAX_STEP_MINUTES, identified, reading_timeline
 from docklake.schemas import DETAILS, STATION, STATION_DAY
+from docklake.sources.scratch import materialize
 
 
 def with_local_clock(rows: DataFrame, ts: str = "snapshot_ts") -> DataFrame:
@@ -68,11 +69,8 @@ def with_station_details(status: DataFrame, information: DataFrame) -> DataFrame
         .select(*STATION_DAY, "details.*")
     )
     fill_ratio = F.when(F.col("capacity") > 0, F.col("num_bikes_available") / F.col("capacity"))
-    return (
-        status.withColumn("date", utc_date())
-        .join(lookup_side(known), STATION_DAY, "left")
-        .select(*status.columns, "info_ts", *DETAILS, fill_ratio.alias("fill_ratio"))
-    )
+    rows = salted_join(status.withColumn("date", utc_date()), materialize(known), STATION_DAY, "left")
+    return rows.select(*status.columns, "info_ts", *DETAILS, fill_ratio.alias("fill_ratio"))
 
 
 def resample(status: DataFrame, minutes: int = 30) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Join helpers that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+Which helper fits depends on the large side:
+
+* raw rows, of which any number may be copies: :func:`salted_join`
+* rows that were aggregated before: a plain join with :func:`by_size`, :func:`lookup_side` or :func:`splittable`
+* rows that each match many: :func:`bucket_join`
+"""
 
 from __future__ import annotations
 
@@ -12,20 +19,25 @@ from docklake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.docklake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+ROWS_PER_SALT = 5_000_000
 ROWS_PER_SHARD = 1_000
 
 
-def by_size(table: DataFrame) -> DataFrame:
-    """Measure a stored table of flat rows, uncompressed, and mark it for the join that suits its size.
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of flat rows is within ``spark.docklake.broadcastLimitBytes``, uncompressed.
 
-    Up to ``spark.docklake.broadcastLimitBytes`` it is broadcast, and the other side is not shuffled. Beyond
-    that, both sides are plain shuffles, which is the shape in which adaptive execution splits hot keys.
+    Spark's own test goes by the size of the files, which for these tables can be a hundred times smaller.
     """
     texts = [field.name for field in table.schema.fields if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return table.hint("broadcast" if size <= limit else "merge")
+    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def by_size(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast if it is measured to fit, and else for a join whose hot keys Spark splits."""
+    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -41,11 +53,41 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null. The key columns are those of ``left``."""
+def salted_join(
+    scan: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_equal: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join of scanned rows with a stored table, which is broadcast if it fits.
+
+    Otherwise both are shuffled, and a key with more than ``ROWS_PER_SALT`` rows is dealt to several tasks.
+    Adaptive execution would overlook it, because it compares compressed sizes and copies compress to nothing.
+    """
+    keys = list(keys)
+    if _fits_broadcast(table):
+        table = table.hint("broadcast")
+    else:
+        scan, table = _with_salt(scan, table, keys)
+        keys.append("salt")
     renamed = {key: f"other_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    condition = [own.eqNullSafe(other) if nulls_equal else own == other for own, other in pairs]
+    return scan.join(table.withColumnsRenamed(renamed), condition, how).drop("salt", *renamed.values())
+
+
+def _with_salt(scan: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each scanned row one ``salt`` of its key, and each row of the table all of them.
+
+    The salt follows from the split that a row is read in, so a task that runs again deals out the same rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    needs = scan.groupBy(key_hash.alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot = lookup_side(needs.where(F.col("salts") > 1))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, key_hash == F.col("hot_key"), "left").select(*rows.columns, salt.alias("salt"))
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(scan, F.pmod(F.spark_partition_id(), salts)), salted(table, every_salt).hint("merge")
 
 
 def bucket_join(probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docklake.functions.geometry import cube, whole_metres
 from docklake.functions.kernels import move_greedily
 from docklake.operators.dimensions import latest_capacities
-from docklake.operators.joins import lookup_side, splittable
+from docklake.operators.joins import salted_join, splittable
 from docklake.operators.proximity import SITE, pairs_within, positions
 from docklake.operators.series import with_usable_stock
 from docklake.schemas import RUN, STATION
@@ -27,8 +27,7 @@ def station_balances(status: DataFrame, information: DataFrame) -> DataFrame:
     """Each placed station's ``balance`` in its system's newest snapshot: its bikes less half its docks."""
     newest = status.groupBy("system_key").agg(F.max("snapshot_ts").alias("snapshot_ts"))
     stock = (
-        with_usable_stock(status)
-        .join(lookup_side(newest), RUN, "left_semi")
+        salted_join(with_usable_stock(status), materialize(newest), RUN, "left_semi")
         .groupBy(STATION)
         .agg(F.max("num_bikes_available").alias("bikes"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date
-from docklake.operators.joins import by_size
+from docklake.operators.joins import salted_join
 from docklake.schemas import DATE, INT, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
 from docklake.session import side_by_side
 from docklake.sources.versioned import VersionedTable
@@ -54,7 +54,7 @@ class CapacityBreaches(StreamJob):
 
     def _new_breaches(self, stock: DataFrame, dates: list[date]) -> DataFrame:
         return (
-            stock.join(by_size(self.capacities.read(dates)), STATION_DAY)
+            salted_join(stock, self.capacities.read(dates), STATION_DAY)
             .where(F.col("num_bikes_available") > F.col("capacity"))
             .distinct()
             .join(self.breaches.read(dates), _BREACH_SCHEMA.names, "left_anti")

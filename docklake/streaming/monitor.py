@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import DAY, FIRST_MILLISECOND_STAMP
-from docklake.operators.joins import by_size, join_nulls_equal
+from docklake.operators.joins import salted_join
 from docklake.schemas import BOOLEAN, INT, LONG, STATUS_GRAIN, STRING, TIMESTAMP, table_schema
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
@@ -58,8 +58,9 @@ class IntegrityMonitor(StreamJob):
         tick = ["system_key", "feed_last_updated"]
         ticks = materialize(batch.select(tick).distinct(), folder)
         stored = self.keys.read(ticks.agg(F.collect_set(_stamp_day())).first()[0])
+        same_ticks = salted_join(stored, ticks, tick, "left_semi", nulls_equal=True)
         return (
-            batch.unionByName(join_nulls_equal(stored, by_size(ticks), tick, "left_semi"), allowMissingColumns=True)
+            batch.unionByName(same_ticks, allowMissingColumns=True)
             .groupBy(STATUS_GRAIN)
             .agg(
                 F.count_if(F.col("seen").isNull()).alias("arrived"),

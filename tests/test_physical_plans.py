@@ -12,6 +12,7 @@ from docklake.schemas import STATUS
 from docklake.sources.dataset import Dataset
 from docklake.sources.lake import Lake
 from tests.builders import values
+from tests.comparison import assert_same_rows
 
 QUERIES = plans.catalog()
 PARSING = [
@@ -23,6 +24,10 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(rows):
+    return values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
@@ -91,11 +96,27 @@ def test_hot_key_is_split_where_the_other_side_is_too_large_to_broadcast(skewed,
     assert "SortMergeJoin(skew=true)" in plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_one_and_spreads_a_third_of_copies(spark, skewed, settings, monkeypatch, how):
+    settings(
+        {
+            joins.BROADCAST_LIMIT_SETTING: "1000",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5_000)
+    copies, table = skewed.select("key"), spark.range(0, 900).select(F.col("id").alias("key"), "id")
+    joined = joins.salted_join(copies, table, ["key"], how)
+    assert_same_rows(joined, copies.join(table, "key", how))
+    assert max(task_sizes(joined)) < 20_000
+
+
 def test_crowded_bucket_is_joined_in_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     members = spark.range(20 * joins.ROWS_PER_SHARD).select(F.col("id").alias("member"), (F.col("id") < 0).alias("key"))
     probes = spark.range(2).select(F.col("id").alias("probe"), (F.col("id") < 0).alias("key"))
     pairs = joins.bucket_join(probes, members, ["key"], F.col("member"))
-    sizes = values(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    sizes = task_sizes(pairs)
     assert sum(sizes) == 2 * members.count()
     assert max(sizes) < sum(sizes) / 3

@@ -92,7 +92,7 @@ def clock_audit(status: DataFrame) -> DataFrame:
     stamp = F.col("feed_last_updated")
     in_seconds = F.when((stamp > 0) & (stamp < FIRST_MILLISECOND_STAMP), stamp)
     lag = F.unix_seconds("snapshot_ts") - in_seconds
-    snapshots = status.select(*RUN, "feed_last_updated").dropna(subset=RUN).distinct()
+    snapshots = status.select(*RUN, "feed_last_updated").distinct()
     return (
         with_earlier(snapshots, SYSTEM, "highest", F.max, in_seconds)
         .groupBy("system_key")
@@ -109,12 +109,12 @@ def clock_audit(status: DataFrame) -> DataFrame:
 
 
 def station_dropouts(status: DataFrame) -> DataFrame:
-    """Each run of a system's snapshots that lacks a station seen before. ``back_ts`` is null if it stays away.
+    """Each stretch of a system's snapshots that lacks a station seen before. ``back_ts`` is null if it stays away.
 
     The system's snapshots are numbered, so a dropout is a jump in the numbers at which a station appears.
     Stations are never paired with the snapshots that they missed.
     """
-    counted = with_earlier(status.select(RUN).dropna().distinct(), SYSTEM, "polls", F.sum, F.lit(1)).fillna(0)
+    counted = with_earlier(status.select(RUN).distinct(), SYSTEM, "polls", F.sum, F.lit(1)).fillna(0)
     polls = materialize(counted.select(*RUN, (F.col("polls_today") + F.col("polls_before_today")).alias("poll")))
     final_polls = polls.groupBy("system_key").agg(F.max("poll").alias("final_poll"))
 

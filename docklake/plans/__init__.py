@@ -11,14 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from docklake.plans import estimation, feeds, geography, ingest, lake, preparation, quality, usage
+from docklake.plans import estimation, feeds, geography, ingest, lake, preparation, quality, streams, usage
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every named query, by name."""
     return {
         name: query
-        for module in (feeds, ingest, lake, quality, preparation, usage, geography, estimation)
+        for module in (feeds, ingest, lake, quality, preparation, usage, geography, estimation, streams)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import DAY
+from docklake.functions.clock import DAY, period_number
+from docklake.jobs import compaction
 from docklake.operators import inventory
 from docklake.plans import defaults
 from docklake.schemas import STATUS, STATUS_SCHEMA
@@ -39,12 +40,17 @@ STATIONS_IN_BOTH_VIEWS = """
 """
 
 
+def _parts_of_day(parts: int) -> list[Column]:
+    """Conditions that share all rows out by their time of the UTC day."""
+    own_part = F.pmod(period_number("snapshot_ts", DAY // parts), F.lit(parts))
+    return [own_part == part for part in range(parts)]
+
+
 def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history in two appends, mornings and then afternoons, and sum up each partition."""
     data = Dataset(spark, data_dir)
     lake = Lake(spark, new_folder(spark, "lake"))
-    morning = F.pmod(F.unix_seconds("snapshot_ts"), F.lit(DAY)) < DAY // 2
-    for half in (morning, ~morning):
+    for half in _parts_of_day(2):
         lake.append_feeds(data.status.where(half), data.information.where(half))
     return inventory.partitions(lake.read_feeds())
 
@@ -62,6 +68,21 @@ def lake_scan(
     return lake.read(STATUS, systems, date_range(first_date, last_date))
 
 
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the status history as loads every six hours would, publish a compacted copy and sum that up."""
+    status = Dataset(spark, data_dir).status
+    folder = new_folder(spark, "compaction")
+    source = Lake(spark, f"{folder}/lake")
+    for quarter in _parts_of_day(4):
+        source.append(STATUS, status.where(quarter))
+    done = compaction.compact(source, f"{folder}/compacted")
+    return (
+        inventory.partitions({STATUS: done.edition.read(STATUS)})
+        .select(*compaction.PARTITION, "row_count", "snapshots", F.col("total").alias("bikes"))
+        .join(done.file_counts, compaction.PARTITION)
+    )
+
+
 def lake_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the status history, and measure what each system takes per snapshot and would take per year."""
     lake = Lake(spark, new_folder(spark, "lake"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.functions.clock import utc_date
 from docklake.jobs import derived
 from docklake.operators import enrichment
 from docklake.schemas import STATION
@@ -44,3 +45,13 @@ def station_history(spark: SparkSession, data_dir: str, output: str | None = Non
     middle = information.agg((F.min(listed) + F.max(listed)) / 2).first()[0]
     derived.merge_station_history(information.where(listed <= middle), root)
     return derived.merge_station_history(information.where(listed > middle), root)
+
+
+def station_current_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each station's latest state by upserts, here from three interleaved loads and a repeat of the first."""
+    status = Dataset(spark, data_dir).status
+    root = output or new_folder(spark, "current")
+    own_load = F.dayofmonth(utc_date()) % 3
+    for load in (0, 1, 2, 0):
+        current = derived.upsert_current_state(status.where(own_load == load), root)
+    return current

@@ -1,10 +1,13 @@
+import pyarrow.compute as pc
 import pytest
 
 from docklake.jobs import compaction
+from docklake.plans.lake import lake_compaction
+from docklake.plans.sql import duckdb_sql
 from docklake.schemas import STATUS
 from docklake.sources.lake import Lake
 from tests.builders import at, data_files, status_row, status_table, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_duckdb
 
 
 def poll(minute):
@@ -48,3 +51,12 @@ def test_copy_that_lost_rows_is_not_published(spark, source, tmp_path, monkeypat
         compaction.compact(source, target)
     assert compaction.latest_edition(spark, target) is None
     assert_same_rows(compaction.compact(source, target).edition.read(STATUS), source.read(STATUS))
+
+
+def test_dirty_history_is_compacted_to_one_file_per_partition(spark, messy):
+    result = lake_compaction(spark, messy)
+    expected = run_duckdb(messy, duckdb_sql("lake_write")).filter(pc.field("table_name") == STATUS)
+    columns = ["system", "date", "row_count", "snapshots", "total"]
+    assert_same_rows(result.withColumnRenamed("bikes", "total").select(columns), expected.select(columns))
+    assert set(values(result, "files_after")) == {1}
+    assert max(values(result, "files_before")) == 4

@@ -18,10 +18,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import DAY, HOUR, instant, period_number, shifted
+from docklake.functions.clock import DAY, HOUR, instant, period_number, shifted, utc_hour
 from docklake.operators.enrichment import is_weekend, with_local_clock, with_zone_or_utc
 from docklake.operators.joins import by_size
-from docklake.operators.series import daily_readings, hourly_stock
+from docklake.operators.series import daily_readings, hourly_stock, with_usable_stock
 from docklake.schemas import STATION, STATION_DAY
 from docklake.sources.scratch import materialize, working_folder
 
@@ -58,6 +58,22 @@ def examples(status: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def upcoming(status: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rows to score for a live forecast: each station's newest reading, and the hour three hours after it."""
+    newest = F.max(F.struct("snapshot_ts", "num_bikes_available"))
+    stations = (
+        with_usable_stock(status)
+        .groupBy(STATION)
+        .agg(
+            utc_hour(shifted(newest["snapshot_ts"], HORIZON_HOURS * HOUR)),
+            newest["num_bikes_available"].alias("bikes_before"),
+        )
+    )
+    return with_local_clock(with_zone_or_utc(stations, registry), "hour_ts").select(
+        *STATION, "hour_ts", "local_hour", is_weekend(), "bikes_before"
+    )
+
+
 def _measures() -> dict[str, Column]:
     actual = F.col("actual")
     return {"seen": F.lit(1), "before": F.col("bikes_before"), "after": actual, "empty": (actual == 0).cast("int")}
@@ -130,7 +146,7 @@ class _StoredModel(ABC):
             self._estimator().setWeightCol("count").fit(weighted).save(self.regression_path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction to :func:`examples`. Their ``actual`` is not used, and may be missing."""
+        """Add the prediction to :func:`upcoming` rows, or to :func:`examples` without looking at their ``actual``."""
         features = array_to_vector(F.array(*self._features()))
         return self._predict(self._with_habits(rows, learnt_from=False).withColumn("features", features), rows.columns)
 

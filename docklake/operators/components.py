@@ -1,38 +1,41 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components of a graph of any size and diameter."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.kernels import label_components
+from docklake.operators.joins import splittable
 from docklake.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
 
+_LABEL_SCHEMA = "node long, component long"
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the undirected edges ``a`` to ``b`` (longs) a node of its ``component`` as label.
 
-    Each pass renames every node to the first of itself and its neighbours in a fresh random order. That
-    shrinks the graph by a constant factor whatever its diameter, using only aggregations and equi-joins.
-    Once at most ``edges_per_task`` edges are left, one task finishes them, and the renamings are undone.
+    Edges also carry a ``block`` that nearby ones tend to share. It affects only the speed: blocks are solved
+    side by side, which leaves just the links between them. While those are more than ``edges_per_task``, they
+    are shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each stage renames nodes to
+    one that stands for them, and the renamings are undone at the end.
     """
-    renamings = []
-    edges = materialize(edges.select("a", "b"))
+    local = materialize(_solve_blocks(materialize(edges), edges_per_task))
+    renamings = [local.groupBy("node").agg(F.min("component").alias("new"))]
+    links = _distinct_links(local.join(renamings[0], "node"), "component", "new")
     for seed in count():
-        if edges.count() <= edges_per_task:
+        if links.count() <= edges_per_task:
             break
-        renaming = materialize(_first_neighbours(edges, seed))
-        for end in ("a", "b"):
-            edges = edges.join(renaming.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
-        proper = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        renaming = materialize(_first_neighbours(links, seed))
+        renamed = links.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
+        links = materialize(_distinct_links(renamed, "new_a", "new_b"))
         renamings.append(renaming)
 
-    labels = edges.groupBy().applyInPandas(label_components, "node long, component long")
+    labels = links.groupBy().applyInPandas(label_components, _LABEL_SCHEMA)
     for renaming in reversed(renamings):
         labels = renaming.join(labels.toDF("new", "component"), "new", "left").select(
             "node", F.coalesce("component", "new").alias("component")
@@ -40,13 +43,31 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labels)
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+def _solve_blocks(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Label nodes within each block, or within arbitrary pieces of a block that is too large for a task."""
+    pieces = edges.groupBy("block").agg(F.ceil(F.count("*") / edges_per_task).alias("pieces"))
+    return (
+        edges.join(splittable(pieces), "block")
+        .select("a", "b", "block", F.pmod(F.xxhash64("a", "b"), "pieces").alias("piece"))
+        .groupBy("block", "piece")
+        .applyInPandas(label_components, _LABEL_SCHEMA)
+    )
+
+
+def _distinct_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    proper = pairs.where(F.col(one) != F.col(other))
+    return proper.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Rename each node to the first of itself and its neighbours in a random order, losing a share of them."""
+
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("new"))
+        links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("new"))
         .groupBy("node")
         .agg(F.min_by("new", rank("new")).alias("new"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import HOUR, at_most_apart, period_number
 from docklake.functions.geometry import AXES, cartesian, cube, distance_m, is_position, whole_metres
-from docklake.operators.components import EDGES_PER_TASK, connected_components
+from docklake.operators.components import connected_components
 from docklake.operators.joins import bucket_join, splittable
 from docklake.operators.series import identified
 from docklake.schemas import STATION
@@ -26,6 +26,8 @@ SITE = ["lat", "lon"]
 _TOLERANCE_M = 0.001
 # Each of these many search radii for nearest neighbours is a quarter of the one before.
 _SEARCH_LEVELS = 5
+# Clusters are first found within blocks of the map that are this many links wide.
+_BLOCK_WIDTH = 100
 
 
 def placed_stations(information: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _sufficient_radii(members: DataFrame, wanted: int, widest: float) -> DataFra
     )
 
 
-def service_areas(information: DataFrame, link_m: float = 500.0, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def service_areas(information: DataFrame, link_m: float = 500.0) -> DataFrame:
     """Clusters of stations of any system that chains of links of at most ``link_m`` connect.
 
     A cluster is named by its least station. All stations in a cube with a diagonal of ``link_m`` are linked,
@@ -151,7 +153,7 @@ def service_areas(information: DataFrame, link_m: float = 500.0, edges_per_task:
     )
     cubes = materialize(cubes.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = connected_components(_linked_cubes(cubes, sites, link_m), edges_per_task)
+    labels = connected_components(_linked_cubes(cubes, sites, link_m))
     labelled = cubes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     clusters = labelled.groupBy("component").agg(F.min("least").alias("name"), F.sum("stations").alias("cluster_size"))
     return (
@@ -192,12 +194,11 @@ def _linked_cubes(cubes: DataFrame, sites: DataFrame, link_m: float) -> DataFram
     near_side = in_reach.where("node < other").toDF("a", "b", "site")
     far_side = in_reach.where("node > other").toDF("far_b", "far_a", "far_site")
     is_link = F.expr("a = far_a AND b = far_b") & (distance_m(F.col("site"), F.col("far_site")) <= link_m)
-    return near_side.join(far_side, is_link, "left_semi").select("a", "b").distinct()
+    block = F.xxhash64(cube(F.col("site"), _BLOCK_WIDTH * link_m)).alias("block")
+    return near_side.join(far_side, is_link, "left_semi").select("a", "b", block).distinct()
 
 
-def lasting_ids(
-    information: DataFrame, radius: float = 50.0, hours: int = 72, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def lasting_ids(information: DataFrame, radius: float = 50.0, hours: int = 72) -> DataFrame:
     """Give stations that were renumbered the id under which their place was first listed.
 
     One station succeeds another of its system if it appears within ``radius`` metres and at most ``hours``
@@ -217,9 +218,10 @@ def lasting_ids(
     )
     successions = materialize(successions)
     matched = splittable(successions.select("system_key", F.inline(F.array("a", "b"))).distinct())
-    edges = successions.select("a.leader", "b.leader").union(moments.join(matched, event).select("node", "leader"))
+    memberships = moments.join(matched, event).select("node", "leader", "system_key")
+    edges = successions.select("a.leader", "b.leader", "system_key").union(memberships)
 
-    labels = connected_components(edges.toDF("a", "b"), edges_per_task)
+    labels = connected_components(edges.toDF("a", "b", "block"))
     labelled = stations.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = labelled.groupBy("component").agg(
         F.min(F.struct("first_seen", "station_id"))["station_id"].alias("lasting_id"), F.count("*").alias("id_count")

@@ -34,6 +34,10 @@ class _Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:06d}.json"
+
+
 class VersionedTable:
     """A Parquet table with one writer, optionally partitioned by a date or integer column.
 
@@ -46,6 +50,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._manifests = f"{self.root}/_manifests"
+        self._known_version = 0
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
@@ -80,7 +85,7 @@ class VersionedTable:
             manifest.folders.pop(str(key), None)
         for key, folder in self._write_load(rows, manifest.version).items():
             manifest.folders.setdefault(key, []).append(folder)
-        files.publish_text(self.spark, self._manifests, f"{manifest.version:06d}.json", json.dumps(asdict(manifest)))
+        files.publish_text(self.spark, self._manifests, _manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
     def superseded(self) -> list[str]:
         """The load folders of which the table uses nothing. Ask only while no job is writing."""
@@ -101,8 +106,14 @@ class VersionedTable:
         return {name.split("=", 1)[1]: f"{load}/{name}" for name in files.list_names(self.spark, path)}
 
     def _manifest(self) -> _Manifest:
-        names = files.list_names(self.spark, self._manifests)
-        if not names:
+        """The newest manifest. Their ever longer folder is listed once, and from then on only probed."""
+        if not self._known_version:
+            names = files.list_names(self.spark, self._manifests)
+            self._known_version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        version = self._known_version
+        while files.exists(self.spark, f"{self._manifests}/{_manifest_name(version + 1)}"):
+            version += 1
+        self._known_version = version
+        if not version:
             return _Manifest()
-        newest = max(names, key=lambda name: int(name.removesuffix(".json")))
-        return _Manifest(**json.loads(files.read_text(self.spark, f"{self._manifests}/{newest}")))
+        return _Manifest(**json.loads(files.read_text(self.spark, f"{self._manifests}/{_manifest_name(version)}")))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import MINUTE, shifted, utc_date
 from docklake.operators.series import reading_timeline, spells, with_usable_stock
-from docklake.schemas import STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
+from docklake.schemas import RUN, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob
 
 ALERT_AFTER_MINUTES = 120
 
+_PROGRESS_SCHEMA = table_schema(system_key=STRING, done_until=TIMESTAMP)
 _SPELL_SCHEMA = table_schema(system_key=STRING, station_id=STRING, empty_since=TIMESTAMP, raised=TIMESTAMP)
 _ALERT_SCHEMA = table_schema(
     system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, event=STRING, empty_since=TIMESTAMP
@@ -51,7 +52,8 @@ class StockoutAlerts(StreamJob):
     """Appends an event when a station has been empty for two hours, and another when bikes return.
 
     ``raised`` comes at the first reading of a spell of zeros that is two hours after its start, and
-    ``cleared`` at the reading that ends such a spell. Snapshots must arrive whole and in time order.
+    ``cleared`` at the reading that ends such a spell. Snapshots must arrive whole. An event cannot be taken
+    back, so a snapshot is passed over if a later one of its system came in an earlier batch.
 
     The state is one row per station that is empty now. It joins the next batch as the one or two readings
     that matter, so a batch is an ordinary query in which copies are folded before any shuffle.
@@ -59,6 +61,7 @@ class StockoutAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.progress = VersionedTable(spark, f"{self.folder}/progress", _PROGRESS_SCHEMA)
         self.open_spells = VersionedTable(spark, f"{self.folder}/open_spells", _SPELL_SCHEMA)
         self.alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
@@ -66,8 +69,14 @@ class StockoutAlerts(StreamJob):
         return with_usable_stock(status).select(*STATION, "snapshot_ts", "num_bikes_available")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.open_spells.has_batch(batch_id):
-            return
+        progress = self.progress.read()
+        if not self.open_spells.has_batch(batch_id):
+            timely = batch.join(progress, "system_key", "left").where("done_until IS NULL OR snapshot_ts > done_until")
+            self._follow_spells(timely.drop("done_until"), batch_id)
+        newest = progress.union(batch.select(RUN)).groupBy("system_key").agg(F.max("done_until").alias("done_until"))
+        self.progress.replace(newest, batch_id=batch_id)
+
+    def _follow_spells(self, batch: DataFrame, batch_id: int) -> None:
         moments = F.explode(F.array_compact(F.array("empty_since", "raised"))).alias("snapshot_ts")
         carried = self.open_spells.read().select(*STATION, moments, F.lit(0).alias("num_bikes_available"))
         with working_folder(self.spark, "alerts") as folder:

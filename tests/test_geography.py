@@ -48,11 +48,12 @@ def test_chain_is_one_cluster_until_a_link_is_too_long(spark):
     assert set(values(clusters, "cluster_station", "cluster_size")) == {("40", 60), ("39", 1)}
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 50, 10_000])
+@pytest.mark.parametrize("edges_per_task", [1, 50, 10_000])
 def test_components_of_a_long_path_a_star_and_a_loop(spark, edges_per_task):
     path = random.Random(3).sample(range(150), 150)
     edges = [*zip(path, path[1:]), *[(-1, -leaf) for leaf in range(2, 100)], (-1, -2), (500, 500)]
-    rows = table(spark, table_schema(a=LONG, b=LONG), [{"a": a, "b": b} for a, b in edges])
+    schema = table_schema(a=LONG, b=LONG, block=LONG)
+    rows = table(spark, schema, [{"a": a, "b": b, "block": a % 3} for a, b in edges])
     members = {}
     for node, component in values(connected_components(rows, edges_per_task), "node", "component"):
         members.setdefault(component, []).append(node)

@@ -63,6 +63,10 @@ def test_prediction_ignores_everything_after_the_earlier_hour(spark, sample, tmp
     assert not results[0].where(F.col("hour_ts") >= change).isEmpty()
     assert_same_rows(*results)
 
+    known_then = forecast.upcoming(data.status.where(F.col("snapshot_ts") < change), data.registry)
+    live = forecast.StockForecast(spark, str(tmp_path / "true")).score(known_then).select(results[0].columns)
+    assert_same_rows(*[rows.where(F.col("hour_ts") == change.replace(hour=2)) for rows in (live, results[0])])
+
 
 def wave(hour, fullest_at, size=10):
     return round(size * (1 + math.cos((hour - fullest_at) * math.pi / 12)))

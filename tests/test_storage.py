@@ -42,6 +42,14 @@ def test_failed_write_leaves_the_table_as_it_was(stored):
     assert values(stored.read(), "text") == ["a", "b", "c"]
 
 
+def test_reader_sees_what_was_written_since_it_last_looked(spark, stored, rows):
+    reader = VersionedTable(spark, stored.root, SCHEMA, partition_by="part")
+    assert reader.read().count() == 3
+    for text in ("older", "newer"):
+        stored.replace(rows((1, text)))
+    assert values(reader.read(), "text") == ["newer"]
+
+
 def test_batch_is_written_once(stored, rows):
     for batch_id in (0, 1, 1):
         stored.append(rows((1, "more")), batch_id)

@@ -136,6 +136,17 @@ def test_alerts_carry_open_spells_across_batches(replay):
     assert replay(StockoutAlerts, in_time_order(rows), killed_before="open_spells") == expected
 
 
+def test_late_snapshot_neither_ends_an_open_alert_nor_starts_a_false_one(replay):
+    def snapshot(minute, a, b):
+        return [status_row(at(minute), a, "a"), status_row(at(minute), b, "b")]
+
+    batches = [snapshot(0, 0, 1) + snapshot(120, 0, 1), snapshot(30, 5, 0), snapshot(180, 2, 0)]
+    assert replay(StockoutAlerts, batches, killed_before="progress") == [
+        ("town", "a", at(120), "raised", at(0)),
+        ("town", "a", at(180), "cleared", at(0)),
+    ]
+
+
 def test_breach_is_appended_once_whichever_side_comes_first(replay):
     listed = information_rows(random.Random(8))
     capacities = defaultdict(set)

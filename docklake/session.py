@@ -26,12 +26,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These default to a number that follows the size of the cluster.
+TASK_COUNT_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the defaults that the caller has not set otherwise."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": _shuffle_partitions(spark)}.items():
+    for key, value in (DEFAULT_SETTINGS | dict.fromkeys(TASK_COUNT_SETTINGS, _task_count(spark))).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -41,8 +44,8 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _shuffle_partitions(spark: SparkSession) -> str:
-    """Two per core. A cluster may still be gaining executors, so there it is never below Spark's 200."""
+def _task_count(spark: SparkSession) -> str:
+    """Two per core. A cluster may still be gaining executors, so there it is never below 200."""
     per_core = 2 * spark.sparkContext.defaultParallelism
     return str(per_core if is_local(spark) else max(per_core, 200))
 

@@ -1,9 +1,14 @@
 """Parsing, validating and flattening. The broken documents here are corrupted on purpose, for the tests."""
 
+import json
+import random
+
 from docklake.operators import documents
+from docklake.operators.admission import examine
 from docklake.operators.normalize import normalize
-from docklake.schemas import INFORMATION, INFORMATION_SCHEMA, STATUS, STATUS_SCHEMA
+from docklake.schemas import DISCOVERY, INFORMATION, INFORMATION_SCHEMA, STATUS, STATUS_SCHEMA
 from tests.builders import START, at, bodies, payload, payload_table, station_body, values
+from tests.messy import discovery_document, station_document
 
 
 def test_only_exactly_one_strict_json_object_is_readable(spark):
@@ -29,6 +34,29 @@ def test_only_exactly_one_strict_json_object_is_readable(spark):
     assert values(scanned, "state", order="snapshot_ts") == list(states.values())
 
 
+def test_randomly_damaged_bodies_get_the_state_that_a_strict_parser_gives_and_fail_no_job(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def state(text):
+        try:
+            return "readable" if isinstance(json.loads(text, parse_constant=refuse), dict) else "not_object"
+        except ValueError:
+            return "bad_json"
+
+    rng = random.Random(0)
+    scraps = [*'{}[],:"\\/-+.eE019 \t\n\x00\x0c\u00a0', "", "", "null", "true", "NaN", "\\u12", "/**/", "1e999"]
+    rows = []
+    for minute in range(3_000):
+        feed = rng.choice([DISCOVERY, STATUS, INFORMATION])
+        text = discovery_document(rng) if feed == DISCOVERY else station_document(rng, feed, minute)
+        cut = rng.choice([0, len(text), *rng.choices(range(len(text)), k=8)])
+        rows.append(payload(feed, text[:cut] + rng.choice(scraps) + text[cut + rng.randrange(3) :], at(minute)))
+    faults = values(examine(payload_table(spark, rows)).select("snapshot_ts", "facts.*"), "snapshot_ts", "read_fault")
+    assert [fault or "readable" for _, fault in faults] == [state(row["body"]) for row in rows]
+    examine(payload_table(spark, rows)).write.format("noop").mode("append").save()
+
+
 def test_fetch_error_outranks_a_good_body_and_copies_count_once(spark):
     row = payload(STATUS, station_body({"name": "é"}), fetch_error="")
     scanned = documents.scan(payload_table(spark, [row, row]))

@@ -1 +1 @@
-"""Column expressions: JSON typing, UTC and local time, and geometry on the sphere."""
+"""Column expressions for JSON typing, time and geometry, and the few steps that run as Python in a task."""

@@ -56,7 +56,7 @@ def to_integer(value: Column) -> Column:
     truncated = value.try_cast("long")
     parsed = F.get(F.regexp_extract_all(value.try_cast("string"), F.lit(_INTEGER_TEXT)), 0).try_cast("long")
     return (
-        F.when(kind == "BIGINT", F.to_json(value).cast("long"))
+        F.when(kind == "BIGINT", F.to_json(value).try_cast("long"))
         .when(kind == "STRING", parsed)
         .when(kind.startswith("DECIMAL"), truncated)
         # The cast alone would clamp 2^63 to the greatest long.

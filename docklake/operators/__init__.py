@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+They change no stored table. Most are lazy, but one that needs an intermediate result twice, or its size,
+computes that when it is called and keeps it in the shared checkpoint folder until the application ends.
+"""

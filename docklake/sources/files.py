@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import secrets
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -29,10 +30,12 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def partition_glob(spark: SparkSession, value: str) -> str:
-    """A glob for the folder name that Spark gives a partition value, safe inside ``{a,b}``."""
-    escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
-    return literal_glob(escaped).replace(",", r"\,")
+def partition_glob(spark: SparkSession, values: Collection | None) -> str:
+    """A glob for the names that Spark gives these partition values in a path. ``None`` matches any."""
+    if values is None:
+        return "*"
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "{" + ",".join(literal_glob(escape(str(value))).replace(",", r"\,") for value in set(values)) + "}"
 
 
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -83,24 +83,22 @@ class Lake:
         ``systems`` and ``dates`` go into the path pattern, so other partitions are not even listed.
         Files that do not end in ``.parquet``, such as those left by a killed writer, are ignored.
         """
-        columns, partitions = _LAYOUTS[table]
-        schema = schemas.table_schema(columns, partitions)
-        choices = {}
-        if systems is not None and "system" in partitions.names:
-            choices["system"] = {files.partition_glob(self.spark, key) for key in systems}
-        if dates is not None:
-            choices["date"] = {day.isoformat() for day in dates}
-        pattern = files.literal_glob(self.path(table))
-        for name in partitions.names if choices else []:
-            pattern += f"/{name}=" + ("{" + ",".join(choices[name]) + "}" if name in choices else "*")
-
-        folders = files.expand_glob(self.spark, pattern)
+        schema = schemas.table_schema(*_LAYOUTS[table])
+        folders = files.expand_glob(self.spark, self._pattern(table, {"system": systems, "date": dates}))
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path(table), pathGlobFilter="*.parquet")
         rows = reader.parquet(*map(files.literal_glob, folders))
         return rows if systems is None else rows.where(F.col("system_key").isin(*systems))
 
+    def _pattern(self, table: str, wanted: dict[str, Collection | None]) -> str:
+        """A glob for the partitions with the ``wanted`` values, or for the table's folder if all are wanted."""
+        pattern = files.literal_glob(self.path(table))
+        levels = _LAYOUTS[table][1].names
+        if all(wanted[level] is None for level in levels):
+            return pattern
+        return pattern + "".join(f"/{level}={files.partition_glob(self.spark, wanted[level])}" for level in levels)
+
     def read_feeds(self) -> dict[str, DataFrame]:
         """The status and the information table, by name. Later appends do not show in them."""
         tables = side_by_side(self.spark, *[partial(self.read, table) for table in schemas.FEED_SCHEMAS])

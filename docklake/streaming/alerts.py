@@ -26,13 +26,15 @@ def _empty_spells(zeros: DataFrame) -> DataFrame:
     bounded = zeros.withColumns(
         {"opens": ~F.col("previous_bikes").eqNullSafe(0), "closes": ~F.col("next_bikes").eqNullSafe(0)}
     )
+    due = shifted("first_ts", ALERT_AFTER_MINUTES * MINUTE)
     found = spells(bounded, STATION).select(
         *STATION,
         F.col("first_ts").alias("empty_since"),
-        shifted("first_ts", ALERT_AFTER_MINUTES * MINUTE).alias("due"),
+        due.alias("due"),
         "last_ts",
         F.col("next_ts").alias("ended"),
-        utc_date("first_ts"),
+        # Only spells that last long enough get a join key, and a day has room for few of those.
+        F.when(F.col("last_ts") >= due, utc_date("first_ts")).alias("date"),
     )
     # The reading that raises an alert follows one taken within the waiting time, on the first day or the next.
     first_days = F.array(utc_date("previous_ts"), utc_date(shifted("previous_ts", -ALERT_AFTER_MINUTES * MINUTE)))

@@ -50,10 +50,15 @@ class StreamJob(ABC):
         """Process everything that has landed, and stop."""
         self.start(*streams).awaitTermination()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output :meth:`apply` receives batch by batch."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's table as of the last finished batch. Any process may ask, at any time."""

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.jobs.ingest import LoadResult, load
+from docklake.jobs.ingest import LoadResult, load, run_summary
 from docklake.operators.registry import choose_systems
 from docklake.sources.lake import Lake
 from docklake.sources.tables import read_registry, spread
@@ -36,3 +36,6 @@ class StreamingIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.loaded += load(self.lake, spread(batch), self._systems())
+
+    def result(self) -> DataFrame:
+        return run_summary(self.lake)

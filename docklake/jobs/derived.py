@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import MINUTE, shifted
 from docklake.operators import activity, cleaning, dimensions, estimates
 from docklake.operators.joins import salted_join
+from docklake.operators.periods import dates_of
 from docklake.operators.series import MAX_STEP_MINUTES, with_usable_stock
 from docklake.schemas import BOOLEAN, LONG, RUN, STATUS_SCHEMA, table_schema
 from docklake.session import side_by_side
-from docklake.sources.lake import dates_of
 from docklake.sources.scratch import materialize
 from docklake.sources.versioned import VersionedTable
 

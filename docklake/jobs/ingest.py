@@ -23,10 +23,11 @@ from docklake.functions.clock import utc_date
 from docklake.operators import admission
 from docklake.operators.documents import station_table
 from docklake.operators.joins import by_size
+from docklake.operators.periods import dates_of, on_dates
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DOCUMENT, INFORMATION, RUN, RUN_SUMMARY_SCHEMA, STATUS
 from docklake.session import side_by_side
-from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, dates_of, on_dates, with_partition_columns
+from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, with_partition_columns
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.tables import read_payloads, read_registry, spread
 
@@ -149,9 +150,9 @@ def load_day_by_day(
     A late run goes to the partition of its own fetch time, unless a younger run has taken its key first.
     """
     results = {}
-    for load_date in sorted(schedule.agg(F.collect_set("load_date")).first()[0]):
+    for load_date, dates in sorted(schedule.groupBy("load_date").agg(F.collect_set(utc_date())).collect()):
         due = by_size(schedule.where(F.col("load_date") == load_date))
-        results[load_date] = load(lake, payloads.join(due, RUN, "left_semi"), systems)
+        results[load_date] = load(lake, on_dates(payloads, dates).join(due, RUN, "left_semi"), systems)
     return results
 
 

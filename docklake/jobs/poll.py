@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import instant, utc_date
 from docklake.operators.discovery import catalogues
+from docklake.operators.periods import dates_of
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DISCOVERY, INFORMATION, PAYLOAD_SCHEMA, STATUS
 from docklake.sources import files
-from docklake.sources.lake import RUN_LOG, Lake, dates_of
+from docklake.sources.lake import RUN_LOG, Lake
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.web import fetch_all, http_get
 

@@ -50,7 +50,8 @@ def with_usage_type(profiles: DataFrame, types: int = 4, starts: int = 3) -> Dat
     if profiles.isEmpty():
         return profiles.withColumn("usage_type", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    fits = [partial(KMeans(k=types, seed=seed).fit, vectors) for seed in range(starts)]
+    # The default solver fails when there are fewer distinct profiles than types.
+    fits = [partial(KMeans(k=types, seed=seed, solver="row").fit, vectors) for seed in range(starts)]
     best = min(side_by_side(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     fullest_at = np.argmax(best.clusterCenters(), axis=1)
     numbers = np.argsort(np.argsort(fullest_at, kind="stable")).tolist()

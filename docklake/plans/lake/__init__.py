@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import DAY, period_number
 from docklake.jobs import compaction
 from docklake.operators import inventory
+from docklake.operators.periods import date_range
 from docklake.plans import defaults
 from docklake.schemas import STATUS, STATUS_SCHEMA
 from docklake.sources.dataset import Dataset
-from docklake.sources.lake import Lake, date_range
+from docklake.sources.lake import Lake
 from docklake.sources.scratch import new_folder
 from docklake.sources.tables import read_layouts
 

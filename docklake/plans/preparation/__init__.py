@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import utc_date
 from docklake.jobs import derived
 from docklake.operators import enrichment
+from docklake.operators.periods import time_slices
 from docklake.schemas import STATION
 from docklake.sources.dataset import Dataset
 from docklake.sources.scratch import new_folder
@@ -39,12 +40,10 @@ def status_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the versioned station dimension, merging the older half of the listings and then the newer."""
-    information = Dataset(spark, data_dir).information
     root = output or new_folder(spark, "history")
-    listed = F.unix_seconds("snapshot_ts")
-    middle = information.agg((F.min(listed) + F.max(listed)) / 2).first()[0]
-    derived.merge_station_history(information.where(listed <= middle), root)
-    return derived.merge_station_history(information.where(listed > middle), root)
+    for listings in time_slices(Dataset(spark, data_dir).information, 2):
+        history = derived.merge_station_history(listings, root)
+    return history
 
 
 def station_current_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.jobs import derived
 from docklake.operators import activity, availability
+from docklake.operators.periods import on_dates
 from docklake.schemas import STATUS_SCHEMA
 from docklake.sources.dataset import Dataset
-from docklake.sources.lake import on_dates
 from docklake.sources.scratch import new_folder
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date
 from docklake.operators import documents
+from docklake.operators.periods import dates_of
 from docklake.schemas import DATE, INT, STRING, TIMESTAMP, table_schema
-from docklake.sources.lake import dates_of
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import at_most_apart, utc_date
+from docklake.operators.periods import dates_of
 from docklake.operators.series import identified
 from docklake.schemas import DATE, LONG, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
-from docklake.sources.lake import dates_of
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from docklake.functions.clock import period_number
+from docklake.operators.periods import time_slices
 from docklake.session import side_by_side
 from docklake.sources import files
 from docklake.streaming.base import StreamJob, read_landed
@@ -24,16 +23,10 @@ def replay(job: StreamJob, *tables: DataFrame, order: Sequence[int] = (0, 1, 2),
     folders = [f"{job.folder}/landing-{number}" for number in range(len(tables))]
     writes = []
     for table, folder in zip(tables, folders):
-        own_slice = _slice_number(table, len(order), unit_seconds)
-        writes += [partial(table.where(own_slice == number).write.parquet, f"{folder}/_{number}") for number in order]
+        slices = time_slices(table, len(order), unit_seconds)
+        writes += [partial(slices[number].write.parquet, f"{folder}/_{number}") for number in order]
     side_by_side(spark, *writes)
     for number in order:
         for folder in folders:
             files.publish(spark, f"{folder}/_{number}", f"{folder}/{number}")
         job.drain(*[read_landed(spark, folder, table.schema) for table, folder in zip(tables, folders)])
-
-
-def _slice_number(table: DataFrame, slices: int, unit_seconds: int) -> Column:
-    unit = period_number("snapshot_ts", unit_seconds)
-    first, last = table.agg(F.min(unit), F.max(unit)).first()
-    return F.lit(0) if first is None else F.floor((unit - first) * slices / (last - first + 1))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from docklake.jobs import derived
 from docklake.operators import activity, dimensions
+from docklake.operators.periods import dates_of, on_dates
 from docklake.plans.sql import duckdb_sql
 from docklake.schemas import STATUS, STATUS_SCHEMA
 from docklake.sources.dataset import Dataset
-from docklake.sources.lake import Lake, dates_of, on_dates
+from docklake.sources.lake import Lake
 from docklake.sources.tables import empty_table
 from tests.builders import at, info_row, info_table, status_row, status_table, values
 from tests.comparison import assert_same_rows, run_duckdb

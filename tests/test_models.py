@@ -92,6 +92,13 @@ def test_usage_types_follow_the_local_rhythm_whatever_the_size_or_zone(spark):
     }
 
 
+@pytest.mark.parametrize("peaks", [[3], [3, 3, 3], [3, 15, 15], [3, 9, 21]])
+def test_fewer_distinct_profiles_than_types_each_get_their_own(spark, peaks):
+    rows = [status_row(at(hours=h), wave(h, peak), str(number)) for number, peak in enumerate(peaks) for h in range(24)]
+    typed = usage.with_usage_type(usage.daily_profiles(status_table(spark, rows), registry_table(spark, town="UTC")))
+    assert values(typed, "usage_type", order="station_id") == [sorted(set(peaks)).index(peak) for peak in peaks]
+
+
 def test_stored_usage_types_explain_most_of_the_variation(spark, fortnight, tmp_path):
     typed = estimation.station_usage_types(spark, fortnight, output=str(tmp_path))
     exact = run_duckdb(fortnight, duckdb_sql("daily_profiles"))

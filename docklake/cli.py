@@ -202,7 +202,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig()
-    logging.getLogger("docklake").setLevel(logging.INFO)
     try:
         return args.run(get_session(), args)
     except SelectionError as error:

@@ -93,7 +93,8 @@ def load(lake: Lake, payloads: DataFrame, systems: DataFrame, retry_failed: bool
         )
         # Runs that compete for a key share a system and a date. One file logs all of them or none.
         lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
-    log.info("loaded into %s: %s", lake.root, result)
+    if result.failed_runs:
+        log.warning("%d of %d runs are quarantined in %s", result.failed_runs, result.runs, lake.path(QUARANTINE))
     return result
 
 

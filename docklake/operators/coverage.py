@@ -92,7 +92,7 @@ def clock_audit(status: DataFrame) -> DataFrame:
     stamp = F.col("feed_last_updated")
     in_seconds = F.when((stamp > 0) & (stamp < FIRST_MILLISECOND_STAMP), stamp)
     lag = F.unix_seconds("snapshot_ts") - in_seconds
-    snapshots = status.select(*RUN, "feed_last_updated").distinct()
+    snapshots = materialize(status.select(*RUN, "feed_last_updated").distinct())
     return (
         with_earlier(snapshots, SYSTEM, "highest", F.max, in_seconds)
         .groupBy("system_key")

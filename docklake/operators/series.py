@@ -190,7 +190,8 @@ def with_earlier(
     day = [*keys, "date"]
     earlier_days = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     earlier_today = Window.partitionBy(*day).orderBy(F.unix_micros(TS)).rangeBetween(Window.unboundedPreceding, -1)
-    dated = rows.withColumn("date", utc_date())
+    # The join implies this filter. Stated first, it keeps both branches alike, so that they share one scan.
+    dated = rows.withColumn("date", utc_date()).where(" AND ".join(f"{key} IS NOT NULL" for key in day))
     totals = dated.groupBy(day).agg(combine(value).alias("total"))
     carried = totals.select(*day, combine(F.col("total")).over(earlier_days).alias(f"{name}_before_today"))
     return dated.withColumn(f"{name}_today", combine(value).over(earlier_today)).join(carried, day)

@@ -19,6 +19,7 @@ ELECTRIC_MARKERS = ("electric", "ebike")
 WHITE_SPACE = r"\p{IsWhite_Space}"
 _TRUE_TEXT = rf"(?i)\A{WHITE_SPACE}*+(?:{'|'.join(TRUE_WORDS)}){WHITE_SPACE}*+\z"
 _INTEGER_TEXT = rf"\A{WHITE_SPACE}*+([+-]?[0-9]++){WHITE_SPACE}*+\z"
+_PLAIN_INTEGER_JSON = r'\A"?(-?[0-9]++)"?\z'
 _ELECTRIC_TEXT = "(?i)" + "|".join(ELECTRIC_MARKERS)
 
 
@@ -26,15 +27,28 @@ def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
+def _is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
+
+
+def _is_array(value: Column) -> Column:
+    return value.try_cast("array<struct<>>").isNotNull()
+
+
+def _is_nested(value: Column) -> Column:
+    """Ask this before ``schema_of_variant``, which overflows the JVM's stack on a deeply nested value."""
+    return _is_object(value) | _is_array(value)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a value: null, boolean, number, string, array or object. Absent counts as null."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(_is_number(kind), "number")
+        F.when(_is_object(value), "object")
+        .when(_is_array(value), "array")
+        .when(_is_number(kind), "number")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind == "STRING", "string")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
         .otherwise("null")
     )
 
@@ -43,25 +57,28 @@ def to_flag(value: Column) -> Column:
     """A boolean as it is, a number as "not zero", a string as "one of the true words", the rest as null."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(kind == "BOOLEAN", F.to_json(value) == "true")
-        .when(kind == "BIGINT", F.to_json(value) != "0")
+        F.when(F.to_json(value).isin("true", "1"), True)
+        .when(_is_nested(value), None)
         .when(kind == "STRING", value.try_cast("string").rlike(_TRUE_TEXT))
-        .when(_is_number(kind), value.try_cast("boolean"))
+        .otherwise(value.try_cast("boolean"))
     )
 
 
 def to_integer(value: Column) -> Column:
     """A number cut toward zero or a string of digits parsed. The rest, and over 64 bits, is null."""
+
+    def digits(text: Column, pattern: str) -> Column:
+        return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0).try_cast("long")
+
     kind = F.schema_of_variant(value)
-    truncated = value.try_cast("long")
-    parsed = F.get(F.regexp_extract_all(value.try_cast("string"), F.lit(_INTEGER_TEXT)), 0).try_cast("long")
-    return (
-        F.when(kind == "BIGINT", F.to_json(value).try_cast("long"))
-        .when(kind == "STRING", parsed)
-        .when(kind.startswith("DECIMAL"), truncated)
-        # The cast alone would clamp 2^63 to the greatest long.
-        .when((kind == "DOUBLE") & (value.try_cast("double") < 2.0**63), truncated)
+    unusual = (
+        F.when(_is_nested(value), None)
+        .when(kind == "STRING", digits(value.try_cast("string"), _INTEGER_TEXT))
+        # The cast would clamp 2^63 to the greatest long.
+        .when((kind == "DOUBLE") & (value.try_cast("double") >= 2.0**63), None)
+        .when(_is_number(kind), value.try_cast("long"))
     )
+    return F.coalesce(digits(F.to_json(value), _PLAIN_INTEGER_JSON), unusual)
 
 
 def to_identifier(value: Column) -> Column:
@@ -69,12 +86,12 @@ def to_identifier(value: Column) -> Column:
     text = value.try_cast("string")
     # VARIANT prints 42.0 as 42. Integers this short are never decimals, so the fraction can be restored.
     lost_fraction = F.schema_of_variant(value).rlike(r"\ADECIMAL\((?:\d|1[0-8]),0\)")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(_is_nested(value), text).when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def to_text(value: Column) -> Column:
     """A string unchanged and anything else as null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_is_nested(value), None).when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def to_coordinate(value: Column) -> Column:

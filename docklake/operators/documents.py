@@ -49,6 +49,11 @@ _STORABLE_TYPES = {
     "station_type": ["null", "string"],
 }
 
+# The text up to the next escape of half a surrogate pair, as group 1, and then that escape.
+_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\(?!u[dD][89a-fA-F]).|\\u[dD][89abAB]..\\u[dD][c-fC-F])*+)\\u[dD][89a-fA-F]\p{XDigit}{2}"
+)
+
 
 def of_feeds(payloads: DataFrame, *feeds: str) -> DataFrame:
     return payloads.where(F.col("feed_name").isin(*feeds))
@@ -61,10 +66,15 @@ def parse(payloads: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first JSON value and would accept any text behind it. So the body is
     parsed as ``[<body>,<its hash>]``: it was exactly one value only if the hash comes out second.
+
+    Half a surrogate pair can only be stored as ``?``. It is replaced first, because two keys that became
+    equal after parsing would make the job fail.
     """
     prepare(payloads.sparkSession)
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    body = F.col("body")
+    storable = F.when(body.contains(r"\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1?")).otherwise(body)
+    sealed = F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
     state = (
         F.when(F.col("fetch_error").isNotNull(), "fetch_failed")
         .when(~F.try_variant_get("envelope", "$[1]", "long").eqNullSafe(seal), "bad_json")

@@ -5,10 +5,11 @@ import random
 
 from docklake.operators import documents
 from docklake.operators.admission import examine
+from docklake.operators.feed_audit import field_census
 from docklake.operators.normalize import normalize
 from docklake.schemas import DISCOVERY, INFORMATION, INFORMATION_SCHEMA, STATUS, STATUS_SCHEMA
 from tests.builders import START, at, bodies, payload, payload_table, station_body, values
-from tests.messy import discovery_document, station_document
+from tests.messy import discovery_document, json_object, station_document
 
 
 def test_only_exactly_one_strict_json_object_is_readable(spark):
@@ -57,6 +58,24 @@ def test_randomly_damaged_bodies_get_the_state_that_a_strict_parser_gives_and_fa
     examine(payload_table(spark, rows)).write.format("noop").mode("append").save()
 
 
+def test_hostile_values_are_typed_like_any_other_junk(spark):
+    deep = "[" * 990 + "]" * 990
+    hostile = [deep, '{"a":' * 990 + "1" + "}" * 990, r'{"\ud800":1,"\udc00":2,"?":3}', "1e99999999999", "9" * 900]
+    fields = ["station_id", "num_bikes_available", "is_renting"]
+    stations = [json_object([(name, value) for name in fields]) for value in hostile]
+    payloads = bodies(spark, STATUS, [station_body(*stations), f'{{"last_updated":{deep}}}'])
+    assert values(normalize(payloads, STATUS), *fields[1:]) == [(None, None)] * 3 + [(None, True)] * 2
+    assert values(documents.snapshot_keys(payloads), "fell_back") == [True, True]
+    assert set(values(field_census(payloads), "json_type", "entries")) == {("array", 1), ("object", 2), ("number", 2)}
+
+
+def test_only_half_a_surrogate_pair_is_replaced(spark):
+    high, low = r"\ud83d", r"\uDEB2"
+    name = rf'"{high}{low} {high} {low}{high}{high}{low} \\ud83d \\{high} é\n"'
+    rows = normalize(bodies(spark, INFORMATION, [station_body(f'{{"name":{name}}}')]), INFORMATION)
+    assert values(rows, "name") == ["🚲 ? ??🚲 \\ud83d \\? é\n"]
+
+
 def test_fetch_error_outranks_a_good_body_and_copies_count_once(spark):
     row = payload(STATUS, station_body({"name": "é"}), fetch_error="")
     scanned = documents.scan(payload_table(spark, [row, row]))

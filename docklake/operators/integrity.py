@@ -30,7 +30,7 @@ class _Check(NamedTuple):
     detail: str
 
 
-def _checks(as_of: Column) -> dict[str, Column]:
+def _check_results(as_of: Column) -> dict[str, Column]:
     """The result of each check, in reporting order, as a struct over the columns of :func:`measure`."""
     rows, repeated, null_ids, systems = map(F.col, ["row_count", "repeated_keys", "null_ids", "systems"])
     age = minutes_crossed("last_ts", as_of)
@@ -81,7 +81,7 @@ def measure(status: DataFrame) -> DataFrame:
 
 def _with_checks(measures: DataFrame, as_of: Column) -> DataFrame:
     """Add ``checks`` and the verdict ``passed``. Without rows, only the first check is reported."""
-    checks = list(_checks(as_of).values())
+    checks = list(_check_results(as_of).values())
     reported = F.when(F.col("row_count") > 0, F.array(*checks)).otherwise(F.array(checks[0]))
     blocked = F.exists("checks", lambda check: ~check["passed"] & (check["severity"] == ERROR))
     return measures.withColumn("checks", reported).withColumn("passed", ~blocked)
@@ -99,7 +99,8 @@ def single_check(status: DataFrame, name: str, as_of: datetime) -> DataFrame:
         keys = count_keys(status)
     else:
         keys = status.withColumns({"row_count": F.lit(1), "last_ts": F.col("snapshot_ts")})
-    return _measure_systems(keys).agg(*_over_systems()).select(F.inline(F.array(_checks(instant(as_of))[name])))
+    check = _check_results(instant(as_of))[name]
+    return _measure_systems(keys).agg(*_over_systems()).select(F.inline(F.array(check)))
 
 
 def verdicts(status: DataFrame, as_of: datetime) -> DataFrame:

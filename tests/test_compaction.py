@@ -53,6 +53,18 @@ def test_copy_that_lost_rows_is_not_published(spark, source, tmp_path, monkeypat
     assert_same_rows(compaction.compact(source, target).edition.read(STATUS), source.read(STATUS))
 
 
+def test_draft_of_a_killed_compaction_is_not_part_of_the_next(spark, source, tmp_path, monkeypatch):
+    def killed(*_):
+        raise InterruptedError
+
+    target = tmp_path / "copy"
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(compaction.files, "publish", killed)
+        compaction.compact(source, str(target))
+    assert list(target.rglob("*.parquet")) and not data_files(target)
+    assert_same_rows(compaction.compact(source, str(target)).edition.read(STATUS), source.read(STATUS))
+
+
 def test_dirty_history_is_compacted_to_one_file_per_partition(spark, messy):
     result = lake_compaction(spark, messy)
     expected = run_duckdb(messy, duckdb_sql("lake_write")).filter(pc.field("table_name") == STATUS)

@@ -86,6 +86,16 @@ def test_leftovers_of_a_killed_writer_are_neither_read_nor_published(spark, lake
     assert lake.read(STATUS).count() == len(ROWS) + 1
 
 
+def test_files_of_another_writer_are_read_by_column_name(spark, tmp_path):
+    folder = tmp_path / "station_status/system=town/date=2026-03-02"
+    folder.mkdir(parents=True)
+    older = pa.table({"station_id": ["a"], "retired": [1], "snapshot_ts": [at()], "system_key": ["town"]})
+    pq.write_table(older, folder / "first.parquet")
+    pq.write_table(older.slice(0, 0), folder / "stationless.parquet")
+    rows = Lake(spark, str(tmp_path)).read(STATUS)
+    assert values(rows, "system", "station_id", "snapshot_ts", "is_renting") == [("town", "a", at(), None)]
+
+
 def test_storage_counts_each_file_once(spark, lake, tmp_path):
     lake.append(STATUS, status_table(spark, [status_row(at(minute), system="007") for minute in (0, 1)]))
     size = sum(map(len, data_files(tmp_path / "station_status/system=007").values()))

@@ -198,6 +198,23 @@ def test_streamed_lake_equals_the_batch_one_even_if_a_batch_is_replayed(spark, m
         assert_same_rows(*[Lake(spark, str(tmp_path / name)).read(table) for name in ("streamed", "at_once")])
 
 
+def test_job_on_an_interval_keeps_taking_files_as_they_land(spark, tmp_path):
+    schema, job = FEED_SCHEMAS[STATUS], CurrentState(spark, str(tmp_path / "job"))
+    folder = land(tmp_path / "landed", schema, [status_row(at(0), 1)])
+    land(tmp_path / "landed" / "_next", schema, [status_row(at(30), 2)])
+    query = job.start(read_landed(spark, folder, schema), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(job.result(), "num_bikes_available") == [1]
+        (tmp_path / "landed" / "_next").rename(tmp_path / "landed" / "next")
+        # The first call can return on a trigger that had listed the folder just before.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert values(job.result(), "num_bikes_available") == [2]
+    finally:
+        query.stop()
+
+
 def test_stream_with_an_unknown_system_does_not_start(spark, messy, tmp_path):
     registry = f"{messy}/feed_systems.parquet"
     with pytest.raises(SelectionError):

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from docklake.sources.scratch import materialize
 
@@ -28,9 +28,14 @@ def _fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table of flat rows is within ``spark.docklake.broadcastLimitBytes``, uncompressed.
 
     Spark's own test goes by the size of the files, which for these tables can be a hundred times smaller.
+    Arrays of numbers count as flat.
     """
-    texts = [field.name for field in table.schema.fields if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
+    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
+    for field in table.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
@@ -40,9 +45,9 @@ def by_size(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if _fits_broadcast(table) else "merge")
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
+def lookup_side(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute a derived table once and prepare it, :func:`by_size`, for a join with a much larger one."""
-    return by_size(materialize(rows))
+    return by_size(materialize(rows, within))
 
 
 def splittable(summary: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(resolved)
 
 
+def size_of(spark: SparkSession, file: str) -> int:
+    fs, resolved = _resolve(spark, file)
+    return fs.getFileStatus(resolved).getLen()
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file or folder its final name. An existing target is never replaced."""
     fs, source = _resolve(spark, draft)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,12 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, and return that table.
 
     This cuts the lineage as ``checkpoint()`` does, and later scans can still prune columns and know the
     table's size. The table lives as long as the working folder ``within``, or else the application.
+    ``options`` go to the Parquet writer.
     """
     spark = prepare(rows.sparkSession)
     if within is None:
@@ -52,5 +53,5 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
         folder.remove_at_exit()
         within = folder.path
     path = f"{within}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_glob(path))

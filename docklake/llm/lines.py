@@ -2,12 +2,15 @@
 
 The join follows PPJoin (Xiao, Wang, Lin and Yu, WWW 2008):
 
-1. Each line becomes the set of its words, as 56-bit hashes. Of equal sets only the earliest goes on.
-2. Words are counted over the whole corpus, and each set is ordered from its rarest word to its commonest.
-3. Similar sets must share a word near their fronts, so only those prefixes are joined.
+1. Words are counted over the whole corpus, in a bounded number of shared counters.
+2. Each line becomes the set of its words, ordered from the rarest on. Of equal sets only the earliest goes on.
+3. Similar sets must share a word near their fronts, so only those prefixes are stored and joined.
 4. The length and positional filters, and a bitmap filter (Sandes, Teodoro and Melo, 2020), are part of the
    join's condition. None of them can reject a true match.
-5. The pairs that are left are verified on their whole sets, and the later line of each match is removed.
+5. The pairs that are left are verified on their actual words, and the later line of each match is removed.
+
+A long line would fill any bitmap, so its words are dealt by hash into parts, which are joined in its place. Two
+similar sets have a part in which they are at least as similar, so that loses nothing either.
 
 One match is enough to remove a line. A large family of similar lines is therefore first compared with just its
 earliest few members, and the lines that this settles are never paired with each other.
@@ -15,7 +18,12 @@ earliest few members, and the lines that this settles are never paired with each
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +32,28 @@ from docklake.llm.frames import free_name, identity, join_by_identity
 from docklake.operators.joins import by_size, lookup_side, splittable
 from docklake.sources.scratch import materialize, working_folder
 
-LEADERS = 8
-LINES_PER_LANE = 2_000
+LEADERS = 4
+MIN_WORDS_PER_LANE = 2_000
+
+# A token is a word's hash below the logarithm of its count, so that sorting tokens orders them by rarity.
+_HASH_BITS = 53
+_LEVELS = 1_024
+_LEVELS_PER_DOUBLING = 20
+# Joining on part of a token makes the shuffle smaller, and can only add candidates.
+_KEY_BITS = 40
+# About how many words one 64-bit map, and two of them, can tell apart.
+_ONE_MAP_WORDS = 64
+_PART_WORDS = 180
+# Lines are of one family if so many of their smallest hashes agree.
+_FAMILY_WORDS = 4
 
-_TOKEN_BITS = 56
-_LEVELS_PER_DOUBLING = 3
 _PLACE = ["doc", "version", "line_no"]
-_FINGERPRINT = ["print_a", "print_b"]
-_HASH_TABLE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+_SET = ["set_hash", "second_set_hash"]
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 
 def remove_repeated_lines(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    counter_bits: int = 20,
+    docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of at least ``threshold`` with an earlier line.
 
@@ -50,94 +64,150 @@ def remove_repeated_lines(
     Lines without words always stay, a null text stays null, and a text that loses all its lines becomes empty.
     Texts and lines of any length are used whole. Null ids come first. Rows equal in id and text are one
     document and get the same result; different texts under one id are ordered by their hash.
-
-    Words share ``2 ** counter_bits`` counters, whose sizes go to every task at one byte each. More counters
-    tell rare words apart better in a large corpus, which saves time and never changes the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
+    texts = docs.select(*identity(id_column, text_column), F.col(text_column).cast("string").alias("text"))
+    rarity = _Rarity.count(texts)
     with working_folder(docs.sparkSession, "lines") as folder:
-        lines = materialize(_word_sets(docs, id_column, text_column), folder, _HASH_TABLE).where(F.col("size") > 0)
-        copies = materialize(_copies(lines, folder), folder)
-        not_first = by_size(copies.select("line"))
-        summaries = _summaries(lines, _rarity_levels(lines, counter_bits), least).join(not_first, "line", "anti")
-        summaries = materialize(summaries, folder, _HASH_TABLE)
-
-        settled = materialize(_later_matches(_pairs_with_leaders(summaries, least, folder), lines, least, folder), folder)
-        flags = by_size(settled.select("line", F.lit(False).alias("open")))
-        flagged = summaries.join(flags, "line", "left").fillna({"open": True})
-        others = _later_matches(_pairs_by_prefix(flagged, least), lines, least, folder)
-
-        removed = copies.where("later").select(_PLACE).union(settled.select(_PLACE)).union(others.select(_PLACE))
+        parts = materialize(_summaries(texts, rarity, least), folder, _COMPACT).where(F.col("size") > 0)
+        lines = parts.where("part = 0")
+        known = parts.join(lookup_side(_repeated_sets(lines), folder), _SET, "left")
+        first_place = F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE))
+        copies = known.where(F.col("first_line").isNotNull() & (F.struct(*_PLACE) > first_place))
+        firsts = known.where(F.coalesce("first_line", "line") == F.col("line"))
+
+        led = _pairs_with_leaders(firsts.where("part = 0"), least, folder)
+        settled = materialize(_later_matches(led, lines, texts, least, folder), folder)
+        flagged = firsts.join(by_size(settled.select("line", F.lit(False).alias("open"))), "line", "left")
+        pairs = _pairs_by_prefix(flagged.fillna({"open": True}), rarity, least)
+        others = _later_matches(pairs, lines, texts, least, folder)
+
+        removed = copies.select(_PLACE).union(settled.select(_PLACE)).union(others.select(_PLACE))
         numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
         per_document = lookup_side(removed.groupBy("doc", "version").agg(numbers))
     return _without_lines(docs, per_document, id_column, text_column)
 
 
-def _word_sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per line: its place, a unique ``line`` id, and its sorted distinct ``tokens``."""
-    # Splitting at one plain character is much faster than at a character class.
-    spaced = F.regexp_replace(text_column, r"[\t\x0B\f\r]", " ")
-    lines = docs.select(*identity(id_column, text_column), spaced.alias("text")).select(
-        "doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "words")
-    )
-    hashes = F.transform(F.split("words", " "), _token)
-    tokens = F.sort_array(F.array_distinct(F.array_remove(hashes, _token(F.lit("")))))
-    return lines.select(*_PLACE, tokens.alias("tokens")).select(
-        "*",
-        F.monotonically_increasing_id().alias("line"),
-        F.size("tokens").alias("size"),
-        *(F.xxhash64(F.lit(name), "tokens").alias(name) for name in _FINGERPRINT),
-    )
+def _words(line: Column) -> Column:
+    """The words of a line, among empty strings. Splitting at one character is much faster than at a class."""
+    other_space = reduce(or_, [line.contains(character) for character in "\t\x0b\f\r"])
+    return F.split(F.when(other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line), " ")
 
 
-def _token(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _TOKEN_BITS)
+def _constant(numbers: Iterable[int], kind: str) -> Column:
+    """A long array literal. It reaches the JVM as one text, and the optimiser turns it into numbers once."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
 
 
-def _copies(lines: DataFrame, folder: str) -> DataFrame:
-    """All but the first line of each set. They are ``later`` unless they are that line in a repeated row."""
-    sets = lines.groupBy(_FINGERPRINT).agg(F.min(F.struct(*_PLACE, "line")).alias("first"), F.count("*").alias("n"))
-    firsts = [F.col("first")[name].alias(f"first_{name}") for name in [*_PLACE, "line"]]
-    repeated = lookup_side(sets.where(F.col("n") > 1).select(*_FINGERPRINT, *firsts), folder)
-    first_place = F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE))
+@dataclass(frozen=True)
+class _Rarity:
+    """How often the words of each counter occur. A poor estimate can cost time, but never changes the result."""
+
+    counts: list[int]
+    counter_bits: int
+    tasks: int
+
+    @classmethod
+    def count(cls, texts: DataFrame) -> _Rarity:
+        """Count all words in 64 counters or more per shuffle partition, and at most 4 million."""
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bits = min(max(tasks.bit_length() + 6, 16), 22)
+        lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+        words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+        counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("counter")).count()
+        entries = F.collect_list(F.struct("counter", "count")).alias("all")
+        packed = counted.groupBy(F.shiftright("counter", 12)).agg(entries)
+        counts = [1] * 2**bits
+        for counters, values in packed.select("all.counter", "all.count").collect():
+            for counter, value in zip(counters, values):
+                counts[counter] = value
+        return cls(counts, bits, tasks)
+
+    def tokens(self, hashes: Column) -> Column:
+        levels = (min(math.ceil(_LEVELS_PER_DOUBLING * math.log2(count)), _LEVELS - 1) for count in self.counts)
+        table = _constant((level << _HASH_BITS for level in levels), "long")
+
+        def token(word: Column) -> Column:
+            counter = F.shiftrightunsigned(word, 64 - self.counter_bits)
+            return table[counter].bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+
+        return F.sort_array(F.transform(hashes, token))
+
+    def lanes(self, token: Column) -> Column:
+        """Between how many tasks to share the lines of a word. 0 unless it could be a large part of one task."""
+        per_lane = max(MIN_WORDS_PER_LANE, sum(self.counts) // (10 * self.tasks))
+        by_level = (min(self.tasks, int(2 ** (level / _LEVELS_PER_DOUBLING)) // per_lane) for level in range(_LEVELS))
+        return _constant(by_level, "int")[F.shiftright(token, _HASH_BITS)]
+
+
+def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
+    """Each part of each line with what the filters need: its size, its rarest words and its parity maps.
+
+    Every word flips one bit of ``parity``, and half of all words flip the same bit of ``half_parity`` too.
+    """
+
+    def parity(flips: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(word), word.bitwiseAND(_long(63)).cast("int")))
+
+        return F.aggregate("hashes", _long(0), flip)
+
+    hashes = F.transform(_words(F.col("words")), lambda word: F.xxhash64(word))
+    set_hashes = [F.xxhash64(F.lit(name), "hashes").alias(name) for name in _SET]
+    half_parity = parity(lambda word: F.shiftrightunsigned(word, 63))
     return (
-        lines.join(repeated, _FINGERPRINT)
-        .where(F.col("line") != F.col("first_line"))
-        .select("line", *_PLACE, (F.struct(*_PLACE) > first_place).alias("later"))
+        texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "words"))
+        .select(*_PLACE, F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))).alias("hashes"))
+        .select("*", F.monotonically_increasing_id().alias("line"), *set_hashes)
+        .select(*_PLACE, "line", *_SET, F.posexplode(_parts(F.col("hashes"), least)).alias("part", "hashes"))
+        .withColumn("size", F.size("hashes"))
+        .select(
+            *_PLACE,
+            "line",
+            *_SET,
+            "part",
+            "size",
+            F.xxhash64(F.slice("hashes", 1, _FAMILY_WORDS)).alias("family"),
+            F.slice(rarity.tokens(F.col("hashes")), 1, _prefix_length(least)).alias("prefix"),
+            parity(lambda word: _long(1)).alias("parity"),
+            F.when(F.col("size") > _ONE_MAP_WORDS, half_parity).alias("half_parity"),
+        )
     )
 
 
-def _rarity_levels(lines: DataFrame, counter_bits: int) -> bytes:
-    """For each counter, the logarithm of the number of lines that hold one of its words, from 0 to 127."""
-    counter = F.col("token").bitwiseAND(2**counter_bits - 1).cast("int").alias("counter")
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(counter).count()
-    level = F.least(F.ceil(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
-    levels = bytearray(2**counter_bits)
-    for value, counters in counts.groupBy(level).agg(F.collect_list("counter")).collect():
-        for place in counters:
-            levels[place] = value
-    return bytes(levels)
+def _parts(hashes: Column, least: Fraction) -> Column:
+    """Cut a sorted set by the leading bits of its hashes, once for each depth that a smaller match may be cut to."""
+    size = F.size(hashes)
+
+    def depth(words: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(words / _PART_WORDS, F.lit(1.0)))).cast("int")
+
+    def cuts(bits: Column) -> Column:
+        def part(place: Column) -> Column:
+            return F.call_function("shiftright", F.shiftrightunsigned(F.get(hashes, place), 1), 63 - bits)
 
+        return F.filter(F.sequence(F.lit(0), size), lambda place: ~part(place).eqNullSafe(part(place - 1)))
 
-def _summaries(lines: DataFrame, levels: bytes, least: Fraction) -> DataFrame:
-    """What the filters need of each line: its size, its rarest words and a 128-bit parity map of all words."""
+    def between(places: Column) -> Column:
+        ends = F.slice(places, 2, size)
+        return F.transform(ends, lambda end, number: F.slice(hashes, places[number] + 1, end - places[number]))
 
-    def ranked(token: Column) -> Column:
-        counter = token.bitwiseAND(len(levels) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), counter + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, _TOKEN_BITS).bitwiseOR(token)
+    depths = F.sequence(depth(size * float(least) - 1), depth(size))
+    parts = F.flatten(F.transform(F.transform(depths, cuts), between))
+    return F.when(size > _PART_WORDS, parts).otherwise(F.array(hashes))
 
-    def parities(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            belongs = F.shiftright(token, _TOKEN_BITS - 1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", belongs, token.bitwiseAND(63).cast("int")))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+def _long(number: int) -> Column:
+    return F.lit(number).cast("long")
 
-    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, _prefix_length(least))
-    return lines.select("line", "doc", "size", prefix.alias("prefix"), parities(0).alias("high"), parities(1).alias("low"))
+
+def _repeated_sets(lines: DataFrame) -> DataFrame:
+    """The first line of each set that several lines have."""
+    sets = lines.groupBy(_SET).agg(F.min(F.struct(*_PLACE, "line")).alias("first"), F.count("*").alias("lines"))
+    firsts = [F.col("first")[name].alias(f"first_{name}") for name in [*_PLACE, "line"]]
+    return sets.where(F.col("lines") > 1).select(*_SET, *firsts)
 
 
 def _prefix_length(shared: Fraction) -> Column:
@@ -154,49 +224,51 @@ def _enough(overlap: Column, least: Fraction) -> Column:
 
 def _bitmap_filter(least: Fraction) -> Column:
     """Each differing parity bit proves a word that only one of the sets ``a`` and ``b`` has."""
-    high, low = (F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("high", "low"))
-    return _enough(F.shiftright(F.col("a.size") + F.col("b.size") - high - low, 1), least)
+    whole, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("parity", "half_parity"))
+    half = F.coalesce(half, _long(0))
+    unshared = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    return _enough(F.shiftright(F.col("a.size") + F.col("b.size") - unshared, 1), least)
 
 
-def _pairs_with_leaders(summaries: DataFrame, least: Fraction, folder: str) -> DataFrame:
-    """Pair the lines of each large family, which agree in size and last prefix word, with its earliest ones."""
-    lines = summaries.withColumn("family", F.xxhash64(F.element_at("prefix", -1), "size")).drop("prefix")
+def _pairs_with_leaders(lines: DataFrame, least: Fraction, folder: str) -> DataFrame:
+    """Pair the lines of each large family with its earliest ones."""
     large = lines.groupBy("family").count().where(F.col("count") > LEADERS).select("family")
     members = lines.join(lookup_side(large, folder), "family", "semi")
     rank = F.row_number().over(Window.partitionBy("family").orderBy("doc", "line"))
     leaders = splittable(members.withColumn("rank", rank).where(F.col("rank") <= LEADERS))
     led = (F.col("a.family") == F.col("b.family")) & (F.col("a.line") != F.col("b.line")) & _bitmap_filter(least)
-    return members.alias("a").join(leaders.alias("b").hint("merge"), led).select("a.line", "b.line").toDF("one", "other")
+    pairs = members.alias("a").join(leaders.alias("b").hint("merge"), led)
+    return pairs.select("a.line", "b.line").toDF("one", "other")
 
 
-def _pairs_by_prefix(summaries: DataFrame, least: Fraction) -> DataFrame:
+def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
     """All pairs that pass the filters and whose later line is still ``open``. The set ``a`` is the larger one.
 
     The lines of a common word are dealt into lanes. Each smaller set waits in one lane, and open larger sets
     visit all of them. Settled larger sets wait in lanes of their own, which only open smaller sets visit.
     """
-    tasks = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes_by_level = [min(tasks, int(2 ** (level / _LEVELS_PER_DOUBLING)) // LINES_PER_LANE) for level in range(128)]
-    lanes = F.lit(lanes_by_level)[F.shiftright("token", _TOKEN_BITS).cast("int")]
+    lanes = F.col("lanes")
     own = F.pmod(F.hash("line"), lanes) + 1
     larger_lanes = F.when(F.col("open"), F.sequence(F.lit(1), lanes)).otherwise(F.array(-own))
     smaller_lanes = F.when(F.col("open"), F.array_append(F.sequence(-lanes, F.lit(-1)), own)).otherwise(F.array(own))
 
     def postings(shared: Fraction, crowded_lanes: Column) -> DataFrame:
         words = F.posexplode(F.slice("prefix", 1, _prefix_length(shared))).alias("position", "token")
-        lane = F.explode(F.when(lanes > 0, crowded_lanes).otherwise(F.array(F.lit(0)))).alias("lane")
-        key, rest = F.col("token").bitwiseXOR(F.col("lane")), F.col("size") - F.col("position")
-        dealt = summaries.select("*", words).select("*", lane)
-        return dealt.select(key.alias("key"), rest.alias("rest"), "line", "doc", "size", "high", "low", "open")
+        lane = F.explode_outer(F.when(lanes > 0, crowded_lanes)).alias("lane")
+        key = F.col("token").bitwiseXOR(F.coalesce("lane", F.lit(0))).bitwiseAND(2**_KEY_BITS - 1).alias("key")
+        rest = (F.col("size") - F.col("position")).alias("rest")
+        dealt = summaries.select("*", words).withColumn("lanes", rarity.lanes(F.col("token"))).select("*", lane)
+        return dealt.select(key, "parity", "line", "doc", "half_parity", "open", "size", rest)
 
     def could_remove(one: str, other: str) -> Column:
         return F.col(f"{one}.open") & F.coalesce(F.col(f"{one}.doc") >= F.col(f"{other}.doc"), F.lit(True))
 
     larger, smaller = F.col("a.size"), F.col("b.size")
-    once = (larger > smaller) | (larger == smaller) & (F.col("a.line") > F.col("b.line"))
+    line, other_line = F.col("a.line"), F.col("b.line")
+    once = (larger > smaller) & (line != other_line) | (larger == smaller) & (line > other_line)
     length_filter = _enough(smaller, least)
     positional_filter = _enough(F.least("a.rest", "b.rest"), least)
-    filters = once & length_filter & positional_filter & _bitmap_filter(least)
+    filters = _bitmap_filter(least) & once & length_filter & positional_filter
     matched = (F.col("a.key") == F.col("b.key")) & filters & (could_remove("a", "b") | could_remove("b", "a"))
     # A match with a set at least as large shares more of the smaller one, so its prefix can be shorter.
     probes, index = postings(least, larger_lanes), postings(2 * least / (1 + least), smaller_lanes)
@@ -204,15 +276,21 @@ def _pairs_by_prefix(summaries: DataFrame, least: Fraction) -> DataFrame:
     return pairs.select("a.line", "b.line").toDF("one", "other").distinct()
 
 
-def _later_matches(pairs: DataFrame, lines: DataFrame, least: Fraction, folder: str) -> DataFrame:
-    """Verify pairs on their whole sets, and return the later line of each match, once."""
+def _later_matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame, least: Fraction, folder: str) -> DataFrame:
+    """Verify pairs on the words of their lines, and return the later line of each match, once."""
     pairs = materialize(pairs, folder)
-    involved = lookup_side(pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct(), folder)
-    sets = lines.join(involved, "line", "semi").select("line", F.struct(*_PLACE, "line").alias("place"), "size", "tokens")
+    involved = lines.join(by_size(pairs.select(F.explode(F.array("one", "other")).alias("line"))), "line", "semi")
+    listed = involved.groupBy("doc", "version").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
+    wanted = lookup_side(listed.select("doc", "version", "wanted.line_no", "wanted.line"), folder)
+    found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", F.split("text", "\n"))
+    rows = found.select("doc", "version", "text", F.inline(F.arrays_zip("line_no", "line")))
+    rows = materialize(rows.select(*_PLACE, "line", F.get("text", F.col("line_no")).alias("text")).distinct(), folder)
+    words = F.array_distinct(F.array_remove(_words(F.col("text")), "")).alias("words")
+    sets = rows.select("line", F.struct(*_PLACE, "line").alias("place"), words).withColumn("size", F.size("words"))
     return (
         pairs.join(sets.alias("a").hint("merge"), F.col("one") == F.col("a.line"))
         .join(sets.alias("b").hint("merge"), F.col("other") == F.col("b.line"))
-        .where(_enough(F.size(F.array_intersect("a.tokens", "b.tokens")), least))
+        .where(_enough(F.size(F.array_intersect("a.words", "b.words")), least))
         .select(F.greatest("a.place", "b.place").alias("later"))
         .select("later.*")
         .distinct()
@@ -229,4 +307,5 @@ def _without_lines(docs: DataFrame, per_document: DataFrame, id_column: str, tex
         text_column: F.when(touched, rewritten).otherwise(F.col(text_column)),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
     }
-    return marked.withColumn(lines, F.when(touched, F.split(text_column, "\n"))).withColumns(results).drop(numbers, lines)
+    split = marked.withColumn(lines, F.when(touched, F.split(text_column, "\n")))
+    return split.withColumns(results).drop(numbers, lines)

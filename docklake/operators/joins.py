@@ -24,7 +24,7 @@ ROWS_PER_SALT = 5_000_000
 ROWS_PER_SHARD = 1_000
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table of flat rows is within ``spark.docklake.broadcastLimitBytes``, uncompressed.
 
     Spark's own test goes by the size of the files, which for these tables can be a hundred times smaller.
@@ -42,7 +42,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def by_size(table: DataFrame) -> DataFrame:
     """Mark a stored table for a broadcast if it is measured to fit, and else for a join whose hot keys Spark splits."""
-    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def lookup_side(rows: DataFrame, within: str | None = None) -> DataFrame:
@@ -59,18 +59,25 @@ def splittable(summary: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    scan: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_equal: bool = False
+    scan: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_equal: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of scanned rows with a stored table, which is broadcast if it fits.
 
     Otherwise both are shuffled, and a key with more than ``ROWS_PER_SALT`` rows is dealt to several tasks.
     Adaptive execution would overlook it, because it compares compressed sizes and copies compress to nothing.
+    The keys are counted in a scan of their own, unless ``key_counts`` has the ``count`` of each already.
     """
     keys = list(keys)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         table = table.hint("broadcast")
     else:
-        scan, table = _with_salt(scan, table, keys)
+        key_counts = scan.groupBy(keys).count() if key_counts is None else key_counts
+        scan, table = _with_salt(scan, table, keys, key_counts)
         keys.append("salt")
     renamed = {key: f"other_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
@@ -78,14 +85,14 @@ def salted_join(
     return scan.join(table.withColumnsRenamed(renamed), condition, how).drop("salt", *renamed.values())
 
 
-def _with_salt(scan: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _with_salt(scan: DataFrame, table: DataFrame, keys: list[str], counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each scanned row one ``salt`` of its key, and each row of the table all of them.
 
     The salt follows from the split that a row is read in, so a task that runs again deals out the same rows.
     """
     key_hash = F.xxhash64(*keys)
-    needs = scan.groupBy(key_hash.alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot = lookup_side(needs.where(F.col("salts") > 1))
+    crowded = counts.where(F.col("count") > ROWS_PER_SALT).groupBy(key_hash.alias("hot_key"))
+    hot = lookup_side(crowded.agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -96,7 +103,15 @@ def _with_salt(scan: DataFrame, table: DataFrame, keys: list[str]) -> tuple[Data
 
 
 def bucket_join(probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: Column) -> DataFrame:
-    """Join each probe to the members of its bucket, sharing a crowded bucket between many tasks.
+    """Join each probe to the members of its bucket, sharing a crowded bucket between many tasks."""
+    probes, members = with_shards(probes, members, keys, member_id)
+    return probes.join(members.hint("merge"), [*keys, "shard"]).drop("shard")
+
+
+def with_shards(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join on buckets a ``shard`` to join on as well.
 
     Adaptive execution looks at a join's input, and misses a bucket that is small but multiplies. So
     buckets are counted and cut into shards of about ``ROWS_PER_SHARD`` members, and a probe visits every
@@ -108,4 +123,4 @@ def bucket_join(probes: DataFrame, members: DataFrame, keys: Sequence[str], memb
     crowded = splittable(sizes.where(F.col("shards") > 1))
     members = members.join(crowded, keys, "left").withColumn("shard", F.pmod(F.xxhash64(member_id), shards))
     probes = probes.join(crowded, keys, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return probes.join(members.hint("merge"), [*keys, "shard"]).drop("shard", "shards")
+    return probes.drop("shards"), members.drop("shards")

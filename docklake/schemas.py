@@ -68,6 +68,17 @@ STATUS_SCHEMA = table_schema(
     last_reported=LONG,
 )
 
+# Every column that status files have ever had, in the widest type it has had. Older files have 64-bit bike and
+# dock counts and the feed's ttl, and lack some of today's columns.
+_WIDER_IN_OLD_FILES = {"num_bikes_available": LONG, "num_docks_available": LONG, "ttl": INT}
+_STATUS_IN_ANY_LAYOUT = table_schema(**{field.name: field.dataType for field in STATUS_SCHEMA} | _WIDER_IN_OLD_FILES)
+
+
+def in_any_layout(current: T.StructType) -> T.StructType:
+    """The schema that can read every file of the table that has the ``current`` one."""
+    return _STATUS_IN_ANY_LAYOUT if current == STATUS_SCHEMA else current
+
+
 DETAILS_SCHEMA = table_schema(
     name=STRING, lat=DOUBLE, lon=DOUBLE, capacity=INT, region_id=STRING, station_type=STRING
 )
@@ -90,9 +101,15 @@ RUN_SUMMARY_SCHEMA = table_schema(
 
 # The log also says which keys a run took, because a stationless document leaves no row in the lake.
 RUN_LOG_SCHEMA = table_schema(
-    RUN_SUMMARY_SCHEMA, reason=STRING, feed_stamp=LONG, status_stored=BOOLEAN, info_stored=BOOLEAN, attempt=INT
+    RUN_SUMMARY_SCHEMA,
+    reason=STRING,
+    feed_stamp=LONG,
+    status_stored=BOOLEAN,
+    info_stored=BOOLEAN,
+    attempt=INT,
+    repaired_ts=TIMESTAMP,
 )
 
-QUARANTINE_SCHEMA = table_schema(
-    system_key=STRING, snapshot_ts=TIMESTAMP, feed_name=STRING, reason=STRING, body=STRING, fetch_error=STRING
-)
+_DOCUMENT_SCHEMA = table_schema(system_key=STRING, snapshot_ts=TIMESTAMP, feed_name=STRING)
+QUARANTINE_SCHEMA = table_schema(_DOCUMENT_SCHEMA, reason=STRING, body=STRING, fetch_error=STRING, attempt=INT)
+REPAIR_SCHEMA = table_schema(_DOCUMENT_SCHEMA, body=STRING, repaired_ts=TIMESTAMP)

@@ -2,38 +2,25 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklake.session import is_local, prepare
+from docklake.session import checkpoint_folder, prepare
 from docklake.sources.files import OwnFolder, literal_glob
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docklake-"))
-    return context.getCheckpointDir()
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh shared folder that is kept, for output that the caller gave no place for."""
-    return OwnFolder(spark, shared_root(spark), purpose).path
+    return OwnFolder(spark, checkpoint_folder(spark), purpose).path
 
 
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A fresh shared folder that is removed when the block ends."""
-    folder = OwnFolder(spark, shared_root(spark), purpose)
+    folder = OwnFolder(spark, checkpoint_folder(spark), purpose)
     try:
         yield folder.path
     finally:
@@ -49,7 +36,7 @@ def materialize(rows: DataFrame, within: str | None = None, options: Mapping[str
     """
     spark = prepare(rows.sparkSession)
     if within is None:
-        folder = OwnFolder(spark, shared_root(spark), "interim")
+        folder = OwnFolder(spark, checkpoint_folder(spark), "interim")
         folder.remove_at_exit()
         within = folder.path
     path = f"{within}/{uuid.uuid4().hex}"

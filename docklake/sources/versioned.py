@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from docklake.session import prepare
 from docklake.sources import files
 from docklake.sources.tables import empty_table
 
+MAX_FOLDERS = 8
+
 _WHOLE_TABLE = ""
 
 
@@ -70,8 +72,18 @@ class VersionedTable:
         last = self._manifest().batch_id
         return batch_id is not None and last is not None and batch_id <= last
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace(rows, partitions=(), batch_id=batch_id)
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. Partitions that have reached ``MAX_FOLDERS`` are merged into one folder in the same step.
+
+        Their rows pass through ``fold`` on the way, which may drop or combine those that repeat each other.
+        """
+        scattered = [key for key, folders in self._manifest().folders.items() if len(folders) >= MAX_FOLDERS]
+        if scattered:
+            merged = self.read(scattered)
+            rows = rows.select(self.schema.names).unionByName(fold(merged) if fold else merged)
+        self.replace(rows, partitions=scattered, batch_id=batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None, batch_id: int | None = None) -> None:
         """In one step, drop ``partitions`` (by default the whole table) and add ``rows``."""

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.schemas import INT, STRING, table_schema
+from docklake.session import checkpoint_folder
 from docklake.sources import files, scratch
-from docklake.sources.versioned import VersionedTable
+from docklake.sources.versioned import MAX_FOLDERS, VersionedTable
 from tests.builders import data_files, table, values
 
 SCHEMA = table_schema(part=INT, text=STRING)
@@ -56,6 +57,14 @@ def test_batch_is_written_once(stored, rows):
     assert values(stored.read([1]), "text") == ["a", "more"]
 
 
+def test_many_small_appends_leave_a_partition_few_folders_and_fold_its_repeats(stored, rows):
+    for batch_id in range(1, 51):
+        stored.append(rows((1, "a"), (1, str(batch_id))), batch_id, fold=lambda old: old.distinct())
+    assert len({Path(path).parent for path in stored.read([1]).inputFiles()}) <= MAX_FOLDERS
+    texts = values(stored.read(), "text")
+    assert set(texts) == {"a", "b", "c", *map(str, range(1, 51))} and texts.count("a") <= MAX_FOLDERS + 1
+
+
 def test_load_is_superseded_when_none_of_its_partitions_is_used(stored, rows):
     stored.replace(rows((1, "new")), partitions=[1])
     assert stored.superseded() == []
@@ -81,4 +90,4 @@ def test_working_folder_lies_in_the_checkpoint_folder_and_takes_only_itself_away
 def test_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(cluster)
+        checkpoint_folder(cluster)

@@ -23,20 +23,23 @@ def dates_of(rows: DataFrame, ts: str = "snapshot_ts") -> list[date]:
 
 
 def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The rows fetched on the given UTC dates, from a table without date folders."""
+    """The rows fetched on the given UTC dates. If the table has ``date`` folders, the others are not opened."""
     if not dates:
         return rows.limit(0)
+    if "date" in rows.columns:
+        return rows.where(F.col("date").isin(*dates))
     start, end = (instant(datetime.combine(day, time())) for day in (min(dates), max(dates) + timedelta(days=1)))
     return rows.where(F.col("snapshot_ts").between(start, end) & utc_date().isin(*dates))
 
 
 def time_slices(rows: DataFrame, slices: int, unit_seconds: int = 1) -> list[DataFrame]:
-    """All rows in consecutive slices of about equal duration, cut only between whole ``unit_seconds``."""
-    unit = period_number("snapshot_ts", unit_seconds)
-    first, last = rows.agg(F.min(unit), F.max(unit)).first()
-    if first is None:
+    """All rows in consecutive slices with about equally many occupied units of time, of ``unit_seconds`` each.
+
+    Empty stretches do not count, so a stray timestamp does not push all other rows into one slice.
+    """
+    units = rows.select(period_number("snapshot_ts", unit_seconds).alias("unit")).distinct()
+    ends = units.agg(F.percentile_approx("unit", [number / slices for number in range(1, slices + 1)])).first()[0]
+    if ends is None:
         return [rows] * slices
-    units = [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
-    cuts = [F.timestamp_seconds(F.lit(number * unit_seconds)) for number in units]
-    fetched = F.col("snapshot_ts")
-    return [rows.where((fetched >= start) & (fetched < end)) for start, end in pairwise(cuts)]
+    begun = [F.col("snapshot_ts") >= F.timestamp_seconds(F.lit((end + 1) * unit_seconds)) for end in ends[:-1]]
+    return [rows.where(own & ~following) for own, following in pairwise([F.lit(True), *begun, F.lit(False)])]

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import MINUTE, shifted, utc_date
+from docklake.operators.joins import salted_join
 from docklake.operators.series import reading_timeline, spells, with_usable_stock
-from docklake.schemas import RUN, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
+from docklake.schemas import DATE, INT, STATION, STATION_DAY, STRING, TIMESTAMP, table_schema
 from docklake.sources.scratch import materialize, working_folder
 from docklake.sources.versioned import VersionedTable
 from docklake.streaming.base import StreamJob
 
 ALERT_AFTER_MINUTES = 120
 
-_PROGRESS_SCHEMA = table_schema(system_key=STRING, done_until=TIMESTAMP)
-_SPELL_SCHEMA = table_schema(system_key=STRING, station_id=STRING, empty_since=TIMESTAMP, raised=TIMESTAMP)
-_ALERT_SCHEMA = table_schema(
-    system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, event=STRING, empty_since=TIMESTAMP
-)
+_STATION_SCHEMA = table_schema(system_key=STRING, station_id=STRING)
+_PROGRESS_SCHEMA = table_schema(_STATION_SCHEMA, done_until=TIMESTAMP)
+_SPELL_SCHEMA = table_schema(_STATION_SCHEMA, empty_since=TIMESTAMP, raised=TIMESTAMP)
+_ALERT_SCHEMA = table_schema(_STATION_SCHEMA, snapshot_ts=TIMESTAMP, event=STRING, empty_since=TIMESTAMP, date=DATE)
+_LATE_SCHEMA = table_schema(_PROGRESS_SCHEMA, snapshot_ts=TIMESTAMP, num_bikes_available=INT, date=DATE)
+
+log = logging.getLogger(__name__)
 
 
 def _empty_spells(zeros: DataFrame) -> DataFrame:
@@ -54,18 +59,20 @@ class StockoutAlerts(StreamJob):
     """Appends an event when a station has been empty for two hours, and another when bikes return.
 
     ``raised`` comes at the first reading of a spell of zeros that is two hours after its start, and
-    ``cleared`` at the reading that ends such a spell. Snapshots must arrive whole. An event cannot be taken
-    back, so a snapshot is passed over if a later one of its system came in an earlier batch.
+    ``cleared`` at the reading that ends such a spell. An event cannot be taken back, so a row is not used if an
+    earlier batch had a reading of its station from that time or later. Such rows are counted in the log and
+    listed by :meth:`passed_over`. A wrong clock therefore affects no other station, and never goes unnoticed.
 
-    The state is one row per station that is empty now. It joins the next batch as the one or two readings
-    that matter, so a batch is an ordinary query in which copies are folded before any shuffle.
+    The state is each station's progress, and one row per station that is empty now. That joins the next batch as
+    the one or two readings that matter, so a batch is an ordinary query in which copies are folded early.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.progress = VersionedTable(spark, f"{self.folder}/progress", _PROGRESS_SCHEMA)
+        self.progress = VersionedTable(spark, f"{self.folder}/station_progress", _PROGRESS_SCHEMA)
         self.open_spells = VersionedTable(spark, f"{self.folder}/open_spells", _SPELL_SCHEMA)
-        self.alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
+        self.alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERT_SCHEMA, partition_by="date")
+        self.late_rows = VersionedTable(spark, f"{self.folder}/passed_over", _LATE_SCHEMA, partition_by="date")
 
     def transform(self, status: DataFrame) -> DataFrame:
         return with_usable_stock(status).select(*STATION, "snapshot_ts", "num_bikes_available")
@@ -73,10 +80,17 @@ class StockoutAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         progress = self.progress.read()
         if not self.open_spells.has_batch(batch_id):
-            timely = batch.join(progress, "system_key", "left").where("done_until IS NULL OR snapshot_ts > done_until")
-            self._follow_spells(timely.drop("done_until"), batch_id)
-        newest = progress.union(batch.select(RUN)).groupBy("system_key").agg(F.max("done_until").alias("done_until"))
-        self.progress.replace(newest, batch_id=batch_id)
+            compared = salted_join(batch, progress, STATION, "left")
+            is_late = (F.col("snapshot_ts") <= F.col("done_until")).eqNullSafe(True)
+            self._record_late(compared.where(is_late), batch_id)
+            self._follow_spells(compared.where(~is_late).drop("done_until"), batch_id)
+        reached = progress.union(batch.select(*STATION, "snapshot_ts"))
+        self.progress.replace(reached.groupBy(STATION).agg(F.max("done_until").alias("done_until")), batch_id=batch_id)
+
+    def _record_late(self, rows: DataFrame, batch_id: int) -> None:
+        if count := rows.count():
+            self.late_rows.append(rows.select("*", utc_date()), batch_id)
+            log.warning("%d rows came too late for alerts and are listed in %s", count, self.late_rows.root)
 
     def _follow_spells(self, batch: DataFrame, batch_id: int) -> None:
         moments = F.explode(F.array_compact(F.array("empty_since", "raised"))).alias("snapshot_ts")
@@ -92,8 +106,12 @@ class StockoutAlerts(StreamJob):
                 .join(carried, [*STATION, "snapshot_ts"], "left_anti")
             )
             # The state moves on last, so that a batch that is run again starts from the same spells.
-            self.alerts.append(events, batch_id)
+            self.alerts.append(events.select("*", utc_date()), batch_id)
             self.open_spells.replace(found.where(F.col("ended").isNull()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("date")
+
+    def passed_over(self) -> DataFrame:
+        """Every row that came too late, with the time up to which its station was ``done_until`` then."""
+        return self.late_rows.read().drop("date")

@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import HOUR, period_number, utc_date, utc_hour
+from docklake.functions.clock import utc_date, utc_hour
 from docklake.operators.series import daily_readings, with_index, with_usable_stock
 from docklake.schemas import DATE, DOUBLE, INT, LONG, STATION, STRING, TIMESTAMP, table_schema
-from docklake.sources.versioned import VersionedTable
-from docklake.streaming.base import StreamJob
-
-_STOCK_SCHEMA = table_schema(
-    system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, num_bikes_available=INT, date=DATE
-)
-_HOUR_SCHEMA = table_schema(
-    system_key=STRING,
-    hour_ts=TIMESTAMP,
-    readings=LONG,
-    stations=LONG,
-    empty_readings=LONG,
-    mean_bikes=DOUBLE,
-    date=DATE,
-)
+from docklake.streaming.hourly import HourlyJob
 
 
 def hourly_availability(status: DataFrame) -> DataFrame:
@@ -42,33 +28,28 @@ def hourly_availability(status: DataFrame) -> DataFrame:
     )
 
 
-class HourlyAvailability(StreamJob):
-    """Keeps :func:`hourly_availability` in a table.
-
-    A row of any age may raise a reading that was counted before, so no watermark could ever release state.
-    The counts are kept in a table by date instead, and a batch recomputes just the hours that it spans.
-    """
+class HourlyAvailability(HourlyJob):
+    """Keeps :func:`hourly_availability` in a table. A row of any age may raise a reading that was counted before."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.stock = VersionedTable(spark, f"{self.folder}/stock", _STOCK_SCHEMA, partition_by="date")
-        self.hours = VersionedTable(spark, f"{self.folder}/hours", _HOUR_SCHEMA, partition_by="date")
+    fact_schema = table_schema(
+        system_key=STRING, station_id=STRING, snapshot_ts=TIMESTAMP, num_bikes_available=INT, date=DATE
+    )
+    hour_schema = table_schema(
+        system_key=STRING,
+        hour_ts=TIMESTAMP,
+        readings=LONG,
+        stations=LONG,
+        empty_readings=LONG,
+        mean_bikes=DOUBLE,
+        date=DATE,
+    )
 
     def transform(self, status: DataFrame) -> DataFrame:
         return with_usable_stock(status).select(*STATION, "snapshot_ts", "num_bikes_available", utc_date())
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = period_number("snapshot_ts", HOUR)
-        spans = sorted(batch.groupBy("date").agg(F.min(hour).alias("first"), F.max(hour).alias("last")).collect())
-        if not spans:
-            return
-        dates = [span.date for span in spans]
-        start, end = (F.timestamp_seconds(F.lit(number * HOUR)) for number in (spans[0].first, spans[-1].last + 1))
-        self.stock.append(batch, batch_id)
-        touched = self.stock.read(dates).where((F.col("snapshot_ts") >= start) & (F.col("snapshot_ts") < end))
-        untouched = self.hours.read(dates).where((F.col("hour_ts") < start) | (F.col("hour_ts") >= end))
-        recomputed = hourly_availability(touched).withColumn("date", utc_date("hour_ts"))
-        self.hours.replace(recomputed.unionByName(untouched), dates, batch_id)
+    def fold(self, facts: DataFrame) -> DataFrame:
+        greatest = F.max("num_bikes_available").alias("num_bikes_available")
+        return facts.groupBy(*STATION, "snapshot_ts", "date").agg(greatest)
 
-    def result(self) -> DataFrame:
-        return self.hours.read().drop("date")
+    def summarise(self, facts: DataFrame) -> DataFrame:
+        return hourly_availability(facts)

@@ -20,6 +20,10 @@ _CAPACITY_SCHEMA = table_schema(_STATION_DAY_SCHEMA, capacity=INT)
 _BREACH_SCHEMA = table_schema(_STOCK_SCHEMA, capacity=INT)
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 class CapacityBreaches(StreamJob):
     """Appends, once, each status count that exceeds a capacity listed for its station on that UTC date.
 
@@ -47,10 +51,10 @@ class CapacityBreaches(StreamJob):
         to_test = new_stock.unionByName(self.stock.read([day.date for day in days if day.has_list]))
 
         def match() -> None:
-            self.capacities.append(batch.where(is_listing).distinct(), batch_id)
+            self.capacities.append(batch.where(is_listing).distinct(), batch_id, _without_repeats)
             self.breaches.append(self._new_breaches(to_test, dates), batch_id)
 
-        side_by_side(self.spark, match, lambda: self.stock.append(new_stock, batch_id))
+        side_by_side(self.spark, match, lambda: self.stock.append(new_stock.distinct(), batch_id, _without_repeats))
 
     def _new_breaches(self, stock: DataFrame, dates: list[date]) -> DataFrame:
         return (

@@ -2,63 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.functions.clock import utc_date
+from docklake.functions.clock import utc_date, utc_hour
 from docklake.operators import documents
-from docklake.operators.periods import dates_of
-from docklake.schemas import DATE, INT, STRING, TIMESTAMP, table_schema
-from docklake.sources.scratch import materialize, working_folder
-from docklake.sources.versioned import VersionedTable
-from docklake.streaming.base import StreamJob
+from docklake.schemas import DATE, DOCUMENT, INT, STRING, TIMESTAMP, table_schema
+from docklake.streaming.hourly import HourlyJob
 
-_KEY = ["system_key", "feed_name", "hour_ts"]
-_HOUR_SCHEMA = table_schema(
-    system_key=STRING, feed_name=STRING, hour_ts=TIMESTAMP, documents=INT, unreadable=INT, fetch_failures=INT, date=DATE
-)
+_FEED_SCHEMA = table_schema(system_key=STRING, feed_name=STRING)
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(HourlyJob):
     """Keeps a table of documents, unreadable ones and failed fetches per feed and UTC hour, for a dashboard.
 
-    Documents land within a day, so this is a windowed aggregation behind a watermark, with bounded state.
-    One that comes later than ``lateness`` may be missing from these figures. The ingest still loads it.
+    Every document counts once, whatever its date and whenever it lands.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = "2 days"):
-        super().__init__(spark, folder)
-        self.lateness = lateness
-        self.hours = VersionedTable(spark, f"{self.folder}/hours", _HOUR_SCHEMA, partition_by="date")
+    fact_schema = table_schema(_FEED_SCHEMA, snapshot_ts=TIMESTAMP, state=STRING, date=DATE)
+    hour_schema = table_schema(
+        _FEED_SCHEMA, hour_ts=TIMESTAMP, documents=INT, unreadable=INT, fetch_failures=INT, date=DATE
+    )
 
     def transform(self, payloads: DataFrame) -> DataFrame:
-        def distinct_runs(condition: Column) -> Column:
-            return F.size(F.collect_set(F.when(condition, F.col("snapshot_ts"))))
+        return documents.parse(payloads).select(*DOCUMENT, "state", utc_date())
+
+    def fold(self, facts: DataFrame) -> DataFrame:
+        return facts.distinct()
 
+    def summarise(self, facts: DataFrame) -> DataFrame:
         state = F.col("state")
         return (
-            documents.parse(payloads)
-            .select("system_key", "feed_name", "snapshot_ts", "state")
-            .withWatermark("snapshot_ts", self.lateness)
-            .groupBy("system_key", "feed_name", F.window("snapshot_ts", "1 hour"))
+            self.fold(facts)
+            .groupBy("system_key", "feed_name", utc_hour())
             .agg(
-                distinct_runs(F.lit(True)).alias("documents"),
-                distinct_runs(state != documents.READABLE).alias("unreadable"),
-                distinct_runs(state == "fetch_failed").alias("fetch_failures"),
+                F.count("*").alias("documents"),
+                F.count_if(state != documents.READABLE).alias("unreadable"),
+                F.count_if(state == "fetch_failed").alias("fetch_failures"),
             )
-            .withColumns({"hour_ts": F.col("window.start"), "date": utc_date("window.start")})
-            .select(_HOUR_SCHEMA.names)
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with working_folder(self.spark, "health") as folder:
-            changed = materialize(batch, folder)
-            dates = dates_of(changed, "hour_ts")
-            if dates:
-                unchanged = self.hours.read(dates).join(changed, _KEY, "left_anti")
-                self.hours.replace(unchanged.unionByName(changed), dates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.hours.read().drop("date")

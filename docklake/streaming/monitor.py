@@ -27,6 +27,10 @@ def _stamp_day() -> Column:
     return F.pmod(F.floor(seconds / DAY), F.lit(_STAMP_DAYS)).cast("int").alias("stamp_day")
 
 
+def _one_row_per_key(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*STATUS_GRAIN, "stamp_day").agg(F.sum("seen").alias("seen"))
+
+
 class IntegrityMonitor(StreamJob):
     """Publishes rows, null ids, repeated keys and the newest snapshot per system after each batch.
 
@@ -51,7 +55,7 @@ class IntegrityMonitor(StreamJob):
             self.figures.replace(self._updated_figures(tallies), batch_id=batch_id)
             # A key that is known to be repeated cannot change the figures again.
             undecided = tallies.where(F.col("seen") <= 1).withColumn("seen", F.col("arrived"))
-            self.keys.append(undecided.select("*", _stamp_day()), batch_id)
+            self.keys.append(undecided.select("*", _stamp_day()), batch_id, _one_row_per_key)
 
     def _tally(self, batch: DataFrame, folder: str) -> DataFrame:
         """For each key of the batch, how many rows have ``arrived`` now and how many were ``seen`` before."""

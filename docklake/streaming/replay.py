@@ -14,7 +14,7 @@ from docklake.streaming.base import StreamJob, read_landed
 
 
 def replay(job: StreamJob, *tables: DataFrame, order: Sequence[int] = (0, 1, 2), unit_seconds: int = 1) -> None:
-    """Feed ``tables`` to a new job, one per input stream, in equal slices of their spans of time.
+    """Feed ``tables`` to a new job, one per input stream, in slices with equally many of their times.
 
     The slices land in ``order``, which names each once, and are cut only between whole ``unit_seconds``. After
     each landing the job starts from its checkpoint, takes the slice as one batch and stops, as on a schedule.

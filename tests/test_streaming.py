@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docklake.jobs.ingest import ingest_archive
+from docklake.operators.periods import time_slices
 from docklake.operators.registry import SelectionError
 from docklake.plans.sql import duckdb_sql
 from docklake.schemas import FEED_SCHEMAS, INFORMATION, PAYLOAD_SCHEMA, STATUS
@@ -24,7 +25,7 @@ from docklake.streaming.health import FeedHealth
 from docklake.streaming.ingest import StreamingIngest
 from docklake.streaming.monitor import IntegrityMonitor
 from docklake.streaming.outages import ServiceOutages
-from tests.builders import at, land, status_row, values
+from tests.builders import at, land, payload, status_row, status_table, values
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.messy import information_rows, payload_rows, status_rows
 
@@ -147,6 +148,56 @@ def test_late_snapshot_neither_ends_an_open_alert_nor_starts_a_false_one(replay)
     ]
 
 
+def test_wrong_clock_blinds_only_its_own_station_whose_rows_are_listed(spark, tmp_path, replay):
+    empty = [status_row(at(minute), 0, station) for minute in (0, 180) for station in "ab"]
+    batches = [[status_row(at(days=30), 1, "a")], empty[:2], empty[2:]]
+    assert replay(StockoutAlerts, batches, killed_before="open_spells") == [("town", "b", at(180), "raised", at(0))]
+    passed_over = StockoutAlerts(spark, str(tmp_path / "job")).passed_over()
+    assert values(passed_over, "station_id", "snapshot_ts") == [("a", at(0)), ("a", at(180))]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_feed_health_loses_no_document_to_a_wrong_clock_or_a_long_delay(spark, tmp_path, order):
+    ahead, week_ago, ancient = at(days=30), at(days=-7), at().replace(year=1969)
+    batches = [
+        [payload(STATUS, "{}", ahead, "fast clock"), payload(STATUS, "{}", at(1))],
+        [payload(STATUS, "<html>", at(minute)) for minute in (2, 3, 3)] + [payload(STATUS, "{}", at(1))],
+        [payload(STATUS, None, week_ago, fetch_error="timed out"), payload(STATUS, "{}", ancient)],
+    ]
+    for number in order:
+        job = FeedHealth(spark, str(tmp_path / "job"))
+        job.drain(read_landed(spark, land(tmp_path / "archive", PAYLOAD_SCHEMA, batches[number]), PAYLOAD_SCHEMA))
+    assert values(job.result(), "hour_ts", "documents", "unreadable", "fetch_failures") == [
+        (ancient, 1, 0, 0),
+        (week_ago, 1, 1, 1),
+        (at(0), 3, 2, 0),
+        (ahead, 1, 0, 0),
+    ]
+
+
+def test_repeats_are_stored_once_and_late_rows_recompute_only_their_own_hours(spark, tmp_path):
+    recomputed = []
+
+    class Watched(HourlyAvailability):
+        def summarise(self, facts):
+            recomputed[:] = values(facts, "system_key", "snapshot_ts")
+            return super().summarise(facts)
+
+    job = Watched(spark, str(tmp_path))
+    history = [status_row(at(hours=hour), 1, system=system) for hour in range(3) for system in "xy"]
+    late = [status_row(at(minute), 2, system="x") for minute in (5, 125)]
+    for batch_id, rows in enumerate([history * 3, late]):
+        job.apply(job.transform(status_table(spark, rows)), batch_id)
+    assert recomputed == [("x", at(minute)) for minute in (0, 5, 120, 125)]
+    assert job.facts.read().count() == 8
+    assert values(job.result(), "readings") == [1, 1, 1, 1, 2, 2]
+
+
+def test_stray_timestamps_leave_the_replayed_batches_balanced(spark):
+    times = [at(minute) for minute in range(28)] + [at().replace(year=1971), at().replace(year=2999)]
+    assert [rows.count() for rows in time_slices(status_table(spark, map(status_row, times)), 3)] == [10, 10, 10]
+
+
 def test_breach_is_appended_once_whichever_side_comes_first(replay):
     listed = information_rows(random.Random(8))
     capacities = defaultdict(set)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 from collections import defaultdict
 
@@ -26,35 +27,28 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def fit_margins(pairs: pd.DataFrame, sweeps: int) -> pd.DataFrame:
-    """Scale ``trips`` to each origin's ``outflow`` and then to each destination's ``inflow``, repeatedly."""
-    trips = pairs["trips"].to_numpy()
-    margins = [
-        (pd.factorize(pairs["origin_id"])[0], pairs["outflow"].to_numpy()),
-        (pd.factorize(pairs["destination_id"])[0], pairs["inflow"].to_numpy()),
-    ]
-    for station, wanted in margins * sweeps:
-        trips = trips * wanted / np.bincount(station, trips)[station]
-    return pairs.assign(trips=trips)
-
-
 def move_greedily(routes: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
     """Move bikes along ``routes`` between sites, in order of ``metres``, giver's id and taker's id.
 
     Stations at one site are used up in id order, so a route stands for the pair of its sites' first unused
-    stations. A site without rows in ``stations`` belongs to another task. What a route to it would move is
-    unknown here, so its other end takes no further part, and the same goes for routes to that end in turn.
+    stations. The task knows only part of the whole, and makes no move that the rest could affect:
+
+    * A site without rows in ``stations`` belongs to another task, and so does one that has used up its rows here
+      but has ``more``. What a route to it would move is unknown, so its other end takes no further part either.
+    * If ``more`` routes wait behind the last one given, the walk ends there.
     """
-    queues = defaultdict(list)
+    queues, incomplete = defaultdict(list), set()
     for station in stations.sort_values("station_id", ascending=False).itertuples():
+        if station.more and not queues[station.site]:
+            incomplete.add(station.site)
         queues[station.site].append([station.station_id, abs(station.balance)])
     settled_here = set(queues)
 
-    columns = [routes[name].tolist() for name in ("metres", "from_site", "to_site", "distance_m")]
-    waiting = [(metres, "", "", source, sink, distance) for metres, source, sink, distance in zip(*columns)]
-    heapq.heapify(waiting)
+    names = ("metres", "from_id", "to_id", "from_site", "to_site", "distance_m")
+    waiting = sorted(zip(*(routes[name].tolist() for name in names)))
+    horizon = waiting[-1][:3] if routes["more"].any() else (math.inf,)
     moves = []
-    while waiting:
+    while waiting and waiting[0][:3] <= horizon:
         metres, from_id, to_id, source, sink, distance = heapq.heappop(waiting)
         givers, takers = queues.get(source), queues.get(sink)
         if givers == [] or takers == []:
@@ -65,11 +59,14 @@ def move_greedily(routes: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
         if (from_id, to_id) == (givers[-1][0], takers[-1][0]):
             bikes = min(givers[-1][1], takers[-1][1])
             moves.append((from_id, to_id, bikes, distance))
-            for queue in (givers, takers):
+            for site, queue in ((source, givers), (sink, takers)):
                 queue[-1][1] -= bikes
                 if not queue[-1][1]:
                     queue.pop()
-        if givers and takers:
-            heapq.heappush(waiting, (metres, givers[-1][0], takers[-1][0], source, sink, distance))
+                if not queue and site in incomplete:
+                    settled_here.remove(site)
+                    del queues[site]
+        heads = (givers[-1][0] if givers else from_id, takers[-1][0] if takers else to_id)
+        heapq.heappush(waiting, (metres, *heads, source, sink, distance))
     result = pd.DataFrame(moves, columns=["from_id", "to_id", "bikes", "distance_m"])
     return result.assign(system_key=routes["system_key"].iloc[0])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.kernels import label_components
 from docklake.operators.joins import splittable
-from docklake.sources.scratch import materialize
+from docklake.sources.scratch import materialize, working_folder
 
 EDGES_PER_TASK = 1_000_000
 
@@ -24,23 +24,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     are shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each stage renames nodes to
     one that stands for them, and the renamings are undone at the end.
     """
-    local = materialize(_solve_blocks(materialize(edges), edges_per_task))
-    renamings = [local.groupBy("node").agg(F.min("component").alias("new"))]
-    links = _distinct_links(local.join(renamings[0], "node"), "component", "new")
-    for seed in count():
-        if links.count() <= edges_per_task:
-            break
-        renaming = materialize(_first_neighbours(links, seed))
-        renamed = links.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
-        links = materialize(_distinct_links(renamed, "new_a", "new_b"))
-        renamings.append(renaming)
-
-    labels = links.groupBy().applyInPandas(label_components, _LABEL_SCHEMA)
-    for renaming in reversed(renamings):
-        labels = renaming.join(labels.toDF("new", "component"), "new", "left").select(
-            "node", F.coalesce("component", "new").alias("component")
-        )
-    return materialize(labels)
+    with working_folder(edges.sparkSession, "components") as folder:
+        local = materialize(_solve_blocks(materialize(edges, folder), edges_per_task), folder)
+        renamings = [local.groupBy("node").agg(F.min("component").alias("new"))]
+        links = _distinct_links(local.join(renamings[0], "node"), "component", "new")
+        for seed in count():
+            if links.count() <= edges_per_task:
+                break
+            renaming = materialize(_first_neighbours(links, seed), folder)
+            renamed = links.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
+            links = materialize(_distinct_links(renamed, "new_a", "new_b"), folder)
+            renamings.append(renaming)
+
+        labels = links.groupBy().applyInPandas(label_components, _LABEL_SCHEMA)
+        for renaming in reversed(renamings):
+            labels = renaming.join(labels.toDF("new", "component"), "new", "left").select(
+                "node", F.coalesce("component", "new").alias("component")
+            )
+        return materialize(labels)
 
 
 def _solve_blocks(edges: DataFrame, edges_per_task: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import HOUR, at_most_apart, period_number
 from docklake.functions.geometry import AXES, cartesian, cube, distance_m, is_position, whole_metres
 from docklake.operators.components import connected_components
-from docklake.operators.joins import bucket_join, splittable
+from docklake.operators.joins import bucket_join, splittable, with_shards
 from docklake.operators.series import identified
 from docklake.schemas import STATION
 from docklake.sources.scratch import materialize
@@ -172,7 +172,7 @@ def _linked_cubes(cubes: DataFrame, sites: DataFrame, link_m: float) -> DataFram
     """The nodes ``a`` and ``b`` of each two cubes between which some link exists.
 
     A site takes part only if the other cube's bounding box is within its reach, and the semi-join stops at
-    its first link, so pairs of sites are never emitted.
+    its first link, so pairs of sites are never emitted. Two crowded cubes are compared in many tasks.
     """
     facing = cubes.select("cube", "node")
     for axis in AXES:
@@ -192,8 +192,11 @@ def _linked_cubes(cubes: DataFrame, sites: DataFrame, link_m: float) -> DataFram
         .select("node", "other", F.struct(*SITE).alias("site"))
     )
     near_side = in_reach.where("node < other").toDF("a", "b", "site")
-    far_side = in_reach.where("node > other").toDF("far_b", "far_a", "far_site")
-    is_link = F.expr("a = far_a AND b = far_b") & (distance_m(F.col("site"), F.col("far_site")) <= link_m)
+    far_side = in_reach.where("node > other").toDF("b", "a", "site")
+    near_side, far_side = with_shards(near_side, far_side, ["a", "b"], F.col("site"))
+    far_side = far_side.toDF(*[f"far_{name}" for name in far_side.columns]).hint("merge")
+    same_shard = F.expr("a = far_a AND b = far_b AND shard = far_shard")
+    is_link = same_shard & (distance_m(F.col("site"), F.col("far_site")) <= link_m)
     block = F.xxhash64(cube(F.col("site"), _BLOCK_WIDTH * link_m)).alias("block")
     return near_side.join(far_side, is_link, "left_semi").select("a", "b", block).distinct()
 

@@ -14,13 +14,17 @@ from docklake.operators.dimensions import latest_capacities
 from docklake.operators.joins import salted_join, splittable
 from docklake.operators.proximity import SITE, pairs_within, positions
 from docklake.operators.series import with_usable_stock
-from docklake.schemas import RUN, STATION
-from docklake.sources.scratch import materialize
+from docklake.schemas import DOUBLE, INT, RUN, STATION, STRING, table_schema
+from docklake.sources.scratch import materialize, working_folder
+from docklake.sources.tables import empty_table
 
 ROUTES_PER_TASK = 500_000
-# A tile of the map is this many times as wide as the longest move.
-_TILE_WIDTH = 16
-_MOVE_SCHEMA = "system_key string, from_id string, to_id string, bikes int, distance_m double"
+# The narrowest tile of the map is this many times as wide as the longest move.
+_TILE_WIDTH = 4
+_TASK = ["system_key", "tile"]
+_ENDS = {"from": "a", "to": "b"}
+_WALK_ORDER = ["metres", "from_id", "to_id"]
+_MOVE_SCHEMA = table_schema(system_key=STRING, from_id=STRING, to_id=STRING, bikes=INT, distance_m=DOUBLE)
 
 
 def station_balances(status: DataFrame, information: DataFrame) -> DataFrame:
@@ -40,24 +44,24 @@ def plan_moves(balances: DataFrame, radius: float = 2_000.0, routes_per_task: in
     """Match surpluses with deficits of the same system within ``radius``, nearest first.
 
     Pairs are taken by whole metres, then by the two ids, and each moves as much as both have left. That
-    order is sequential, but it only matters locally. While some system has more than ``routes_per_task``
-    open routes, the map is cut into tiles, and each tile settles those of its shortest routes that no other
-    tile can affect. The tiles shift from pass to pass. The plan is exactly that of one sequential walk.
+    order is sequential, but it only matters locally. In each pass the map is cut into tiles, and each tile
+    settles those of its first ``routes_per_task`` routes that no other tile can affect, looking at no more than
+    twice as many stations. The tiles shift from pass to pass. The plan is exactly that of one sequential walk.
     """
-    shifts = random.Random(0)
-    plans = []
-    while True:
-        stations = materialize(_with_sites(balances.where("balance != 0")))
+    spark, shifts = balances.sparkSession, random.Random(0)
+    plans = [empty_table(spark, _MOVE_SCHEMA)]
+    with working_folder(spark, "rebalancing") as folder:
+        stations = materialize(_with_sites(balances.where("balance != 0")), folder)
         sites = stations.where("station_id = site")
-        routes = pairs_within(sites.where("balance > 0"), sites.where("balance < 0"), radius, ["system_key"])
-        routes = materialize(routes.withColumn("metres", whole_metres()))
-        if routes.groupBy("system_key").count().where(F.col("count") > routes_per_task).isEmpty():
-            whole_map = F.lit(0)
-            plans.append(_settle(routes.withColumn("tile", whole_map), stations.withColumn("tile", whole_map)))
-            return reduce(DataFrame.union, plans)
-        moves = materialize(_settle_tiles(routes, stations, _TILE_WIDTH * radius, shifts.random(), routes_per_task))
-        plans.append(moves)
-        balances = _after(moves, stations)
+        ends = [sites.where(sign).select("system_key", "site", *SITE) for sign in ("balance > 0", "balance < 0")]
+        heads = {"from_id": F.col("a.site"), "to_id": F.col("b.site"), "metres": whole_metres()}
+        routes = materialize(pairs_within(*ends, radius, ["system_key"]).withColumns(heads), folder)
+        while not routes.isEmpty():
+            due = materialize(_due_routes(routes, radius, shifts.random(), routes_per_task), folder)
+            plans.append(materialize(_settle(due, stations, 2 * routes_per_task), folder))
+            stations = materialize(_after(plans[-1], stations).where("balance != 0"), folder)
+            routes = materialize(_still_open(routes, stations), folder)
+        return materialize(reduce(lambda plan, moves: plan.union(moves), plans))
 
 
 def _with_sites(balances: DataFrame) -> DataFrame:
@@ -68,27 +72,56 @@ def _with_sites(balances: DataFrame) -> DataFrame:
     return signed.join(splittable(names), site).drop("gives")
 
 
-def _settle_tiles(routes: DataFrame, stations: DataFrame, side: float, shift: float, budget: int) -> DataFrame:
-    """One pass over tiles. A tile takes whole metres of its routes until it has ``budget``; the rest wait."""
+def _due_routes(routes: DataFrame, radius: float, shift: float, budget: int) -> DataFrame:
+    """The first ``budget`` routes that touch each tile, and whether ``more`` may wait behind them.
 
-    def tile(place: Column) -> Column:
-        return F.xxhash64(cube(place, side, shift))
-
-    tiled = routes.withColumn("tile", F.explode(F.array_distinct(F.array(tile(F.col("a")), tile(F.col("b"))))))
-    band = ["system_key", "tile", "metres"]
-    shorter = F.sum("count").over(Window.partitionBy("system_key", "tile").orderBy("metres")) - F.col("count")
-    due = tiled.groupBy(band).count().withColumn("shorter", shorter).where(F.col("shorter") < budget)
-    return _settle(tiled.join(due, band, "left_semi"), stations.withColumn("tile", tile(F.struct(*SITE))))
+    The fewer routes a system has left, the wider its tiles, and the fewer routes they cut. A tile's routes are
+    first narrowed down in separate heats, so that no task has to sort all of a crowded one.
+    """
+    load = F.col("count") / budget
+    width, heats = _TILE_WIDTH * radius * (1 + _TILE_WIDTH / load) ** 2, F.ceil(F.sqrt(load))
+    tiled = (
+        routes.join(splittable(routes.groupBy("system_key").count()), "system_key")
+        .select(
+            "system_key",
+            *_WALK_ORDER,
+            "distance_m",
+            *[F.col(end)["site"].alias(f"{side}_site") for side, end in _ENDS.items()],
+            *[F.xxhash64(cube(F.col(end), width, shift)).alias(f"{side}_tile") for side, end in _ENDS.items()],
+            F.pmod(F.xxhash64("from_id", "to_id"), heats).alias("heat"),
+        )
+        .withColumn("tile", F.explode(F.array_distinct(F.array("from_tile", "to_tile"))))
+    )
+    shortlisted = _first(tiled, [*_TASK, "heat"], _WALK_ORDER, budget)
+    return _first(shortlisted, _TASK, _WALK_ORDER, budget).withColumn("more", F.col("turn") == budget)
 
 
-def _settle(routes: DataFrame, stations: DataFrame) -> DataFrame:
-    task = ["system_key", "tile"]
-    ends = routes.select(*task, F.explode(F.array("a.site", "b.site")).alias("site")).distinct()
-    served = stations.join(ends, [*task, "site"], "left_semi").select(*task, "site", "station_id", "balance")
-    routes = routes.select(
-        *task, "metres", F.col("a.site").alias("from_site"), F.col("b.site").alias("to_site"), "distance_m"
+def _settle(due: DataFrame, stations: DataFrame, most_stations: int) -> DataFrame:
+    """The moves of one pass. A tile gets the stations at the front of its own sites' queues."""
+    ends = F.array(*[F.when(F.col(f"{side}_tile") == F.col("tile"), F.col(f"{side}_site")) for side in _ENDS])
+    own_sites = due.select(*_TASK, F.explode(ends).alias("site")).distinct()
+    in_queue = Window.partitionBy("system_key", "site").orderBy("station_id")
+    queued = stations.join(own_sites, ["system_key", "site"]).withColumns(
+        {"place": F.row_number().over(in_queue), "more": F.lead("station_id").over(in_queue).isNotNull()}
     )
-    return routes.groupBy(task).cogroup(served.groupBy(task)).applyInPandas(move_greedily, _MOVE_SCHEMA)
+    columns = [*_TASK, "site", "station_id", "balance", "more"]
+    # Naming the columns anew tells them apart from those of the routes, from which they derive.
+    known = _first(queued, _TASK, ["place", "station_id"], most_stations).select(columns).toDF(*columns)
+    return due.groupBy(_TASK).cogroup(known.groupBy(_TASK)).applyInPandas(move_greedily, _MOVE_SCHEMA)
+
+
+def _first(rows: DataFrame, group: list[str], order: list[str], limit: int) -> DataFrame:
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= limit)
+
+
+def _still_open(routes: DataFrame, stations: DataFrame) -> DataFrame:
+    """The routes whose sites both have a station left, with the first of those as ``from_id`` and ``to_id``."""
+    heads = splittable(stations.groupBy("system_key", "site").agg(F.min("station_id")))
+    for side, end in _ENDS.items():
+        keyed = routes.drop(f"{side}_id").withColumn("site", F.col(end)["site"])
+        routes = keyed.join(heads.toDF("system_key", "site", f"{side}_id"), ["system_key", "site"]).drop("site")
+    return routes
 
 
 def _after(moves: DataFrame, stations: DataFrame) -> DataFrame:
@@ -99,4 +132,4 @@ def _after(moves: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(F.col("end") == "to_id", F.col("bikes")).otherwise(-F.col("bikes"))).alias("received"))
     )
     balance = (F.col("balance") + F.coalesce("received", F.lit(0))).alias("balance")
-    return stations.join(received, STATION, "left").select(*STATION, *SITE, balance)
+    return stations.join(received, STATION, "left").select(*STATION, *SITE, "site", balance)

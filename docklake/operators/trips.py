@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.functions.kernels import fit_margins
 from docklake.operators.activity import flow_sums
-from docklake.operators.joins import lookup_side
 from docklake.operators.proximity import pairs_within, positions
 from docklake.operators.series import reading_steps
 from docklake.schemas import STATION
-from docklake.sources.scratch import materialize
+from docklake.sources.scratch import materialize, working_folder
 
-PAIRS_PER_TASK = 1_000_000
 # Scaling factors are written out after this many sweeps, which bounds the plan and the work lost with an executor.
 _SWEEPS_PER_CHECKPOINT = 4
 
@@ -24,13 +21,11 @@ def flow_matrix(
     radius: float = 2_000.0,
     decay_m: float = 1_000.0,
     sweeps: int = 20,
-    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Estimated ``trips`` from each station to each other one of its system within ``radius``.
 
     Trips start as ``exp(-distance / decay_m)``. Each sweep of iterative proportional fitting scales them to
-    the origins' outflow and then to the destinations' inflow. A system of up to ``pairs_per_task`` pairs is
-    fitted inside one task, which saves two shuffles per sweep. A larger one is fitted by joins.
+    the origins' outflow and then to the destinations' inflow.
     """
     flows = reading_steps(status).groupBy(STATION).agg(*flow_sums())
     stations = materialize(flows.join(positions(information), STATION))
@@ -47,22 +42,10 @@ def flow_matrix(
             "b.inflow",
         )
     )
-    large = pairs.groupBy("system_key").count().where(F.col("count") > pairs_per_task)
-    if large.isEmpty():
-        fitted = _fit_in_tasks(pairs, sweeps)
-    else:
-        large = lookup_side(large)
-        fitted = _fit_in_tasks(pairs.join(large, "system_key", "left_anti"), sweeps).unionByName(
-            _fit_by_joins(pairs.join(large, "system_key", "left_semi"), sweeps)
-        )
-    return fitted.drop("outflow", "inflow")
-
-
-def _fit_in_tasks(pairs: DataFrame, sweeps: int) -> DataFrame:
-    return pairs.groupBy("system_key").applyInPandas(lambda group: fit_margins(group, sweeps), pairs.schema)
+    return _fit_margins(pairs, sweeps).drop("outflow", "inflow")
 
 
-def _fit_by_joins(pairs: DataFrame, sweeps: int) -> DataFrame:
+def _fit_margins(pairs: DataFrame, sweeps: int) -> DataFrame:
     """Fit one factor per origin and one per destination, whose product scales a pair's starting value.
 
     The pairs are partitioned once by either end and stay in place. Only sums per station are shuffled.
@@ -78,12 +61,15 @@ def _fit_by_joins(pairs: DataFrame, sweeps: int) -> DataFrame:
 
     pushes, pulls = (pairs.select(end).distinct().withColumn("factor", F.lit(1.0)) for end in (origin, destination))
     try:
-        for sweep in range(1, sweeps + 1):
-            pushes = rescale(by_destination, pulls, destination, origin, "outflow")
-            if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-                pushes = materialize(pushes)
-            pulls = rescale(by_origin, pushes, origin, destination, "inflow")
-        pulls = materialize(pulls)
+        with working_folder(pairs.sparkSession, "trips") as folder:
+            for sweep in range(1, sweeps + 1):
+                pushes = rescale(by_destination, pulls, destination, origin, "outflow")
+                if sweep == sweeps:
+                    pushes = materialize(pushes)
+                elif sweep % _SWEEPS_PER_CHECKPOINT == 0:
+                    pushes = materialize(pushes, folder)
+                pulls = rescale(by_origin, pushes, origin, destination, "inflow")
+            pulls = materialize(pulls)
     finally:
         by_origin.unpersist()
         by_destination.unpersist()

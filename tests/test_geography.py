@@ -1,6 +1,6 @@
 """Spatial operators against brute force, on crowded, shared, polar and date-line positions.
 
-The limits per task are lowered here so that the ways meant for very large systems run too.
+The limits per task are lowered here so that small systems are split as very large ones are.
 """
 
 import math
@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from docklake.operators import joins, proximity, rebalancing, trips
+from docklake.operators import joins, proximity, rebalancing
 from docklake.operators.components import connected_components
 from docklake.plans import geography
 from docklake.plans.sql import duckdb_sql
@@ -60,14 +60,6 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark, edges_per_task):
     assert sorted(members.values()) == [list(range(-99, 0)), list(range(150)), [500]]
 
 
-def test_trips_fitted_by_joins_equal_those_fitted_in_one_task(spark, messy):
-    data = Dataset(spark, messy)
-    expected = run_duckdb(messy, duckdb_sql("flow_matrix"))
-    sizes = sorted(entry["counts"] for entry in expected["system_key"].value_counts().to_pylist())
-    assert sizes[0] < sizes[-1]
-    assert_same_rows(trips.flow_matrix(data.status, data.information, pairs_per_task=sizes[0]), expected)
-
-
 def walk_all_pairs(stations):
     def on_unit_sphere(station):
         lat, lon = math.radians(station["lat"]), math.radians(station["lon"])
@@ -102,6 +94,26 @@ def test_plan_equals_one_walk_over_all_pairs(spark, routes_per_task):
     assert values(plan, *MOVE) == walk_all_pairs(stations)
 
 
+@pytest.mark.parametrize(("spacing", "limit"), [(0.001, 12_000), (0, 100)])
+def test_no_task_exceeds_its_limit_where_all_stations_are_within_a_metre(spark, monkeypatch, spacing, limit):
+    move_greedily = rebalancing.move_greedily
+
+    def within_limit(routes, stations):
+        if len(routes) > limit or len(stations) > 2 * limit:
+            raise MemoryError(f"{len(routes)} routes and {len(stations)} stations in one task")
+        return move_greedily(routes, stations)
+
+    monkeypatch.setattr(rebalancing, "move_greedily", within_limit)
+    rng = random.Random(5)
+    stations = [
+        {"system_key": "a", "station_id": str(rng.random()), "balance": rng.randint(1, 9) * (-1) ** step}
+        | north(spacing * step + 0.6 * (step % 7 == 0))
+        for step in range(400)
+    ]
+    plan = rebalancing.plan_moves(table(spark, BALANCE_SCHEMA, stations), routes_per_task=limit)
+    assert values(plan, *MOVE) == walk_all_pairs(stations)
+
+
 def test_plan_for_the_sample_equals_one_walk_over_all_pairs(spark, datasets):
     data = Dataset(spark, str(datasets / "sf0.01"))
     stations = rebalancing.station_balances(data.status, data.information).toArrow().to_pylist()

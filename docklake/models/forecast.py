@@ -23,14 +23,13 @@ from docklake.operators.enrichment import is_weekend, with_local_clock, with_zon
 from docklake.operators.joins import by_size
 from docklake.operators.series import daily_readings, hourly_stock, with_usable_stock
 from docklake.schemas import STATION, STATION_DAY
+from docklake.sources.editions import Editions
 from docklake.sources.scratch import materialize, working_folder
 
 HORIZON_HOURS = 3
 
 # How many examples the wider average is worth when a narrower one is drawn toward it.
 _PRIOR_WEIGHT = 0.5
-# Features are told apart this finely in training.
-_STEPS_PER_UNIT = 10
 
 
 def examples(status: DataFrame, registry: DataFrame) -> DataFrame:
@@ -114,41 +113,31 @@ def _with_expectations(rows: DataFrame, habits: DataFrame, learnt_from: bool) ->
 
 
 class _StoredModel(ABC):
-    """A model that lives in ``folder``: :meth:`fit` writes it there and :meth:`score` reads it from there."""
+    """A model that lives in ``folder``: :meth:`fit` publishes a new edition and :meth:`score` reads the newest."""
 
     neutral_labels: list[float]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.habits_path = f"{folder}/habits"
-        self.regression_path = f"{folder}/regression"
+        self.editions = Editions(spark, folder)
 
     def fit(self, training: DataFrame) -> None:
-        """Learn from :func:`examples`. The folder must not hold a model yet.
-
-        Examples whose features are nearly equal become one weighted row, so the regression iterates over a
-        tally that stops growing with the history.
-        """
-        _learn_habits(training).write.parquet(self.habits_path, compression="zstd")
-        coarse = {f"feature_{index}": F.rint(value * _STEPS_PER_UNIT) for index, value in enumerate(self._features())}
-        features = array_to_vector(F.array(*[F.col(name) / _STEPS_PER_UNIT for name in coarse]))
-        tally = (
-            self._with_habits(training, learnt_from=True)
-            .withColumns({**coarse, "label": self._label()})
-            .groupBy(*coarse, "label")
-            .count()
-        )
+        """Learn from :func:`examples`. Habits and regression appear together, or the earlier model stays in use."""
         # Two blank examples act as a faint prior, and keep the fit defined on a very short history.
-        blanks = [F.lit(0.0)] * len(coarse)
-        prior = self.spark.range(1, numPartitions=1).select(*blanks, F.explode(F.lit(self.neutral_labels)), F.lit(1))
-        with working_folder(self.spark, "training") as folder:
-            weighted = materialize(tally, folder).union(prior).withColumn("features", features)
-            self._estimator().setWeightCol("count").fit(weighted).save(self.regression_path)
+        blank = F.array_repeat(F.lit(0.0), len(self._features()))
+        prior = self.spark.range(1, numPartitions=1).select(blank, F.explode(F.lit(self.neutral_labels)))
+        with self.editions.draft() as draft, working_folder(self.spark, "training") as folder:
+            _learn_habits(training).write.parquet(f"{draft}/habits", compression="zstd")
+            expected = self._with_habits(self._regression_examples(training), draft, learnt_from=True)
+            featured = expected.select(F.array(*self._features()).alias("features"), self._label().alias("label"))
+            rows = materialize(featured, folder).union(prior).withColumn("features", array_to_vector("features"))
+            self._estimator().fit(rows).save(f"{draft}/regression")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to :func:`upcoming` rows, or to :func:`examples` without looking at their ``actual``."""
-        features = array_to_vector(F.array(*self._features()))
-        return self._predict(self._with_habits(rows, learnt_from=False).withColumn("features", features), rows.columns)
+        edition, features = self.editions.newest(), array_to_vector(F.array(*self._features()))
+        featured = self._with_habits(rows, edition, learnt_from=False).withColumn("features", features)
+        return self._predict(featured, f"{edition}/regression", rows.columns)
 
     def backtest(self, status: DataFrame, registry: DataFrame, cutoff: datetime) -> DataFrame:
         """Fit on the examples that end before ``cutoff``, and score those that begin from it on."""
@@ -156,8 +145,11 @@ class _StoredModel(ABC):
         self.fit(rows.where(F.col("hour_ts") < instant(cutoff)))
         return self.score(rows.where(F.col("hour_ts") >= shifted(instant(cutoff), HORIZON_HOURS * HOUR)))
 
-    def _with_habits(self, rows: DataFrame, learnt_from: bool) -> DataFrame:
-        return _with_expectations(rows, by_size(self.spark.read.parquet(self.habits_path)), learnt_from)
+    def _with_habits(self, rows: DataFrame, edition: str, learnt_from: bool) -> DataFrame:
+        return _with_expectations(rows, by_size(self.spark.read.parquet(f"{edition}/habits")), learnt_from)
+
+    def _regression_examples(self, training: DataFrame) -> DataFrame:
+        return training
 
     @abstractmethod
     def _features(self) -> list[Column]: ...
@@ -169,7 +161,7 @@ class _StoredModel(ABC):
     def _estimator(self) -> Estimator: ...
 
     @abstractmethod
-    def _predict(self, featured: DataFrame, kept: list[str]) -> DataFrame: ...
+    def _predict(self, featured: DataFrame, path: str, kept: list[str]) -> DataFrame: ...
 
 
 class StockForecast(_StoredModel):
@@ -186,17 +178,29 @@ class StockForecast(_StoredModel):
     def _estimator(self) -> Estimator:
         return LinearRegression(solver="normal", regParam=1e-6)
 
-    def _predict(self, featured: DataFrame, kept: list[str]) -> DataFrame:
-        changes = LinearRegressionModel.load(self.regression_path).transform(featured)
+    def _predict(self, featured: DataFrame, path: str, kept: list[str]) -> DataFrame:
+        changes = LinearRegressionModel.load(path).transform(featured)
         stock = F.greatest(F.col("bikes_before") + F.col("prediction"), F.lit(0.0))
         return changes.select(*kept, stock.alias("predicted"))
 
 
 class StockoutRisk(_StoredModel):
-    """Predicts the probability that the station is empty as ``risk``."""
+    """Predicts the probability that the station is empty as ``risk``.
+
+    Habits are learnt from all examples. The classifier on top of them makes many passes, so it is fitted on a
+    repeatable draw of about ``max_examples`` of them, or on all if there are fewer.
+    """
 
     neutral_labels = [0.0, 1.0]
 
+    def __init__(self, spark: SparkSession, folder: str, max_examples: int = 50_000_000):
+        super().__init__(spark, folder)
+        self.max_examples = max_examples
+
+    def _regression_examples(self, training: DataFrame) -> DataFrame:
+        lot = F.pmod(F.xxhash64(*STATION, "hour_ts"), F.lit(max(training.count(), 1)))
+        return training.where(lot < self.max_examples)
+
     def _features(self) -> list[Column]:
         now = F.col("bikes_before")
         projected = F.greatest(now + F.col("usual_after") - F.col("usual_before"), F.lit(0.0))
@@ -209,6 +213,6 @@ class StockoutRisk(_StoredModel):
     def _estimator(self) -> Estimator:
         return LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
 
-    def _predict(self, featured: DataFrame, kept: list[str]) -> DataFrame:
-        classified = LogisticRegressionModel.load(self.regression_path).transform(featured)
+    def _predict(self, featured: DataFrame, path: str, kept: list[str]) -> DataFrame:
+        classified = LogisticRegressionModel.load(path).transform(featured)
         return classified.select(*kept, vector_to_array(F.col("probability"))[1].alias("risk"))

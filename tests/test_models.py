@@ -68,6 +68,24 @@ def test_prediction_ignores_everything_after_the_earlier_hour(spark, sample, tmp
     assert_same_rows(*[rows.where(F.col("hour_ts") == change.replace(hour=2)) for rows in (live, results[0])])
 
 
+def test_model_is_refitted_into_its_folder_and_a_failed_fit_leaves_the_last_one(spark, tmp_path, monkeypatch):
+    def history(step):
+        status = status_table(spark, [status_row(at(hours=hour), 100 + step * hour) for hour in range(48)])
+        return forecast.examples(status, registry_table(spark, town="UTC"))
+
+    def expected_change():
+        return model.score(history(0)).agg(F.avg(F.col("predicted") - F.col("bikes_before"))).first()[0]
+
+    model = forecast.StockForecast(spark, str(tmp_path))
+    for step in (2, -2):
+        model.fit(history(step))
+        assert expected_change() * step > 0
+    monkeypatch.setattr(model, "_estimator", None)
+    with pytest.raises(TypeError):
+        model.fit(history(2))
+    assert expected_change() < 0
+
+
 def wave(hour, fullest_at, size=10):
     return round(size * (1 + math.cos((hour - fullest_at) * math.pi / 12)))
 

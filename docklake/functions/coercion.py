@@ -82,11 +82,11 @@ def to_integer(value: Column) -> Column:
 
 
 def to_identifier(value: Column) -> Column:
-    """A string unchanged and any other value as its JSON text, so that 42 and "42" become one key."""
-    text = value.try_cast("string")
-    # VARIANT prints 42.0 as 42. Integers this short are never decimals, so the fraction can be restored.
-    lost_fraction = F.schema_of_variant(value).rlike(r"\ADECIMAL\((?:\d|1[0-8]),0\)")
-    return F.when(_is_nested(value), text).when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    """A string unchanged and an integer as its digits, so that 42 and "42" become one key.
+
+    Ids of other types are made strings before parsing, by :mod:`docklake.functions.identifiers`.
+    """
+    return value.try_cast("string")
 
 
 def to_text(value: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from docklake import schemas
 from docklake.functions import coercion
 from docklake.functions.clock import feed_stamp, is_unstamped, utc_date
+from docklake.functions.identifiers import with_ids_as_strings
 from docklake.schemas import COUNTS, DETAILS, DOCUMENT, FLAGS, INFORMATION, RUN, STATUS
 from docklake.session import prepare
 
@@ -59,8 +60,8 @@ def of_feeds(payloads: DataFrame, *feeds: str) -> DataFrame:
     return payloads.where(F.col("feed_name").isin(*feeds))
 
 
-def parse(payloads: DataFrame) -> DataFrame:
-    """Parse each body for :func:`member` and add its ``state``.
+def parse(payloads: DataFrame, ids_as_text: bool = False) -> DataFrame:
+    """Parse each body for :func:`member` and add its ``state``. Ask for ``ids_as_text`` if ids are to be typed.
 
     The state is the first that applies of ``fetch_failed``, ``bad_json``, ``not_object`` and ``readable``.
 
@@ -74,14 +75,16 @@ def parse(payloads: DataFrame) -> DataFrame:
     seal = F.xxhash64("body")
     body = F.col("body")
     storable = F.when(body.contains(r"\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1?")).otherwise(body)
-    sealed = F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
+    text = with_ids_as_strings(F.col("envelope")) if ids_as_text else F.col("envelope")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     state = (
         F.when(F.col("fetch_error").isNotNull(), "fetch_failed")
         .when(~F.try_variant_get("envelope", "$[1]", "long").eqNullSafe(seal), "bad_json")
         .when(F.try_variant_get("envelope", "$[0]", "struct<>").isNull(), "not_object")
         .otherwise(READABLE)
     )
-    return payloads.withColumn("envelope", F.try_parse_json(sealed)).withColumn("state", state)
+    parsed = payloads.withColumn("envelope", storable).withColumn("envelope", F.try_parse_json(sealed))
+    return parsed.withColumn("state", state)
 
 
 def member(path: str, ddl: str = "variant") -> Column:
@@ -177,7 +180,8 @@ def _has_unstorable_value(feeds: Sequence[str]) -> Column:
 
 def valid_documents(payloads: DataFrame, feed: str, verdict_only: bool = False) -> DataFrame:
     """The distinct valid documents of one feed with their tick and, unless ``verdict_only``, their stations."""
-    documents = validate(with_tick(parse(of_feeds(payloads, feed))), [feed], verdict_only)
+    parsed = parse(of_feeds(payloads, feed), ids_as_text=not verdict_only)
+    documents = validate(with_tick(parsed), [feed], verdict_only)
     columns = ["date", "feed_last_updated", "feed_stamp", "station_rows", *([] if verdict_only else [feed])]
     distinct = documents.select(*RUN, "verdict", *columns).dropDuplicates(RUN)
     return distinct.where(F.col("verdict") == VALID).drop("verdict")

@@ -34,8 +34,9 @@ def typed_entries(
         extras = [compute(station).alias(name) for name, compute in derived.items()]
         return F.when(station.isNotNull(), F.struct(*documents.typed_fields(station, fields), *extras))
 
+    has_ids = "station_id" in fields or "region_id" in fields
     return (
-        documents.parse(documents.of_feeds(payloads, *feeds))
+        documents.parse(documents.of_feeds(payloads, *feeds), ids_as_text=has_ids)
         .select(*DOCUMENT, F.transform(documents.raw_stations(fields), typed).alias("stations"))
         .dropDuplicates(DOCUMENT)
         .select(*DOCUMENT, F.posexplode("stations").alias("position", "station"))

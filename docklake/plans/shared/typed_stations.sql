@@ -2,7 +2,7 @@
 -- Every station object with the fields of both feeds.
 WITH fields AS (
     SELECT system_key, snapshot_ts, feed_name, position,
-           max(as_text) FILTER (key = 'station_id') AS station_id,
+           max(as_id) FILTER (key = 'station_id') AS station_id,
            max(as_integer) FILTER (key = 'num_bikes_available') AS num_bikes_available,
            max(as_integer) FILTER (key = 'num_ebikes_available') AS ebike_field,
            bool_or(key = 'num_ebikes_available') AS has_ebike_field,
@@ -17,7 +17,7 @@ WITH fields AS (
            max(as_double) FILTER (key = 'lat') AS lat,
            max(as_double) FILTER (key = 'lon') AS lon,
            max(as_integer) FILTER (key = 'capacity') AS capacity,
-           max(as_text) FILTER (key = 'region_id') AS region_id,
+           max(as_id) FILTER (key = 'region_id') AS region_id,
            max(as_text) FILTER (key = 'station_type') AS station_type,
            bool_or(key IN ('name', 'station_type') AND kind NOT IN ('null', 'string')
                    OR key IN ('lat', 'lon') AND kind NOT IN ('null', 'number', 'boolean')) AS mistyped

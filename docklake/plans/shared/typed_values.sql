@@ -6,6 +6,14 @@ SELECT value,
            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number'
        END AS kind,
        (value ->> '$') AS as_text,
+       CASE WHEN kind IN ('string', 'null') THEN as_text ELSE array_to_string([
+           CASE
+               WHEN token LIKE '"%' THEN '''' || (token::JSON ->> '$') || ''''
+               WHEN token IN (',', ':') THEN token || ' '
+               WHEN regexp_matches(token, '[0-9][.eE]') THEN token::DOUBLE::VARCHAR
+               ELSE coalesce(MAP {'true': 'True', 'false': 'False', 'null': 'None'}[token], token)
+           END FOR token IN regexp_extract_all(value, '"([^"\\]|\\.)*"|[-+.0-9a-zA-Z]+|\S')
+       ], '') END AS as_id,
        regexp_replace(as_text, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS stripped,
        CASE
            WHEN kind IN ('number', 'string') AND regexp_full_match(stripped, '[+-]?[0-9]+')

@@ -1,18 +1,22 @@
 """The typing rules, as truth tables over raw JSON text."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from docklake.functions import coercion
-from docklake.operators.normalize import typed_ebikes
-from docklake.schemas import STATUS
+from docklake.functions.identifiers import with_ids_as_strings
+from docklake.operators.normalize import typed_ebikes, typed_ids
+from docklake.schemas import INFORMATION, STATUS
 from tests.builders import bodies, station_body, values
 
 # JSON text: flag, integer, identifier.
 TYPED = {
     "null": (None, None, None),
-    "true": (True, None, "true"),
-    "false": (False, None, "false"),
+    "true": (True, None, "True"),
+    "false": (False, None, "False"),
     "0": (False, 0, "0"),
     "1": (True, 1, "1"),
     "42": (True, 42, "42"),
@@ -24,7 +28,7 @@ TYPED = {
     "9223372036854775807": (True, 2**63 - 1, "9223372036854775807"),
     "-9223372036854775808": (True, -(2**63), "-9223372036854775808"),
     "9223372036854775808": (True, None, "9223372036854775808"),
-    "9.223372036854776E18": (True, None, "9.223372036854776E18"),
+    "9.223372036854776E18": (True, None, "9.223372036854776e+18"),
     '"0"': (False, 0, "0"),
     '"1"': (True, 1, "1"),
     '"12"': (False, 12, "12"),
@@ -46,8 +50,11 @@ TYPED = {
     '"null"': (False, None, "null"),
     '"plenty"': (False, None, "plenty"),
     '"2026-03-02T10:00:00Z"': (False, None, "2026-03-02T10:00:00Z"),
-    "[1, 2]": (None, None, "[1,2]"),
-    '{"n": 1}': (None, None, '{"n":1}'),
+    "[1, 2]": (None, None, "[1, 2]"),
+    '{"n": 1}': (None, None, "{'n': 1}"),
+    f"1{'0' * 38}1": (True, None, f"1{'0' * 38}1"),
+    f"1{'0' * 38}2": (True, None, f"1{'0' * 38}2"),
+    "1e400": (True, None, "inf"),
 }
 
 
@@ -75,9 +82,11 @@ EBIKES = [
 @pytest.fixture(scope="module")
 def typed(spark):
     value = F.parse_json("text")
-    rules = [coercion.to_flag, coercion.to_integer, coercion.to_identifier]
+    station = F.parse_json(with_ids_as_strings(F.concat(F.lit('{"station_id":'), "text", F.lit("}"))))
+    identifier = coercion.to_identifier(F.variant_get(station, "$.station_id", "variant"))
     texts = spark.range(1).select(F.explode(F.lit([*TYPED, None])).alias("text"))
-    return {row[0]: row[1:] for row in texts.select("text", *[rule(value) for rule in rules]).collect()}
+    rows = texts.select("text", coercion.to_flag(value), coercion.to_integer(value), identifier).collect()
+    return {row[0]: row[1:] for row in rows}
 
 
 @pytest.mark.parametrize("text", TYPED)
@@ -93,3 +102,20 @@ def test_ebikes_come_from_the_field_if_its_key_is_there_and_else_from_the_types(
     documents = bodies(spark, STATUS, [station_body(*[station for station, _, _ in EBIKES])])
     found = values(typed_ebikes(documents), "num_ebikes_available", "source", order="position")
     assert found == [(count, source) for _, count, source in EBIKES]
+
+
+def test_id_of_any_other_type_is_spelled_as_python_spells_it(spark):
+    rng = random.Random(1)
+    texts = "1.50 -0.0 -0 0e0 1e15 1e16 0.0001 0.00001 2e23 5e-324 -1e400 0.30000000000000004".split()
+    texts += [repr(rng.uniform(-10, 10) * 10.0 ** rng.randint(-30, 15)) for _ in range(200)]
+    texts += ["-" + "9" * 1_500, "[]", '{ "b" : [1.50, null, -0], "a":"x", "c":{"d":[[true]]}}']
+    texts += [json.dumps(["it's", 'say "hi"', "both ' \"", "]}\\ \n\t\x00\x7f é​🚲\U000e0001", ""])]
+    stations = [f'{{"name":"\\"station_id\\":true","station_id" : {text} ,"region_id":{text}}}' for text in texts]
+    found = typed_ids(bodies(spark, INFORMATION, [station_body(*stations)]))
+    expected = [(str(json.loads(text)),) * 2 for text in texts]
+    assert values(found, "station_id", "region_id", order="position") == expected
+
+
+def test_spelling_ids_mends_no_broken_document(spark):
+    broken = ["01.5", "1.", "True", "NaN", "[1,]", "{1:2}", "[1}", "1.5 2", "1.5\x01", "0" + "1" * 30]
+    assert typed_ids(bodies(spark, STATUS, [station_body(f'{{"station_id":{text}}}') for text in broken])).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docklake.jobs.ingest import LoadResult, ingest_archive
 from docklake.operators import integrity
 from docklake.schemas import STATUS
-from docklake.sources.lake import Lake
+from docklake.sources.compacted import open_lake
 from docklake.sources.reports import ReportStore
 from docklake.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def check_status(status: DataFrame, report_root: str, as_of: datetime | None = N
 
 def check_lake(spark: SparkSession, lake_root: str, report_root: str, as_of: datetime | None = None) -> Verdict:
     """:func:`check_status` on a lake. An absent lake fails as an empty one."""
-    return check_status(Lake(spark, lake_root).read(STATUS), report_root, as_of)
+    return check_status(open_lake(spark, lake_root).read(STATUS), report_root, as_of)
 
 
 def gate_systems(status: DataFrame, as_of: datetime | None = None) -> Verdict:

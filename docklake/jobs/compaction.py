@@ -1,7 +1,4 @@
-"""Compacted copies of the lake. Frequent loads leave many small files, and the lake itself is never rewritten.
-
-Each copy is an *edition*, ``<target>/<table>-<number>``, and is itself a lake with one table.
-"""
+"""Compacted copies of the lake. Frequent loads leave many small files, and the lake itself is never rewritten."""
 
 from __future__ import annotations
 
@@ -12,9 +9,9 @@ from pyspark.sql import functions as F
 
 from docklake.operators.joins import by_size
 from docklake.schemas import STATUS
-from docklake.sources import files
-from docklake.sources.lake import Lake
-from docklake.sources.scratch import materialize
+from docklake.sources.compacted import INDEX, INDEX_SCHEMA, CompactedLake
+from docklake.sources.lake import Lake, write_partitions
+from docklake.sources.scratch import materialize, working_folder
 
 PARTITION = ["system", "date"]
 ROWS_PER_FILE = 20_000_000
@@ -26,10 +23,18 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Compaction:
-    """A published edition, with the ``files_before`` and ``files_after`` of each partition."""
+    """A published edition, the ``files_before`` and ``files_after`` of each partition, and how many were rewritten."""
 
-    edition: Lake
+    edition: CompactedLake
     file_counts: DataFrame
+    rewritten: int
+
+
+class _Draft(Lake):
+    """An edition while it is written, whose partitions lie directly in its folder."""
+
+    def path(self, table: str) -> str:
+        return self.root
 
 
 def partition_sizes(rows: DataFrame) -> DataFrame:
@@ -38,38 +43,49 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     return per_file.groupBy(PARTITION).agg(F.sum("count").alias("row_count"), F.count("*").cast("int").alias("files"))
 
 
-def latest_edition(spark: SparkSession, target: str, table: str = STATUS) -> Lake | None:
-    numbers = _edition_numbers(spark, target, table)
-    return Lake(spark, _edition_root(target, table, max(numbers))) if numbers else None
+def latest_edition(spark: SparkSession, target: str, table: str = STATUS) -> CompactedLake | None:
+    number = CompactedLake(spark, target).editions(table).newest_number()
+    return CompactedLake(spark, target, {table: number}) if number else None
 
 
 def compact(source: Lake, target: str, table: str = STATUS, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
     """Publish a copy of ``table`` with one file per partition, or per ``rows_per_file`` of a large one.
 
-    The copy is written as a hidden draft and gets its name only once every partition has as many rows as in
-    the source. If the newest edition already has them, it is returned and nothing is written.
+    Stored files never change, so their number and size tell which partitions have grown since the newest edition.
+    Only those are read and rewritten, with the columns of all their layouts. The new edition appears once each of
+    them has as many rows as in the source. If none has grown, nothing is written.
     """
-    spark = source.spark
-    rows = source.read(table)
-    sizes = materialize(partition_sizes(rows))
-    newest = latest_edition(spark, target, table)
-    if newest is not None and (file_counts := _compare(sizes, newest.read(table))) is not None:
-        return Compaction(newest, file_counts)
-
-    draft = files.OwnFolder(spark, target, "_draft")
-    try:
-        copy = Lake(spark, draft.path)
-        if not sizes.isEmpty():
-            copy.write(table, _regroup(rows, sizes, rows_per_file))
-        file_counts = _compare(sizes, copy.read(table))
-        if file_counts is None:
-            raise CompactionError(f"the copy of {source.path(table)} has other row counts than the source")
-    except Exception:
-        draft.remove()
-        raise
-    root = _edition_root(target, table, max(_edition_numbers(spark, target, table), default=0) + 1)
-    files.publish(spark, draft.path, root)
-    return Compaction(Lake(spark, root), file_counts)
+    spark, copies = source.spark, CompactedLake(source.spark, target)
+    editions = copies.editions(table)
+    with working_folder(spark, "compaction") as folder:
+        listed = source.list_files(table).groupBy(PARTITION)
+        stock = listed.agg(F.count("*").cast("int").alias("files_before"), F.sum("length").alias("bytes_before"))
+        stock, previous = materialize(stock, folder), copies.index(table)
+        changed = stock.join(previous, stock.columns, "left_anti")
+        stale = changed.select(PARTITION).collect()
+        if stale or not editions.newest_number() or stock.count() != previous.count():
+            with editions.draft() as draft:
+                rows = source.read_partitions(table, stale)
+                copied = _copy(rows, _Draft(spark, draft), table, stale, rows_per_file, folder)
+                renewed = changed.join(copied, PARTITION, "left").fillna(0)
+                renewed = renewed.withColumn("held_by", F.lit(editions.newest_number() + 1))
+                index = previous.join(stock, stock.columns, "left_semi").unionByName(renewed)
+                index.select(INDEX_SCHEMA.names).hint("rebalance").write.parquet(f"{draft}/{INDEX}")
+    edition = latest_edition(spark, target, table)
+    return Compaction(edition, edition.index(table).select(*PARTITION, "files_before", "files_after"), len(stale))
+
+
+def _copy(rows: DataFrame, draft: Lake, table: str, partitions: list, rows_per_file: int, folder: str) -> DataFrame:
+    """Write the rows of some partitions, check their counts, and return ``row_count`` and ``files_after`` of each."""
+    sizes = materialize(partition_sizes(rows), folder)
+    if partitions:
+        write_partitions(_regroup(rows, sizes, rows_per_file).select(rows.columns), draft.root, PARTITION)
+    copied = partition_sizes(draft.read_partitions(table, partitions)).toDF(*PARTITION, "rows_after", "files_after")
+    both = materialize(sizes.join(copied, PARTITION, "full"), folder)
+    differing = both.where("row_count IS DISTINCT FROM rows_after").first()
+    if differing:
+        raise CompactionError(f"the copy of {table} has other row counts than the source: {differing}")
+    return both.select(*PARTITION, "row_count", "files_after")
 
 
 def _regroup(rows: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
@@ -82,22 +98,3 @@ def _regroup(rows: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame
         .withColumn("piece", F.pmod(F.xxhash64("file_name", "row_index"), "pieces"))
         .repartition(*PARTITION, "piece")
     )
-
-
-def _compare(sizes: DataFrame, copy: DataFrame) -> DataFrame | None:
-    """Each partition's files in the source and in the copy, or ``None`` if any row count differs."""
-    before = sizes.toDF(*PARTITION, "rows_before", "files_before")
-    after = partition_sizes(copy).toDF(*PARTITION, "rows_after", "files_after")
-    both = materialize(before.join(after, PARTITION, "full"))
-    if not both.where("rows_before IS DISTINCT FROM rows_after").isEmpty():
-        return None
-    return both.select(*PARTITION, "files_before", "files_after")
-
-
-def _edition_root(target: str, table: str, number: int) -> str:
-    return f"{target}/{table}-{number:06d}"
-
-
-def _edition_numbers(spark: SparkSession, target: str, table: str) -> list[int]:
-    suffixes = (name.removeprefix(f"{table}-") for name in files.list_names(spark, target) if name.startswith(table))
-    return [int(suffix) for suffix in suffixes if suffix.isdigit()]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.schemas import FEED_SCHEMAS, INFORMATION, STATUS, STATUS_SCHEMA
 from docklake.sources import files
-from docklake.sources.lake import Lake
+from docklake.sources.compacted import open_lake
 from docklake.sources.tables import read_layouts, read_payloads, read_registry, read_table, spread
 
 
@@ -55,7 +55,7 @@ class Dataset:
         return read_layouts(self.spark, [self.path("status_legacy")], STATUS_SCHEMA)
 
     def _feed(self, table: str) -> DataFrame:
-        lake = Lake(self.spark, str(self.folder))
+        lake = open_lake(self.spark, str(self.folder))
         if files.exists(self.spark, lake.path(table)):
             return lake.read(table).select(FEED_SCHEMAS[table].names)
         return read_table(self.spark, self.path(table), FEED_SCHEMAS[table])

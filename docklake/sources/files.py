@@ -5,10 +5,17 @@ from __future__ import annotations
 import re
 import secrets
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The characters that Spark escapes in a partition's name, and its name for an empty or null value.
+_UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PROBES_AT_ONCE = 8
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,18 +37,32 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def partition_glob(spark: SparkSession, values: Collection | None) -> str:
-    """A glob for the names that Spark gives these partition values in a path. ``None`` matches any."""
-    if values is None:
-        return "*"
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return "{" + ",".join(literal_glob(escape(str(value))).replace(",", r"\,") for value in set(values)) + "}"
+def partition_path(root: str, **values: object) -> str:
+    """The folder in which Spark stores the partition with these values."""
+    escaped = (_UNSAFE_IN_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values.values())
+    return "/".join([root, *(f"{level}={name or _EMPTY_VALUE}" for level, name in zip(values, escaped))])
+
 
+def partition_folders(spark: SparkSession, root: str, wanted: Mapping[str, Collection | None]) -> list[str]:
+    """The existing folders of the partitions with the ``wanted`` values, level by level. ``None`` stands for any.
 
-def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob."""
-    fs, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+    Given values are probed by name, so the time does not depend on how many other partitions there are.
+    """
+    if not exists(spark, root):
+        return []
+    levels, folders = dict(wanted), [root]
+    while levels and list(levels.values())[-1] is None:
+        levels.popitem()
+    if not levels:
+        return folders if list_names(spark, root) else []
+    fs, path_type = _resolve(spark, root)[0], spark._jvm.org.apache.hadoop.fs.Path
+    for level, values in levels.items():
+        if values is None:
+            folders = [f"{top}/{name}" for top in folders for name in list_names(spark, top) if name.startswith(level)]
+        else:
+            folders = [partition_path(top, **{level: value}) for top in folders for value in set(values)]
+    with ThreadPoolExecutor(_PROBES_AT_ONCE) as pool:
+        return list(compress(folders, pool.map(lambda folder: fs.exists(path_type(folder)), folders)))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -12,12 +12,13 @@ A stored file is never changed or removed. Any number of jobs may read a lake wh
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docklake import schemas
 from docklake.functions.clock import utc_date
@@ -30,6 +31,7 @@ QUARANTINE = "quarantine"
 
 _BY_SYSTEM_AND_DATE = schemas.table_schema(system=schemas.STRING, date=schemas.DATE)
 _BY_DATE = schemas.table_schema(date=schemas.DATE)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # For each table, the columns in its files and the columns in its folder names.
 _LAYOUTS = {
@@ -44,6 +46,11 @@ def with_partition_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"system": F.col("system_key"), "date": utc_date()})
 
 
+def write_partitions(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
+    """Append rows with whatever columns they have, in exactly one zstd file for each task and partition."""
+    files.appender(rows).option("maxRecordsPerFile", 0).partitionBy(*partitions).parquet(folder, compression="zstd")
+
+
 class Lake:
     """Reads and appends the tables under one root folder."""
 
@@ -57,26 +64,51 @@ class Lake:
     def read(
         self, table: str, systems: Collection[str] | None = None, dates: Collection[date] | None = None
     ) -> DataFrame:
-        """A table with its partition columns, as it is now. An absent table reads as an empty one.
+        """A table with today's columns and its partition columns. An absent table reads as an empty one.
+
+        With ``systems`` and ``dates``, other partitions are neither opened nor listed. Files that do not end in
+        ``.parquet``, such as those left by a killed writer, are ignored. A count from an older file that is too
+        large for today's type reads as null; :meth:`read_all_layouts` has it.
+        """
+        rows = self.read_all_layouts(table, systems, dates)
+        narrowed = [F.col(field.name).try_cast(field.dataType) for field in _LAYOUTS[table][0]]
+        return rows.select(*narrowed, *_LAYOUTS[table][1].names)
+
+    def read_all_layouts(
+        self, table: str, systems: Collection[str] | None = None, dates: Collection[date] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, with retired columns too, and each column in the widest type that a file may have.
 
-        ``systems`` and ``dates`` go into the path pattern, so other partitions are not even listed.
-        Files that do not end in ``.parquet``, such as those left by a killed writer, are ignored.
+        Files are matched by column name, so old and new ones may share a folder in any order.
         """
-        schema = schemas.table_schema(*_LAYOUTS[table])
-        folders = files.expand_glob(self.spark, self._pattern(table, {"system": systems, "date": dates}))
+        rows = self._scan(table, self._folders(table, systems, dates))
+        return rows if systems is None or "system" in rows.columns else rows.where(F.col("system_key").isin(*systems))
+
+    def read_partitions(self, table: str, partitions: Collection[tuple[str, date]]) -> DataFrame:
+        """:meth:`read_all_layouts` for just the given pairs of system and date, which must exist."""
+        root = self.path(table)
+        return self._scan(table, [files.partition_path(root, system=system, date=day) for system, day in partitions])
+
+    def list_files(self, table: str) -> DataFrame:
+        """The ``length`` and partition of each of a table's data files. None is opened."""
+        return self._scan(table, self._folders(table, None, None), "binaryFile").drop("content")
+
+    def _folders(self, table: str, systems: Collection[str] | None, dates: Collection[date] | None) -> list[str]:
+        wanted = {"system": systems, "date": dates}
+        levels = {level: wanted[level] for level in _LAYOUTS[table][1].names}
+        return files.partition_folders(self.spark, self.path(table), levels)
+
+    def _scan(self, table: str, folders: list[str], source: str = "parquet") -> DataFrame:
+        columns, partitions = _LAYOUTS[table]
+        stored = schemas.in_any_layout(columns) if source == "parquet" else StructType.fromDDL(_FILE_LISTING)
+        schema = schemas.table_schema(stored, partitions)
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path(table), pathGlobFilter="*.parquet")
-        rows = reader.parquet(*map(files.literal_glob, folders))
-        return rows if systems is None else rows.where(F.col("system_key").isin(*systems))
-
-    def _pattern(self, table: str, wanted: dict[str, Collection | None]) -> str:
-        """A glob for the partitions with the ``wanted`` values, or for the table's folder if all are wanted."""
-        pattern = files.literal_glob(self.path(table))
-        levels = _LAYOUTS[table][1].names
-        if all(wanted[level] is None for level in levels):
-            return pattern
-        return pattern + "".join(f"/{level}={files.partition_glob(self.spark, wanted[level])}" for level in levels)
+        rows = reader.load([files.literal_glob(folder) for folder in folders], source)
+        # Spark names the folder of an empty key as that of a null one, and no key is null.
+        system = F.coalesce("system", F.lit("")).alias("system")
+        return rows.select([system if name == "system" else name for name in schema.names])
 
     def read_feeds(self) -> dict[str, DataFrame]:
         """The status and the information table, by name. Later appends do not show in them."""
@@ -102,13 +134,15 @@ class Lake:
     def write(self, table: str, rows: DataFrame) -> None:
         """Add rows that carry their partition columns, in exactly one file for each task and partition."""
         columns, partitions = _LAYOUTS[table]
-        writer = files.appender(rows.to(schemas.table_schema(columns, partitions)))
-        writer = writer.option("maxRecordsPerFile", 0).partitionBy(*partitions.names)
-        writer.parquet(self.path(table), compression="zstd")
+        write_partitions(rows.to(schemas.table_schema(columns, partitions)), self.path(table), partitions.names)
 
     def register_views(self) -> None:
-        """Expose ``raw_station_status`` and ``raw_station_information``. Call again to see later appends."""
-        for table, rows in self.read_feeds().items():
+        """Expose ``raw_station_status`` and ``raw_station_information``, with the columns of all layouts.
+
+        Call again to see later appends.
+        """
+        tables = side_by_side(self.spark, *[partial(self.read_all_layouts, table) for table in schemas.FEED_SCHEMAS])
+        for table, rows in zip(schemas.FEED_SCHEMAS, tables):
             rows.createOrReplaceTempView(f"raw_{table}")
 
     def sql(self, query: str, **parameters) -> DataFrame:

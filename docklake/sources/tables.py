@@ -14,6 +14,8 @@ from docklake import schemas
 from docklake.session import prepare
 from docklake.sources import files
 
+_YAML_SUFFIXES = (".yml", ".yaml")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, with exactly the columns of ``schema``."""
@@ -25,31 +27,49 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PAYLOAD_SCHEMA)
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_payloads`, with the ``date`` of the archive's folders, if any, so that scans can prune."""
+    return prepare(spark).read.schema(schemas.PAYLOAD_SCHEMA).parquet(path)
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry of systems, as Parquet or as a hand-kept YAML file.
 
     The YAML file has a list ``systems``, whose entries have the registry's columns with ``key`` for
     ``system_key``. Reading it needs PyYAML.
     """
-    if not path.endswith((".yml", ".yaml")):
+    if not path.endswith(_YAML_SUFFIXES):
         return read_table(spark, path, schemas.REGISTRY_SCHEMA)
+    entries = _read_yaml(spark, path)["systems"] or []
+    as_text = "array<struct<key: string, name: string, timezone: string, discovery_url: string, enabled: string>>"
+    rows = prepare(spark).range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), as_text)))
+    return rows.withColumnRenamed("key", "system_key").withColumn("enabled", F.col("enabled").cast("boolean"))
+
+
+def read_request_settings(spark: SparkSession, registry_path: str) -> dict[str, str | float]:
+    """The arguments for ``http_get`` that a YAML registry sets, as ``user_agent`` and ``request_timeout_seconds``."""
+    registry = _read_yaml(spark, registry_path) if registry_path.endswith(_YAML_SUFFIXES) else {}
+    agent, timeout = registry.get("user_agent"), registry.get("request_timeout_seconds")
+    return ({"user_agent": agent} if agent else {}) | ({"timeout_seconds": float(timeout)} if timeout else {})
+
+
+def _read_yaml(spark: SparkSession, path: str) -> dict:
     try:
         import yaml
     except ImportError as error:
         raise ImportError("a YAML registry needs PyYAML: install docklake[yaml]") from error
     # This loader keeps every value as text, so that a key such as 007 does not become a number.
-    entries = yaml.load(files.read_text(spark, path), Loader=yaml.BaseLoader)["systems"] or []
-    as_text = "array<struct<key: string, name: string, timezone: string, discovery_url: string, enabled: string>>"
-    rows = prepare(spark).range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), as_text)))
-    return rows.withColumnRenamed("key", "system_key").withColumn("enabled", F.col("enabled").cast("boolean"))
+    return yaml.load(files.read_text(spark, path), Loader=yaml.BaseLoader)
 
 
 def read_layouts(spark: SparkSession, paths: Sequence[str], current: StructType) -> DataFrame:
-    """Read several layouts of one table, one per path, in a single scan aligned by column name.
+    """Read files with several layouts of one table in a single scan, aligned by column name.
 
-    A column that a layout lacks is null in its rows, and the widest type of a column holds. The columns
-    of ``current`` come first and the others follow by name, so the order of ``paths`` does not matter.
+    The layouts that the table is known to have had may be mixed in any folder. An unknown one needs a path of its
+    own. A column that a file lacks is null in its rows, and the widest type of a column holds. The known columns
+    come first and the others follow by name, so the order of ``paths`` and files does not matter.
     """
+    current = schemas.in_any_layout(current)
     reader = prepare(spark).read
     merged = reduce(
         lambda union, path: union.unionByName(reader.parquet(path), allowMissingColumns=True),

@@ -29,13 +29,32 @@ def test_copy_has_the_same_rows_in_one_file_per_partition_and_is_renewed_only_wh
     assert_same_rows(done.edition.read(STATUS), source.read(STATUS))
     assert values(done.file_counts, "system", "files_before", "files_after") == [("007", 3, 1), ("large", 3, 1)]
     assert data_files(source.root) == before
-    assert compaction.compact(source, target).edition.root == done.edition.root
+    assert compaction.compact(source, target).edition.pinned == done.edition.pinned
 
     source.append(STATUS, status_table(spark, poll(9)))
     compaction.compact(source, target)
     assert_same_rows(compaction.latest_edition(spark, target).read(STATUS), source.read(STATUS))
 
 
+def test_only_a_grown_partition_is_read_and_rewritten(spark, source, tmp_path):
+    target = str(tmp_path / "copy")
+    source.append(STATUS, status_table(spark, [status_row(at(), system="")]))
+    first = compaction.compact(source, target)
+    before, rows_then = data_files(target), source.read(STATUS).toArrow()
+    source.append(STATUS, status_table(spark, [status_row(at(9), system="")]))
+    rows_now = source.read(STATUS).toArrow()
+    # Corrupted on purpose, at the same size: opening an unchanged partition would fail.
+    for path, content in data_files(f"{source.path(STATUS)}/system=large").items():
+        path.write_bytes(bytes(len(content)))
+
+    second = compaction.compact(source, target)
+    assert (first.rewritten, second.rewritten) == (3, 1)
+    assert sorted(path.parent.name for path in data_files(target).keys() - before) == ["date=2026-03-02", "index"]
+    assert_same_rows(second.edition.read(STATUS), rows_now)
+    assert_same_rows(first.edition.read(STATUS), rows_then)
+    assert second.edition.read(STATUS, [""], [at().date()]).count() == 2
+
+
 def test_large_partition_is_shared_between_tasks(source, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     done = compaction.compact(source, str(tmp_path / "copy"), rows_per_file=10)

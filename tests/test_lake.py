@@ -6,16 +6,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from docklake.jobs.upkeep import check_and_compact
 from docklake.operators import inventory
 from docklake.schemas import INFORMATION, REGISTRY_SCHEMA, STATUS, STATUS_SCHEMA
+from docklake.sources import files
 from docklake.sources.dataset import Dataset
 from docklake.sources.lake import Lake
 from docklake.sources.tables import read_layouts, read_registry
-from tests.builders import at, data_files, status_row, status_table, values
+from tests.builders import arrow, at, data_files, status_row, status_table, values
 from tests.comparison import assert_same_rows
+from tests.messy import LEGACY_SCHEMA
 
 FIRST_DAY, SECOND_DAY = date(2026, 3, 2), date(2026, 3, 3)
-SYSTEMS = ["007", "7", "a,b {c}/d=*"]
+SYSTEMS = ["007", "7", "", "a,b {c}/d=*", "".join(map(chr, range(1, 48))) + ":;<=>?[\\]^|~\x7f"]
 ROWS = [status_row(at(days=1, microseconds=offset), 3, system=system) for system in SYSTEMS for offset in (-1, 0, 0)]
 
 
@@ -37,8 +40,7 @@ def test_files_are_zstd_with_utc_microseconds_in_folders_by_system_and_utc_date(
 
 def test_round_trip_is_exact_and_another_engine_can_read_the_lake(spark, lake):
     assert_same_rows(Dataset(spark, lake.root).status, status_table(spark, ROWS))
-    files = f"{lake.path(STATUS)}/*/*/*.parquet"
-    other = duckdb.read_parquet(files, hive_partitioning=True, union_by_name=True)
+    other = duckdb.read_parquet(f"{lake.path(STATUS)}/*/*/*.parquet", hive_partitioning=True, union_by_name=True)
     assert other.filter("system = '007' AND date = '2026-03-02'").count("*").fetchall() == [(1,)]
 
 
@@ -59,6 +61,28 @@ def test_filtered_read_lists_only_the_chosen_partitions(lake, system):
     assert values(rows, "system", "system_key", "date") == [(system, system, FIRST_DAY)]
 
 
+def test_finding_a_date_lists_no_folder_of_dates(lake, monkeypatch):
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
+    assert len(lake.read(STATUS, ["7"], [FIRST_DAY]).inputFiles()) == 1 and listed == []
+    assert len(lake.read(STATUS, dates=[FIRST_DAY]).inputFiles()) == len(SYSTEMS) and listed == [lake.path(STATUS)]
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_old_and_new_files_in_one_folder_are_read_checked_and_compacted_whole(spark, tmp_path, names):
+    folder = tmp_path / "lake/station_status/system=town/date=2026-03-02"
+    folder.mkdir(parents=True)
+    pq.write_table(arrow(LEGACY_SCHEMA, [status_row(at(0), 2**40, ttl=60)]), folder / f"{names[0]}.parquet")
+    pq.write_table(arrow(STATUS_SCHEMA, [status_row(at(1), 3, num_ebikes_available=1)]), folder / f"{names[1]}.parquet")
+    lake, before = Lake(spark, str(tmp_path / "lake")), data_files(tmp_path / "lake")
+    verdict, done = check_and_compact(lake, str(tmp_path / "reports"), str(tmp_path / "copy"), at(2))
+    assert verdict.passed and data_files(lake.root) == before
+    everything = "SELECT * FROM raw_station_status"
+    for rows in (lake.sql(everything), done.edition.sql(everything), read_layouts(spark, [str(folder)], STATUS_SCHEMA)):
+        assert values(rows, "num_bikes_available", "num_ebikes_available", "ttl") == [(3, 1, None), (2**40, None, 60)]
+    assert values(lake.read(STATUS), "num_bikes_available") == [None, 3]
+
+
 def test_absent_table_and_unmatched_filter_read_as_typed_empty_tables(spark, lake, tmp_path):
     (tmp_path / "bare" / STATUS).mkdir(parents=True)
     for rows in [

@@ -6,7 +6,10 @@ A load can be killed at any point and run again:
 * What is stored is learnt from the lake itself, and only the missing documents are written.
 * The run log is written last. A logged run is finished, and is not even parsed again.
 
-A run whose documents are incomplete or broken fails for good, unless a later load is told to ``retry_failed``.
+A run whose documents are incomplete or broken fails for good, unless it is given another *attempt*: by a load
+that is told to ``retry_failed``, or with repaired documents by :mod:`docklake.jobs.repairs`.
+
+A load lists and reads only the lake's partitions of its own systems and dates, and no good body is shuffled.
 """
 
 from __future__ import annotations
@@ -16,23 +19,26 @@ from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date
 from docklake.operators import admission
 from docklake.operators.documents import station_table
-from docklake.operators.joins import by_size
+from docklake.operators.joins import by_size, fits_broadcast
 from docklake.operators.periods import dates_of, on_dates
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DOCUMENT, INFORMATION, RUN, RUN_SUMMARY_SCHEMA, STATUS
 from docklake.session import side_by_side
+from docklake.sources import files
 from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, with_partition_columns
 from docklake.sources.scratch import materialize, working_folder
-from docklake.sources.tables import read_payloads, read_registry, spread
+from docklake.sources.tables import read_archive, read_registry, spread
 
 log = logging.getLogger(__name__)
 
+_FAILURE = [*DOCUMENT, "attempt", "reason"]
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -47,6 +53,21 @@ class LoadResult:
         return LoadResult(*map(sum, zip(astuple(self), astuple(other))))
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """The systems and dates of a load's runs. The registry and the calendar bound them, not the data."""
+
+    systems: list[str]
+    dates: list[date]
+
+    @classmethod
+    def of(cls, runs: DataFrame) -> _Scope:
+        return cls(*runs.agg(F.collect_set("system_key"), F.collect_set(utc_date())).first())
+
+    def select(self, payloads: DataFrame) -> DataFrame:
+        return on_dates(payloads, self.dates).where(F.col("system_key").isin(self.systems)).drop("date")
+
+
 def ingest_archive(
     spark: SparkSession,
     archive: str,
@@ -54,14 +75,19 @@ def ingest_archive(
     lake_root: str,
     system_keys: Collection[str] = (),
     retry_failed: bool = False,
+    dates: Collection[date] | None = None,
 ) -> LoadResult:
     """Load the archive's documents of the named systems, or of all enabled ones, into a lake.
 
     An unknown key or an empty selection raises ``SelectionError`` before anything is written. A run that
     fails is quarantined and counted, and does not stop the others.
+
+    Finding the new runs takes one scan of the keys of the whole archive, or of just the given fetch ``dates``.
+    On a schedule, ``StreamingIngest`` reads only the new files instead, and still loads late runs.
     """
     systems = choose_systems(read_registry(spark, registry), system_keys)
-    return load(Lake(spark, lake_root), spread(read_payloads(spark, archive)), systems, retry_failed)
+    payloads = read_archive(spark, archive)
+    return load(Lake(spark, lake_root), payloads if dates is None else on_dates(payloads, dates), systems, retry_failed)
 
 
 def load(lake: Lake, payloads: DataFrame, systems: DataFrame, retry_failed: bool = False) -> LoadResult:
@@ -70,50 +96,60 @@ def load(lake: Lake, payloads: DataFrame, systems: DataFrame, retry_failed: bool
     With ``retry_failed``, runs that are logged as failed are tried again, as after repairing the archive.
     What they stored before stays, and the log gets their new outcome under the next ``attempt``.
     """
-    pending, dates = _unfinished(lake, payloads.join(systems, "system_key", "left_semi"), retry_failed)
-    if not dates:
-        return LoadResult()
+    landed = payloads.select(RUN).distinct().join(systems, "system_key", "left_semi")
+    return _load_runs(lake, payloads, landed, retry_failed)
 
-    logged = lake.read(RUN_LOG, dates=dates)
-    ticks = admission.ticks_held(lake.read(STATUS, dates=dates))
-    days = admission.days_held(lake.read(INFORMATION, dates=dates))
-    ticks = ticks.unionByName(logged.where("status_stored AND status_rows = 0").select(ticks.columns))
-    days = days.unionByName(logged.where("info_stored AND info_rows = 0").select(days.columns))
 
+def _load_runs(lake: Lake, payloads: DataFrame, landed: DataFrame, retry_failed: bool = False) -> LoadResult:
     with working_folder(lake.spark, "ingest") as folder:
-        examined = materialize(admission.examine(pending), folder)
-        # The decisions rest on the lake as it was before this load, so they must never be recomputed.
-        decisions = materialize(_numbered(admission.decide(examined, ticks, days), logged), folder)
-        result = _totals(decisions)
-        side_by_side(
-            lake.spark,
-            lambda: _store(lake, STATUS, examined, decisions.select("status_row_id")),
-            lambda: _store(lake, INFORMATION, examined, decisions.select("info_row_id")),
-            lambda: _quarantine(lake, pending, decisions, dates),
-        )
-        # Runs that compete for a key share a system and a date. One file logs all of them or none.
-        lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
+        runs = materialize(landed, folder).withColumn("attempt", F.lit(1))
+        if files.exists(lake.spark, lake.path(RUN_LOG)):
+            tried = last_attempts(lake.read(RUN_LOG, dates=dates_of(runs))).withColumnRenamed("attempt", "tried")
+            due = F.col("tried").isNull() | F.lit(retry_failed) & F.col("failed_step").isNotNull()
+            attempt = F.coalesce(F.col("tried") + 1, "attempt").alias("attempt")
+            runs = materialize(runs.join(tried, RUN, "left").where(due).select(*RUN, attempt), folder)
+        return attempt_runs(lake, payloads, runs.withColumn("repaired_ts", F.lit(None).cast("timestamp")), folder)
+
+
+def attempt_runs(lake: Lake, payloads: DataFrame, runs: DataFrame, folder: str) -> LoadResult:
+    """Load the stored ``runs``, and log each with its ``attempt`` and ``repaired_ts``. ``folder`` is for scratch."""
+    scope = _Scope.of(runs)
+    if not scope.dates:
+        return LoadResult()
+    pending = spread(scope.select(payloads))
+    # Parsing the finished runs of the same systems and dates costs less than shuffling all bodies to drop them.
+    if fits_broadcast(runs):
+        runs = runs.hint("broadcast")
+        pending = pending.join(runs, RUN, "left_semi")
+    examined = materialize(admission.examine(pending), folder)
+    outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *_keys_held(lake, scope))
+    # The decisions rest on the lake as it was before this load, so they must never be recomputed.
+    decisions = materialize(outcomes.join(runs, RUN), folder)
+    result, *_ = side_by_side(
+        lake.spark,
+        lambda: _totals(decisions),
+        lambda: _store(lake, STATUS, examined, decisions.select("status_row_id")),
+        lambda: _store(lake, INFORMATION, examined, decisions.select("info_row_id")),
+        lambda: _quarantine(lake, payloads, examined, decisions, scope.dates),
+    )
+    # Runs that compete for a key share a system and a date. One file logs all of them or none.
+    lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
     if result.failed_runs:
         log.warning("%d of %d runs are quarantined in %s", result.failed_runs, result.runs, lake.path(QUARANTINE))
     return result
 
 
-def _unfinished(lake: Lake, payloads: DataFrame, retry_failed: bool) -> tuple[DataFrame, list[date]]:
-    """The rows of the runs that are left to do, and their dates. Finding them reads no body."""
-    dates = dates_of(payloads)
-    logged = lake.read(RUN_LOG, dates=dates)
-    if not logged.inputFiles():
-        return payloads, dates
-    if retry_failed:
-        logged = logged.where(F.col("failed_step").isNull())
-    dates = dates_of(payloads.select(RUN).distinct().join(logged, RUN, "left_anti"))
-    finished = by_size(logged.where(F.col("date").isin(dates)).select(RUN))
-    return on_dates(payloads, dates).join(finished, RUN, "left_anti"), dates
-
-
-def _numbered(decisions: DataFrame, logged: DataFrame) -> DataFrame:
-    tried = logged.where(F.col("failed_step").isNotNull()).groupBy(RUN).agg(F.max("attempt").alias("attempt"))
-    return decisions.join(tried, RUN, "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
+def _keys_held(lake: Lake, scope: _Scope) -> list[DataFrame]:
+    """The ticks and the days that are taken, by stored rows or by a logged attempt, which may have stored none."""
+    logged = lake.read(RUN_LOG, dates=scope.dates)
+    held = {
+        "status_stored": admission.ticks_held(lake.read(STATUS, scope.systems, scope.dates)),
+        "info_stored": admission.days_held(lake.read(INFORMATION, scope.systems, scope.dates)),
+    }
+    return [
+        keys.withColumn("logged", F.lit(False)).union(logged.where(stored).select(*keys.columns, F.lit(True)))
+        for stored, keys in held.items()
+    ]
 
 
 def _totals(decisions: DataFrame) -> LoadResult:
@@ -129,13 +165,20 @@ def _store(lake: Lake, feed: str, examined: DataFrame, row_ids: DataFrame) -> No
     lake.write(feed, with_partition_columns(station_table(lake.gather(feed, accepted), feed)))
 
 
-def _quarantine(lake: Lake, payloads: DataFrame, decisions: DataFrame, dates: list[date]) -> None:
-    """Set each failure aside once, with the document of the failed step if there is one."""
-    failed = decisions.where(F.col("failed_step").isNotNull())
-    failed = failed.select(*RUN, F.col("failed_step").alias("feed_name"), "reason")
-    evidence = payloads.join(by_size(failed), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    unrecorded = failed.join(lake.read(QUARANTINE, dates=dates), DOCUMENT, "left_anti")
-    lake.append(QUARANTINE, unrecorded.join(evidence.hint("merge"), DOCUMENT, "left"))
+def _quarantine(lake: Lake, payloads: DataFrame, examined: DataFrame, decisions: DataFrame, dates: list[date]) -> None:
+    """Set each failed attempt aside once, with the document of the failed step if there is one.
+
+    Faulty documents were kept while parsing. Only a sound one that its run did not list is read a second time.
+    """
+    failed = decisions.where(F.col("failed_step").isNotNull()).withColumnRenamed("failed_step", "feed_name")
+    columns = [*DOCUMENT, "body", "fetch_error"]
+    evidence = examined.where("faulty").select(columns)
+    unlisted = failed.where(F.col("reason") == "not_listed").select(DOCUMENT)
+    scope = _Scope.of(unlisted)
+    if scope.dates:
+        evidence = evidence.union(scope.select(payloads).join(by_size(unlisted), DOCUMENT, "left_semi").select(columns))
+    unrecorded = failed.select(_FAILURE).join(failures(lake, dates), _FAILURE, "left_anti")
+    lake.append(QUARANTINE, unrecorded.join(evidence.dropDuplicates(DOCUMENT).hint("merge"), DOCUMENT, "left"))
 
 
 def landing_schedule(payloads: DataFrame) -> DataFrame:
@@ -151,14 +194,46 @@ def load_day_by_day(
     A late run goes to the partition of its own fetch time, unless a younger run has taken its key first.
     """
     results = {}
-    for load_date, dates in sorted(schedule.groupBy("load_date").agg(F.collect_set(utc_date())).collect()):
-        due = by_size(schedule.where(F.col("load_date") == load_date))
-        results[load_date] = load(lake, on_dates(payloads, dates).join(due, RUN, "left_semi"), systems)
+    for (load_date,) in sorted(schedule.select("load_date").distinct().collect()):
+        due = schedule.where(F.col("load_date") == load_date).select(RUN)
+        results[load_date] = _load_runs(lake, payloads, due.join(systems, "system_key", "left_semi"))
     return results
 
 
+def last_attempts(logged: DataFrame) -> DataFrame:
+    """The rows of a run log that no later attempt has followed."""
+    followed = logged.where(F.col("attempt") > 1).select(*RUN, (F.col("attempt") - 1).alias("attempt"))
+    return logged.join(followed, followed.columns, "left_anti")
+
+
 def run_summary(lake: Lake) -> DataFrame:
-    """Every run's last attempt: rows stored and whether it was skipped, per feed, and the step that failed."""
-    logged = lake.read(RUN_LOG)
-    retried = logged.where(F.col("attempt") > 1).select(*RUN, (F.col("attempt") - 1).alias("attempt"))
-    return logged.join(retried, retried.columns, "left_anti").select(RUN_SUMMARY_SCHEMA.names)
+    """What each run's attempts have come to: rows stored or a skip, per feed, and the step that still fails."""
+    last = F.max(F.struct("attempt", "status_skipped", "info_skipped", "failed_step"))
+    totals = [last["failed_step"].alias("failed_step")]
+    for step in ("status", "info"):
+        skipped = last[f"{step}_skipped"] & ~F.bool_or(f"{step}_stored")
+        totals += [F.sum(f"{step}_rows").alias(f"{step}_rows"), skipped.alias(f"{step}_skipped")]
+    return lake.read(RUN_LOG).groupBy(RUN).agg(*totals).select(RUN_SUMMARY_SCHEMA.names)
+
+
+def failures(lake: Lake, dates: Collection[date] | None = None) -> DataFrame:
+    """The quarantine: every failed attempt with its own reason and document. Unnumbered ones were first attempts."""
+    return lake.read(QUARANTINE, dates=dates).fillna({"attempt": 1})
+
+
+def open_failures(lake: Lake) -> DataFrame:
+    """The :func:`failures` of the runs whose last attempt failed."""
+    latest = last_attempts(lake.read(RUN_LOG)).withColumnRenamed("failed_step", "feed_name")
+    return failures(lake).join(latest, _FAILURE, "left_semi")
+
+
+def attempt_history(lake: Lake) -> DataFrame:
+    """Every attempt's own outcome, the size of the document that it failed on, and whether it is ``still_open``."""
+    evidence = failures(lake).select(*_FAILURE, F.octet_length("body").cast("long").alias("body_bytes"))
+    is_last = F.col("attempt") == F.max("attempt").over(Window.partitionBy(*RUN))
+    return (
+        lake.read(RUN_LOG)
+        .withColumns({"feed_name": F.col("failed_step"), "still_open": is_last & F.col("failed_step").isNotNull()})
+        .join(evidence, _FAILURE, "left")
+        .select(*RUN, "attempt", *RUN_SUMMARY_SCHEMA.names[len(RUN) :], "reason", "body_bytes", "still_open")
+    )

@@ -53,9 +53,9 @@ def examine(payloads: DataFrame) -> DataFrame:
     """Parse every payload row once, into its typed stations and the ``facts`` that :func:`decide` needs.
 
     Each row gets a ``row_id`` that tells copies of a document apart. Write the result before using it, so
-    that the ids stay fixed if a task runs again.
+    that the ids stay fixed if a task runs again. Only a ``faulty`` document keeps its ``body``, as evidence.
     """
-    parsed = discovery.with_feed_list(documents.with_tick(documents.parse(payloads)))
+    parsed = discovery.with_feed_list(documents.with_tick(documents.parse(payloads, ids_as_text=True)))
     state, verdict, offered = F.col("state"), F.col("verdict"), F.col("offered")
     lacks_list = (F.col("feed_name") == DISCOVERY) & F.col("feeds").isNull()
     facts = F.struct(
@@ -70,7 +70,10 @@ def examine(payloads: DataFrame) -> DataFrame:
     return (
         documents.validate(parsed, [STATUS, INFORMATION])
         .withColumn("offered", discovery.offered_names())
-        .select(*DOCUMENT, facts.alias("facts"), "feed_last_updated", STATUS, INFORMATION)
+        .withColumn("facts", facts)
+        .withColumn("faulty", F.coalesce("facts.read_fault", "facts.content_fault").isNotNull())
+        .withColumn("body", F.when(F.col("faulty"), F.col("body")))
+        .select(*DOCUMENT, "facts", "feed_last_updated", STATUS, INFORMATION, "faulty", "body", "fetch_error")
     )
 
 
@@ -81,19 +84,21 @@ def decide(examined: DataFrame, ticks: DataFrame, days: DataFrame) -> DataFrame:
     document must be listed and readable, and is validated only if its tick is still free. The information
     step is skipped unexamined once the day has a list.
 
-    ``ticks`` and ``days`` say which run holds each key already. The result has the columns of the run log,
-    and in ``status_row_id`` and ``info_row_id`` the rows of ``examined`` that remain to be written.
+    ``ticks`` and ``days`` say which run holds each key already, and whether the attempt that took it is ``logged``.
+    The result has the outcome columns of the run log, and in ``status_row_id`` and ``info_row_id`` the rows of
+    ``examined`` that remain to be written.
     """
     feeds = [DISCOVERY, STATUS, INFORMATION]
     runs = examined.groupBy(*RUN, utc_date()).agg(
         *[F.min(F.when(F.col("feed_name") == feed, F.col("facts"))).alias(feed) for feed in feeds]
     )
     listing, status, information = (F.col(feed) for feed in feeds)
+    holder = F.struct(F.min("snapshot_ts").alias("ts"), F.bool_or("logged").alias("logged"))
     runs = (
         runs.withColumn("feed_stamp", status["feed_stamp"])
-        .join(ticks.groupBy(TICK).agg(F.min("snapshot_ts").alias("status_holder")), TICK, "left")
+        .join(ticks.groupBy(TICK).agg(holder.alias("status_holder")), TICK, "left")
         .repartition(*SYSTEM_DAY)
-        .join(days.groupBy(SYSTEM_DAY).agg(F.min("snapshot_ts").alias("info_holder")), SYSTEM_DAY, "left")
+        .join(days.groupBy(SYSTEM_DAY).agg(holder.alias("info_holder")), SYSTEM_DAY, "left")
     )
 
     discovery_fault = F.coalesce(_read_fault(DISCOVERY), listing["content_fault"])
@@ -133,17 +138,18 @@ def _access_fault(feed: str) -> Column:
 def _outcome(key: Sequence[str], holder: Column, reached: Column, fault: Column) -> Column:
     """What becomes of a run's request for ``key``, or null if the run has not ``reached`` that step.
 
-    A ``holder`` that is itself among the runs was written by a load that did not finish. Its rivals are
-    then decided as that load would have decided them, rather than all being skipped.
+    A ``holder`` that is itself among the runs, and not logged, was written by a load that did not finish. Its
+    rivals are then decided as that load would have decided them, rather than all being skipped.
     """
     rivals = Window.partitionBy(*key)
     own_ts = F.col("snapshot_ts")
-    winner = F.coalesce(holder, F.min(F.when(reached & fault.isNull(), own_ts)).over(rivals))
-    taken_earlier = holder.isNotNull() & ~F.bool_or(own_ts == holder).over(rivals)
+    winner = F.coalesce(holder["ts"], F.min(F.when(reached & fault.isNull(), own_ts)).over(rivals))
+    taken_earlier = holder["logged"] | ~F.bool_or(own_ts == holder["ts"]).over(rivals)
     return F.when(
         reached,
-        F.when(fault.isNull(), F.when(own_ts == winner, _STORED).otherwise(_SKIPPED))
-        .when(taken_earlier | (own_ts >= winner), _SKIPPED)
+        F.when(taken_earlier, _SKIPPED)
+        .when(fault.isNull(), F.when(own_ts == winner, _STORED).otherwise(_SKIPPED))
+        .when(own_ts >= winner, _SKIPPED)
         .otherwise(_REJECTED),
     )
 

@@ -13,6 +13,7 @@ from docklake.schemas import DOCUMENT, RUN
 
 # Files in the zone database's folder that name no place.
 _NOT_ZONES = {"Factory", "localtime", "posixrules"}
+_KEYS_IN_ERROR = 50
 
 
 class SelectionError(ValueError):
@@ -37,7 +38,10 @@ def choose_systems(registry: DataFrame, system_keys: Collection[str] = ()) -> Da
     named = registry.where(F.col("system_key").isin(*system_keys)).select("system_key")
     unknown = set(system_keys) - set(named.agg(F.collect_set("system_key")).first()[0])
     if unknown:
-        raise SelectionError(f"not in the registry: {', '.join(map(repr, sorted(unknown)))}")
+        known = [repr(row.system_key) for row in registry.orderBy("system_key").head(_KEYS_IN_ERROR + 1)]
+        listed = ", ".join(known[:_KEYS_IN_ERROR]) + (" and more" if len(known) > _KEYS_IN_ERROR else "")
+        missing = ", ".join(map(repr, sorted(unknown)))
+        raise SelectionError(f"not in the registry: {missing}; it has {listed or 'no key'}")
     return named
 
 

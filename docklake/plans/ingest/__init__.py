@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.jobs import checks, ingest
+from docklake.jobs import checks, ingest, repairs
 from docklake.operators import inventory
 from docklake.operators.registry import choose_systems
 from docklake.plans import defaults
@@ -42,6 +42,14 @@ def quarantine_failures(spark: SparkSession, data_dir: str, output: str | None =
     return quarantine.select(*RUN, "feed_name", "reason", F.octet_length("body").cast("long").alias("body_bytes"))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the enabled systems, try the failed runs again with their repairs, and report every attempt."""
+    data = Dataset(spark, data_dir)
+    lake = _ingested(data, output)
+    repairs.replay_archive(spark, data.path("payloads"), data.path("payload_repairs"), lake.root)
+    return ingest.attempt_history(lake)
+
+
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive into a new lake that starts with the stored history, and count what each partition gained."""
     data = Dataset(spark, data_dir)
@@ -57,7 +65,7 @@ def ingest_late_arrivals(spark: SparkSession, data_dir: str, output: str | None
     systems = choose_systems(data.registry)
     lake = Lake(spark, output or new_folder(spark, "lake"))
     schedule = materialize(ingest.landing_schedule(data.payloads))
-    ingest.load_day_by_day(lake, data.payloads_to_parse, systems, schedule)
+    ingest.load_day_by_day(lake, data.payloads, systems, schedule)
     return ingest.run_summary(lake).join(schedule, RUN)
 
 

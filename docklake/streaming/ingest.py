@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docklake.jobs.ingest import LoadResult, load, run_summary
 from docklake.operators.registry import choose_systems
 from docklake.sources.lake import Lake
-from docklake.sources.tables import read_registry, spread
+from docklake.sources.tables import read_registry
 from docklake.streaming.base import StreamJob
 
 
@@ -35,7 +35,7 @@ class StreamingIngest(StreamJob):
         return choose_systems(read_registry(self.spark, self.registry), self.system_keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.loaded += load(self.lake, spread(batch), self._systems())
+        self.loaded += load(self.lake, batch, self._systems())
 
     def result(self) -> DataFrame:
         return run_summary(self.lake)

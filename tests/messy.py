@@ -46,6 +46,7 @@ LEGACY_SCHEMA = table_schema(
 TABLE_SCHEMAS = {
     "feed_systems": schemas.REGISTRY_SCHEMA,
     "payloads": schemas.PAYLOAD_SCHEMA,
+    "payload_repairs": schemas.REPAIR_SCHEMA,
     "status_legacy": LEGACY_SCHEMA,
     **schemas.FEED_SCHEMAS,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docklake.jobs import ingest
 from docklake.jobs.ingest import LoadResult
+from docklake.operators.joins import BROADCAST_LIMIT_SETTING
 from docklake.operators.registry import SelectionError
 from docklake.schemas import DISCOVERY, INFORMATION, PAYLOAD_SCHEMA, REGISTRY_SCHEMA, RUN, STATUS
 from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake
@@ -144,16 +145,17 @@ def test_earlier_run_arriving_after_a_killed_load_does_not_double_its_tick(spark
 
 def test_failed_runs_are_loaded_from_a_repaired_archive_only_on_request(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    hopeless = run(at(2), 7, **{STATUS: invalid(7)})
-    load(lake, run(at(0), 5, **{INFORMATION: ABSENT}) + run(at(1), 6, **{STATUS: "<html>"}) + hopeless)
-    repaired = run(at(0), 5) + run(at(1), 6) + hopeless
+    unreadable = [row for minute in (1, 2) for row in run(at(minute), **{STATUS: "<html>"})]
+    load(lake, run(at(0), 5, **{INFORMATION: ABSENT}) + unreadable)
+    repaired = run(at(0), 5) + run(at(1), 6) + run(at(2), **{STATUS: "[]"})
     assert load(lake, repaired) == LoadResult()
 
     assert load(lake, repaired, retry_failed=True).failed_runs == 1
     outcomes = values(ingest.run_summary(lake), *OUTCOME, order="snapshot_ts")
     assert outcomes == [BOTH_STORED, STATUS_STORED, STATUS_FAILED]
     assert values(lake.read(STATUS), "snapshot_ts") == [at(0), at(1)]
-    assert values(lake.read(QUARANTINE), "snapshot_ts") == [at(0), at(1), at(2)]
+    assert values(lake.read(QUARANTINE), "attempt", "snapshot_ts") == [(1, at(0)), (1, at(1)), (1, at(2)), (2, at(2))]
+    assert values(ingest.open_failures(lake), "snapshot_ts", "reason", "body") == [(at(2), "not_object", "[]")]
 
 
 def test_history_without_a_run_log_holds_its_keys_and_is_left_alone(spark, tmp_path):
@@ -218,10 +220,44 @@ def test_large_partition_is_split_between_documents_only(spark, tmp_path, settin
 def test_bad_selection_is_refused_before_any_write(spark, tmp_path, system_keys):
     archive = land(tmp_path / "archive", PAYLOAD_SCHEMA, run(at(), 5))
     registry = land(tmp_path / "registry", REGISTRY_SCHEMA, [{"system_key": "town", "enabled": False}])
-    with pytest.raises(SelectionError):
+    with pytest.raises(SelectionError, match="'Town'; it has 'town'" if system_keys else "no enabled"):
         ingest.ingest_archive(spark, archive, registry, str(tmp_path / "lake"), system_keys)
     assert not (tmp_path / "lake").exists()
 
 
 def test_load_leaves_no_working_files(spark, loaded):
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("ingest-*"))
+
+
+def test_load_opens_neither_other_partitions_of_the_lake_nor_other_dates_of_the_archive(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    registry = land(tmp_path / "registry", REGISTRY_SCHEMA, [{"system_key": "town"}, {"system_key": "other"}])
+    land(tmp_path / "archive/date=2026-03-02", PAYLOAD_SCHEMA, run(at(), 5))
+    # Corrupted on purpose: opening any of these would fail.
+    spoilt = [f"lake/{feed}/system=town/date=2026-03-01" for feed in (STATUS, INFORMATION)]
+    spoilt += [f"lake/{STATUS}/system=other/date=2026-03-02"]
+    spoilt += [f"{table}/date=2026-03-01" for table in (f"lake/{RUN_LOG}", "archive")]
+    for folder in spoilt:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "spoilt.parquet").write_bytes(b"PAR1")
+    result = ingest.ingest_archive(spark, str(tmp_path / "archive"), registry, lake.root, dates=[at().date()])
+    assert result == LoadResult(runs=1, status_rows=1, info_rows=1)
+
+
+def test_good_bodies_are_not_shuffled_even_without_broadcasts(spark, tmp_path, settings):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, megabyte = random.Random(2), 2**20
+    for minute in range(2 * spark.sparkContext.defaultParallelism):
+        padded = station_body({"station_id": "a", "ignored": rng.randbytes(megabyte // 2).hex()}, tick=minute + 1)
+        rows = run(at(minute), **{STATUS: padded}) + run(at(minute + 0.5), **{STATUS: "<html>"})
+        archive = land(tmp_path / "archive", PAYLOAD_SCHEMA, rows)
+    registry = land(tmp_path / "registry", REGISTRY_SCHEMA, [{"system_key": "town"}])
+    for retry_failed in (False, True):
+        before = shuffled_bytes()
+        assert ingest.ingest_archive(spark, archive, registry, str(tmp_path / "lake"), (), retry_failed).failed_runs
+        assert shuffled_bytes() - before < megabyte

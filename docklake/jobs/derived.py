@@ -13,13 +13,14 @@ from docklake.operators import activity, cleaning, dimensions, estimates
 from docklake.operators.joins import salted_join
 from docklake.operators.periods import dates_of
 from docklake.operators.series import MAX_STEP_MINUTES, with_usable_stock
-from docklake.schemas import BOOLEAN, LONG, RUN, STATUS_SCHEMA, table_schema
-from docklake.session import side_by_side
+from docklake.schemas import LONG, RUN, STATUS_SCHEMA, table_schema
+from docklake.sources.editions import Editions
+from docklake.sources.files import literal_glob
 from docklake.sources.scratch import materialize
+from docklake.sources.tables import read_table
 from docklake.sources.versioned import VersionedTable
 
 DEDUPLICATED_SCHEMA = table_schema(STATUS_SCHEMA, feed_stamp=LONG, copies=LONG)
-IMPLAUSIBLE_SCHEMA = table_schema(STATUS_SCHEMA, **dict.fromkeys(cleaning.PLAUSIBILITY_RULES, BOOLEAN))
 
 
 def stage_deduplicated(status: DataFrame, root: str) -> DataFrame:
@@ -29,19 +30,20 @@ def stage_deduplicated(status: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
-def separate_implausible(
-    status: DataFrame, information: DataFrame, clean_root: str, quarantine_root: str
-) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the table of plausible rows, unchanged, and that of the others with the rules they break."""
-    spark = status.sparkSession
-    clean = VersionedTable(spark, clean_root, STATUS_SCHEMA)
-    quarantine = VersionedTable(spark, quarantine_root, IMPLAUSIBLE_SCHEMA)
-    tested = cleaning.with_broken_rules(status, information)
-    offends = F.greatest(*cleaning.PLAUSIBILITY_RULES)
-    side_by_side(
-        spark, lambda: clean.replace(tested.where(~offends)), lambda: quarantine.replace(tested.where(offends))
-    )
-    return clean.read(), quarantine.read()
+def separate_implausible(status: DataFrame, information: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Publish a new edition of the plausible rows, unchanged, and of the others with the rules they break."""
+    editions = Editions(status.sparkSession, root)
+    with editions.draft() as draft:
+        schema = store_by_verdict(cleaning.with_broken_rules(status, information), f"{draft}/rows").schema
+    rows = read_table(status.sparkSession, literal_glob(f"{editions.newest()}/rows"), schema)
+    return rows.where(~F.col("rejected")).select(status.columns), rows.where("rejected").drop("rejected")
+
+
+def store_by_verdict(tested: DataFrame, folder: str) -> DataFrame:
+    """In one pass, write tested rows to ``rejected=true`` or ``rejected=false`` under a new folder, and read both."""
+    judged = tested.withColumn("rejected", F.greatest(*cleaning.PLAUSIBILITY_RULES))
+    judged.write.partitionBy("rejected").parquet(folder, compression="zstd")
+    return read_table(tested.sparkSession, literal_glob(folder), judged.schema)
 
 
 def merge_station_history(information: DataFrame, root: str) -> DataFrame:

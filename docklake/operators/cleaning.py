@@ -76,7 +76,7 @@ def with_broken_rules(status: DataFrame, information: DataFrame) -> DataFrame:
     }
     broken = [rules[name].eqNullSafe(True).alias(name) for name in PLAUSIBILITY_RULES]
     rows = salted_join(status.withColumn("date", utc_date()), materialize(capacities), STATION_DAY, "left")
-    return rows.select(*STATUS_SCHEMA.names, *broken)
+    return rows.select(*status.columns, *broken)
 
 
 def type_spellings(information: DataFrame) -> DataFrame:

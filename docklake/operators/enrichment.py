@@ -39,7 +39,7 @@ def with_local_time(rows: DataFrame, registry: DataFrame) -> DataFrame:
     ``ambiguous`` marks both passes of the hour that is repeated when summer time ends.
     """
     offset = F.col("utc_offset")
-    return with_local_clock(rows.join(system_zones(registry), "system_key", "left")).select(
+    return with_local_clock(salted_join(rows, system_zones(registry), ["system_key"], "left")).select(
         *rows.columns,
         "local_ts",
         "local_date",
@@ -51,26 +51,31 @@ def with_local_time(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_station_details(status: DataFrame, information: DataFrame) -> DataFrame:
-    """Add to each status row its station's latest details up to the end of that UTC day, and ``fill_ratio``.
+    """Add to each status row what :func:`with_details_as_of` does, and ``fill_ratio``, its bikes per dock."""
+    fill_ratio = F.when(F.col("capacity") > 0, F.col("num_bikes_available") / F.col("capacity"))
+    return with_details_as_of(status, information).withColumn("fill_ratio", fill_ratio)
+
 
-    The as-of match is made on one row per station and day. The status rows then take part in a plain
-    equi-join, which neither loses nor multiplies them.
+def with_details_as_of(rows: DataFrame, information: DataFrame) -> DataFrame:
+    """Add to each row its station's latest details up to the end of the UTC day of its ``snapshot_ts``.
+
+    The as-of match is made on one row per station and day, which also counts that day's rows. These then take
+    part in a plain equi-join, which neither loses nor multiplies them.
     """
     listing = F.struct(F.col("snapshot_ts").alias("info_ts"), *DETAILS)
     listed = identified(information).select(*STATION, utc_date(), listing.alias("details"))
-    needed = identified(status).select(*STATION, utc_date()).distinct()
+    dated = rows.withColumn("date", utc_date())
     so_far = Window.partitionBy(*STATION).orderBy("date")
-    known = (
-        listed.unionByName(needed, allowMissingColumns=True)
+    days = materialize(
+        listed.unionByName(dated.groupBy(STATION_DAY).count(), allowMissingColumns=True)
         .groupBy(STATION_DAY)
-        .agg(F.max("details").alias("details"), F.bool_or(F.isnull("details")).alias("needed"))
+        .agg(F.max("details").alias("details"), F.sum("count").alias("count"))
         .withColumn("details", F.last("details", ignorenulls=True).over(so_far))
-        .where(F.col("needed") & F.col("details").isNotNull())
-        .select(*STATION_DAY, "details.*")
+        .where(F.col("count").isNotNull())
+        .select(*STATION_DAY, "count", "details.*")
     )
-    fill_ratio = F.when(F.col("capacity") > 0, F.col("num_bikes_available") / F.col("capacity"))
-    rows = salted_join(status.withColumn("date", utc_date()), materialize(known), STATION_DAY, "left")
-    return rows.select(*status.columns, "info_ts", *DETAILS, fill_ratio.alias("fill_ratio"))
+    known = days.where(F.col("info_ts").isNotNull()).drop("count")
+    return salted_join(dated, known, STATION_DAY, "left", key_counts=days).select(*rows.columns, "info_ts", *DETAILS)
 
 
 def resample(status: DataFrame, minutes: int = 30) -> DataFrame:

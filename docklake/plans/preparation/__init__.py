@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date
-from docklake.jobs import derived
+from docklake.jobs import derived, mart
 from docklake.operators import enrichment
 from docklake.operators.periods import time_slices
 from docklake.schemas import STATION
@@ -54,3 +54,9 @@ def station_current_upsert(spark: SparkSession, data_dir: str, output: str | Non
     for load in (0, 1, 2, 0):
         current = derived.upsert_current_state(status.where(own_load == load), root)
     return current
+
+
+def station_daily_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """De-duplicate, clean and enrich the history, and publish one row per station and local day."""
+    data = Dataset(spark, data_dir)
+    return mart.build_station_days(data.status, data.information, data.registry, output or new_folder(spark, "mart"))

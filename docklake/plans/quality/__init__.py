@@ -106,7 +106,7 @@ def status_plausibility(spark: SparkSession, data_dir: str, output: str | None =
     """Split the status rows into a clean table and a quarantine, and list the latter with the rules broken."""
     data = Dataset(spark, data_dir)
     root = output or new_folder(spark, "plausibility")
-    _, quarantine = derived.separate_implausible(data.status, data.information, f"{root}/clean", f"{root}/quarantine")
+    _, quarantine = derived.separate_implausible(data.status, data.information, root)
     return quarantine.select(*STATION, "snapshot_ts", *cleaning.PLAUSIBILITY_RULES)
 
 

@@ -75,9 +75,7 @@ def test_refresh_replaces_the_next_date_only_if_a_step_can_reach_it(spark, tmp_p
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, messy, tmp_path):
     data = Dataset(spark, messy)
-    clean, quarantine = derived.separate_implausible(
-        data.status, data.information, str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    )
+    clean, quarantine = derived.separate_implausible(data.status, data.information, str(tmp_path))
     assert not clean.isEmpty()
     assert_same_rows(clean.union(quarantine.select(STATUS_SCHEMA.names)), data.status)
 

@@ -13,18 +13,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake import plans
-from docklake.jobs import checks, compaction, ingest, poll
+from docklake.jobs import checks, compaction, ingest, mart, poll, repairs, upkeep
 from docklake.operators.registry import SelectionError
 from docklake.schemas import FEED_SCHEMAS, INFORMATION, PAYLOAD_SCHEMA, STATUS
 from docklake.session import get_session
+from docklake.sources.compacted import open_lake
 from docklake.sources.lake import Lake
 from docklake.sources.reports import ReportStore
-from docklake.sources.tables import read_registry
+from docklake.sources.tables import read_registry, read_request_settings
+from docklake.sources.web import http_get
 from docklake.streaming.alerts import StockoutAlerts
 from docklake.streaming.availability import HourlyAvailability
 from docklake.streaming.base import read_landed
@@ -57,6 +60,12 @@ _OPTIONS = {
     "--data": {"required": True, "help": "a dataset folder or a lake"},
     "--system": {"action": "append", "default": [], "help": "load this system, even if disabled; repeatable"},
     "--retry-failed": {"action": "store_true", "help": "try the runs that failed before again"},
+    "--date": {"action": "append", "type": date.fromisoformat, "help": "load only this UTC fetch date; repeatable"},
+    "--repairs": {"required": True, "help": "Parquet file or folder of documents that were handed in again"},
+    "--checkpoint": {"help": "folder that remembers the archive's files, so that only new ones are read"},
+    "--mart": {"required": True, "help": "folder of the station days' editions"},
+    "--user-agent": {"help": "how requests name the client, instead of the registry's user_agent"},
+    "--timeout": {"type": float, "help": "seconds to wait, instead of the registry's request_timeout_seconds"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time to measure freshness at, UTC by default"},
     "--every": {"nargs": "?", "const": "30 minutes", "help": "keep running at this interval, 30 minutes by default"},
     "--table": {"choices": list(FEED_SCHEMAS), "default": STATUS},
@@ -70,14 +79,30 @@ _OPTIONS = {
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch one snapshot of each system into the archive."""
-    poll.poll(read_registry(spark, args.registry), args.archive, Lake(spark, args.lake), args.system)
+    given = {"user_agent": args.user_agent, "timeout_seconds": args.timeout}
+    settings = read_request_settings(spark, args.registry) | {name: value for name, value in given.items() if value}
+    registry, lake = read_registry(spark, args.registry), Lake(spark, args.lake)
+    poll.poll(registry, args.archive, lake, args.system, get=partial(http_get, **settings))
     return OK
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load an archive of feed documents into the lake."""
-    loaded = ingest.ingest_archive(spark, args.archive, args.registry, args.lake, args.system, args.retry_failed)
-    return _tell_load(loaded)
+    places = args.archive, args.registry, args.lake
+    return _tell_load(ingest.ingest_archive(spark, *places, args.system, args.retry_failed, args.date))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Try the failed runs again that have new repairs."""
+    replayed = repairs.replay_archive(spark, args.archive, args.repairs, args.lake)
+    print(json.dumps(asdict(replayed)))
+    return RUNS_FAILED if replayed.open_failures else OK
+
+
+def _failures(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the runs whose last attempt failed. Their documents are included only with --save."""
+    failures = ingest.open_failures(Lake(spark, args.lake))
+    return _deliver(failures if args.save else failures.drop("body"), args.save)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -94,6 +119,10 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load an archive and then check the lake."""
+    if args.checkpoint:
+        job = StreamingIngest(spark, args.checkpoint, args.registry, args.lake, args.system)
+        job.drain(read_landed(spark, args.archive, PAYLOAD_SCHEMA))
+        return _tell_load(job.loaded) + _check(spark, args)
     loaded, verdict = checks.ingest_and_check(
         spark, args.archive, args.registry, args.lake, args.reports, args.as_of, args.system
     )
@@ -102,7 +131,7 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Pass or fail the lake, and list the systems that fail a check."""
-    verdict = checks.gate_systems(Lake(spark, args.lake).read(STATUS), args.as_of)
+    verdict = checks.gate_systems(open_lake(spark, args.lake).read(STATUS), args.as_of)
     _deliver(verdict.findings.where("scope = 'lake' OR failed_checks != ''"), args.save)
     return OK if verdict.passed else CHECKS_FAILED
 
@@ -114,9 +143,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Publish a copy of a lake table in few large files, and print where it is."""
-    print(compaction.compact(Lake(spark, args.lake), args.target, args.table).edition.root)
-    return OK
+    """Renew the copy of a lake table in few large files. Its folder can be read like a lake."""
+    return _tell_compaction(compaction.compact(Lake(spark, args.lake), args.target, args.table))
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check the status table, renew its compacted copy and sum up each partition of that."""
+    verdict, done = upkeep.check_and_compact(Lake(spark, args.lake), args.reports, args.target, args.as_of)
+    return _tell_compaction(done) + _deliver(upkeep.daily_totals(done.edition), args.save) + _tell_verdict(verdict)
+
+
+def _mart(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish one clean, enriched row per station and local day."""
+    lake = open_lake(spark, args.lake)
+    status, information = (lake.read(table).select(schema.names) for table, schema in FEED_SCHEMAS.items())
+    return _deliver(mart.build_station_days(status, information, read_registry(spark, args.registry), args.mart), None)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -125,6 +166,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     job, lake = job_type(spark, args.state), Lake(spark, args.lake)
     streams = [read_landed(spark, lake.path(table), FEED_SCHEMAS[table]) for table in tables]
     job.start(*streams, every=args.every).awaitTermination()
+    if isinstance(job, StockoutAlerts):
+        print(json.dumps({"passed_over_rows": job.passed_over().count()}))
     return _deliver(job.result(), args.save)
 
 
@@ -137,7 +180,7 @@ def _health(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run SQL over the lake's two views."""
-    return _deliver(Lake(spark, args.lake).sql(args.statement), args.save)
+    return _deliver(open_lake(spark, args.lake).sql(args.statement), args.save)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -160,6 +203,11 @@ def _tell_load(loaded: ingest.LoadResult) -> int:
     return RUNS_FAILED if loaded.failed_runs else OK
 
 
+def _tell_compaction(done: compaction.Compaction) -> int:
+    print(json.dumps({"editions": done.edition.pinned, "rewritten_partitions": done.rewritten}))
+    return OK
+
+
 def _tell_verdict(verdict: checks.Verdict) -> int:
     verdict.findings.show(truncate=False)
     return OK if verdict.passed else CHECKS_FAILED
@@ -184,14 +232,18 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     loading = ("--archive", "--registry", "--lake", "--system")
-    command("poll", _poll, *loading)
-    command("ingest", _ingest, *loading, "--retry-failed")
+    command("poll", _poll, *loading, "--user-agent", "--timeout")
+    command("ingest", _ingest, *loading, "--retry-failed", "--date")
+    command("replay", _replay, "--archive", "--repairs", "--lake")
+    command("failures", _failures, "--lake", "--save")
     command("stream", _stream, *loading, "--state", "--every")
     command("check", _check, "--lake", "--reports", "--as-of")
-    command("cycle", _cycle, *loading, "--reports", "--as-of")
+    command("cycle", _cycle, *loading, "--reports", "--as-of", "--checkpoint")
     command("gate", _gate, "--lake", "--as-of", "--save")
     command("report", _report, "--reports")
     command("compact", _compact, "--lake", "--target", "--table")
+    command("upkeep", _upkeep, "--lake", "--reports", "--target", "--as-of", "--save")
+    command("mart", _mart, "--lake", "--registry", "--mart")
     command("watch", _watch, "job", "--lake", "--state", "--every", "--save")
     command("health", _health, "--archive", "--state", "--every", "--save")
     command("sql", _sql, "statement", "--lake", "--save")

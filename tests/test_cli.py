@@ -3,7 +3,7 @@ import json
 import pytest
 
 from docklake import cli
-from docklake.schemas import PAYLOAD_SCHEMA, REGISTRY_SCHEMA, STATUS
+from docklake.schemas import PAYLOAD_SCHEMA, REGISTRY_SCHEMA, REPAIR_SCHEMA, STATUS
 from tests.builders import ABSENT, at, land, run, station_body, values
 
 
@@ -41,9 +41,39 @@ def test_streamed_lake_can_be_queried_watched_and_compacted(spark, command, tmp_
     assert command("compact", folders="lake target") == cli.OK
     calls = {
         "row_count": ["watch", "integrity", f"--lake={tmp_path}/lake", f"--state={tmp_path}/watch"],
-        "n": ["sql", "SELECT count(*) AS n FROM raw_station_status", f"--lake={tmp_path}/target/{STATUS}-000001"],
+        "n": ["sql", "SELECT count(*) AS n FROM raw_station_status", f"--lake={tmp_path}/target"],
         "snapshots": ["query", "hourly_coverage", f"--data={tmp_path}/lake"],
     }
     for column, words in calls.items():
         assert cli.main([*words, f"--save={tmp_path / column}"]) == cli.OK
         assert values(spark.read.parquet(str(tmp_path / column)), column) == [2]
+
+
+def test_scheduled_cycle_takes_only_new_files_and_repairs_close_failures(spark, command, tmp_path, capsys):
+    def cycle():
+        status = command("cycle", "--as-of=2026-03-02T01:00", folders="archive registry lake reports checkpoint")
+        return status, json.loads(capsys.readouterr().out.splitlines()[0])["runs"]
+
+    assert cycle() == (cli.OK, 2)
+    # Corrupted on purpose: a second reading of the first file would fail.
+    (tmp_path / "archive/0.parquet").write_bytes(b"PAR1")
+    land(tmp_path / "archive", PAYLOAD_SCHEMA, run(at(days=-9), 3, **{STATUS: ABSENT}))
+    assert cycle() == (cli.RUNS_FAILED, 1)
+
+    land(tmp_path / "late", PAYLOAD_SCHEMA, run(at(days=-9), 3, **{STATUS: ABSENT}))
+    land(tmp_path / "repairs", REPAIR_SCHEMA, [{**row, "repaired_ts": at()} for row in run(at(days=-9), 3)])
+    assert command("failures", folders="lake save") == cli.OK
+    assert values(spark.read.parquet(str(tmp_path / "save")), "reason") == ["no_document"]
+    assert command("replay", f"--archive={tmp_path}/late", folders="repairs lake") == cli.OK
+    assert command("upkeep", "--as-of=2026-03-02T01:00", folders="lake reports target") == cli.OK
+    assert command("mart", folders="lake registry mart") == cli.OK
+
+
+def test_poll_takes_its_request_settings_from_the_registry_unless_given(spark, tmp_path, monkeypatch):
+    pytest.importorskip("yaml")
+    registry, used = tmp_path / "registry.yaml", []
+    registry.write_text("user_agent: collector/2\nrequest_timeout_seconds: 7\nsystems:\n  - {key: town}\n")
+    monkeypatch.setattr(cli.poll, "poll", lambda *_, get: used.append(get.keywords))
+    for extra in ([], ["--timeout=2.5"]):
+        cli.main(["poll", f"--registry={registry}", f"--archive={tmp_path}/archive", f"--lake={tmp_path}/lake", *extra])
+    assert used == [{"user_agent": "collector/2", "timeout_seconds": seconds} for seconds in (7, 2.5)]

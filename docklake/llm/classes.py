@@ -26,7 +26,8 @@ def smallest_connected(links: DataFrame, folder: str) -> DataFrame:
 
 
 def _downwards(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
-    return pairs.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct()
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    return pairs.where(one != other).select(*ends).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -71,19 +71,21 @@ def drop_near_copies(
         return single
     key = free_name(docs, "key")
     copies = join_by_identity(docs, by_size(repeated), id_column, text_column, "semi")
-    return single.union(copies.withColumn(key, F.struct(*identity(id_column, text_column))).dropDuplicates([key]).drop(key))
+    keyed = copies.withColumn(key, F.struct(*identity(id_column, text_column)))
+    return single.union(keyed.dropDuplicates([key]).drop(key))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_nodes: int) -> DataFrame:
     """Each row's identity with its class and links, and whether it is the ``first`` of its class."""
     sketch = text_function(similarity.sketch, "size long, fingerprint binary, signature binary")
-    described = docs.select(*identity(id_column, text_column), sketch(text_column).alias("sketch"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    described = texts.select(*identity("id", "text"), sketch("text").alias("sketch"))
     with working_folder(docs.sparkSession, "jaccard") as folder:
         sketches = materialize(described.select("doc", "version", "sketch.*"), folder)
         nodes = materialize(_distinct_sets(sketches.where(F.col("size") > 0)), folder)
         seats = _seats(nodes, similarity, block_nodes)
         hopeful = materialize(_per_tile(seats, lambda tiles: _screen(tiles, similarity), seats.schema), folder)
-        with_texts = hopeful.join(_texts(docs, nodes, hopeful, id_column, text_column, folder).hint("merge"), "node")
+        with_texts = hopeful.join(_texts_of_nodes(texts, nodes, hopeful, folder).hint("merge"), "node")
         found = _per_tile(with_texts, lambda tiles: _verify(tiles, similarity), "node long, links long, root long")
         found = materialize(found, folder)
 
@@ -97,16 +99,17 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
                 F.coalesce("class_id", "doc").alias("class_id"),
                 F.coalesce("class_size", F.lit(1)).alias("class_size"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (F.col("doc").eqNullSafe(F.col("class_id")) & F.col("version").eqNullSafe(F.col("class_version"))).alias("first"),
+                F.expr("doc <=> class_id AND version <=> class_version").alias("first"),
             )
         )
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` per shingle set, with its number of ``copies`` and the identity of the ``earliest``."""
+    nulls_last = F.struct(F.isnull("doc").alias("unnamed"), "doc", "version")
     return (
         sketches.groupBy("fingerprint", "size", "signature")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(F.isnull("doc").alias("unnamed"), "doc", "version")).alias("earliest"))
+        .agg(F.count("*").alias("copies"), F.min(nulls_last).alias("earliest"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -135,17 +138,16 @@ def _seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     )
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, hopeful: DataFrame, id_column: str, text_column: str, folder: str) -> DataFrame:
+def _texts_of_nodes(texts: DataFrame, nodes: DataFrame, hopeful: DataFrame, folder: str) -> DataFrame:
     """One ``text`` for each node that has a pair to verify."""
     wanted = nodes.join(hopeful.select("node").distinct(), "node", "semi")
     earliest = lookup_side(wanted.select("earliest.doc", "earliest.version", "node", "copies"), folder)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return join_by_identity(texts, earliest, "id", "text", "inner").select("node", "copies", "text").distinct()
 
 
 def _class_facts(nodes: DataFrame) -> DataFrame:
     """For the fingerprint of each node with a link or a copy: its class and the links of each of its rows."""
-    grouped = nodes.where(F.col("links").isNotNull() | (F.col("copies") > 1)).withColumn("root", F.coalesce("root", "node"))
+    grouped = nodes.where("links IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "node"))
     classes = grouped.groupBy("root").agg(F.min("earliest").alias("head"), F.sum("copies").alias("class_size"))
     return grouped.join(splittable(classes).hint("merge"), "root").select(
         "fingerprint",
@@ -187,7 +189,8 @@ def _surviving_pairs(tiles: pa.Table, similarity: Similarity) -> Iterator[tuple[
     start = np.select([side == _BOTH, side == _LEFT], [rows + 1, np.searchsorted(ordered, ordered, "right")], stop)
     for run in runs(stop - start, _PAIRS_AT_ONCE):
         counts = (stop - start)[run]
-        left, right = np.repeat(rows[run], counts), np.arange(counts.sum()) + np.repeat(stop[run] - np.cumsum(counts), counts)
+        left = np.repeat(rows[run], counts)
+        right = np.arange(len(left)) + np.repeat(stop[run] - np.cumsum(counts), counts)
         for earlier in range(band[run].max()):
             ours = (band_keys[earlier][left] != band_keys[earlier][right]) | (band[left] <= earlier)
             left, right = left[ours], right[ours]

@@ -151,7 +151,8 @@ def _moments(sample: DataFrame, basis: Landmarks, languages: list[str]) -> np.nd
         yield pa.record_batch({"total": [total.tobytes()]})
 
     parts = sample.select("label", "example").repartition(_FITTING_TASKS).sortWithinPartitions("example", "label")
-    return sum(np.frombuffer(row.total).reshape(shape) for row in parts.mapInArrow(accumulate, "total binary").collect())
+    totals = parts.mapInArrow(accumulate, "total binary").collect()
+    return sum(np.frombuffer(row.total).reshape(shape) for row in totals)
 
 
 def _solve(landmark_kernel: np.ndarray, gram: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:

@@ -52,11 +52,12 @@ class Similarity:
     @cached_property
     def fewest_matches(self) -> dict[int, int]:
         """After each step's number of compared values, how many must have agreed for the pair to stay."""
+
+        def fewest(compared: int) -> int:
+            return bisect_left(range(compared), self.tolerance, key=lambda matches: self.posterior(matches, compared))
+
         values = self.bands * self.band_size
-        return {
-            compared: bisect_left(range(compared), self.tolerance, key=lambda matches: self.posterior(matches, compared))
-            for compared in [*range(self.step, values, self.step), values]
-        }
+        return {compared: fewest(compared) for compared in [*range(self.step, values, self.step), values]}
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's sorted, distinct 64-bit shingle hashes. A shorter text with any word is one shingle."""

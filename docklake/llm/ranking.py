@@ -104,14 +104,15 @@ def fit_quality(
     marks = labels.select(F.col(label_column).cast("int").alias("label"), F.col(id_column).alias("example"))
     drawn = sample_per_label(marks.where(F.col("label").isin(0, 1)), examples_per_label)
     texts = docs.select(F.col(id_column).alias("example"), F.col(text_column).alias("text"))
-    sample = texts.join(F.broadcast(drawn), "example").groupBy("label", "rank", "label_rows").agg(F.max("text").alias("text"))
+    found = texts.join(F.broadcast(drawn), "example")
+    sample = found.groupBy("label", "rank", "label_rows").agg(F.max("text").alias("text"))
     describe = text_function(lambda part: pa.array(list(text_features(part))), "array<double>")
     rows = sorted(sample.select("label", "rank", "label_rows", describe("text").alias("features")).collect())
 
     label_rows = {row.label: row.label_rows for row in rows}
     if len(label_rows) < 2:
         zeros = np.zeros_like(text_features(pa.array([""], pa.large_string()))[0])
-        return QualityModel(zeros, zeros, good=np.zeros(1), bad=np.zeros(0), bad_share=0.0)
+        return QualityModel(zeros, zeros, good=np.zeros(1), bad=np.array([-_MAX_STRENGTH]), bad_share=0.5)
     features, is_good = np.array([row.features for row in rows]), np.array([row.label == 1 for row in rows])
     good, bad, spread = features[is_good], features[~is_good], features.std(axis=0) + 0.02
     chance = np.random.default_rng(0)

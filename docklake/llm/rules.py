@@ -147,4 +147,5 @@ def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text_column: str = "text", sample_rows: int = 2_000
 ) -> DataFrame:
     """:func:`run_cascade` over all documents, in the order that :func:`profile_rules` finds best."""
-    return run_cascade(docs, [found.rule for found in profile_rules(docs, rules, text_column, sample_rows)], text_column)
+    profiles = profile_rules(docs, rules, text_column, sample_rows)
+    return run_cascade(docs, [profile.rule for profile in profiles], text_column)

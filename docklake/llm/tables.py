@@ -26,9 +26,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     cores, parts = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(parts) < cores and sum(files.size_of(spark, unquote(part)) for part in parts) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    sizes = (files.size_of(spark, unquote(part)) for part in parts)
+    return rows.repartition(cores) if len(parts) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from docklake.llm.text import text_function
-from docklake.llm.words import WordCache, ids_per_word
+from docklake.llm.words import WORD_SLICE, WordCache, ids_per_word
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_SLICE = {"most_bytes": 8 * 2**20, "most_rows": 100_000}
 _MAX_REMEMBERED_PAIRS = 500_000
 # A model that encodes this as the table does neither normalises text nor drops spaces, and is of the merge type.
 _PROBE = "  Unbelievably  ﬁne  Ｗords,\tnaïve études\n1234567 \U0001f9a9 internationalization "
@@ -163,7 +162,7 @@ class PieceDecoder:
     def __init__(self, vocabulary: Vocabulary):
         self._surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
         self._silent = np.array([not surface for surface in vocabulary.surfaces])
-        self._space_byte = vocabulary.byte_ids[ord(" ")]
+        self._ordinary = np.isin(np.arange(len(vocabulary.surfaces)), list(vocabulary.ids.values()))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         ids = lists.flatten()
@@ -173,7 +172,7 @@ class PieceDecoder:
         return pa.array(map(self._finish, joined, np.split(ids.to_numpy(), starts[1:-1])), pa.string())
 
     def _finish(self, raw: bytes, ids: np.ndarray) -> str:
-        if raw.startswith(b" ") and ids[np.argmin(self._silent[ids])] != self._space_byte:
+        if raw.startswith(b" ") and self._ordinary[ids[np.argmin(self._silent[ids])]]:
             raw = raw[1:]
         try:
             return raw.decode()
@@ -187,7 +186,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "t
     Only the text counts, whole whatever its length, so repeated rows agree and other columns may be null.
     A null or empty text has no ids. Of merges with equal scores, the leftmost is made first.
     """
-    return docs.withColumn("ids", text_function(PieceEncoder(vocabulary).encode, "array<int>", **_SLICE)(text_column))
+    encode = text_function(PieceEncoder(vocabulary).encode, "array<int>", **WORD_SLICE)
+    return docs.withColumn("ids", encode(text_column))
 
 
 def decode_pieces(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:

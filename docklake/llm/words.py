@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from docklake.llm.text import buffers
 
 MAX_REMEMBERED_BYTES = 32 * 2**20
+# Each call looks through all remembered words once, so calls should be large.
+WORD_SLICE = {"most_bytes": 8 * 2**20, "most_rows": 100_000}
 
 
 class WordCache:

@@ -22,8 +22,6 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,8 +42,8 @@ _KEY_BITS = 40
 # About how many words one 64-bit map, and two of them, can tell apart.
 _ONE_MAP_WORDS = 64
 _PART_WORDS = 180
-# Lines are of one family if so many of their smallest hashes agree.
-_FAMILY_WORDS = 4
+# Lines are of one family if they agree in so many words, a quarter or half of the way through their order.
+_FAMILY_WORDS = 3
 
 _PLACE = ["doc", "version", "line_no"]
 _SET = ["set_hash", "second_set_hash"]
@@ -90,10 +88,9 @@ def remove_repeated_lines(
     return _without_lines(docs, per_document, id_column, text_column)
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, among empty strings. Splitting at one character is much faster than at a class."""
-    other_space = reduce(or_, [line.contains(character) for character in "\t\x0b\f\r"])
-    return F.split(F.when(other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line), " ")
+def _lines(text: str) -> Column:
+    """A text's lines with all white space as plain spaces, at which splitting is much faster than at a class."""
+    return F.split(F.regexp_replace(text, r"[\t\x0B-\r]", " "), "\n")
 
 
 def _constant(numbers: Iterable[int], kind: str) -> Column:
@@ -114,8 +111,7 @@ class _Rarity:
         """Count all words in 64 counters or more per shuffle partition, and at most 4 million."""
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bits = min(max(tasks.bit_length() + 6, 16), 22)
-        lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-        words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+        words = texts.select(F.explode(F.split(F.regexp_replace("text", r"[\t-\r]", " "), " ")).alias("word"))
         counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("counter")).count()
         entries = F.collect_list(F.struct("counter", "count")).alias("all")
         packed = counted.groupBy(F.shiftright("counter", 12)).agg(entries)
@@ -131,7 +127,8 @@ class _Rarity:
 
         def token(word: Column) -> Column:
             counter = F.shiftrightunsigned(word, 64 - self.counter_bits)
-            return table[counter].bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+            # Spark sorts an array much faster if it knows that there is no null in it.
+            return F.coalesce(table[counter], _long(0)).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
         return F.sort_array(F.transform(hashes, token))
 
@@ -154,25 +151,30 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
 
         return F.aggregate("hashes", _long(0), flip)
 
-    hashes = F.transform(_words(F.col("words")), lambda word: F.xxhash64(word))
-    set_hashes = [F.xxhash64(F.lit(name), "hashes").alias(name) for name in _SET]
-    half_parity = parity(lambda word: F.shiftrightunsigned(word, 63))
+    def family(share: int) -> Column:
+        return F.xxhash64(F.slice("tokens", (size / share).cast("int") + 1, _FAMILY_WORDS))
+
+    size = F.size("hashes")
+    is_long = size > _PART_WORDS
+    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
     return (
-        texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "words"))
-        .select(*_PLACE, F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))).alias("hashes"))
-        .select("*", F.monotonically_increasing_id().alias("line"), *set_hashes)
+        texts.select("doc", "version", F.posexplode(_lines("text")).alias("line_no", "words"))
+        .select(*_PLACE, F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("hashes"))
+        .withColumn("hashes", F.when(is_long, F.sort_array("hashes")).otherwise(F.col("hashes")))
+        .withColumns({name: F.when(is_long, F.xxhash64(F.lit(name), "hashes")) for name in _SET})
+        .withColumn("line", F.monotonically_increasing_id())
         .select(*_PLACE, "line", *_SET, F.posexplode(_parts(F.col("hashes"), least)).alias("part", "hashes"))
-        .withColumn("size", F.size("hashes"))
+        .withColumn("tokens", rarity.tokens(F.col("hashes")))
         .select(
             *_PLACE,
             "line",
-            *_SET,
+            *(F.coalesce(name, F.xxhash64(F.lit(name), "tokens")).alias(name) for name in _SET),
             "part",
-            "size",
-            F.xxhash64(F.slice("hashes", 1, _FAMILY_WORDS)).alias("family"),
-            F.slice(rarity.tokens(F.col("hashes")), 1, _prefix_length(least)).alias("prefix"),
+            size.alias("size"),
+            F.array(family(4), family(2)).alias("families"),
+            F.slice("tokens", 1, _prefix_length(size, least)).alias("prefix"),
             parity(lambda word: _long(1)).alias("parity"),
-            F.when(F.col("size") > _ONE_MAP_WORDS, half_parity).alias("half_parity"),
+            F.when(size > _ONE_MAP_WORDS, parity(lambda word: F.shiftrightunsigned(word, 63))).alias("half_parity"),
         )
     )
 
@@ -210,9 +212,9 @@ def _repeated_sets(lines: DataFrame) -> DataFrame:
     return sets.where(F.col("lines") > 1).select(*_SET, *firsts)
 
 
-def _prefix_length(shared: Fraction) -> Column:
+def _prefix_length(size: Column, shared: Fraction) -> Column:
     """How many of a set's first words must hold one of any subset that has the share ``shared`` of them."""
-    spare = F.col("size").cast("long") * (shared.denominator - shared.numerator)
+    spare = size.cast("long") * (shared.denominator - shared.numerator)
     return F.call_function("div", spare, F.lit(shared.denominator)).cast("int") + 1
 
 
@@ -230,15 +232,22 @@ def _bitmap_filter(least: Fraction) -> Column:
     return _enough(F.shiftright(F.col("a.size") + F.col("b.size") - unshared, 1), least)
 
 
+def _quick_bitmap_filter(least: Fraction) -> Column:
+    """A weaker form for a set ``a`` that is not the smaller, which rejects nearly all pairs in a few instructions."""
+    most_unshared = float(2 * (1 - least) / (1 + least)) + 1e-9
+    return F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.size") * most_unshared
+
+
 def _pairs_with_leaders(lines: DataFrame, least: Fraction, folder: str) -> DataFrame:
     """Pair the lines of each large family with its earliest ones."""
+    lines = lines.select("line", "doc", "size", "parity", "half_parity", F.explode("families").alias("family"))
     large = lines.groupBy("family").count().where(F.col("count") > LEADERS).select("family")
-    members = lines.join(lookup_side(large, folder), "family", "semi")
+    members = materialize(lines.join(lookup_side(large, folder), "family", "semi"), folder)
     rank = F.row_number().over(Window.partitionBy("family").orderBy("doc", "line"))
     leaders = splittable(members.withColumn("rank", rank).where(F.col("rank") <= LEADERS))
     led = (F.col("a.family") == F.col("b.family")) & (F.col("a.line") != F.col("b.line")) & _bitmap_filter(least)
     pairs = members.alias("a").join(leaders.alias("b").hint("merge"), led)
-    return pairs.select("a.line", "b.line").toDF("one", "other")
+    return pairs.select("a.line", "b.line").toDF("one", "other").distinct()
 
 
 def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
@@ -253,7 +262,7 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
     smaller_lanes = F.when(F.col("open"), F.array_append(F.sequence(-lanes, F.lit(-1)), own)).otherwise(F.array(own))
 
     def postings(shared: Fraction, crowded_lanes: Column) -> DataFrame:
-        words = F.posexplode(F.slice("prefix", 1, _prefix_length(shared))).alias("position", "token")
+        words = F.posexplode(F.slice("prefix", 1, _prefix_length(F.col("size"), shared))).alias("position", "token")
         lane = F.explode_outer(F.when(lanes > 0, crowded_lanes)).alias("lane")
         key = F.col("token").bitwiseXOR(F.coalesce("lane", F.lit(0))).bitwiseAND(2**_KEY_BITS - 1).alias("key")
         rest = (F.col("size") - F.col("position")).alias("rest")
@@ -268,7 +277,7 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
     once = (larger > smaller) & (line != other_line) | (larger == smaller) & (line > other_line)
     length_filter = _enough(smaller, least)
     positional_filter = _enough(F.least("a.rest", "b.rest"), least)
-    filters = _bitmap_filter(least) & once & length_filter & positional_filter
+    filters = _quick_bitmap_filter(least) & once & length_filter & positional_filter & _bitmap_filter(least)
     matched = (F.col("a.key") == F.col("b.key")) & filters & (could_remove("a", "b") | could_remove("b", "a"))
     # A match with a set at least as large shares more of the smaller one, so its prefix can be shorter.
     probes, index = postings(least, larger_lanes), postings(2 * least / (1 + least), smaller_lanes)
@@ -282,10 +291,10 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame, least:
     involved = lines.join(by_size(pairs.select(F.explode(F.array("one", "other")).alias("line"))), "line", "semi")
     listed = involved.groupBy("doc", "version").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     wanted = lookup_side(listed.select("doc", "version", "wanted.line_no", "wanted.line"), folder)
-    found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", F.split("text", "\n"))
+    found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", _lines("text"))
     rows = found.select("doc", "version", "text", F.inline(F.arrays_zip("line_no", "line")))
     rows = materialize(rows.select(*_PLACE, "line", F.get("text", F.col("line_no")).alias("text")).distinct(), folder)
-    words = F.array_distinct(F.array_remove(_words(F.col("text")), "")).alias("words")
+    words = F.array_distinct(F.array_remove(F.split("text", " "), "")).alias("words")
     sets = rows.select("line", F.struct(*_PLACE, "line").alias("place"), words).withColumn("size", F.size("words"))
     return (
         pairs.join(sets.alias("a").hint("merge"), F.col("one") == F.col("a.line"))

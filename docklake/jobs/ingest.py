@@ -96,8 +96,15 @@ def load(lake: Lake, payloads: DataFrame, systems: DataFrame, retry_failed: bool
     With ``retry_failed``, runs that are logged as failed are tried again, as after repairing the archive.
     What they stored before stays, and the log gets their new outcome under the next ``attempt``.
     """
-    landed = payloads.select(RUN).distinct().join(systems, "system_key", "left_semi")
-    return _load_runs(lake, payloads, landed, retry_failed)
+    return _load_runs(lake, payloads, _runs_in(payloads).join(systems, "system_key", "left_semi"), retry_failed)
+
+
+def _runs_in(payloads: DataFrame) -> DataFrame:
+    """The distinct runs. A load finds their rows again by the archive's date folders, so those must be right."""
+    if "date" in payloads.columns:
+        complaint = "the archive's date folders must be the UTC dates of snapshot_ts"
+        payloads = payloads.where(F.assert_true(F.col("date") == utc_date(), complaint).isNull())
+    return payloads.select(RUN).distinct()
 
 
 def _load_runs(lake: Lake, payloads: DataFrame, landed: DataFrame, retry_failed: bool = False) -> LoadResult:

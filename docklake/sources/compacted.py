@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.schemas import DATE, INT, LONG, STRING, table_schema
+from docklake.schemas import DATE, FEED_SCHEMAS, INT, LONG, STRING, table_schema
 from docklake.sources import files
 from docklake.sources.editions import Editions
 from docklake.sources.lake import Lake
@@ -66,5 +66,5 @@ class CompactedLake(Lake):
 
 def open_lake(spark: SparkSession, root: str) -> Lake:
     """The lake under ``root`` for reading, whether it is an original or a compacted copy."""
-    is_copy = files.list_names(spark, root) == [_FOLDER]
+    is_copy = set(files.list_names(spark, root)) & {_FOLDER, *FEED_SCHEMAS} == {_FOLDER}
     return CompactedLake(spark, root) if is_copy else Lake(spark, root)

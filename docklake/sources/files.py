@@ -53,8 +53,6 @@ def partition_folders(spark: SparkSession, root: str, wanted: Mapping[str, Colle
     levels, folders = dict(wanted), [root]
     while levels and list(levels.values())[-1] is None:
         levels.popitem()
-    if not levels:
-        return folders if list_names(spark, root) else []
     fs, path_type = _resolve(spark, root)[0], spark._jvm.org.apache.hadoop.fs.Path
     for level, values in levels.items():
         if values is None:

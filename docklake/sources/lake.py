@@ -91,7 +91,8 @@ class Lake:
 
     def list_files(self, table: str) -> DataFrame:
         """The ``length`` and partition of each of a table's data files. None is opened."""
-        return self._scan(table, self._folders(table, None, None), "binaryFile").drop("content")
+        folders = self._folders(table, None, None) if files.list_names(self.spark, self.path(table)) else []
+        return self._scan(table, folders, "binaryFile").drop("content")
 
     def _folders(self, table: str, systems: Collection[str] | None, dates: Collection[date] | None) -> list[str]:
         wanted = {"system": systems, "date": dates}

@@ -244,6 +244,14 @@ def test_load_opens_neither_other_partitions_of_the_lake_nor_other_dates_of_the_
     assert result == LoadResult(runs=1, status_rows=1, info_rows=1)
 
 
+def test_archive_whose_folders_are_not_fetch_dates_is_refused(spark, tmp_path):
+    registry = land(tmp_path / "registry", REGISTRY_SCHEMA, [{"system_key": "town"}])
+    land(tmp_path / "archive/date=2026-03-03", PAYLOAD_SCHEMA, run(at(), 5))
+    with pytest.raises(Exception, match="date folders"):
+        ingest.ingest_archive(spark, str(tmp_path / "archive"), registry, str(tmp_path / "lake"))
+    assert not (tmp_path / "lake").exists()
+
+
 def test_good_bodies_are_not_shuffled_even_without_broadcasts(spark, tmp_path, settings):
     def shuffled_bytes():
         context = spark.sparkContext._jsc.sc()

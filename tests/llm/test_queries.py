@@ -7,6 +7,7 @@ import duckdb
 
 from docklake import llm
 from docklake.llm import queries
+from docklake.llm.__main__ import main
 from tests.llm.corpus import in_order, tuples
 
 PACKAGE = Path(llm.__file__).parent
@@ -27,6 +28,12 @@ def test_shard_list_describes_every_document_and_grows_only_into_the_new_shard(s
     assert {grown for shard, grown in tuples(listed, "shard", "grown_shard") if grown != shard} == {queries.SHARDS}
 
 
+def test_command_line_saves_a_whole_result(spark, sample, tmp_path):
+    main(["chat_formatting", f"--data={sample}", f"--save={tmp_path}/chats"])
+    conversations = spark.read.parquet(f"{sample}/conversations.parquet").select("conv_id").distinct()
+    assert tuples(spark.read.parquet(f"{tmp_path}/chats"), "conv_id") == tuples(conversations)
+
+
 def test_no_other_module_of_the_library_needs_the_package():
     others = (path for path in PACKAGE.parent.rglob("*.py") if PACKAGE not in path.parents)
     assert [path for path in others if "docklake.llm" in path.read_text()] == []

@@ -8,26 +8,20 @@ which are separate groups of work. Between epochs, a shuffle takes each island's
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from docklake.llm.byte_pairs import ByteEncoder
 from docklake.llm.frames import free_name, number_rows, stored
 from docklake.llm.genetic import Island
 from docklake.llm.text import text_function
-from docklake.llm.words import WordCache, ids_per_word
+from docklake.llm.words import WORD_SLICE
 
 _ID_BYTES = 4
-_SLICE = {"most_bytes": 8 * 2**20, "most_rows": 100_000}
-_WORDS_PER_CALL = 64
 _MEMBER = "pool long, island long, epochs long, lengths array<int>, bins array<int>"
 
 
@@ -43,56 +37,25 @@ class Evolution:
     seed: int = 0
 
 
-class _Cutter:
-    """Turns texts into pieces of ids with a byte-level BPE tokenizer."""
-
-    def __init__(self, definition: str, end_id: int, capacity: int):
-        self._definition, self._end_id, self._capacity = definition, end_id, capacity
-        tokenizer = Tokenizer.from_str(definition)
-        split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        by_words = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
-        plain = all(t.content.isascii() and t.content.split() == [t.content] and not t.lstrip | t.rstrip for t in added)
-        if tokenizer.normalizer or tokenizer.truncation or tokenizer.padding or not by_words or not plain:
-            raise ValueError("only a byte-level tokenizer that splits words and changes no text is supported")
-        # Such a vocabulary spells each byte as one character.
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int16)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    @cached_property
-    def _words(self) -> WordCache:
-        tokenizer = Tokenizer.from_str(self._definition)
-
-        def encode_words(words: pa.Array) -> pa.LargeListArray:
-            listed = words.to_pylist()
-            calls = ([listed[start : start + _WORDS_PER_CALL]] for start in range(0, len(listed), _WORDS_PER_CALL))
-            found = (tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-            ids = np.fromiter(chain.from_iterable(encodings[0].ids for encodings in found), np.int32)
-            return ids_per_word(ids, self._token_bytes[ids], pc.binary_length(words).to_numpy())
-
-        return WordCache(self._word_ends, encode_words)
-
-    @staticmethod
-    def _word_ends(data: np.ndarray) -> np.ndarray:
-        """Spaces and line breaks after a printable ASCII character, or one from U+00C0 to U+07FF."""
-        gaps = np.flatnonzero((data[2:] == 32) | (data[2:] == 10)) + 2
-        last, lead = data[gaps - 1], data[gaps - 2]
-        return gaps[(last > 32) & (last < 127) | (lead >= 0xC3) & (lead <= 0xDF)]
-
-    def cut(self, texts: pa.Array) -> pa.ListArray:
-        ids, starts = self._words.encode(texts)
-        ids = np.insert(ids, starts[1:], self._end_id).astype("<u4")
-        ends = starts[1:] + np.arange(1, len(starts))
-        counts = -(-np.diff(ends, prepend=0) // self._capacity)
-        following = np.repeat(np.cumsum(counts), counts) - np.arange(counts.sum()) - 1
-        offsets = _ID_BYTES * np.append(0, np.repeat(ends, counts) - following * self._capacity)
-        layout = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, layout).cast(pa.binary())
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pieces)
+def _cut(ids: np.ndarray, starts: np.ndarray, end_id: int, capacity: int) -> pa.ListArray:
+    """The pieces of each text, given the ids of all texts end to end. They are counted off from the text's end."""
+    ids = np.insert(ids, starts[1:], end_id).astype("<u4")
+    ends = starts[1:] + np.arange(1, len(starts))
+    counts = -(-np.diff(ends, prepend=0) // capacity)
+    following = np.repeat(np.cumsum(counts), counts) - np.arange(counts.sum()) - 1
+    offsets = _ID_BYTES * np.append(0, np.repeat(ends, counts) - following * capacity)
+    layout = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, layout).cast(pa.binary())
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pieces)
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut it only if it then has more than ``capacity`` ids.
 
@@ -101,13 +64,18 @@ def cut_into_pieces(
     A null or empty text is one piece with just the end id. Every row gives its own pieces, also if its id is null
     or repeated, and no other column is looked at. ``tokenizer_path`` is a file of the tokenizers library.
     """
-    cutter = _Cutter(Path(tokenizer_path).read_text(encoding="utf-8"), end_id, capacity)
-    cut = docs.select(F.col(id_column).alias("doc"), text_function(cutter.cut, "array<binary>", **_SLICE)(text_column).alias("all"))
-    first_length = (F.octet_length(F.get("all", 0)) / _ID_BYTES).cast("long").alias("first_length")
-    pieces = cut.select("doc", first_length, "all").select("doc", "first_length", F.posexplode_outer("all").alias("piece", "ids"))
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("first_length") + (F.col("piece").cast("long") - 1) * capacity)
-    length = (F.octet_length("ids") / _ID_BYTES).cast("long")
-    return pieces.select(F.col("doc").alias(id_column), "piece", start.alias("start"), length.alias("length"), "ids")
+    encoder = ByteEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    cut = text_function(lambda texts: _cut(*encoder.encode(texts), end_id, capacity), "array<binary>", **WORD_SLICE)
+
+    def length(ids: Column) -> Column:
+        return (F.octet_length(ids) / _ID_BYTES).cast("long")
+
+    whole = docs.select(F.col(id_column).alias("doc"), cut(text_column).alias("pieces"))
+    whole = whole.withColumn("first_length", length(F.get("pieces", 0)))
+    start = F.greatest(F.col("first_length") + (F.col("piece").cast("long") - 1) * capacity, F.lit(0))
+    return whole.select("doc", "first_length", F.posexplode("pieces").alias("piece", "ids")).select(
+        F.col("doc").alias(id_column), "piece", start.alias("start"), length(F.col("ids")).alias("length"), "ids"
+    )
 
 
 def pack(pieces: DataFrame, capacity: int, id_column: str = "doc_id", evolution: Evolution = Evolution()) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docklake.operators.joins import lookup_side
@@ -12,6 +13,18 @@ from docklake.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends. That suits steps whose results are stored."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def free_name(rows: DataFrame, name: str) -> str:

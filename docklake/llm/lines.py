@@ -7,7 +7,7 @@ The join follows PPJoin (Xiao, Wang, Lin and Yu, WWW 2008):
 3. Similar sets must share a word near their fronts, so only those prefixes are stored and joined.
 4. The length and positional filters, and a bitmap filter (Sandes, Teodoro and Melo, 2020), are part of the
    join's condition. None of them can reject a true match.
-5. The pairs that are left are verified on their actual words, and the later line of each match is removed.
+5. The pairs that are left are verified on their whole sets, and the later line of each match is removed.
 
 A long line would fill any bitmap, so its words are dealt by hash into parts, which are joined in its place. Two
 similar sets have a part in which they are at least as similar, so that loses nothing either.
@@ -26,7 +26,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.llm.frames import free_name, identity, join_by_identity
+from docklake.llm.frames import free_name, identity, join_by_identity, prompt_shuffle_cleanup
 from docklake.operators.joins import by_size, lookup_side, splittable
 from docklake.sources.scratch import materialize, working_folder
 
@@ -68,7 +68,7 @@ def remove_repeated_lines(
     least = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).cast("string").alias("text"))
     rarity = _Rarity.count(texts)
-    with working_folder(docs.sparkSession, "lines") as folder:
+    with working_folder(docs.sparkSession, "lines") as folder, prompt_shuffle_cleanup(docs.sparkSession):
         parts = materialize(_summaries(texts, rarity, least), folder, _COMPACT).where(F.col("size") > 0)
         lines = parts.where("part = 0")
         known = parts.join(lookup_side(_repeated_sets(lines), folder), _SET, "left")
@@ -93,6 +93,12 @@ def _lines(text: str) -> Column:
     return F.split(F.regexp_replace(text, r"[\t\x0B-\r]", " "), "\n")
 
 
+def _word_set(line: str) -> Column:
+    """The distinct words of one of the :func:`_lines`, as 64-bit hashes."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def _constant(numbers: Iterable[int], kind: str) -> Column:
     """A long array literal. It reaches the JVM as one text, and the optimiser turns it into numbers once."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
@@ -156,10 +162,9 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
 
     size = F.size("hashes")
     is_long = size > _PART_WORDS
-    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
     return (
         texts.select("doc", "version", F.posexplode(_lines("text")).alias("line_no", "words"))
-        .select(*_PLACE, F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("hashes"))
+        .select(*_PLACE, _word_set("words").alias("hashes"))
         .withColumn("hashes", F.when(is_long, F.sort_array("hashes")).otherwise(F.col("hashes")))
         .withColumns({name: F.when(is_long, F.xxhash64(F.lit(name), "hashes")) for name in _SET})
         .withColumn("line", F.monotonically_increasing_id())
@@ -265,9 +270,17 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
         words = F.posexplode(F.slice("prefix", 1, _prefix_length(F.col("size"), shared))).alias("position", "token")
         lane = F.explode_outer(F.when(lanes > 0, crowded_lanes)).alias("lane")
         key = F.col("token").bitwiseXOR(F.coalesce("lane", F.lit(0))).bitwiseAND(2**_KEY_BITS - 1).alias("key")
-        rest = (F.col("size") - F.col("position")).alias("rest")
+        position = F.least("position", F.lit(2**15 - 1))
+        small = F.shiftleft(F.col("size").cast("long"), 16) + F.shiftleft(position, 1) + F.col("open").cast("int")
         dealt = summaries.select("*", words).withColumn("lanes", rarity.lanes(F.col("token"))).select("*", lane)
-        return dealt.select(key, "parity", "line", "doc", "half_parity", "open", "size", rest)
+        return dealt.select("half_parity", "parity", key, "line", "doc", small.alias("small"))
+
+    def unpacked(side: str) -> Column:
+        """Each column of a shuffled row takes eight bytes, so the three small ones travel as one."""
+        small = F.col(f"{side}.small")
+        size, position = F.shiftright(small, 16), F.shiftright(small, 1).bitwiseAND(2**15 - 1)
+        fields = size.alias("size"), (size - position).alias("rest"), (small.bitwiseAND(1) == 1).alias("open")
+        return F.struct(f"{side}.*", *fields).alias(side)
 
     def could_remove(one: str, other: str) -> Column:
         return F.col(f"{one}.open") & F.coalesce(F.col(f"{one}.doc") >= F.col(f"{other}.doc"), F.lit(True))
@@ -278,15 +291,20 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
     length_filter = _enough(smaller, least)
     positional_filter = _enough(F.least("a.rest", "b.rest"), least)
     filters = _quick_bitmap_filter(least) & once & length_filter & positional_filter & _bitmap_filter(least)
-    matched = (F.col("a.key") == F.col("b.key")) & filters & (could_remove("a", "b") | could_remove("b", "a"))
     # A match with a set at least as large shares more of the smaller one, so its prefix can be shorter.
     probes, index = postings(least, larger_lanes), postings(2 * least / (1 + least), smaller_lanes)
-    pairs = probes.alias("a").join(index.alias("b").hint("merge"), matched)
-    return pairs.select("a.line", "b.line").toDF("one", "other").distinct()
+    return (
+        probes.alias("a")
+        .join(index.alias("b").hint("merge"), F.col("a.key") == F.col("b.key"))
+        .select(unpacked("a"), unpacked("b"))
+        .where(filters & (could_remove("a", "b") | could_remove("b", "a")))
+        .select(line.alias("one"), other_line.alias("other"))
+        .distinct()
+    )
 
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame, least: Fraction, folder: str) -> DataFrame:
-    """Verify pairs on the words of their lines, and return the later line of each match, once."""
+    """Verify pairs on the whole sets of their lines, and return the later line of each match, once."""
     pairs = materialize(pairs, folder)
     involved = lines.join(by_size(pairs.select(F.explode(F.array("one", "other")).alias("line"))), "line", "semi")
     listed = involved.groupBy("doc", "version").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
@@ -294,7 +312,7 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame, least:
     found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", _lines("text"))
     rows = found.select("doc", "version", "text", F.inline(F.arrays_zip("line_no", "line")))
     rows = materialize(rows.select(*_PLACE, "line", F.get("text", F.col("line_no")).alias("text")).distinct(), folder)
-    words = F.array_distinct(F.array_remove(F.split("text", " "), "")).alias("words")
+    words = _word_set("text").alias("words")
     sets = rows.select("line", F.struct(*_PLACE, "line").alias("place"), words).withColumn("size", F.size("words"))
     return (
         pairs.join(sets.alias("a").hint("merge"), F.col("one") == F.col("a.line"))

@@ -9,7 +9,8 @@ A load can be killed at any point and run again:
 A run whose documents are incomplete or broken fails for good, unless it is given another *attempt*: by a load
 that is told to ``retry_failed``, or with repaired documents by :mod:`docklake.jobs.repairs`.
 
-A load lists and reads only the lake's partitions of its own systems and dates, and no good body is shuffled.
+A load lists and reads only the lake's partitions of its own systems and dates. Bodies are parsed where they are
+read, and only those that may go to the quarantine are shuffled afterwards.
 """
 
 from __future__ import annotations

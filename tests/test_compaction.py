@@ -5,6 +5,7 @@ from docklake.jobs import compaction
 from docklake.plans.lake import lake_compaction
 from docklake.plans.sql import duckdb_sql
 from docklake.schemas import STATUS
+from docklake.sources import files
 from docklake.sources.lake import Lake
 from tests.builders import at, data_files, status_row, status_table, values
 from tests.comparison import assert_same_rows, run_duckdb
@@ -78,7 +79,7 @@ def test_draft_of_a_killed_compaction_is_not_part_of_the_next(spark, source, tmp
 
     target = tmp_path / "copy"
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(compaction.files, "publish", killed)
+        patched.setattr(files, "publish", killed)
         compaction.compact(source, str(target))
     assert list(target.rglob("*.parquet")) and not data_files(target)
     assert_same_rows(compaction.compact(source, str(target)).edition.read(STATUS), source.read(STATUS))

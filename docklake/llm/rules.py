@@ -125,7 +125,7 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], text_column: str = "text
     A null or empty text has zeros throughout and fails the base check. A value exactly at a limit passes.
     """
 
-    def judge(part: pa.Array) -> pa.StructArray:
+    def verdicts(part: pa.Array) -> pa.StructArray:
         texts = Texts(part)
         figures = _base_figures(texts)
         rejected, left = figures["base_failed"], np.arange(len(part))
@@ -140,7 +140,7 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], text_column: str = "text
         reasons = pa.array(failed_rule, pa.string())
         return record(**figures, kept=reasons.is_null(), failed_rule=reasons)
 
-    return with_fields(docs, text_function(judge, _VERDICT)(text_column))
+    return with_fields(docs, text_function(verdicts, _VERDICT)(text_column))
 
 
 def apply_quality_rules(

@@ -25,7 +25,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if prepare(spark).conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    cores, parts = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    # The list of files stays in the JVM, since a large table has too many to fetch.
+    cores, parts = spark.sparkContext.defaultParallelism, rows._jdf.inputFiles()
     sizes = (files.size_of(spark, unquote(part)) for part in parts)
     return rows.repartition(cores) if len(parts) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE else rows
 

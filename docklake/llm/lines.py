@@ -18,7 +18,6 @@ earliest few members, and the lines that this settles are never paired with each
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -33,10 +32,6 @@ from docklake.sources.scratch import materialize, working_folder
 LEADERS = 4
 MIN_WORDS_PER_LANE = 2_000
 
-# A token is a word's hash below the logarithm of its count, so that sorting tokens orders them by rarity.
-_HASH_BITS = 53
-_LEVELS = 1_024
-_LEVELS_PER_DOUBLING = 20
 # Joining on part of a token makes the shuffle smaller, and can only add candidates.
 _KEY_BITS = 40
 # About how many words one 64-bit map, and two of them, can tell apart.
@@ -121,28 +116,33 @@ class _Rarity:
         counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("counter")).count()
         entries = F.collect_list(F.struct("counter", "count")).alias("all")
         packed = counted.groupBy(F.shiftright("counter", 12)).agg(entries)
-        counts = [1] * 2**bits
+        counts = [0] * 2**bits
         for counters, values in packed.select("all.counter", "all.count").collect():
             for counter, value in zip(counters, values):
                 counts[counter] = value
         return cls(counts, bits, tasks)
 
     def tokens(self, hashes: Column) -> Column:
-        levels = (min(math.ceil(_LEVELS_PER_DOUBLING * math.log2(count)), _LEVELS - 1) for count in self.counts)
-        table = _constant((level << _HASH_BITS for level in levels), "long")
+        """A set in order of rarity. A token is a hash whose leading bits, its counter, became that counter's rank."""
+        shift, by_count = 64 - self.counter_bits, sorted(range(len(self.counts)), key=self.counts.__getitem__)
+        swaps = [0] * len(by_count)
+        for rank, counter in enumerate(by_count):
+            # Longs are signed, so rank 0 has to become the most negative one.
+            swaps[counter] = ((rank ^ counter) << shift) - 2**63
+        table = _constant(swaps, "long")
 
         def token(word: Column) -> Column:
-            counter = F.shiftrightunsigned(word, 64 - self.counter_bits)
             # Spark sorts an array much faster if it knows that there is no null in it.
-            return F.coalesce(table[counter], _long(0)).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+            return F.coalesce(table[F.shiftrightunsigned(word, shift)], _long(0)).bitwiseXOR(word)
 
         return F.sort_array(F.transform(hashes, token))
 
     def lanes(self, token: Column) -> Column:
-        """Between how many tasks to share the lines of a word. 0 unless it could be a large part of one task."""
+        """Between how many tasks to share the lines of a word. 0 or null unless they could be much of one task."""
         per_lane = max(MIN_WORDS_PER_LANE, sum(self.counts) // (10 * self.tasks))
-        by_level = (min(self.tasks, int(2 ** (level / _LEVELS_PER_DOUBLING)) // per_lane) for level in range(_LEVELS))
-        return _constant(by_level, "int")[F.shiftright(token, _HASH_BITS)]
+        crowded = [min(self.tasks, count // per_lane) for count in self.counts if count >= per_lane]
+        commoner_counters = len(self.counts) // 2 - 1 - F.shiftright(token, 64 - self.counter_bits)
+        return F.get(_constant(sorted([*crowded, 0], reverse=True), "int"), commoner_counters.cast("int"))
 
 
 def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:

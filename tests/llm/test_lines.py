@@ -3,6 +3,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from docklake.llm import lines, queries
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, in_order, tuples, with_clashes
@@ -33,7 +34,8 @@ def brute_force(rows, threshold):
             if own := frozenset(re.findall(r"[^\x20\x09-\x0D]+", line)):
                 overlaps = ((len(own & other), len(own) + len(other)) for other in earlier)
                 top, bottom = threshold.as_integer_ratio()
-                removed += [number] * any(common * bottom >= top * (both - common) for common, both in overlaps)
+                if own in earlier or any(common * bottom >= top * (both - common) for common, both in overlaps):
+                    removed.append(number)
                 earlier.add(own)
         kept = "\n".join(line for number, line in enumerate(split) if number not in removed)
         results.append((doc_id, None if text is None else kept, removed))
@@ -43,7 +45,8 @@ def brute_force(rows, threshold):
 @pytest.mark.parametrize(("threshold", "words_per_lane"), [("0.8", 2_000), ("0.8", 1), ("0.5", 2_000), ("1", 2_000)])
 def test_removed_lines_equal_a_comparison_with_every_earlier_line(spark, monkeypatch, threshold, words_per_lane):
     monkeypatch.setattr(lines, "MIN_WORDS_PER_LANE", words_per_lane)
-    rows = planted_rows()
+    # So many copies make the words of the crowded lines common enough to be dealt into lanes.
+    rows = [*planted_rows(), (1_000, f"a b c d e f g h i j k l {words('f', 0, 3)}\n" * 3_000)]
     found = lines.remove_repeated_lines(documents(spark, rows), float(threshold))
     assert tuples(found, "doc_id", "text", "removed_lines") == brute_force(rows, Fraction(threshold))
 
@@ -55,6 +58,14 @@ def test_query_on_the_sample_equals_that_comparison_and_runs_no_python(spark, sa
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_words_are_ordered_from_the_rarest_and_only_common_ones_get_lanes(spark):
+    rarity = lines._Rarity.count(documents(spark, [(1, "often " * 5_000 + "sometimes\tsometimes\nonce")]))
+    listed = spark.range(1).select(F.explode(F.lit(["sometimes", "often", "once"])).alias("word"))
+    tokens = listed.withColumn("token", rarity.tokens(F.array(F.xxhash64("word")))[0]).orderBy("token")
+    found = tokens.select("word", F.coalesce(rarity.lanes(F.col("token")), F.lit(0))).collect()
+    assert found == [("once", 0), ("sometimes", 0), ("often", 2)]
+
+
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     rows = [(1, "shared\nmine\nmine"), (1, "shared\nmine\nmine"), (None, "shared"), (2, "mine\n" * 50_000 + "end")]
     found = lines.remove_repeated_lines(with_clashes(documents(spark, rows)))

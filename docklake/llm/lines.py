@@ -40,6 +40,7 @@ _PART_WORDS = 180
 # Lines are of one family if they agree in so many words, a quarter or half of the way through their order.
 _FAMILY_WORDS = 3
 
+_OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc", "version", "line_no"]
 _SET = ["set_hash", "second_set_hash"]
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
@@ -83,9 +84,17 @@ def remove_repeated_lines(
     return _without_lines(docs, per_document, id_column, text_column)
 
 
+def _plainly_spaced(text: str) -> Column:
+    """A text with plain spaces between the words of a line, at which splitting is much faster than at a class.
+
+    Searching the bytes takes a quarter of the time of a pattern, so the pattern runs only where it has work to do.
+    """
+    has_others = F.array_max(F.array(*(F.col(text).contains(space) for space in _OTHER_SPACES)))
+    return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(text))
+
+
 def _lines(text: str) -> Column:
-    """A text's lines with all white space as plain spaces, at which splitting is much faster than at a class."""
-    return F.split(F.regexp_replace(text, r"[\t\x0B-\r]", " "), "\n")
+    return F.split(_plainly_spaced(text), "\n")
 
 
 def _word_set(line: str) -> Column:
@@ -112,7 +121,8 @@ class _Rarity:
         """Count all words in 64 counters or more per shuffle partition, and at most 4 million."""
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bits = min(max(tasks.bit_length() + 6, 16), 22)
-        words = texts.select(F.explode(F.split(F.regexp_replace("text", r"[\t-\r]", " "), " ")).alias("word"))
+        one_line = F.replace(_plainly_spaced("text"), F.lit("\n"), F.lit(" "))
+        words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
         counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("counter")).count()
         entries = F.collect_list(F.struct("counter", "count")).alias("all")
         packed = counted.groupBy(F.shiftright("counter", 12)).agg(entries)

@@ -66,6 +66,13 @@ def test_words_are_ordered_from_the_rarest_and_only_common_ones_get_lanes(spark)
     assert found == [("once", 0), ("sometimes", 0), ("often", 2)]
 
 
+def test_each_kind_of_ascii_white_space_separates_words_and_stays_in_the_text(spark):
+    rows = [(number, f"a{space}b\nown{number}{space}") for number, space in enumerate(" \t\v\f\r\xa0")]
+    found = lines.remove_repeated_lines(documents(spark, rows))
+    expected = ["a b\nown0 ", "own1\t", "own2\v", "own3\f", "own4\r", "a\xa0b\nown5\xa0"]
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     rows = [(1, "shared\nmine\nmine"), (1, "shared\nmine\nmine"), (None, "shared"), (2, "mine\n" * 50_000 + "end")]
     found = lines.remove_repeated_lines(with_clashes(documents(spark, rows)))

@@ -197,15 +197,23 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
 def _parts(hashes: Column, least: Fraction) -> Column:
     """Cut a sorted set by the leading bits of its hashes, once for each depth that a smaller match may be cut to."""
     size = F.size(hashes)
+    powers = F.sequence(F.ceil(F.log2(size)).cast("int"), F.lit(0))
+    strides = F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))
 
     def depth(words: Column) -> Column:
         return F.ceil(F.log2(F.greatest(words / _PART_WORDS, F.lit(1.0)))).cast("int")
 
-    def cuts(bits: Column) -> Column:
-        def part(place: Column) -> Column:
-            return F.call_function("shiftright", F.shiftrightunsigned(F.get(hashes, place), 1), 63 - bits)
+    def start(bound: Column) -> Column:
+        """How many hashes have a quarter below ``bound``, by binary search. Quarters leave room for the last bound."""
+
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.shiftright(F.get(hashes, found + stride - 1), 2) < bound, found + stride).otherwise(found)
 
-        return F.filter(F.sequence(F.lit(0), size), lambda place: ~part(place).eqNullSafe(part(place - 1)))
+        return F.aggregate(strides, F.lit(0), advance)
+
+    def cuts(bits: Column) -> Column:
+        bounds = F.sequence(_long(-(2**61)), _long(2**61), F.call_function("shiftright", _long(2**62), bits))
+        return F.array_distinct(F.transform(bounds, start))
 
     def between(places: Column) -> Column:
         ends = F.slice(places, 2, size)
@@ -213,7 +221,7 @@ def _parts(hashes: Column, least: Fraction) -> Column:
 
     depths = F.sequence(depth(size * float(least) - 1), depth(size))
     parts = F.flatten(F.transform(F.transform(depths, cuts), between))
-    return F.when(size > _PART_WORDS, parts).otherwise(F.array(hashes))
+    return F.when(size > _PART_WORDS, parts).when(size > 0, F.array(hashes))
 
 
 def _long(number: int) -> Column:

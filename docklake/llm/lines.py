@@ -18,7 +18,7 @@ earliest few members, and the lines that this settles are never paired with each
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -40,6 +40,7 @@ _PART_WORDS = 180
 # Lines are of one family if they agree in so many words, a quarter or half of the way through their order.
 _FAMILY_WORDS = 3
 
+_SINGLE_BITS = [2**bit for bit in range(63)] + [-(2**63)]
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc", "version", "line_no"]
 _SET = ["set_hash", "second_set_hash"]
@@ -161,11 +162,9 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
     Every word flips one bit of ``parity``, and half of all words flip the same bit of ``half_parity`` too.
     """
 
-    def parity(flips: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(word), word.bitwiseAND(_long(63)).cast("int")))
-
-        return F.aggregate("hashes", _long(0), flip)
+    def parity(flips: list[int]) -> Column:
+        table, mask = _constant(flips, "long"), _long(len(flips) - 1)
+        return F.aggregate("hashes", _long(0), lambda bits, word: bits.bitwiseXOR(table[word.bitwiseAND(mask)]))
 
     def family(share: int) -> Column:
         return F.xxhash64(F.slice("tokens", (size / share).cast("int") + 1, _FAMILY_WORDS))
@@ -188,8 +187,8 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
             size.alias("size"),
             F.array(family(4), family(2)).alias("families"),
             F.slice("tokens", 1, _prefix_length(size, least)).alias("prefix"),
-            parity(lambda word: _long(1)).alias("parity"),
-            F.when(size > _ONE_MAP_WORDS, parity(lambda word: F.shiftrightunsigned(word, 63))).alias("half_parity"),
+            parity(_SINGLE_BITS).alias("parity"),
+            F.when(size > _ONE_MAP_WORDS, parity(_SINGLE_BITS + [0] * 64)).alias("half_parity"),
         )
     )
 

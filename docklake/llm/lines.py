@@ -5,8 +5,8 @@ The join follows PPJoin (Xiao, Wang, Lin and Yu, WWW 2008):
 1. Words are counted over the whole corpus, in a bounded number of shared counters.
 2. Each line becomes the set of its words, ordered from the rarest on. Of equal sets only the earliest goes on.
 3. Similar sets must share a word near their fronts, so only those prefixes are stored and joined.
-4. The length and positional filters, and a bitmap filter (Sandes, Teodoro and Melo, 2020), are part of the
-   join's condition. None of them can reject a true match.
+4. The join's key holds a coarse length filter. The exact one, the positional filter and a bitmap filter (Sandes,
+   Teodoro and Melo, 2020) are its condition. None of them can reject a true match.
 5. The pairs that are left are verified on their whole sets, and the later line of each match is removed.
 
 A long line would fill any bitmap, so its words are dealt by hash into parts, which are joined in its place. Two
@@ -18,6 +18,7 @@ earliest few members, and the lines that this settles are never paired with each
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -256,8 +257,17 @@ def _bitmap_filter(least: Fraction) -> Column:
 
 def _quick_bitmap_filter(least: Fraction) -> Column:
     """A weaker form for a set ``a`` that is not the smaller, which rejects nearly all pairs in a few instructions."""
-    most_unshared = float(2 * (1 - least) / (1 + least)) + 1e-9
-    return F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.size") * most_unshared
+    unshared = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    most, of = (2 * (1 - least) / (1 + least)).as_integer_ratio()
+    return unshared * of <= F.col("a.size") * most
+
+
+def _size_class(size: Column, least: Fraction) -> Column:
+    """The least size above a set's class. Classes are so wide that a larger match is in the same one or the next."""
+    width = max(1, (math.ceil(1 / least) - 1).bit_length())
+    # Half a word keeps the logarithm clear of whole numbers, where its rounding would matter.
+    bits = F.ceil(F.log2(size + 0.5) / width) * width
+    return F.call_function("shiftleft", _long(1), bits.cast("int"))
 
 
 def _pairs_with_leaders(lines: DataFrame, least: Fraction, folder: str) -> DataFrame:
@@ -275,21 +285,25 @@ def _pairs_with_leaders(lines: DataFrame, least: Fraction, folder: str) -> DataF
 def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
     """All pairs that pass the filters and whose later line is still ``open``. The set ``a`` is the larger one.
 
+    Two sets meet in the size class of the larger. The smaller goes to its own and the next one, each time with just
+    the prefix that the smallest match there would need.
+
     The lines of a common word are dealt into lanes. Each smaller set waits in one lane, and open larger sets
     visit all of them. Settled larger sets wait in lanes of their own, which only open smaller sets visit.
     """
-    lanes = F.col("lanes")
+    size, lanes = F.col("size").cast("long"), F.col("lanes")
     own = F.pmod(F.hash("line"), lanes) + 1
     larger_lanes = F.when(F.col("open"), F.sequence(F.lit(1), lanes)).otherwise(F.array(-own))
     smaller_lanes = F.when(F.col("open"), F.array_append(F.sequence(-lanes, F.lit(-1)), own)).otherwise(F.array(own))
 
-    def postings(shared: Fraction, crowded_lanes: Column) -> DataFrame:
-        words = F.posexplode(F.slice("prefix", 1, _prefix_length(F.col("size"), shared))).alias("position", "token")
+    def postings(sets: DataFrame, larger_size: Column, length: Column, crowded_lanes: Column) -> DataFrame:
+        words = F.posexplode(F.slice("prefix", 1, length)).alias("position", "token")
         lane = F.explode_outer(F.when(lanes > 0, crowded_lanes)).alias("lane")
-        key = F.col("token").bitwiseXOR(F.coalesce("lane", F.lit(0))).bitwiseAND(2**_KEY_BITS - 1).alias("key")
+        key = F.xxhash64("token", "size_class", "lane").bitwiseAND(2**_KEY_BITS - 1).alias("key")
         position = F.least("position", F.lit(2**15 - 1))
-        small = F.shiftleft(F.col("size").cast("long"), 16) + F.shiftleft(position, 1) + F.col("open").cast("int")
-        dealt = summaries.select("*", words).withColumn("lanes", rarity.lanes(F.col("token"))).select("*", lane)
+        small = F.shiftleft(size, 16) + F.shiftleft(position, 1) + F.col("open").cast("int")
+        classed = sets.withColumn("size_class", _size_class(larger_size, least))
+        dealt = classed.select("*", words).withColumn("lanes", rarity.lanes(F.col("token"))).select("*", lane)
         return dealt.select("half_parity", "parity", key, "line", "doc", small.alias("small"))
 
     def unpacked(side: str) -> Column:
@@ -308,8 +322,12 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
     length_filter = _enough(smaller, least)
     positional_filter = _enough(F.least("a.rest", "b.rest"), least)
     filters = _quick_bitmap_filter(least) & once & length_filter & positional_filter & _bitmap_filter(least)
-    # A match with a set at least as large shares more of the smaller one, so its prefix can be shorter.
-    probes, index = postings(least, larger_lanes), postings(2 * least / (1 + least), smaller_lanes)
+    probes = postings(summaries, size, F.size("prefix"), larger_lanes)
+    # The larger a match, the more of a set it must share, and the fewer of its words can come before a shared one.
+    spare = size * least.denominator - F.col("match_size") * least.numerator
+    sent = summaries.withColumn("match_size", F.explode(F.array(size, _size_class(size, least)))).where(spare >= 0)
+    length = F.call_function("div", spare, F.lit(least.numerator + least.denominator)).cast("int") + 1
+    index = postings(sent, F.col("match_size"), length, smaller_lanes)
     return (
         probes.alias("a")
         .join(index.alias("b").hint("merge"), F.col("a.key") == F.col("b.key"))

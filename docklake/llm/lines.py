@@ -2,8 +2,8 @@
 
 The join follows PPJoin (Xiao, Wang, Lin and Yu, WWW 2008):
 
-1. Words are counted over the whole corpus, in a bounded number of shared counters.
-2. Each line becomes the set of its words, ordered from the rarest on. Of equal sets only the earliest goes on.
+1. Of equal lines only the earliest goes on. The words of all those are counted in a bounded number of counters.
+2. Each line becomes the set of its words, ordered from the rarest on.
 3. Similar sets must share a word near their fronts, so only those prefixes are stored and joined.
 4. The join's key holds a coarse length filter. The exact one, the positional filter and a bitmap filter (Sandes,
    Teodoro and Melo, 2020) are its condition. None of them can reject a true match.
@@ -44,7 +44,7 @@ _FAMILY_WORDS = 3
 _SINGLE_BITS = [2**bit for bit in range(63)] + [-(2**63)]
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc", "version", "line_no"]
-_SET = ["set_hash", "second_set_hash"]
+_DIGEST = ["digest", "second_digest"]
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 
@@ -65,29 +65,27 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).cast("string").alias("text"))
-    rarity = _Rarity.count(texts)
     with working_folder(docs.sparkSession, "lines") as folder, prompt_shuffle_cleanup(docs.sparkSession):
-        parts = materialize(_summaries(texts, rarity, least), folder, _COMPACT).where(F.col("size") > 0)
+        with working_folder(docs.sparkSession, "digests") as digests:
+            copies = materialize(_numbers_per_document(_exact_copies(texts, digests)), folder)
+        firsts = _other_lines(texts, by_size(copies))
+        rarity = _Rarity.count(firsts)
+        parts = materialize(_summaries(firsts, rarity, least), folder, _COMPACT)
         lines = parts.where("part = 0")
-        known = parts.join(lookup_side(_repeated_sets(lines), folder), _SET, "left")
-        first_place = F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE))
-        copies = known.where(F.col("first_line").isNotNull() & (F.struct(*_PLACE) > first_place))
-        firsts = known.where(F.coalesce("first_line", "line") == F.col("line"))
 
-        led = _pairs_with_leaders(firsts.where("part = 0"), least, folder)
+        led = _pairs_with_leaders(lines, least, folder)
         settled = materialize(_later_matches(led, lines, texts, least, folder), folder)
-        flagged = firsts.join(by_size(settled.select("line", F.lit(False).alias("open"))), "line", "left")
+        flagged = parts.join(by_size(settled.select("line", F.lit(False).alias("open"))), "line", "left")
         pairs = _pairs_by_prefix(flagged.fillna({"open": True}), rarity, least)
-        others = _later_matches(pairs, lines, texts, least, folder)
+        matched = settled.union(_later_matches(pairs, lines, texts, least, folder)).where("elsewhere")
 
-        removed = copies.select(_PLACE).union(settled.select(_PLACE)).union(others.select(_PLACE))
-        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-        per_document = lookup_side(removed.groupBy("doc", "version").agg(numbers))
+        removed = copies.select("doc", "version", F.explode("numbers").alias("line_no")).union(matched.select(_PLACE))
+        per_document = lookup_side(_numbers_per_document(removed))
     return _without_lines(docs, per_document, id_column, text_column)
 
 
 def _plainly_spaced(text: str) -> Column:
-    """A text with plain spaces between the words of a line, at which splitting is much faster than at a class.
+    """A line with plain spaces between its words, at which splitting is much faster than at a class.
 
     Searching the bytes takes a quarter of the time of a pattern, so the pattern runs only where it has work to do.
     """
@@ -95,14 +93,40 @@ def _plainly_spaced(text: str) -> Column:
     return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(text))
 
 
-def _lines(text: str) -> Column:
-    return F.split(_plainly_spaced(text), "\n")
+def _exact_copies(texts: DataFrame, folder: str) -> DataFrame:
+    """The places of the lines that have a word and the same 128-bit digest as an earlier line."""
+    lines = texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "words"))
+    worded = lines.where((F.ascii("words") > ord(" ")) | (F.ltrim("words", F.lit(f" {_OTHER_SPACES}")) != ""))
+    digests = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST))
+    lines = materialize(worded.select(*_PLACE, *digests), folder, _COMPACT)
+    # A count needs no sort, as the least of several places does, so it goes first and leaves the few that repeat.
+    repeated = lines.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    alike = materialize(lines.join(lookup_side(repeated, folder), "digest", "semi"), folder, _COMPACT)
+    first = [f"first_{name}" for name in _PLACE]
+    earliest = alike.groupBy(_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first")).select(*_DIGEST, "first.*")
+    known = alike.join(lookup_side(earliest.toDF(*_DIGEST, *first), folder), _DIGEST)
+    first_place = F.struct(*(F.col(column).alias(name) for column, name in zip(first, _PLACE)))
+    return known.where(F.struct(*_PLACE) > first_place).select(_PLACE)
+
+
+def _numbers_per_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("doc", "version").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+
+
+def _other_lines(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The plainly spaced ``words`` of each line that is not among the ``numbers`` listed for its document."""
+    split = join_by_identity(texts, listed, "doc", "text", "left").withColumn("text", F.split("text", "\n"))
+    every = F.sequence(F.lit(0), F.array_size("text") - 1)
+    others = split.withColumn("line_no", F.coalesce(F.array_except(every, "numbers"), every))
+    picked = others.withColumn("words", F.transform("line_no", lambda number: F.get("text", number)))
+    lines = picked.select("doc", "version", F.inline(F.arrays_zip("line_no", "words")))
+    return lines.withColumn("words", _plainly_spaced("words"))
 
 
 def _word_set(line: str) -> Column:
-    """The distinct words of one of the :func:`_lines`, as 64-bit hashes."""
+    """The distinct words of a plainly spaced line, as 64-bit hashes."""
     hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _constant(numbers: Iterable[int], kind: str) -> Column:
@@ -119,12 +143,11 @@ class _Rarity:
     tasks: int
 
     @classmethod
-    def count(cls, texts: DataFrame) -> _Rarity:
-        """Count all words in 64 counters or more per shuffle partition, and at most 4 million."""
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def count(cls, lines: DataFrame) -> _Rarity:
+        """Count the ``words`` of all lines in 64 counters or more per shuffle partition, and at most 4 million."""
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bits = min(max(tasks.bit_length() + 6, 16), 22)
-        one_line = F.replace(_plainly_spaced("text"), F.lit("\n"), F.lit(" "))
-        words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
+        words = lines.select(F.explode(F.split("words", " ")).alias("word"))
         counted = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("counter")).count()
         entries = F.collect_list(F.struct("counter", "count")).alias("all")
         packed = counted.groupBy(F.shiftright("counter", 12)).agg(entries)
@@ -157,7 +180,7 @@ class _Rarity:
         return F.get(_constant(sorted([*crowded, 0], reverse=True), "int"), commoner_counters.cast("int"))
 
 
-def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
+def _summaries(lines: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
     """Each part of each line with what the filters need: its size, its rarest words and its parity maps.
 
     Every word flips one bit of ``parity``, and half of all words flip the same bit of ``half_parity`` too.
@@ -165,27 +188,24 @@ def _summaries(texts: DataFrame, rarity: _Rarity, least: Fraction) -> DataFrame:
 
     def parity(flips: list[int]) -> Column:
         table, mask = _constant(flips, "long"), _long(len(flips) - 1)
-        return F.aggregate("hashes", _long(0), lambda bits, word: bits.bitwiseXOR(table[word.bitwiseAND(mask)]))
+        return F.aggregate("tokens", _long(0), lambda bits, word: bits.bitwiseXOR(table[word.bitwiseAND(mask)]))
 
     def family(share: int) -> Column:
         return F.xxhash64(F.slice("tokens", (size / share).cast("int") + 1, _FAMILY_WORDS))
 
-    size = F.size("hashes")
-    is_long = size > _PART_WORDS
+    size, hashes = F.size("tokens"), F.col("hashes")
     return (
-        texts.select("doc", "version", F.posexplode(_lines("text")).alias("line_no", "words"))
-        .select(*_PLACE, _word_set("words").alias("hashes"))
-        .withColumn("hashes", F.when(is_long, F.sort_array("hashes")).otherwise(F.col("hashes")))
-        .withColumns({name: F.when(is_long, F.xxhash64(F.lit(name), "hashes")) for name in _SET})
+        lines.select(*_PLACE, _word_set("words").alias("hashes"))
+        .withColumn("hashes", F.when(F.size(hashes) > _PART_WORDS, F.sort_array(hashes)).otherwise(hashes))
         .withColumn("line", F.monotonically_increasing_id())
-        .select(*_PLACE, "line", *_SET, F.posexplode(_parts(F.col("hashes"), least)).alias("part", "hashes"))
-        .withColumn("tokens", rarity.tokens(F.col("hashes")))
+        .select(*_PLACE, "line", F.posexplode(_parts(hashes, least)).alias("part", "hashes"))
+        .withColumn("tokens", rarity.tokens(hashes))
         .select(
             *_PLACE,
             "line",
-            *(F.coalesce(name, F.xxhash64(F.lit(name), "tokens")).alias(name) for name in _SET),
             "part",
             size.alias("size"),
+            F.xxhash64("tokens").alias("set_hash"),
             F.array(family(4), family(2)).alias("families"),
             F.slice("tokens", 1, _prefix_length(size, least)).alias("prefix"),
             parity(_SINGLE_BITS).alias("parity"),
@@ -228,13 +248,6 @@ def _long(number: int) -> Column:
     return F.lit(number).cast("long")
 
 
-def _repeated_sets(lines: DataFrame) -> DataFrame:
-    """The first line of each set that several lines have."""
-    sets = lines.groupBy(_SET).agg(F.min(F.struct(*_PLACE, "line")).alias("first"), F.count("*").alias("lines"))
-    firsts = [F.col("first")[name].alias(f"first_{name}") for name in [*_PLACE, "line"]]
-    return sets.where(F.col("lines") > 1).select(*_SET, *firsts)
-
-
 def _prefix_length(size: Column, shared: Fraction) -> Column:
     """How many of a set's first words must hold one of any subset that has the share ``shared`` of them."""
     spare = size.cast("long") * (shared.denominator - shared.numerator)
@@ -271,10 +284,12 @@ def _size_class(size: Column, least: Fraction) -> Column:
 
 
 def _pairs_with_leaders(lines: DataFrame, least: Fraction, folder: str) -> DataFrame:
-    """Pair the lines of each large family with its earliest ones."""
-    lines = lines.select("line", "doc", "size", "parity", "half_parity", F.explode("families").alias("family"))
+    """Pair the lines of each large family with its earliest ones. Its equal sets are a family of their own too."""
+    lines = lines.withColumn("family", F.explode("families"))
+    lines = lines.select("line", "doc", "size", "parity", "half_parity", "set_hash", "family")
     large = lines.groupBy("family").count().where(F.col("count") > LEADERS).select("family")
-    members = materialize(lines.join(lookup_side(large, folder), "family", "semi"), folder)
+    members = lines.join(lookup_side(large, folder), "family", "semi")
+    members = materialize(members.withColumn("family", F.explode(F.array("family", "set_hash"))), folder)
     rank = F.row_number().over(Window.partitionBy("family").orderBy("doc", "line"))
     leaders = splittable(members.withColumn("rank", rank).where(F.col("rank") <= LEADERS))
     led = (F.col("a.family") == F.col("b.family")) & (F.col("a.line") != F.col("b.line")) & _bitmap_filter(least)
@@ -339,23 +354,29 @@ def _pairs_by_prefix(summaries: DataFrame, rarity: _Rarity, least: Fraction) ->
 
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame, least: Fraction, folder: str) -> DataFrame:
-    """Verify pairs on the whole sets of their lines, and return the later line of each match, once."""
+    """Verify pairs on the whole sets of their lines, and return the later line of each match, once.
+
+    ``elsewhere`` is false for a line that matched only itself in a repeated row.
+    """
     pairs = materialize(pairs, folder)
     involved = lines.join(by_size(pairs.select(F.explode(F.array("one", "other")).alias("line"))), "line", "semi")
     listed = involved.groupBy("doc", "version").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     wanted = lookup_side(listed.select("doc", "version", "wanted.line_no", "wanted.line"), folder)
-    found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", _lines("text"))
+    found = join_by_identity(texts, wanted, "doc", "text", "inner").withColumn("text", F.split("text", "\n"))
     rows = found.select("doc", "version", "text", F.inline(F.arrays_zip("line_no", "line")))
-    rows = materialize(rows.select(*_PLACE, "line", F.get("text", F.col("line_no")).alias("text")).distinct(), folder)
+    rows = rows.select(*_PLACE, "line", F.get("text", F.col("line_no")).alias("text")).distinct()
+    rows = materialize(rows.withColumn("text", _plainly_spaced("text")), folder)
     words = _word_set("text").alias("words")
-    sets = rows.select("line", F.struct(*_PLACE, "line").alias("place"), words).withColumn("size", F.size("words"))
+    sets = rows.select("line", F.struct(*_PLACE).alias("place"), words).withColumn("size", F.size("words"))
+    later = F.greatest(*(F.struct(f"{side}.place", f"{side}.line") for side in "ab"))
     return (
         pairs.join(sets.alias("a").hint("merge"), F.col("one") == F.col("a.line"))
         .join(sets.alias("b").hint("merge"), F.col("other") == F.col("b.line"))
         .where(_enough(F.size(F.array_intersect("a.words", "b.words")), least))
-        .select(F.greatest("a.place", "b.place").alias("later"))
-        .select("later.*")
-        .distinct()
+        .select(later.alias("later"), (F.col("a.place") != F.col("b.place")).alias("elsewhere"))
+        .select("later.place.*", "later.line", "elsewhere")
+        .groupBy(*_PLACE, "line")
+        .agg(F.max("elsewhere").alias("elsewhere"))
     )
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from fractions import Fraction
@@ -59,7 +60,8 @@ def test_query_on_the_sample_equals_that_comparison_and_runs_no_python(spark, sa
 
 
 def test_words_are_ordered_from_the_rarest_and_only_common_ones_get_lanes(spark):
-    rarity = lines._Rarity.count(documents(spark, [(1, "often " * 5_000 + "sometimes\tsometimes\nonce")]))
+    counted = documents(spark, [(1, "often " * 5_000 + "sometimes sometimes"), (2, "once")])
+    rarity = lines._Rarity.count(counted.select(F.col("text").alias("words")))
     listed = spark.range(1).select(F.explode(F.lit(["sometimes", "often", "once"])).alias("word"))
     tokens = listed.withColumn("token", rarity.tokens(F.array(F.xxhash64("word")))[0]).orderBy("token")
     found = tokens.select("word", F.coalesce(rarity.lanes(F.col("token")), F.lit(0))).collect()
@@ -80,5 +82,24 @@ def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     assert_clashes_survive(found)
 
 
+def test_a_row_that_is_repeated_many_times_keeps_its_own_lines(spark):
+    rows = [(1, "a b c d e")] + [(2, "e d c b a\nits own line\n \n ")] * 300
+    found = lines.remove_repeated_lines(documents(spark, rows))
+    assert tuples(found, "doc_id", "text") == [(1, "a b c d e")] + [(2, "its own line\n \n ")] * 300
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_matches_are_found_across_the_borders_of_size_classes(spark, threshold):
+    texts = []
+    for size in [*range(2, 20), 31, 32, 33, 39, 63, 64, 65, 78, 127, 128, 129, 158, 256, 300]:
+        enough = math.ceil(size * Fraction(threshold))
+        for shared in (enough, enough - 1):
+            pair = [words(f"s{size}_{shared}_", 0, stop) for stop in (size, shared)]
+            texts += pair if size % 2 else pair[::-1]
+    rows = list(enumerate(texts))
+    found = lines.remove_repeated_lines(documents(spark, rows), float(threshold))
+    assert tuples(found, "doc_id", "text", "removed_lines") == brute_force(rows, Fraction(threshold))
+
+
 def test_empty_table(spark):
     assert lines.remove_repeated_lines(documents(spark, [])).isEmpty()

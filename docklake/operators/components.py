@@ -27,18 +27,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     with working_folder(edges.sparkSession, "components") as folder:
         local = materialize(_solve_blocks(materialize(edges, folder), edges_per_task), folder)
         renamings = [local.groupBy("node").agg(F.min("component").alias("new"))]
-        links = _distinct_links(local.join(renamings[0], "node"), "component", "new")
+        links = _distinct_links(local.join(renamings[0].hint("merge"), "node"), "component", "new")
         for seed in count():
             if links.count() <= edges_per_task:
                 break
-            renaming = materialize(_first_neighbours(links, seed), folder)
+            renaming = materialize(_first_neighbours(links, seed), folder).hint("merge")
             renamed = links.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
             links = materialize(_distinct_links(renamed, "new_a", "new_b"), folder)
             renamings.append(renaming)
 
         labels = links.groupBy().applyInPandas(label_components, _LABEL_SCHEMA)
         for renaming in reversed(renamings):
-            labels = renaming.join(labels.toDF("new", "component"), "new", "left").select(
+            labels = renaming.join(labels.toDF("new", "component").hint("merge"), "new", "left").select(
                 "node", F.coalesce("component", "new").alias("component")
             )
         return materialize(labels)
@@ -48,7 +48,7 @@ def _solve_blocks(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Label nodes within each block, or within arbitrary pieces of a block that is too large for a task."""
     pieces = edges.groupBy("block").agg(F.ceil(F.count("*") / edges_per_task).alias("pieces"))
     return (
-        edges.join(splittable(pieces), "block")
+        edges.join(splittable(pieces).hint("merge"), "block")
         .select("a", "b", "block", F.pmod(F.xxhash64("a", "b"), "pieces").alias("piece"))
         .groupBy("block", "piece")
         .applyInPandas(label_components, _LABEL_SCHEMA)

@@ -28,6 +28,8 @@ _TOLERANCE_M = 0.001
 _SEARCH_LEVELS = 5
 # Clusters are first found within blocks of the map that are this many links wide.
 _BLOCK_WIDTH = 100
+# A link as long as a cube's diagonal ends at most this many cubes away along each axis.
+_REACH_IN_CUBES = 2
 
 
 def placed_stations(information: DataFrame) -> DataFrame:
@@ -139,6 +141,7 @@ def service_areas(information: DataFrame, link_m: float = 500.0) -> DataFrame:
 
     A cluster is named by its least station. All stations in a cube with a diagonal of ``link_m`` are linked,
     so the graph has a node per cube and a bounded number of edges per node, however dense the stations are.
+    Every table here grows with the stations and is far larger in memory than in its files, so none is broadcast.
     """
     side = (link_m - _TOLERANCE_M) / math.sqrt(3)
     stations = materialize(positions(information).withColumn("cube", cube(F.struct(*SITE), side)))
@@ -153,12 +156,12 @@ def service_areas(information: DataFrame, link_m: float = 500.0) -> DataFrame:
     )
     cubes = materialize(cubes.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = connected_components(_linked_cubes(cubes, sites, link_m))
+    labels = connected_components(_linked_cubes(cubes, sites, link_m)).hint("merge")
     labelled = cubes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     clusters = labelled.groupBy("component").agg(F.min("least").alias("name"), F.sum("stations").alias("cluster_size"))
     return (
-        stations.join(labelled.select("cube", "component"), "cube")
-        .join(splittable(clusters), "component")
+        stations.join(labelled.select("cube", "component").hint("merge"), "cube")
+        .join(splittable(clusters).hint("merge"), "component")
         .select(
             *STATION,
             F.col("name.system_key").alias("cluster_system"),
@@ -168,26 +171,36 @@ def service_areas(information: DataFrame, link_m: float = 500.0) -> DataFrame:
     )
 
 
+def _facing_cubes(cubes: DataFrame) -> DataFrame:
+    """Each ``cube`` and ``node`` with every ``other`` node that a link could reach, and that one's ``box``.
+
+    They meet in cells two reaches wide, of which a cube asks eight.
+    """
+
+    def cell(axis: str, shift: int = 0) -> Column:
+        return F.floor((F.col("cube")[axis] + shift) / (2 * _REACH_IN_CUBES))
+
+    probes, in_reach = cubes.select("cube", "node"), F.col("node") != F.col("other")
+    for axis in AXES:
+        probes = probes.withColumn(axis, F.explode(F.array(cell(axis, -_REACH_IN_CUBES), cell(axis, _REACH_IN_CUBES))))
+        in_reach &= F.abs(F.col("cube")[axis] - F.col("other_cube")[axis]) <= _REACH_IN_CUBES
+    cells = [cell(axis).alias(axis) for axis in AXES]
+    members = cubes.select(*cells, F.col("cube").alias("other_cube"), F.col("node").alias("other"), "box")
+    return probes.join(members.hint("merge"), list(AXES)).where(in_reach).select("cube", "node", "other", "box")
+
+
 def _linked_cubes(cubes: DataFrame, sites: DataFrame, link_m: float) -> DataFrame:
     """The nodes ``a`` and ``b`` of each two cubes between which some link exists.
 
     A site takes part only if the other cube's bounding box is within its reach, and the semi-join stops at
     its first link, so pairs of sites are never emitted. Two crowded cubes are compared in many tasks.
     """
-    facing = cubes.select("cube", "node")
-    for axis in AXES:
-        facing = facing.withColumn(axis, F.explode(F.sequence(F.col("cube")[axis] - 2, F.col("cube")[axis] + 2)))
-    facing = (
-        facing.join(cubes.select("cube.*", "box", F.col("node").alias("other")), list(AXES))
-        .where(F.col("node") != F.col("other"))
-        .drop(*AXES)
-    )
     gaps = [
         F.greatest(F.col(f"box.min_{axis}") - value, value - F.col(f"box.max_{axis}"), F.lit(0.0)) ** 2
         for axis, value in cartesian(F.struct(*SITE)).items()
     ]
     in_reach = materialize(
-        sites.join(facing, "cube")
+        sites.join(_facing_cubes(cubes).hint("merge"), "cube")
         .where(sum(gaps) <= (link_m + _TOLERANCE_M) ** 2)
         .select("node", "other", F.struct(*SITE).alias("site"))
     )

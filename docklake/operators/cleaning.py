@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions.clock import at_most_apart, feed_stamp, utc_date
 from docklake.functions.coercion import WHITE_SPACE
-from docklake.operators.joins import salted_join, splittable
+from docklake.operators.joins import sift, sparse_join, splittable
 from docklake.operators.series import daily_series, identified, spells, timeline, unroll
 from docklake.schemas import COUNTS, FLAGS, STATION, STATION_DAY, STATUS_SCHEMA
 from docklake.sources.scratch import materialize
@@ -49,14 +49,35 @@ def column_profile(status: DataFrame) -> DataFrame:
 
 
 def deduplicate(status: DataFrame) -> DataFrame:
-    """One whole row per station and ``feed_stamp``, the first fetched, with the number of ``copies``."""
+    """One whole row per station and ``feed_stamp``, the first fetched, with the number of ``copies``.
+
+    Repeats are rare, so only a hash of each key is shuffled to find them. Rows that may share theirs are then
+    grouped by the key itself, and all others stay where they were read.
+    """
+    key = ["feed_stamp", "station_id", "system_key"]
+    rows, key_hash = identified(status).select(*STATUS_SCHEMA.names, feed_stamp()), F.xxhash64(*key)
+    repeated = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > 1)
+    rivals, singles = sift(rows, key_hash, repeated.select("key_hash"))
     preference = F.struct((-F.unix_micros("snapshot_ts")).alias("earliness"), *TIE_BREAKERS)
-    return (
-        identified(status)
-        .groupBy(feed_stamp(), "station_id", "system_key")
+    winners = materialize(
+        rivals.groupBy(key)
         .agg(F.max(preference).alias("row"), F.count("*").alias("copies"))
         .select("*", "row.*", F.timestamp_micros(-F.col("row.earliness")).alias("snapshot_ts"))
-        .select(*STATUS_SCHEMA.names, "feed_stamp", "copies")
+        .select(*rows.columns, "copies")
+    )
+    return singles.withColumn("copies", F.lit(1).cast("long")).unionByName(winners)
+
+
+def _exceeded_capacities(status: DataFrame, information: DataFrame, occupied: Column) -> DataFrame:
+    """The greatest listed ``capacity`` of each station and UTC day on which some row has more docks ``occupied``."""
+    listed = identified(information).select(*STATION, utc_date(), "capacity")
+    reported = identified(status).select(*STATION, utc_date(), occupied.alias("occupied"))
+    return (
+        reported.unionByName(listed, allowMissingColumns=True)
+        .groupBy(STATION_DAY)
+        .agg(F.max("capacity").alias("capacity"), F.max("occupied").alias("occupied"))
+        .where("occupied > capacity")
+        .drop("occupied")
     )
 
 
@@ -64,18 +85,20 @@ def with_broken_rules(status: DataFrame, information: DataFrame) -> DataFrame:
     """Every status row with a boolean per plausibility rule, true if the row breaks it.
 
     A rule that meets a null is not broken. Capacity is the greatest listed for the station that UTC day.
+    It is looked up only for the days on which it is exceeded, so the other rows are never shuffled.
     """
-    capacities = identified(information).groupBy(*STATION, utc_date()).agg(F.max("capacity").alias("capacity"))
     bikes, stamp = F.col("num_bikes_available"), F.col("feed_last_updated")
+    occupied = bikes.cast("long") + F.col("num_docks_available")
+    capacities = materialize(_exceeded_capacities(status, information, occupied))
     rules = {
         "negative_count": F.least(*COUNTS) < 0,
         "ebikes_above_bikes": F.col("num_ebikes_available") > bikes,
-        "above_capacity": bikes.cast("long") + F.col("num_docks_available") > F.col("capacity"),
+        "above_capacity": occupied > F.col("capacity"),
         "renting_uninstalled": F.col("is_renting") & ~F.col("is_installed"),
         "reported_ahead": (stamp > 0) & (F.col("last_reported") > stamp),
     }
     broken = [rules[name].eqNullSafe(True).alias(name) for name in PLAUSIBILITY_RULES]
-    rows = salted_join(status.withColumn("date", utc_date()), materialize(capacities), STATION_DAY, "left")
+    rows = sparse_join(status.withColumn("date", utc_date()), capacities, STATION_DAY, "left")
     return rows.select(*status.columns, *broken)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import DAY, instant, is_unstamped, minutes_crossed, utc_date
-from docklake.operators.joins import salted_join
+from docklake.operators.joins import sparse_join
 from docklake.operators.registry import is_enabled
 from docklake.schemas import COUNTS, FLAGS, STATUS_GRAIN
 from docklake.sources.scratch import materialize
@@ -129,7 +129,7 @@ def verdicts(status: DataFrame, as_of: datetime) -> DataFrame:
 def _rows_of_repeated_keys(status: DataFrame) -> DataFrame:
     """Repeats are rare, so they are found by a plain count before anything costlier is asked about them."""
     repeated = count_keys(status).where(F.col("row_count") > 1).select(STATUS_GRAIN)
-    return salted_join(status, materialize(repeated), STATUS_GRAIN, "left_semi", nulls_equal=True)
+    return sparse_join(status, materialize(repeated), STATUS_GRAIN, "left_semi", nulls_equal=True)
 
 
 def repeated_keys(status: DataFrame) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docklake.functions.geometry import cube
 from docklake.operators.activity import flow_sums
-from docklake.operators.proximity import pairs_within, positions
+from docklake.operators.proximity import SITE, pairs_within, positions
 from docklake.operators.series import reading_steps
 from docklake.schemas import STATION
+from docklake.session import shuffle_partitions
 from docklake.sources.scratch import materialize, working_folder
 
 # Scaling factors are written out after this many sweeps, which bounds the plan and the work lost with an executor.
 _SWEEPS_PER_CHECKPOINT = 4
+# A tile holds at most so many stations of one system, from a cube that is so many radii wide.
+STATIONS_PER_TILE = 256
+_TILE_WIDTH = 4
 
 
 def flow_matrix(
@@ -28,7 +33,7 @@ def flow_matrix(
     the origins' outflow and then to the destinations' inflow.
     """
     flows = reading_steps(status).groupBy(STATION).agg(*flow_sums())
-    stations = materialize(flows.join(positions(information), STATION))
+    stations = materialize(_with_tiles(flows.join(positions(information), STATION), radius))
     pairs = materialize(
         pairs_within(stations.where("outflow > 0"), stations.where("inflow > 0"), radius, ["system_key"])
         .where("a.station_id != b.station_id")
@@ -40,42 +45,77 @@ def flow_matrix(
             F.exp(-F.col("distance_m") / decay_m).alias("trips"),
             "a.outflow",
             "b.inflow",
+            F.struct("a.tile", "a.node").alias("origin"),
+            F.struct("b.tile", "b.node").alias("destination"),
         )
     )
-    return _fit_margins(pairs, sweeps).drop("outflow", "inflow")
+    return _fit_margins(pairs, sweeps).drop("outflow", "inflow", "origin", "destination")
+
+
+def _with_tiles(stations: DataFrame, radius: float) -> DataFrame:
+    """Number each station as a ``node``, in a ``tile`` of nearby ones. Tiles affect only the speed."""
+    area = [F.col("system_key"), cube(F.struct(*SITE), _TILE_WIDTH * max(radius, 1.0))]
+    place = F.row_number().over(Window.partitionBy(*area).orderBy(*SITE, "station_id")) - 1
+    tile = F.xxhash64(*area, F.floor(place / STATIONS_PER_TILE))
+    return stations.withColumn("tile", tile).withColumn("node", F.monotonically_increasing_id())
 
 
 def _fit_margins(pairs: DataFrame, sweeps: int) -> DataFrame:
     """Fit one factor per origin and one per destination, whose product scales a pair's starting value.
 
-    The pairs are partitioned once by either end and stay in place. Only sums per station are shuffled.
+    The pairs are partitioned once by the tile of either end and stay in place. A station's factor is shuffled once
+    for each tile that its partners lie in, however many they are.
     """
-    origin, destination = ["system_key", "origin_id"], ["system_key", "destination_id"]
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_origin = pairs.repartition(partitions, *origin).persist()
-    by_destination = pairs.repartition(partitions, *destination).persist()
-
-    def rescale(edges: DataFrame, factors: DataFrame, known: list[str], sought: list[str], total: str) -> DataFrame:
-        factor = F.max(total) / F.sum(F.col("trips") * F.col("factor"))
-        return edges.join(factors.hint("shuffle_hash"), known).groupBy(sought).agg(factor.alias("factor"))
-
-    pushes, pulls = (pairs.select(end).distinct().withColumn("factor", F.lit(1.0)) for end in (origin, destination))
+    partitions = shuffle_partitions(pairs.sparkSession)
+    origins = _links(pairs, "origin", "destination", "outflow", partitions).persist()
+    destinations = _links(pairs, "destination", "origin", "inflow", partitions).persist()
+    pushes, pulls = (ends.withColumn("factor", F.lit(1.0)) for ends in (origins, destinations))
     try:
         with working_folder(pairs.sparkSession, "trips") as folder:
             for sweep in range(1, sweeps + 1):
-                pushes = rescale(by_destination, pulls, destination, origin, "outflow")
+                pushes = _rescale(origins, pulls, partitions)
                 if sweep == sweeps:
                     pushes = materialize(pushes)
                 elif sweep % _SWEEPS_PER_CHECKPOINT == 0:
                     pushes = materialize(pushes, folder)
-                pulls = rescale(by_origin, pushes, origin, destination, "inflow")
+                pulls = _rescale(destinations, pushes, partitions)
             pulls = materialize(pulls)
     finally:
-        by_origin.unpersist()
-        by_destination.unpersist()
+        origins.unpersist()
+        destinations.unpersist()
+    for end, factors in {"origin": pushes, "destination": pulls}.items():
+        scaled = pairs.join(factors.select("node", "factor").hint("merge"), F.col(end)["node"] == F.col("node"))
+        pairs = scaled.withColumn("trips", F.col("trips") * F.col("factor")).select(pairs.columns)
+    return pairs
+
+
+def _links(pairs: DataFrame, own: str, other: str, total: str, partitions: int) -> DataFrame:
+    """A row per station at the ``own`` end, with its ``total``, its ``links`` and the tiles that they lead to.
+
+    A link names its partner by a ``slot``: the place among all partners of the tile, in the order of their nodes.
+    """
+    slot = F.dense_rank().over(Window.partitionBy("tile").orderBy(f"{other}.node")) - 1
     return (
-        pairs.join(pushes.withColumnRenamed("factor", "push"), origin)
-        .join(pulls.withColumnRenamed("factor", "pull"), destination)
-        .withColumn("trips", F.col("trips") * F.col("push") * F.col("pull"))
-        .select(pairs.columns)
+        pairs.select(f"{own}.*", other, "trips", total)
+        .repartition(partitions, "tile")
+        .withColumn("slot", slot)
+        .groupBy("tile", "node")
+        .agg(
+            F.max(total).alias("total"),
+            F.collect_list(F.struct("slot", "trips")).alias("links"),
+            F.collect_set(f"{other}.tile").alias("partner_tiles"),
+        )
+    )
+
+
+def _rescale(stations: DataFrame, partners: DataFrame, partitions: int) -> DataFrame:
+    """The ``factor`` by which each station's links add up to its total, given the factors of its ``partners``."""
+    known = (
+        partners.select(F.explode("partner_tiles").alias("tile"), "node", "factor")
+        .repartition(partitions, "tile")
+        .groupBy("tile")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "factor")))["factor"].alias("factors"))
     )
+    trips = F.aggregate("links", F.lit(0.0), lambda sum_, link: sum_ + link["trips"] * F.col("factors")[link["slot"]])
+    factor = (F.col("total") / trips).alias("factor")
+    return stations.join(known.hint("shuffle_hash"), "tile").select("node", "partner_tiles", factor)

@@ -49,7 +49,7 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
 
     days = daily_readings(status)
     supply = _site_supply(days.join(by_size(stations.drop(*SITE)), STATION))
-    i, j = F.col("i"), F.col("j")
+    j = F.col("j")
     candidate = F.struct(
         "metres",
         F.coalesce(F.col("first_ids")[j], "site").alias("fallback_id"),
@@ -58,12 +58,13 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
     )
     # A station always reaches its own site, so a reading without any candidate still gets its row.
     return (
-        days.where(F.array_contains("bikes", 0))
+        _empty_times(days)
         .join(lookup_side(reachable), STATION)
         .join(supply.hint("merge"), ["site", *SYSTEM_DAY])
-        .transform(_at_common_times, "snapshot_ts", "site_ts")
-        .where(F.col("bikes")[i] == 0)
-        .groupBy(F.col("snapshot_ts")[i].alias("snapshot_ts"), *STATION)
+        .withColumn("snapshot_ts", F.explode("empty_ts"))
+        .withColumn("j", F.array_position("site_ts", F.col("snapshot_ts")) - 1)
+        .where(j >= 0)
+        .groupBy("snapshot_ts", *STATION)
         .agg(
             F.min(F.when(F.col("site_bikes")[j] > 0, candidate)).alias("best"),
             F.sum(F.col("site_bikes")[j]).alias("bikes_nearby"),
@@ -72,6 +73,12 @@ def empty_station_fallback(status: DataFrame, information: DataFrame, radius: fl
     )
 
 
+def _empty_times(days: DataFrame) -> DataFrame:
+    """The times ``empty_ts`` of a day's readings of 0, which is all of its series that a station's neighbours need."""
+    times = F.filter(F.arrays_zip("snapshot_ts", "bikes"), lambda reading: reading["bikes"] == 0)["snapshot_ts"]
+    return days.where(F.array_contains("bikes", 0)).select(*STATION, "date", times.alias("empty_ts"))
+
+
 def _site_supply(days: DataFrame) -> DataFrame:
     """Daily series per site: all its bikes, and the id and bikes of its first station that has any.
 

@@ -161,7 +161,8 @@ class PieceDecoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
-        self._silent = np.array([not surface for surface in vocabulary.surfaces])
+        self._lengths = np.array([len(surface) for surface in vocabulary.surfaces])
+        self._silent = self._lengths == 0
         self._ordinary = np.isin(np.arange(len(vocabulary.surfaces)), list(vocabulary.ids.values()))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
@@ -172,8 +173,14 @@ class PieceDecoder:
         return pa.array(map(self._finish, joined, np.split(ids.to_numpy(), starts[1:-1])), pa.string())
 
     def _finish(self, raw: bytes, ids: np.ndarray) -> str:
-        if raw.startswith(b" ") and self._ordinary[ids[np.argmin(self._silent[ids])]]:
-            raw = raw[1:]
+        silent = self._silent[ids]
+        start = int(raw.startswith(b" ") and self._ordinary[ids[np.argmin(silent)]])
+        # A control id spells nothing, but the bytes on its two sides never form one character.
+        cuts = np.cumsum(self._lengths[ids])[silent].clip(start).tolist() if silent.any() else []
+        return "".join(self._as_text(raw[begin:end]) for begin, end in zip([start, *cuts], [*cuts, len(raw)]))
+
+    @staticmethod
+    def _as_text(raw: bytes) -> str:
         try:
             return raw.decode()
         except UnicodeDecodeError:

@@ -29,6 +29,11 @@ def test_any_text_is_encoded_as_the_library_does(texts):
     assert encode(texts) == [LIBRARY.encode(text) for text in texts]
 
 
+def test_a_control_id_between_two_bytes_keeps_them_from_forming_a_character():
+    lists = [[197, 1, 131], [1, 197, 131, 2], [197, 2, 1, 131]]
+    assert DECODER.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == LIBRARY.decode(lists)
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(IDS, max_size=6))
 def test_any_ids_are_decoded_as_the_library_does(ids):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.operators.joins import by_size
@@ -12,6 +13,7 @@ from docklake.schemas import STATUS
 from docklake.sources.compacted import INDEX, INDEX_SCHEMA, CompactedLake
 from docklake.sources.lake import Lake, write_partitions
 from docklake.sources.scratch import materialize, working_folder
+from docklake.sources.tables import empty_table
 
 PARTITION = ["system", "date"]
 ROWS_PER_FILE = 20_000_000
@@ -39,8 +41,8 @@ class _Draft(Lake):
 
 def partition_sizes(rows: DataFrame) -> DataFrame:
     """The ``row_count`` and the number of data ``files`` of each partition of a table read from a lake."""
-    per_file = rows.withColumn("file", F.input_file_name()).groupBy(*PARTITION, "file").count()
-    return per_file.groupBy(PARTITION).agg(F.sum("count").alias("row_count"), F.count("*").cast("int").alias("files"))
+    places = rows.select(*PARTITION, "_metadata.row_index").groupBy(PARTITION)
+    return places.agg(F.count("*").alias("row_count"), F.count_if(F.col("row_index") == 0).cast("int").alias("files"))
 
 
 def latest_edition(spark: SparkSession, target: str, table: str = STATUS) -> CompactedLake | None:
@@ -62,11 +64,10 @@ def compact(source: Lake, target: str, table: str = STATUS, rows_per_file: int =
         stock = listed.agg(F.count("*").cast("int").alias("files_before"), F.sum("length").alias("bytes_before"))
         stock, previous = materialize(stock, folder), copies.index(table)
         changed = stock.join(previous, stock.columns, "left_anti")
-        stale = changed.select(PARTITION).collect()
+        stale = changed.select(*PARTITION, _is_one_split(spark).alias("whole")).collect()
         if stale or not editions.newest_number() or stock.count() != previous.count():
             with editions.draft() as draft:
-                rows = source.read_partitions(table, stale)
-                copied = _copy(rows, _Draft(spark, draft), table, stale, rows_per_file, folder)
+                copied = _copy(source, _Draft(spark, draft), table, stale, rows_per_file, folder)
                 renewed = changed.join(copied, PARTITION, "left").fillna(0)
                 renewed = renewed.withColumn("held_by", F.lit(editions.newest_number() + 1))
                 index = previous.join(stock, stock.columns, "left_semi").unionByName(renewed)
@@ -75,12 +76,29 @@ def compact(source: Lake, target: str, table: str = STATUS, rows_per_file: int =
     return Compaction(edition, edition.index(table).select(*PARTITION, "files_before", "files_after"), len(stale))
 
 
-def _copy(rows: DataFrame, draft: Lake, table: str, partitions: list, rows_per_file: int, folder: str) -> DataFrame:
-    """Write the rows of some partitions, check their counts, and return ``row_count`` and ``files_after`` of each."""
-    sizes = materialize(partition_sizes(rows), folder)
-    if partitions:
-        write_partitions(_regroup(rows, sizes, rows_per_file).select(rows.columns), draft.root, PARTITION)
-    copied = partition_sizes(draft.read_partitions(table, partitions)).toDF(*PARTITION, "rows_after", "files_after")
+def _is_one_split(spark: SparkSession) -> Column:
+    """Whether a partition is a single file, and too small for Spark ever to share it between tasks."""
+    settings = spark._jsparkSession.sessionState().conf()
+    least_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    return (F.col("files_before") == 1) & (F.col("bytes_before") <= least_split)
+
+
+def _copy(source: Lake, draft: Lake, table: str, stale: list[Row], rows_per_file: int, folder: str) -> DataFrame:
+    """Write the rows of some partitions, check their counts, and return ``row_count`` and ``files_after`` of each.
+
+    A partition that one task reads ``whole`` is written by that task, without a shuffle.
+    """
+    if not stale:
+        return empty_table(source.spark, INDEX_SCHEMA).select(*PARTITION, "row_count", "files_after")
+    scans = {
+        whole: source.read_partitions(table, [(row.system, row.date) for row in stale if row.whole == whole])
+        for whole in {row.whole for row in stale}
+    }
+    sizes = materialize(reduce(DataFrame.union, map(partition_sizes, scans.values())), folder)
+    if False in scans:
+        scans[False] = _regroup(scans[False], sizes, rows_per_file).select(scans[False].columns)
+    write_partitions(reduce(DataFrame.union, scans.values()), draft.root, PARTITION)
+    copied = partition_sizes(draft.read_all_layouts(table)).toDF(*PARTITION, "rows_after", "files_after")
     both = materialize(sizes.join(copied, PARTITION, "full"), folder)
     differing = both.where("row_count IS DISTINCT FROM rows_after").first()
     if differing:

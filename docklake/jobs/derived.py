@@ -14,6 +14,7 @@ from docklake.operators.joins import salted_join
 from docklake.operators.periods import dates_of
 from docklake.operators.series import MAX_STEP_MINUTES, with_usable_stock
 from docklake.schemas import LONG, RUN, STATUS_SCHEMA, table_schema
+from docklake.session import temporary_setting
 from docklake.sources.editions import Editions
 from docklake.sources.files import literal_glob
 from docklake.sources.scratch import materialize
@@ -42,7 +43,9 @@ def separate_implausible(status: DataFrame, information: DataFrame, root: str) -
 def store_by_verdict(tested: DataFrame, folder: str) -> DataFrame:
     """In one pass, write tested rows to ``rejected=true`` or ``rejected=false`` under a new folder, and read both."""
     judged = tested.withColumn("rejected", F.greatest(*cleaning.PLAUSIBILITY_RULES))
-    judged.write.partitionBy("rejected").parquet(folder, compression="zstd")
+    # A task sorts all its rows by folder, unless it may keep more files open than there are folders.
+    with temporary_setting(tested.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        judged.write.partitionBy("rejected").parquet(folder, compression="zstd")
     return read_table(tested.sparkSession, literal_glob(folder), judged.schema)
 
 

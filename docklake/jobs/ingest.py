@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from docklake.functions.clock import utc_date
 from docklake.operators import admission
 from docklake.operators.documents import station_table
-from docklake.operators.joins import by_size, fits_broadcast
+from docklake.operators.joins import by_size, fits_broadcast, sift
 from docklake.operators.periods import dates_of, on_dates
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DOCUMENT, INFORMATION, RUN, RUN_SUMMARY_SCHEMA, STATUS
@@ -125,10 +125,12 @@ def attempt_runs(lake: Lake, payloads: DataFrame, runs: DataFrame, folder: str)
     if not scope.dates:
         return LoadResult()
     pending = spread(scope.select(payloads))
-    # Parsing the finished runs of the same systems and dates costs less than shuffling all bodies to drop them.
     if fits_broadcast(runs):
         runs = runs.hint("broadcast")
         pending = pending.join(runs, RUN, "left_semi")
+    else:
+        # Parsing the few finished runs that slip through costs less than shuffling all bodies to drop them.
+        pending, _ = sift(pending, F.xxhash64(*RUN), runs.select(F.xxhash64(*RUN)))
     examined = materialize(admission.examine(pending), folder)
     outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *_keys_held(lake, scope))
     # The decisions rest on the lake as it was before this load, so they must never be recomputed.

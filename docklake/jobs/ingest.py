@@ -10,7 +10,7 @@ A run whose documents are incomplete or broken fails for good, unless it is give
 that is told to ``retry_failed``, or with repaired documents by :mod:`docklake.jobs.repairs`.
 
 A load lists and reads only the lake's partitions of its own systems and dates. Bodies are parsed where they are
-read, and only those that may go to the quarantine are shuffled afterwards.
+read, unless they lie in too few files for the cores. Only those that may go to the quarantine are shuffled afterwards.
 """
 
 from __future__ import annotations
@@ -34,11 +34,13 @@ from docklake.session import side_by_side
 from docklake.sources import files
 from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, with_partition_columns
 from docklake.sources.scratch import materialize, working_folder
-from docklake.sources.tables import read_archive, read_registry, spread
+from docklake.sources.tables import balance, read_archive, read_registry
 
 log = logging.getLogger(__name__)
 
 _FAILURE = [*DOCUMENT, "attempt", "reason"]
+# One row group can hold a minute of parsing and the next split none, so a few splits leave most cores idle.
+_MIN_SPLITS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def attempt_runs(lake: Lake, payloads: DataFrame, runs: DataFrame, folder: str)
     scope = _Scope.of(runs)
     if not scope.dates:
         return LoadResult()
-    pending = spread(scope.select(payloads))
+    pending = balance(scope.select(payloads), _MIN_SPLITS_PER_CORE)
     if fits_broadcast(runs):
         runs = runs.hint("broadcast")
         pending = pending.join(runs, RUN, "left_semi")

@@ -46,7 +46,8 @@ def partitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def growth(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each partition had at one reading of the lake, and those added by a later reading."""
-    earlier = partitions(before).select(*PARTITION, F.col("row_count").alias("rows_before"))
+    keys = [rows.select(F.lit(name).alias("table_name"), "system", "date") for name, rows in before.items()]
+    earlier = reduce(DataFrame.union, keys).groupBy(PARTITION).agg(F.count("*").alias("rows_before"))
     return (
         partitions(after)
         .join(earlier, PARTITION, "left")

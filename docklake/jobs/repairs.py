@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.jobs.ingest import LoadResult, attempt_runs, last_attempts, open_failures
-from docklake.operators.joins import by_size
+from docklake.operators.joins import by_size, sparse_join
 from docklake.operators.periods import dates_of, on_dates
 from docklake.schemas import DOCUMENT, REPAIR_SCHEMA, RUN, STATUS
 from docklake.sources.lake import RUN_LOG, Lake
@@ -49,8 +49,7 @@ def replay(lake: Lake, payloads: DataFrame, repairs: DataFrame) -> ReplayResult:
             folder,
         )
         originals = (
-            on_dates(payloads, dates_of(runs))
-            .join(by_size(runs.select(RUN)), RUN, "left_semi")
+            sparse_join(on_dates(payloads, dates_of(runs)), runs.select(RUN), RUN, "left_semi")
             .join(by_size(replacements.select(DOCUMENT)), DOCUMENT, "left_anti")
             .select(*DOCUMENT, "body", "fetch_error")
         )

@@ -6,24 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date, utc_hour
-from docklake.operators.series import daily_readings, with_index, with_usable_stock
+from docklake.operators.series import with_usable_stock
 from docklake.schemas import DATE, DOUBLE, INT, LONG, STATION, STRING, TIMESTAMP, table_schema
 from docklake.streaming.hourly import HourlyJob
 
 
 def hourly_availability(status: DataFrame) -> DataFrame:
-    """Readings, their stations, the empty ones and their mean, per system and UTC hour."""
-    index = F.col("index")
-    bikes = F.col("bikes")[index]
+    """Readings, their stations, the empty ones and their mean, per system and UTC hour.
+
+    One shuffle brings each station's hour together, and no step sorts or collects its readings.
+    """
+    bikes = F.col("bikes")
     return (
-        with_index(daily_readings(status))
-        .withColumn("hour_ts", utc_hour(F.col("snapshot_ts")[index]))
+        with_usable_stock(status)
+        .select(*STATION, "snapshot_ts", "num_bikes_available", utc_hour())
+        .repartition(*STATION, "hour_ts")
+        .groupBy(*STATION, "hour_ts", "snapshot_ts")
+        .agg(F.max("num_bikes_available").alias("bikes"))
+        .groupBy(*STATION, "hour_ts")
+        .agg(F.count("*").alias("readings"), F.count_if(bikes == 0).alias("empty"), F.sum(bikes).alias("bikes"))
         .groupBy("system_key", "hour_ts")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(~utc_hour(F.get("snapshot_ts", index - 1)).eqNullSafe(F.col("hour_ts"))).alias("stations"),
-            F.count_if(bikes == 0).alias("empty_readings"),
-            F.avg(bikes).alias("mean_bikes"),
+            F.sum("readings").alias("readings"),
+            F.count("*").alias("stations"),
+            F.sum("empty").alias("empty_readings"),
+            (F.sum(bikes) / F.sum("readings")).alias("mean_bikes"),
         )
     )
 

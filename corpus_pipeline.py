@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.llm import jaccard, language, lines, queries, ranking
+from docklake.llm.memory import release_freed_memory
 from docklake.llm.tables import DOCUMENT_COLUMNS, read
 from docklake.sources.scratch import materialize
 
@@ -41,6 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if that leaves it no word. Null and empty texts pass unchanged, and repeated rows all stay.
     """
+    # This stage's plans need the most memory in the JVM, which shares its machine with this process.
+    release_freed_memory()
     cleaned = lines.remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     remaining = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)

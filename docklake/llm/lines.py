@@ -163,12 +163,13 @@ class _Rarity:
         swaps = [0] * len(by_count)
         for rank, counter in enumerate(by_count):
             # Longs are signed, so rank 0 has to become the most negative one.
-            swaps[counter] = ((rank ^ counter) << shift) - 2**63
+            swaps[counter] = (rank ^ counter) - len(swaps) // 2
+        # Spark spells the table out in every description of the plan, so its numbers are shifted only when used.
         table = _constant(swaps, "long")
 
         def token(word: Column) -> Column:
             # Spark sorts an array much faster if it knows that there is no null in it.
-            return F.coalesce(table[F.shiftrightunsigned(word, shift)], _long(0)).bitwiseXOR(word)
+            return F.shiftleft(F.coalesce(table[F.shiftrightunsigned(word, shift)], _long(0)), shift).bitwiseXOR(word)
 
         return F.sort_array(F.transform(hashes, token))
 

@@ -5,6 +5,7 @@ A load can be killed at any point and run again:
 * A document's rows go into one file, so the lake holds it whole or not at all.
 * What is stored is learnt from the lake itself, and only the missing documents are written.
 * The run log is written last. A logged run is finished, and is not even parsed again.
+* A restart on the same documents goes on from what was parsed before, see :mod:`docklake.jobs.parsing`.
 
 A run whose documents are incomplete or broken fails for good, unless it is given another *attempt*: by a load
 that is told to ``retry_failed``, or with repaired documents by :mod:`docklake.jobs.repairs`.
@@ -24,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import utc_date
+from docklake.jobs.parsing import examined_documents
 from docklake.operators import admission
 from docklake.operators.documents import station_table
-from docklake.operators.joins import by_size, fits_broadcast, sift
+from docklake.operators.joins import by_size, fits_broadcast
 from docklake.operators.periods import dates_of, on_dates
 from docklake.operators.registry import choose_systems
 from docklake.schemas import DOCUMENT, INFORMATION, RUN, RUN_SUMMARY_SCHEMA, STATUS
@@ -34,13 +36,11 @@ from docklake.session import side_by_side
 from docklake.sources import files
 from docklake.sources.lake import QUARANTINE, RUN_LOG, Lake, with_partition_columns
 from docklake.sources.scratch import materialize, working_folder
-from docklake.sources.tables import balance, read_archive, read_registry
+from docklake.sources.tables import read_archive, read_registry
 
 log = logging.getLogger(__name__)
 
 _FAILURE = [*DOCUMENT, "attempt", "reason"]
-# One row group can hold a minute of parsing and the next split none, so a few splits leave most cores idle.
-_MIN_SPLITS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -126,26 +126,21 @@ def attempt_runs(lake: Lake, payloads: DataFrame, runs: DataFrame, folder: str)
     scope = _Scope.of(runs)
     if not scope.dates:
         return LoadResult()
-    pending = balance(scope.select(payloads), _MIN_SPLITS_PER_CORE)
-    if fits_broadcast(runs):
-        runs = runs.hint("broadcast")
-        pending = pending.join(runs, RUN, "left_semi")
-    else:
-        # Parsing the few finished runs that slip through costs less than shuffling all bodies to drop them.
-        pending, _ = sift(pending, F.xxhash64(*RUN), runs.select(F.xxhash64(*RUN)))
-    examined = materialize(admission.examine(pending), folder)
-    outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *_keys_held(lake, scope))
-    # The decisions rest on the lake as it was before this load, so they must never be recomputed.
-    decisions = materialize(outcomes.join(runs, RUN), folder)
-    result, *_ = side_by_side(
-        lake.spark,
-        lambda: _totals(decisions),
-        lambda: _store(lake, STATUS, examined, decisions.select("status_row_id")),
-        lambda: _store(lake, INFORMATION, examined, decisions.select("info_row_id")),
-        lambda: _quarantine(lake, payloads, examined, decisions, scope.dates),
-    )
-    # Runs that compete for a key share a system and a date. One file logs all of them or none.
-    lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
+    with examined_documents(lake, scope.select(payloads), runs) as examined:
+        if fits_broadcast(runs):
+            runs = runs.hint("broadcast")
+        outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *_keys_held(lake, scope))
+        # The decisions rest on the lake as it was before this load, so they must never be recomputed.
+        decisions = materialize(outcomes.join(runs, RUN), folder)
+        result, *_ = side_by_side(
+            lake.spark,
+            lambda: _totals(decisions),
+            lambda: _store(lake, STATUS, examined, decisions.select("status_row_id")),
+            lambda: _store(lake, INFORMATION, examined, decisions.select("info_row_id")),
+            lambda: _quarantine(lake, payloads, examined, decisions, scope.dates),
+        )
+        # Runs that compete for a key share a system and a date. One file logs all of them or none.
+        lake.write(RUN_LOG, decisions.repartitionByRange("date", "system_key"))
     if result.failed_runs:
         log.warning("%d of %d runs are quarantined in %s", result.failed_runs, result.runs, lake.path(QUARANTINE))
     return result

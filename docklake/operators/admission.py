@@ -49,13 +49,20 @@ def _first_unseen(payloads: DataFrame, feed: str, key: list[str], held: DataFram
     return winners.join(held.select(key).distinct(), key, "left_anti")
 
 
+def payload_digest() -> Column:
+    """A hash of all that :func:`examine` reads of a payload row, named ``digest``."""
+    # The hash passes over nulls, and would not tell a body from an equal error text.
+    return F.xxhash64(*DOCUMENT, "body", F.isnull("body"), "fetch_error").alias("digest")
+
+
 def examine(payloads: DataFrame) -> DataFrame:
     """Parse every payload row once, into its typed stations and the ``facts`` that :func:`decide` needs.
 
     Each row gets a ``row_id`` that tells copies of a document apart. Write the result before using it, so
     that the ids stay fixed if a task runs again. Only a ``faulty`` document keeps its ``body``, as evidence.
     """
-    parsed = discovery.with_feed_list(documents.with_tick(documents.parse(payloads, ids_as_text=True)))
+    digested = payloads.select("*", payload_digest())
+    parsed = discovery.with_feed_list(documents.with_tick(documents.parse(digested, ids_as_text=True)))
     state, verdict, offered = F.col("state"), F.col("verdict"), F.col("offered")
     lacks_list = (F.col("feed_name") == DISCOVERY) & F.col("feeds").isNull()
     facts = F.struct(
@@ -73,7 +80,7 @@ def examine(payloads: DataFrame) -> DataFrame:
         .withColumn("facts", facts)
         .withColumn("faulty", F.coalesce("facts.read_fault", "facts.content_fault").isNotNull())
         .withColumn("body", F.when(F.col("faulty"), F.col("body")))
-        .select(*DOCUMENT, "facts", "feed_last_updated", STATUS, INFORMATION, "faulty", "body", "fetch_error")
+        .select(*DOCUMENT, "digest", "facts", "feed_last_updated", STATUS, INFORMATION, "faulty", "body", "fetch_error")
     )
 
 

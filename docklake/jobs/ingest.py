@@ -16,8 +16,10 @@ read, unless they lie in too few files for the cores. Only those that may go to
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 from datetime import date
 
@@ -41,6 +43,8 @@ from docklake.sources.tables import read_archive, read_registry
 log = logging.getLogger(__name__)
 
 _FAILURE = [*DOCUMENT, "attempt", "reason"]
+# A short list of keys lets a scan skip files. A long one skips none, and costs several calls to the JVM for each key.
+_MAX_LISTED_SYSTEMS = 100
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,11 @@ class _Scope:
         return cls(*runs.agg(F.collect_set("system_key"), F.collect_set(utc_date())).first())
 
     def select(self, payloads: DataFrame) -> DataFrame:
-        return on_dates(payloads, self.dates).where(F.col("system_key").isin(self.systems)).drop("date")
+        dated = on_dates(payloads, self.dates).drop("date")
+        if len(self.systems) <= _MAX_LISTED_SYSTEMS:
+            return dated.where(F.col("system_key").isin(self.systems))
+        keys = F.explode(F.from_json(F.lit(json.dumps(self.systems)), "array<string>")).alias("system_key")
+        return dated.join(dated.sparkSession.range(1).select(keys).hint("broadcast"), "system_key", "left_semi")
 
 
 def ingest_archive(
@@ -126,10 +134,16 @@ def attempt_runs(lake: Lake, payloads: DataFrame, runs: DataFrame, folder: str)
     scope = _Scope.of(runs)
     if not scope.dates:
         return LoadResult()
-    with examined_documents(lake, scope.select(payloads), runs) as examined:
+    with ExitStack() as stack:
+        # Finding the lake's partitions takes longer with every system, and alone would leave the executors idle.
+        examined, held = side_by_side(
+            lake.spark,
+            lambda: stack.enter_context(examined_documents(lake, scope.select(payloads), runs)),
+            lambda: _keys_held(lake, scope),
+        )
         if fits_broadcast(runs):
             runs = runs.hint("broadcast")
-        outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *_keys_held(lake, scope))
+        outcomes = admission.decide(examined.join(runs, RUN, "left_semi"), *held)
         # The decisions rest on the lake as it was before this load, so they must never be recomputed.
         decisions = materialize(outcomes.join(runs, RUN), folder)
         result, *_ = side_by_side(
